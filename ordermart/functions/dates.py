@@ -23,7 +23,7 @@ def days_between(start: Column | str, end: Column | str) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Exact seconds on the wall clock from one timestamp to another."""
-    return (as_column(end) - as_column(start)).cast("decimal(20,6)")
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
 def calendar_parts(date: Column | str) -> dict[str, Column]:

@@ -38,6 +38,11 @@ def rounded_percentage(
     return rounded_quotient(scaled, as_column(whole), ties_to_even=ties_to_even) / 100
 
 
+def pass_percentage(rule: Column) -> Column:
+    """Aggregate: the percentage of all rows in which a rule is true, to two decimals."""
+    return rounded_percentage(F.count_if(rule), F.count("*"))
+
+
 def true_percentage(condition: Column) -> Column:
     """Aggregate: the unrounded percentage of true values among those that are not null."""
     return percentage(F.count_if(condition), F.count(condition))
@@ -46,3 +51,9 @@ def true_percentage(condition: Column) -> Column:
 def exact_mean(value: Column | str) -> Column:
     """Aggregate: the mean of decimals as a double. Spark's `avg` would cut it at six places."""
     return F.try_divide(F.sum(value).cast("double"), F.count(value))
+
+
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """Aggregate: the mean of the values that are present, each counted `weight` times."""
+    counted = F.sum(F.when(value.isNotNull(), weight))
+    return F.try_divide(F.sum(value * weight).cast("double"), counted)

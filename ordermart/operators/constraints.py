@@ -1,48 +1,117 @@
 """Not-null, unique and foreign key checks, which Parquet does not make by itself.
 
-Each returns rows of `kind`, `subject` and the number of `violations`, also when that is 0.
+However many constraints there are, each table is scanned once and one shuffle is made. The values
+of a key and of all columns that refer to it meet in the same aggregate, so a foreign key needs no
+join, and a popular value costs no more than a rare one.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.logic import any_null, labelled_rows
+from ordermart.operators.frames import stack_columns, union_all
 
+NOT_NULL = "not_null"
+UNIQUE = "unique"
+FOREIGN_KEY = "foreign_key"
 
-def check_not_null(rows: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
-    """For each column, the rows in which it is null."""
-    nulls = {f"{table_name}.{name}": F.count_if(F.isnull(name)) for name in columns}
-    return _report(rows, "not_null", nulls)
 
+class TableColumns(NamedTuple):
+    """Some columns of a named table."""
 
-def check_unique(rows: DataFrame, subject: str, key: Sequence[str]) -> DataFrame:
-    """Among rows with a complete key, those beyond the first of each key."""
-    copies = rows.where(~any_null(key)).groupBy(*key).count()
-    return _report(copies, "unique", {subject: F.sum(F.col("count") - 1)})
+    table: str
+    columns: tuple[str, ...]
 
 
-def check_foreign_key(
-    rows: DataFrame, table_name: str, columns: Sequence[str], parent_values: DataFrame
+@dataclass(frozen=True)
+class Constraint:
+    """A rule `on` some columns, reported as its `kind` and `subject`."""
+
+    kind: str
+    subject: str
+    on: TableColumns
+    parent: TableColumns | None = None
+
+
+def not_null(table: str, column: str) -> Constraint:
+    """Broken by each row in which the column is null."""
+    return Constraint(NOT_NULL, f"{table}.{column}", TableColumns(table, (column,)))
+
+
+def unique(table: str, key: Sequence[str], subject: str | None = None) -> Constraint:
+    """Broken by each row with a complete key, other than the first of that key."""
+    subject = subject or f"{table}({','.join(key)})"
+    return Constraint(UNIQUE, subject, TableColumns(table, tuple(key)))
+
+
+def foreign_key(table: str, column: str, parent: str, parent_column: str) -> Constraint:
+    """Broken by each row whose value is neither null nor in the parent's column of equal type."""
+    on, target = TableColumns(table, (column,)), TableColumns(parent, (parent_column,))
+    return Constraint(FOREIGN_KEY, f"{table}.{column}", on, target)
+
+
+def constraint_report(
+    tables: Mapping[str, DataFrame], constraints: Sequence[Constraint]
 ) -> DataFrame:
-    """For each column, the rows whose value is neither null nor in the one-column parent frame.
+    """One row per constraint: its `kind`, `subject` and number of `violations`, which may be 0."""
+    pools = _Pools(constraints)
+    per_value = pools.count_values(tables)
+    totals = per_value.agg(F.array(*(F.sum(pools.violations(c)) for c in constraints)).alias("all"))
+    return totals.select(F.posexplode("all")).select(
+        F.lit([constraint.kind for constraint in constraints])[F.col("pos")].alias("kind"),
+        F.lit([constraint.subject for constraint in constraints])[F.col("pos")].alias("subject"),
+        F.zeroifnull("col").alias("violations"),
+    )
+
+
+class _Pools:
+    """Sorts constrained columns into pools whose values are compared with each other.
 
-    Both sides are reduced to one row per value first, so popular values cost no more than others.
+    A key shares a pool with the columns that refer to it. The nulls of a column are a pool too.
     """
-    uses = (
-        rows.select(F.posexplode(F.array(*columns)).alias("_position", "_value"))
-        .where(F.isnotnull("_value"))
-        .groupBy("_value")
-        .agg(*(F.count_if(F.col("_position") == at).alias(name) for at, name in enumerate(columns)))
-    )
-    orphans = uses.join(parent_values.toDF("_value").distinct(), "_value", "left_anti")
-    return _report(orphans, "foreign_key", {f"{table_name}.{name}": F.sum(name) for name in columns})
 
+    def __init__(self, constraints: Sequence[Constraint]) -> None:
+        self._members: dict[tuple[TableColumns, bool], list[TableColumns]] = {}
+        for constraint in constraints:
+            pool = self._pool_of(constraint)
+            members = self._members.setdefault(pool, [constraint.parent or constraint.on])
+            if constraint.on not in members:
+                members.append(constraint.on)
+
+    def count_values(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """One row per pool and value, with the number of `rows_<n>` of its n-th member."""
+        entries = [
+            (member, pool, seat, is_of_nulls)
+            for pool, ((_, is_of_nulls), members) in enumerate(self._members.items())
+            for seat, member in enumerate(members)
+        ]
+        members, pools, seats, null_flags = map(list, zip(*entries, strict=True))
+        stacked = union_all(
+            stack_columns(tables[name], {n: m.columns for n, m in enumerate(members) if m.table == name})
+            for name in dict.fromkeys(member.table for member in members)
+        )
+        entry = F.col("entry")
+        seat = F.lit(seats)[entry]
+        return (
+            stacked.where(F.col("has_null") == F.lit(null_flags)[entry])
+            .groupBy(F.lit(pools)[entry].alias("pool"), *stacked.drop("entry", "has_null").columns)
+            .agg(*(F.count_if(seat == n).alias(f"rows_{n}") for n in range(max(seats) + 1)))
+        )
+
+    def violations(self, constraint: Constraint) -> Column:
+        """In a row of `count_values`, the number of rows that break a constraint."""
+        pool = self._pool_of(constraint)
+        own_rows = F.col(f"rows_{self._members[pool].index(constraint.on)}")
+        in_pool = F.col("pool") == list(self._members).index(pool)
+        if constraint.kind == UNIQUE:
+            return F.when(in_pool & (own_rows > 1), own_rows - 1)
+        if constraint.kind == FOREIGN_KEY:
+            return F.when(in_pool & (F.col("rows_0") == 0), own_rows)
+        return F.when(in_pool, own_rows)
 
-def _report(rows: DataFrame, kind: str, violations: Mapping[str, Column]) -> DataFrame:
-    counts = {
-        subject: [F.coalesce(count, F.lit(0)).alias("violations")]
-        for subject, count in violations.items()
-    }
-    return rows.agg(F.lit(kind).alias("kind"), labelled_rows("subject", counts))
+    @staticmethod
+    def _pool_of(constraint: Constraint) -> tuple[TableColumns, bool]:
+        return constraint.parent or constraint.on, constraint.kind == NOT_NULL

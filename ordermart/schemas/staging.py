@@ -134,6 +134,11 @@ ESTIMATED = "order_estimated_delivery_date"
 # Statuses of orders that will never be delivered.
 ABANDONED_STATUSES = ("canceled", "unavailable")
 
+# The codes of Brazil's 26 states and its Federal District, in the order of their names.
+STATE_CODES = tuple(
+    "AC AL AP AM BA CE DF ES GO MA MT MS MG PA PB PR PE PI RJ RN RS RO RR SC SP SE TO".split()
+)
+
 # Rows of the exports that follow the first; each struct is a row of one staging table.
 LATER_EXPORTS_SCHEMA = schema_of(
     export_date=DATE,

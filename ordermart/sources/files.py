@@ -12,6 +12,14 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder or a file. Fails if it is neither."""
+    file_system, located = hadoop_path(spark, path)
+    if not file_system.exists(located):
+        raise FileNotFoundError(path)
+    return file_system.getFileStatus(located).isDirectory()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path in name order that matches a glob pattern, or None."""
     file_system, located = hadoop_path(spark, pattern)

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,15 +60,24 @@ class MergedTable(VersionedTable):
             raise ValueError(f"merges change {sorted(changing)}; use read()")
         return self._journal(self.version.live_parts, (INSERTED,)).select(*columns)
 
-    def journal(self, outcomes: Sequence[str], load_id: str | None = None) -> DataFrame:
-        """The rows with these outcomes, as one merge or every merge left them."""
-        parts = [part for part in self.merges() if load_id in (None, part.label)]
+    def journal(self, outcomes: Sequence[str], load_ids: list[str] | None = None) -> DataFrame:
+        """The rows with these outcomes, as the merges of some loads or of all left them."""
+        parts = [part for part in self.merges() if load_ids is None or part.label in load_ids]
         return self._journal(parts, outcomes).drop(VERSION)
 
     def merges(self) -> list[Part]:
         """The merges so far, oldest first, each with its number of rows per outcome."""
         return [part for part in self.version.parts if part.label]
 
+    def load_ids(self) -> list[str]:
+        """The loads that were merged, oldest first."""
+        return [part.label for part in self.merges()]
+
+    def load_number(self) -> Column:
+        """In a row of the journal, the position of its load, counted from 0."""
+        load_ids = F.lit(self.load_ids()).cast("array<string>")
+        return (F.array_position(load_ids, F.col(LOAD_ID)) - 1).cast("int")
+
     def merged(self, proposed: DataFrame, load_id: str, *, from_scratch: bool = False) -> Self:
         """A draft with `proposed`, one row per key, merged in; unchanged if that load already is.
 

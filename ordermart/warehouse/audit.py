@@ -1,12 +1,17 @@
 """The checks that stand between writing a table's next version and publishing it."""
 
-from collections.abc import Callable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.constraints import check_foreign_key, check_not_null, check_unique
-from ordermart.operators.frames import union_all
+from ordermart.operators.constraints import (
+    Constraint,
+    constraint_report,
+    foreign_key,
+    not_null,
+    unique,
+)
 from ordermart.operators.keys import CONFLICTING_ROWS, NULL_KEY, REASON
 from ordermart.operators.merge import ACCEPTED_OUTCOMES, REJECTED
 from ordermart.schemas.staging import PRODUCTS, TRANSLATIONS
@@ -17,41 +22,50 @@ from ordermart.warehouse.proposals import resolved
 
 EXAMPLES_IN_ERRORS = 5
 
-OpenTable = Callable[[KeyedTable], MergedTable]
-
 
 class ConstraintError(Exception):
     """A load broke a key rule, and nothing of it was published."""
 
 
-def constraint_report(rows: DataFrame, table: KeyedTable, open_parent: OpenTable) -> DataFrame:
-    """The number of `rows` that break each constraint declared for `table`."""
-    checks = [check_not_null(rows, table.name, table.not_null)]
-    for key in table.unique_keys:
-        checks.append(check_unique(rows, f"{table.name}({','.join(key)})", key))
-    for parent in dict.fromkeys(table.parents.values()):
-        columns = [name for name, target in table.parents.items() if target is parent]
-        parent_keys = open_parent(parent).read_fixed(*parent.primary_key)
-        checks.append(check_foreign_key(rows, table.name, columns, parent_keys))
-    return union_all(checks)
+def declared_constraints(tables: Iterable[KeyedTable]) -> list[Constraint]:
+    """The not-null, unique and foreign key rules of warehouse tables."""
+    constraints = []
+    for table in tables:
+        constraints += [not_null(table.name, column) for column in table.not_null]
+        constraints += [unique(table.name, key) for key in table.unique_keys]
+        constraints += [
+            foreign_key(table.name, column, parent.name, *parent.primary_key)
+            for column, parent in table.parents.items()
+        ]
+    return constraints
 
 
-def enforce_constraints(draft: MergedTable, load_id: str, open_parent: OpenTable) -> None:
-    """Raise unless the rows that a load wrote satisfy their table's constraints.
+def enforce_constraints(drafts: Collection[MergedTable], load_id: str) -> None:
+    """Raise unless the drafts of a load, which include all their parents, keep their constraints.
 
-    Earlier rows are not read again. They passed this check, their parents are never deleted, and
-    a merge neither inserts a key that is stored nor reuses a surrogate key.
+    Tables that others refer to are checked whole. Of the rest only this load's rows are read:
+    earlier ones have passed, their parents are never deleted, and a merge neither inserts a key
+    that is stored nor reuses a surrogate key.
     """
-    written = draft.journal(ACCEPTED_OUTCOMES, load_id)
-    report = constraint_report(written, draft.definition, open_parent).collect()
-    broken = [f"{row.kind} {row.subject}: {row.violations} rows" for row in report if row.violations]
-    if broken:
-        raise ConstraintError(f"load {load_id} breaks {'; '.join(broken)}")
+    tables = [draft.definition for draft in drafts]
+    parents = {parent for table in tables for parent in table.parents.values()}
+    rows = {
+        table.name: (
+            draft.read_fixed(*table.not_null)
+            if table in parents
+            else draft.journal(ACCEPTED_OUTCOMES, [load_id])
+        )
+        for table, draft in zip(tables, drafts, strict=True)
+    }
+    report = constraint_report(rows, declared_constraints(tables))
+    if broken := report.where(F.col("violations") > 0).collect():
+        details = "; ".join(f"{row.kind} {row.subject}: {row.violations} rows" for row in broken)
+        raise ConstraintError(f"load {load_id} breaks {details}")
 
 
 def refuse_bad_keys(draft: MergedTable, load_id: str) -> None:
     """Raise if a load had to drop rows of this table for a null or conflicting key."""
-    rejected = draft.journal([REJECTED], load_id)
+    rejected = draft.journal([REJECTED], [load_id])
     bad = rejected.where(F.col(REASON).isin(NULL_KEY, CONFLICTING_ROWS))
     _refuse(bad.select(*draft.definition.key, REASON), draft.definition.name)
 

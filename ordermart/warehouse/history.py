@@ -22,7 +22,7 @@ from ordermart.sources.exports import (
 from ordermart.sources.merged_tables import LOAD_ID
 from ordermart.sources.tables import PlainTable
 from ordermart.warehouse.load import load_exports
-from ordermart.warehouse.star import star_views
+from ordermart.warehouse.star import StarViews
 from ordermart.warehouse.store import Warehouse
 
 CHANGE_LOG_SCHEMA = schema_of(
@@ -49,11 +49,10 @@ def key_assignments(warehouse: Warehouse) -> DataFrame:
     frames = []
     for name, dimension in ENTITY_DIMENSIONS.items():
         table = warehouse.table(dimension)
-        load_ids = F.lit([merge.label for merge in table.merges()]).cast("array<string>")
         frames.append(
             table.journal(ACCEPTED_OUTCOMES).select(
                 F.lit(name).alias("dimension"),
-                (F.array_position(load_ids, F.col(LOAD_ID)) - 1).cast("int").alias("load_no"),
+                table.load_number().alias("load_no"),
                 F.col(dimension.key[0]).alias("natural_id"),
                 (F.col(OUTCOME) == INSERTED).alias("is_new"),
                 F.col(dimension.surrogate_key).alias("surrogate_key"),
@@ -65,7 +64,7 @@ def key_assignments(warehouse: Warehouse) -> DataFrame:
 def overwritten_values(warehouse: Warehouse, dimension_name: str, load_id: str) -> DataFrame:
     """One row per id and column of a dimension that a load changed, with both values as text."""
     dimension = ENTITY_DIMENSIONS[dimension_name]
-    updates = warehouse.table(dimension).journal([UPDATED], load_id)
+    updates = warehouse.table(dimension).journal([UPDATED], [load_id])
     pairs = {name: (F.col(BEFORE)[name], F.col(name)) for name in dimension.mutable}
     subject = [
         export_date_of(F.col(LOAD_ID)).alias("export_date"),
@@ -92,7 +91,7 @@ def ignored_corrections(loads: Staging) -> DataFrame:
     """
     frozen = F.struct(*FROZEN_ITEM_COLUMNS)
     first_and_last = (
-        star_views(loads)[FACT_ORDER_ITEM]
+        StarViews(loads)[FACT_ORDER_ITEM]
         .groupBy(*FACT_ORDER_ITEM.key)
         .agg(F.min_by(frozen, "load_no").alias("first"), F.max_by(frozen, "load_no").alias("last"))
         .where(F.col("first") != F.col("last"))

@@ -60,12 +60,14 @@ class Load:
         Tables are published one by one, parents first, so readers never meet a dangling key.
         `stop_after` ends the load between two of them, as a crash would, for recovery drills.
         """
+        if not self._steps:
+            return
         parents = [step for step in self._steps if not step.is_fact]
         facts = [step for step in self._steps if step.is_fact]
         spark = self._warehouse.spark
-        in_parallel(spark, self._merges(parents))
-        in_parallel(spark, self._merges(facts) + self._checks(parents))
-        in_parallel(spark, self._checks(facts))
+        in_parallel(spark, _each(self._merge, parents))
+        in_parallel(spark, _each(self._merge, facts) + _each(self._quarantine, parents))
+        in_parallel(spark, [self._audit, *_each(self._quarantine, facts)])
 
         for step in self._steps:
             if step.source:
@@ -74,43 +76,41 @@ class Load:
             if step.table is stop_after:
                 return
 
-    def _merges(self, steps: list[Step]) -> list[Callable[[], None]]:
-        return [partial(self._merge, step) for step in steps]
-
-    def _checks(self, steps: list[Step]) -> list[Callable[[], None]]:
-        return [partial(task, step) for step in steps for task in (self._audit, self._quarantine)]
-
     def _accepted(self, parent: KeyedTable) -> DataFrame:
         # Facts are joined to this load's part of each dimension, never to the whole of it.
-        return self._drafts[parent].journal(ACCEPTED_OUTCOMES, self._load_id).select(parent.columns)
+        rows = self._drafts[parent].journal(ACCEPTED_OUTCOMES, [self._load_id])
+        return rows.select(parent.columns)
 
     def _merge(self, step: Step) -> None:
         proposed = step.propose(self._staging, self._accepted)
         self._drafts[step.table] = self._drafts[step.table].merged(
             proposed, self._load_id, from_scratch=step.table is LOADED_ORDERS
         )
-
-    def _audit(self, step: Step) -> None:
-        draft = self._drafts[step.table]
         if self._strict:
-            audit.refuse_bad_keys(draft, self._load_id)
+            audit.refuse_bad_keys(self._drafts[step.table], self._load_id)
         if self._strict and step.table is DIM_PRODUCT:
             audit.refuse_ambiguous_translations(self._staging)
-        if step.table in WAREHOUSE_TABLES:
-            audit.enforce_constraints(draft, self._load_id, self._drafts.__getitem__)
+
+    def _audit(self) -> None:
+        drafts = [draft for table, draft in self._drafts.items() if table in WAREHOUSE_TABLES]
+        audit.enforce_constraints(drafts, self._load_id)
 
     def _quarantine(self, step: Step) -> None:
         draft = self._drafts[step.table]
         if not draft.merges()[-1].counts[REJECTED]:
             return
         key = step.source.key
-        reasons = draft.journal([REJECTED], self._load_id).select(*key, REASON)
+        reasons = draft.journal([REJECTED], [self._load_id]).select(*key, REASON)
         dropped = lookup(self._staging[step.source], reasons, key, nulls_match=True)
         self._quarantines[step.table] = self._quarantines[step.table].appended(
             dropped.withColumn(LOAD_ID, F.lit(self._load_id)), self._load_id
         )
 
 
+def _each(action: Callable[[Step], None], steps: list[Step]) -> list[Callable[[], None]]:
+    return [partial(action, step) for step in steps]
+
+
 def load_exports(
     warehouse: Warehouse,
     exports: Iterable[Export],

@@ -3,14 +3,15 @@
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.dates import calendar_parts
 from ordermart.operators.joins import lookup
 from ordermart.operators.keys import only_accepted
 from ordermart.schemas.types import KeyedTable
-from ordermart.schemas.warehouse import ENTITY_DIMENSIONS, FACT_ORDER_ITEM
-from ordermart.sources.exports import Staging, read_staging
+from ordermart.schemas.warehouse import DIM_DATE, ENTITY_DIMENSIONS, FACT_ORDER_ITEM
+from ordermart.sources.exports import Staging
 from ordermart.warehouse.steps import STEP_OF
 
 
@@ -18,7 +19,7 @@ class Star:
     """Facts and dimensions, looked up by their definition: `star[FACT_ORDER_ITEM]`.
 
     Reports take a `Star` and so run alike on a stored warehouse (`Warehouse.star`) and on views
-    over a single export (`star_views`).
+    over a single export (`StarViews`).
     """
 
     def __init__(self, open_table: Callable[[KeyedTable], DataFrame]) -> None:
@@ -32,27 +33,39 @@ class Star:
         key = dimension.surrogate_key
         return lookup(rows, self[dimension].select(key, *columns), key)
 
+    def dated(self, fact: KeyedTable, *parts: str) -> DataFrame:
+        """The facts that have a purchase date, with these calendar columns of that date."""
+        calendar = self[DIM_DATE].select(F.col("date_id").alias("purchase_date_id"), *parts)
+        return self[fact].join(calendar, "purchase_date_id")
 
-def star_views(staging: Staging) -> Star:
+
+class StarViews(Star):
     """The star that loading `staging` into an empty warehouse would give, without storing it.
 
     Natural ids stand in for the surrogate keys of the dimensions. The facts have no surrogate key
     of their own, but still hold the natural ids and full timestamps that a stored fact leaves out.
+    A dimension is not derived where its key alone tells what is asked for.
     """
 
-    def open_table(table: KeyedTable) -> DataFrame:
-        rows = only_accepted(STEP_OF[table].propose(staging, star.__getitem__))
-        if table in ENTITY_DIMENSIONS.values():
-            return rows.withColumn(table.surrogate_key, F.col(table.key[0]))
-        return rows
+    def __init__(self, staging: Staging) -> None:
+        super().__init__(self._derive)
+        self._staging = staging
 
-    star = Star(open_table)
-    return star
+    def describe(self, rows: DataFrame, dimension: KeyedTable, *columns: str) -> DataFrame:
+        if columns == dimension.key:
+            return rows.withColumn(columns[0], F.col(dimension.surrogate_key))
+        return super().describe(rows, dimension, *columns)
 
+    def dated(self, fact: KeyedTable, *parts: str) -> DataFrame:
+        calendar = calendar_parts("purchase_date_id")
+        with_date = self[fact].where(F.isnotnull("purchase_date_id"))
+        return with_date.withColumns({name: calendar[name] for name in parts})
 
-def first_export_star(spark: SparkSession, data_dir: str) -> Star:
-    """`star_views` over the first export of a data folder."""
-    return star_views(read_staging(spark, data_dir))
+    def _derive(self, table: KeyedTable) -> DataFrame:
+        rows = only_accepted(STEP_OF[table].propose(self._staging, self.__getitem__))
+        if table in ENTITY_DIMENSIONS.values():
+            return rows.withColumn(table.surrogate_key, F.col(table.key[0]))
+        return rows
 
 
 def items_with_natural_ids(star: Star) -> DataFrame:

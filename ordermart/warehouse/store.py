@@ -1,8 +1,9 @@
 """A warehouse on disk: its tables, its quarantine and the record of its loads."""
 
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import money_sum, revenue
@@ -19,10 +20,11 @@ from ordermart.schemas.types import (
     schema_of,
 )
 from ordermart.schemas.warehouse import FACT_ORDER_ITEM, FACT_PAYMENT, WAREHOUSE_TABLES
+from ordermart.sources.exports import read_staging
 from ordermart.sources.merged_tables import LOAD_ID, MergedTable
 from ordermart.sources.scratch import output_folder
 from ordermart.sources.tables import PlainTable
-from ordermart.warehouse.star import Star
+from ordermart.warehouse.star import Star, StarViews
 
 LOAD_HISTORY_SCHEMA = schema_of(
     load_id=TEXT,
@@ -36,6 +38,11 @@ LOAD_HISTORY_SCHEMA = schema_of(
 )
 
 
+def fact_amounts() -> dict[KeyedTable, Column]:
+    """For each fact table, the aggregate that totals its money."""
+    return {FACT_ORDER_ITEM: revenue(), FACT_PAYMENT: money_sum("payment_value")}
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under `<root>/warehouse` and the rejected rows under `<root>/quarantine`."""
@@ -44,7 +51,7 @@ class Warehouse:
     root: str
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
+    def at(cls, spark: SparkSession, root: str | None = None) -> Self:
         """The warehouse under `root`, or an empty one in the shared folder."""
         return cls(spark, output_folder(spark, root))
 
@@ -67,8 +74,7 @@ class Warehouse:
 
     def summary(self) -> DataFrame:
         """Each table's `row_count` and, for the facts, total `amount`, read from what is stored."""
-        amounts = {FACT_ORDER_ITEM: revenue(), FACT_PAYMENT: money_sum("payment_value")}
-        star = self.star()
+        star, amounts = self.star(), fact_amounts()
         return union_all(
             star[table].agg(
                 F.lit(table.name).alias("table_name"),
@@ -93,3 +99,13 @@ class Warehouse:
                 counts = (new, changed, same, retained, size, merge.counts[REJECTED])
                 rows.append((merge.label, table.name, *counts))
         return literal_frame(self.spark, rows, LOAD_HISTORY_SCHEMA)
+
+
+def open_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Star:
+    """The star stored in `warehouse_dir`, or without one, views over the export in `data_dir`."""
+    if warehouse_dir is None:
+        return StarViews(read_staging(spark, data_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not any(warehouse.table(table).merges() for table in WAREHOUSE_TABLES):
+        raise FileNotFoundError(f"no warehouse has been loaded into {warehouse_dir}")
+    return warehouse.star()
