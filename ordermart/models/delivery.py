@@ -4,14 +4,9 @@ Models learn from the orders that were purchased and delivered before a cutoff,
 those purchased from then on. A scored order's status and later dates never reach its features.
 """
 
-import math
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.base import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +15,7 @@ from ordermart.functions.dates import day_of, days_between
 from ordermart.functions.logic import holds
 from ordermart.functions.orders import is_on_time, lead_time_days
 from ordermart.operators.joins import lookup
+from ordermart.operators.linear import fit_linear_score
 from ordermart.schemas.staging import (
     CUSTOMERS,
     DELIVERED,
@@ -45,6 +41,9 @@ SELLER_PRIOR_ORDERS = 3
 REGULARIZATION = 0.005
 LONGEST_PREDICTION_DAYS = 3650
 
+# Further digits of a prediction depend on the order in which the training rows were added up.
+DECIMALS = 6
+
 
 def order_features(staging: Staging, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """One row per order that `is_training` or is to be scored, with its features and outcomes."""
@@ -109,10 +108,12 @@ def lateness_risks(features: DataFrame) -> DataFrame:
 
     With nothing to learn from, the risk is one half.
     """
-    promised = features.where("has_estimate").withColumn("label", F.col("is_late").cast("double"))
-    scored = _score(promised, LogisticRegression(family="binomial", regParam=REGULARIZATION, tol=1e-4))
-    risk = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.lit(0.5)
-    return scored.select("order_id", "is_late", F.round(risk, 6).alias("risk"))
+    promised = features.where("has_estimate")
+    training = promised.where("is_training").withColumn("label", F.col("is_late").cast("double"))
+    learner = LogisticRegression(family="binomial", regParam=REGULARIZATION, tol=1e-4)
+    log_odds = fit_linear_score(training, learner, NUMBERS, CATEGORIES, untrained=F.lit(0.0))
+    risk = F.round(1 / (1 + F.exp(-log_odds)), DECIMALS)
+    return promised.where(~F.col("is_training")).select("order_id", "is_late", risk.alias("risk"))
 
 
 def lead_time_estimates(features: DataFrame) -> DataFrame:
@@ -121,22 +122,14 @@ def lead_time_estimates(features: DataFrame) -> DataFrame:
     The fit is made on a log scale, where it aims at the typical delivery and is not drawn to the
     few that take months. With nothing to learn from, the promise is the prediction.
     """
-    labelled = features.withColumn("label", _log_days(F.col("lead_time_days")))
-    scored = _score(labelled, LinearRegression(solver="normal", regParam=REGULARIZATION))
-    log_days = F.col("prediction" if "prediction" in scored.columns else "log_promised_days")
-    bounded = F.least(F.greatest(log_days, F.lit(0.0)), F.lit(math.log1p(LONGEST_PREDICTION_DAYS)))
-    return scored.select("order_id", "lead_time_days", F.round(F.expm1(bounded), 6).alias("predicted_days"))
-
-
-def _score(orders: DataFrame, learner: Estimator) -> DataFrame:
-    """The orders to be scored, with the learner's output if there are any to train it on."""
-    training, unseen = orders.where("is_training"), orders.where(~F.col("is_training"))
-    if training.isEmpty():
-        return unseen
-    flags = [f"{name}_flags" for name in CATEGORIES]
-    encoder = OneHotEncoder(inputCols=list(CATEGORIES), outputCols=flags, handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[*NUMBERS, *flags], outputCol="features")
-    return Pipeline(stages=[encoder, assembler, learner]).fit(training).transform(unseen)
+    training = features.where("is_training").withColumn("label", _log_days(F.col("lead_time_days")))
+    learner = LinearRegression(solver="normal", regParam=REGULARIZATION)
+    promise = F.col("log_promised_days")
+    days = F.expm1(fit_linear_score(training, learner, NUMBERS, CATEGORIES, untrained=promise))
+    bounded = F.least(F.greatest(days, F.lit(0)), F.lit(LONGEST_PREDICTION_DAYS))
+    return features.where(~F.col("is_training")).select(
+        "order_id", "lead_time_days", F.round(bounded, DECIMALS).alias("predicted_days")
+    )
 
 
 def _log_days(days: Column) -> Column:

@@ -10,7 +10,7 @@ from ordermart.warehouse.proposals import remaining
 
 HORIZON_DAYS = 28
 
-# The level is the median of this many days, so that one week of sales does not lift it.
+# The level is that of the median week within this many days, so one big sale does not lift it.
 LEVEL_DAYS = 84
 
 
@@ -43,12 +43,14 @@ def backtest(orders: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     known = F.when(F.col("is_open") & (age >= horizon_days), F.col("actual_orders"))
     on_weekday = F.avg(known).over(Window.partitionBy(F.dayofweek("day")))
     evened = F.try_divide(known, "weekday_factor")
-    as_of_last_day = F.when(age < horizon_days + LEVEL_DAYS, evened + F.col("growth") * age)
+    is_recent = age.between(horizon_days, horizon_days + LEVEL_DAYS - 7)
+    week_level = F.avg(evened + F.col("growth") * age).over(Window.orderBy(age).rowsBetween(0, 6))
     fitted = (
         daily_orders(orders, horizon_days)
         .withColumn("weekday_factor", F.try_divide(on_weekday, F.avg(known).over(all_days)))
         .withColumn("growth", F.zeroifnull(F.regr_slope(evened, -age).over(all_days)))
-        .withColumn("level", F.median(as_of_last_day).over(all_days))
+        .withColumn("week_level", F.when(is_recent, week_level))
+        .withColumn("level", F.median("week_level").over(all_days))
     )
     forecast = (F.col("level") - F.col("growth") * age) * F.col("weekday_factor")
     return fitted.where(age < horizon_days).select(

@@ -1,23 +1,29 @@
 """Not-null, unique and foreign key checks, which Parquet does not make by itself.
 
-However many constraints there are, each table is scanned once and one shuffle is made. The values
-of a key and of all columns that refer to it meet in the same aggregate, so a foreign key needs no
-join, and a popular value costs no more than a rare one.
+However many constraints there are, each table is scanned once and its values are shuffled once.
+A foreign key's values meet those of its parent in an aggregate and not in a join, so a popular
+value costs no more than a rare one.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.frames import stack_columns, union_all
+from ordermart.operators.frames import literal_frame, union_all
+from ordermart.operators.stacking import stack_columns, value_columns
+from ordermart.schemas.types import BIGINT, INT, TEXT, schema_of
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
 FOREIGN_KEY = "foreign_key"
 
+_ANY_NUMBER = 2**62
+_REPORT_SCHEMA = schema_of(number=INT, kind=TEXT, subject=TEXT, violations=BIGINT)
+
 
 class TableColumns(NamedTuple):
     """Some columns of a named table."""
@@ -57,61 +63,31 @@ def constraint_report(
     tables: Mapping[str, DataFrame], constraints: Sequence[Constraint]
 ) -> DataFrame:
     """One row per constraint: its `kind`, `subject` and number of `violations`, which may be 0."""
-    pools = _Pools(constraints)
-    per_value = pools.count_values(tables)
-    totals = per_value.agg(F.array(*(F.sum(pools.violations(c)) for c in constraints)).alias("all"))
-    return totals.select(F.posexplode("all")).select(
-        F.lit([constraint.kind for constraint in constraints])[F.col("pos")].alias("kind"),
-        F.lit([constraint.subject for constraint in constraints])[F.col("pos")].alias("subject"),
-        F.zeroifnull("col").alias("violations"),
+    # Each value is `allowed` a number of rows, and those beyond it are the violations.
+    entries = defaultdict(list)
+    for number, constraint in enumerate(constraints):
+        tags = {"number": number, "of_nulls": constraint.kind == NOT_NULL}
+        table, columns = constraint.on
+        entries[table].append((columns, {**tags, "allowed": int(constraint.kind == UNIQUE)}))
+        if constraint.parent:
+            table, columns = constraint.parent
+            entries[table].append((columns, {**tags, "allowed": _ANY_NUMBER}))
+
+    stacked = union_all(stack_columns(tables[name], own) for name, own in entries.items())
+    excess = (
+        stacked.where(F.col("has_null") == F.col("of_nulls"))
+        .groupBy("number", *value_columns(stacked))
+        .agg((F.count("*") - F.max("allowed")).alias("violations"))
+        .where(F.col("violations") > 0)
     )
-
-
-class _Pools:
-    """Sorts constrained columns into pools whose values are compared with each other.
-
-    A key shares a pool with the columns that refer to it. The nulls of a column are a pool too.
-    """
-
-    def __init__(self, constraints: Sequence[Constraint]) -> None:
-        self._members: dict[tuple[TableColumns, bool], list[TableColumns]] = {}
-        for constraint in constraints:
-            pool = self._pool_of(constraint)
-            members = self._members.setdefault(pool, [constraint.parent or constraint.on])
-            if constraint.on not in members:
-                members.append(constraint.on)
-
-    def count_values(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """One row per pool and value, with the number of `rows_<n>` of its n-th member."""
-        entries = [
-            (member, pool, seat, is_of_nulls)
-            for pool, ((_, is_of_nulls), members) in enumerate(self._members.items())
-            for seat, member in enumerate(members)
-        ]
-        members, pools, seats, null_flags = map(list, zip(*entries, strict=True))
-        stacked = union_all(
-            stack_columns(tables[name], {n: m.columns for n, m in enumerate(members) if m.table == name})
-            for name in dict.fromkeys(member.table for member in members)
+    unbroken = [(number, each.kind, each.subject, 0) for number, each in enumerate(constraints)]
+    return (
+        union_all([literal_frame(stacked.sparkSession, unbroken, _REPORT_SCHEMA), excess])
+        .groupBy("number")
+        .agg(
+            F.max("kind").alias("kind"),
+            F.max("subject").alias("subject"),
+            F.sum("violations").alias("violations"),
         )
-        entry = F.col("entry")
-        seat = F.lit(seats)[entry]
-        return (
-            stacked.where(F.col("has_null") == F.lit(null_flags)[entry])
-            .groupBy(F.lit(pools)[entry].alias("pool"), *stacked.drop("entry", "has_null").columns)
-            .agg(*(F.count_if(seat == n).alias(f"rows_{n}") for n in range(max(seats) + 1)))
-        )
-
-    def violations(self, constraint: Constraint) -> Column:
-        """In a row of `count_values`, the number of rows that break a constraint."""
-        pool = self._pool_of(constraint)
-        own_rows = F.col(f"rows_{self._members[pool].index(constraint.on)}")
-        in_pool = F.col("pool") == list(self._members).index(pool)
-        if constraint.kind == UNIQUE:
-            return F.when(in_pool & (own_rows > 1), own_rows - 1)
-        if constraint.kind == FOREIGN_KEY:
-            return F.when(in_pool & (F.col("rows_0") == 0), own_rows)
-        return F.when(in_pool, own_rows)
-
-    @staticmethod
-    def _pool_of(constraint: Constraint) -> tuple[TableColumns, bool]:
-        return constraint.parent or constraint.on, constraint.kind == NOT_NULL
+        .drop("number")
+    )

@@ -28,27 +28,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def stack_columns(rows: DataFrame, entries: dict[int, Sequence[str]]) -> DataFrame:
-    """Unpivot groups of columns of any types: one row for each input row and numbered group.
-
-    The result has the `entry` number, `has_null`, and the group's values in columns named after
-    their type and position. No value is cast, so values are equal exactly if they were before.
-    """
-    placed = {
-        entry: {f"{rows.schema[name].dataType.typeName()}_{at}": name for at, name in enumerate(names)}
-        for entry, names in entries.items()
-    }
-    slots = sorted({slot for names in placed.values() for slot in names})
-
-    def as_struct(entry: int, names: dict[str, str]) -> str:
-        has_null = " OR ".join(f"`{name}` IS NULL" for name in names.values())
-        values = [f"`{names[slot]}` AS {slot}" if slot in names else f"NULL AS {slot}" for slot in slots]
-        return f"struct({entry} AS entry, {has_null} AS has_null, {', '.join(values)})"
-
-    structs = ", ".join(as_struct(entry, names) for entry, names in placed.items())
-    return rows.selectExpr(f"inline(array({structs}))")
-
-
 def compare_rows(first: DataFrame, second: DataFrame) -> DataFrame:
     """One row: `rows_first`, `rows_second`, and the `changed_rows` found on only one side."""
     sides = union_all(

@@ -16,34 +16,27 @@ from ordermart.operators.joins import lookup
 # In units of the features' spread. The last grid is a single cell, so that every row gets a vote.
 CELL_WIDTHS = (0.6, 0.75, 0.9, 1.1, 1.3, 1.6, 2.0, 2.5, None)
 
-# Votes count as if each cell had this many further rows against them, which mutes sparse cells.
-DOUBT_ROWS = 2
+# A cell divides its vote among its commonest labels, this many of them.
+LABELS_PER_VOTE = 2
+
+# It votes as if this many further rows abstained, which mutes sparse cells.
+ABSTENTIONS = 2
 
 
 def predict_labels(rows: DataFrame, key: str, label: str, features: Sequence[str]) -> DataFrame:
     """Per `key`: its `label`, and the label `predicted` from the other rows alone.
 
     Features should have a spread of about 1, and may be null. The prediction is null only if no
-    other row has a label. `rows` is read twice.
+    other row has a label. `rows` is read several times.
     """
     cells = F.array(*(_cell(grid, width, features) for grid, width in enumerate(CELL_WIDTHS)))
-    placed = rows.select(key, F.col(label).alias("own"), F.explode(cells).alias("cell"))
-    voters = lookup(placed, _leaders(placed), "cell", "left")
-
-    def without_own(place: int) -> Column:
-        leader = F.get("leaders", place)
-        others = leader["count"] - leader["name"].eqNullSafe(F.col("own")).cast("int")
-        return F.when(others > 0, F.struct(others.alias("count"), leader["name"].alias("name")))
-
-    ranking = F.sort_array(F.array(*map(without_own, range(3))), asc=False)
-    winner, runner_up = F.col("ranking")[0], F.col("ranking")[1]
-    weight = winner["count"] / (winner["count"] + F.zeroifnull(runner_up["count"]) + DOUBT_ROWS)
-    tallies = (
-        voters.withColumn("ranking", ranking)
-        .groupBy(key, F.col("own").alias(label), winner["name"].alias("name"))
-        .agg(F.sum(F.round(weight**2 * 1e6)).alias("votes"))
+    placed = rows.select(key, label, F.explode(cells).alias("cell"))
+    ballots = lookup(placed, _cell_summaries(placed, label), "cell", "left").select(
+        key, label, F.inline_outer(_votes_of_others(F.col(label)))
     )
-    return tallies.groupBy(key, label).agg(F.max(F.struct("votes", "name"))["name"].alias("predicted"))
+    tallies = ballots.groupBy(key, label, "name").agg(F.sum("votes").alias("votes"))
+    winner = F.max(F.struct("votes", "name"))["name"]
+    return tallies.groupBy(key, label).agg(winner.alias("predicted"))
 
 
 def _cell(grid: int, width: float | None, features: Sequence[str]) -> Column:
@@ -53,9 +46,25 @@ def _cell(grid: int, width: float | None, features: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(grid), *(F.coalesce(step, F.lit(0.5)) for step in steps))
 
 
-def _leaders(placed: DataFrame) -> DataFrame:
-    """The three commonest labels of each cell: enough to tell the first two without any one row."""
-    counts = placed.where(F.isnotnull("own")).groupBy("cell", F.col("own").alias("name")).count()
+def _cell_summaries(placed: DataFrame, label: str) -> DataFrame:
+    """Each cell's `labelled` rows and `leaders`: one more than vote, in case a row unseats one."""
+    counts = placed.dropna(subset=label).groupBy("cell", F.col(label).alias("name")).count()
     place = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("count"), F.desc("name")))
-    leading = counts.withColumn("place", place).where(F.col("place") <= 3)
-    return leading.groupBy("cell").agg(F.collect_list(F.struct("count", "name")).alias("leaders"))
+    leader = F.when(place <= LABELS_PER_VOTE + 1, F.struct("count", "name"))
+    return (
+        counts.withColumn("leader", leader)
+        .groupBy("cell")
+        .agg(F.sum("count").alias("labelled"), F.collect_list("leader").alias("leaders"))
+    )
+
+
+def _votes_of_others(own_label: Column) -> Column:
+    """A cell's votes, in millionths so that they add up exactly, as if one row were not in it."""
+    others = F.col("labelled") - own_label.isNotNull().cast("int")
+
+    def vote(leader: Column) -> Column:
+        count = leader["count"] - leader["name"].eqNullSafe(own_label).cast("int")
+        share = F.ceil(count * 1e6 / (others + ABSTENTIONS))
+        return F.when(count > 0, F.struct(share.alias("votes"), leader["name"].alias("name")))
+
+    return F.slice(F.sort_array(F.transform("leaders", vote), asc=False), 1, LABELS_PER_VOTE)

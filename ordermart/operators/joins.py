@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The hashes of this many keys take 16 MB, and under 100 MB in the form that is broadcast.
+BROADCAST_KEY_LIMIT = 2_000_000
+
 _ROUTE = "_route"
 _BLOCK = "_block"
 
@@ -33,6 +36,18 @@ def lookup(
     return rows.join(table, [_ROUTE, *key], how).drop(_ROUTE)
 
 
+def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Drop most `rows` that match none of the `key_count` rows of `keys`, if that needs no shuffle.
+
+    It spares a later join from shuffling a large table to meet a few keys. With too many keys to
+    broadcast, all rows are kept and that join does the work.
+    """
+    if key_count > BROADCAST_KEY_LIMIT:
+        return rows
+    route = F.xxhash64(*keys.columns)
+    return rows.join(F.broadcast(keys.select(route.alias(_ROUTE))), route == F.col(_ROUTE), "semi")
+
+
 def blocked_join(
     probes: DataFrame, members: DataFrame, on: Sequence[str], size: str, block_rows: int = 256
 ) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.logic import any_of
 from ordermart.functions.ratios import rounded_percentage
-from ordermart.operators.frames import stack_columns, union_all
+from ordermart.operators.frames import union_all
+from ordermart.operators.stacking import stack_columns
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -18,7 +19,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     columns = [(table, name) for table, rows in tables.items() for name in rows.columns]
     cells = union_all(
-        stack_columns(rows, {columns.index((table, name)): [name] for name in rows.columns})
+        stack_columns(rows, [([c], {"entry": columns.index((table, c))}) for c in rows.columns])
         for table, rows in tables.items()
     )
     frequencies = cells.groupBy(*cells.columns).count()

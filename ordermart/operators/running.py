@@ -19,15 +19,17 @@ def running_totals(
     rows: DataFrame,
     order_by: Sequence[Column | str],
     totals: Mapping[str, Column],
-    within: Sequence[str] = (),
+    slices: int | None = None,
 ) -> DataFrame:
-    """Add each total up to and including the row, and as `<name>_total` that of its whole group.
+    """Add each total up to and including the row, and as `<name>_total` that of all rows.
 
-    `order_by` must not tie inside a group. Slices are ranges of about equal size, stored first
-    because Spark draws their bounds from a sample and could draw them differently a second time.
+    `order_by` must not tie. Slices are ranges of about equal size, by default as many as Spark
+    sees fit. They are stored first, because their bounds come from a sample and could be drawn
+    differently a second time.
     """
-    ranged = rows.repartitionByRange(*within, *order_by).withColumn(_RANGE, F.spark_partition_id())
-    return sliced_running_totals(materialize(ranged), _RANGE, order_by, totals, within).drop(_RANGE)
+    ranged = rows.repartitionByRange(*([slices] if slices else []), *order_by)
+    stored = materialize(ranged.withColumn(_RANGE, F.spark_partition_id()))
+    return sliced_running_totals(stored, _RANGE, order_by, totals).drop(_RANGE)
 
 
 def sliced_running_totals(
@@ -39,7 +41,8 @@ def sliced_running_totals(
 ) -> DataFrame:
     """`running_totals` for rows that already come in slices of bounded size.
 
-    The order is by `slice_column` first and by `order_by` inside a slice.
+    The order is by `slice_column` first and by `order_by` inside a slice. Totals start anew for
+    each value of the `within` columns.
     """
     sliced = rows.withColumn(_SLICE, F.struct(*within, slice_column))
     group = Window.partitionBy(*(F.col(_SLICE)[name] for name in within))

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators.constraints import constraint_report
 from ordermart.quality.monitor import run_monitor
 from ordermart.quality.reports import Reports
 from ordermart.quality.rules import CRITICAL_COLUMNS
-from ordermart.schemas.warehouse import FACT_ORDER_ITEM, WAREHOUSE_TABLES
+from ordermart.schemas.warehouse import FACT_ORDER_ITEM
 from ordermart.sources.exports import first_export, read_staging
 from ordermart.staging.area import StagingArea
-from ordermart.warehouse.audit import declared_constraints
+from ordermart.warehouse.audit import full_audit
 from ordermart.warehouse.load import Load
 from ordermart.warehouse.store import Warehouse
 
@@ -17,7 +16,7 @@ from ordermart.warehouse.store import Warehouse
 def monitor_stored_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the quality monitor on the staging tables and the warehouse that a load left in `root`."""
     staging = StagingArea(spark, root).read()
-    return run_monitor(staging, Warehouse(spark, root).star(), Reports(root))
+    return run_monitor(staging, Warehouse.existing(spark, root).star(), Reports(spark, root))
 
 
 def quality_monitor_run(
@@ -30,7 +29,8 @@ def quality_monitor_run(
     warehouse = Warehouse.at(spark, output_dir)
     if not warehouse.table(FACT_ORDER_ITEM).merges():
         Load(warehouse, first_export(spark, data_dir), CRITICAL_COLUMNS).run()
-    return run_monitor(read_staging(spark, data_dir), warehouse.star(), Reports(warehouse.root))
+    reports = Reports(spark, warehouse.root)
+    return run_monitor(read_staging(spark, data_dir), warehouse.star(), reports)
 
 
 def warehouse_constraint_audit(
@@ -44,5 +44,4 @@ def warehouse_constraint_audit(
     warehouse = Warehouse.at(spark, output_dir)
     if not warehouse.table(FACT_ORDER_ITEM).merges():
         Load(warehouse, first_export(spark, data_dir)).run()
-    rows = {table.name: warehouse.table(table).read() for table in WAREHOUSE_TABLES}
-    return constraint_report(rows, declared_constraints(WAREHOUSE_TABLES))
+    return full_audit(warehouse.tables())

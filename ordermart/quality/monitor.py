@@ -41,7 +41,7 @@ def run_monitor(staging: Staging, star: Star, reports: Reports) -> DataFrame:
         return _as_timeliness(reports.write_summary(ON_TIME_REPORT, rate.select(ON_TIME_METRIC)))
 
     *written, _, _ = in_parallel(
-        orders.sparkSession,
+        reports.spark,
         [
             *(partial(report_dimension, *entry) for entry in _rule_metrics(staging, star).items()),
             report_punctuality,
@@ -79,7 +79,8 @@ def _rule_metrics(staging: Staging, star: Star) -> dict[str, DataFrame]:
 
 
 def _as_timeliness(rate: DataFrame) -> DataFrame:
-    return _in_dimension("timeliness", rate.select(F.lit(ON_TIME_METRIC), ON_TIME_METRIC))
+    # In CSV a lone null is an empty line, which is not read back. An aggregate always has its row.
+    return _in_dimension("timeliness", rate.agg(F.lit(ON_TIME_METRIC), F.max(ON_TIME_METRIC)))
 
 
 def _in_dimension(dimension: str, measured: DataFrame) -> DataFrame:

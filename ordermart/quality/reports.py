@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.sources.scratch import output_folder
-from ordermart.sources.tables import CSV, store
+from ordermart.sources.tables import CSV, Version, store
 
 # The header line of each dimension's report.
 HEADERS = {
@@ -21,12 +21,19 @@ HEADERS = {
 class Reports:
     """The reports under `<root>/reports`. Writing one returns its rows as read back."""
 
+    spark: SparkSession
     root: str
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Self:
         """The reports under `root`, or in a new folder inside the shared one."""
-        return cls(output_folder(spark, root))
+        return cls(spark, output_folder(spark, root))
+
+    def folder(self, name: str) -> str:
+        """Where the CSV files of the newest report of this name lie."""
+        path = f"{self.root}/reports/{name}"
+        (part,) = Version.newest(self.spark, path).parts
+        return f"{path}/{part.folder}"
 
     def write_rows(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a report that grows with the data, in as many files as it has partitions."""

@@ -67,6 +67,7 @@ class KeyedTable:
         required: columns besides the keys that must not be null.
         parents: for each referring column, the table whose primary key it holds.
         sorted_by: the row order inside each stored file, which lets filters skip row groups.
+        keeps_last_load_only: each merge starts from an empty table.
     """
 
     name: str
@@ -78,6 +79,7 @@ class KeyedTable:
     required: tuple[str, ...] = ()
     parents: Mapping[str, KeyedTable] = field(default_factory=dict)
     sorted_by: tuple[str, ...] = ()
+    keeps_last_load_only: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -91,10 +93,6 @@ class KeyedTable:
     def primary_key(self) -> tuple[str, ...]:
         return (self.surrogate_key,) if self.surrogate_key else self.key
 
-    @property
-    def unique_keys(self) -> list[tuple[str, ...]]:
-        return list(dict.fromkeys([self.primary_key, self.key]))
-
     @property
     def not_null(self) -> list[str]:
         return list(dict.fromkeys(self.primary_key + self.key + self.required))

@@ -103,7 +103,7 @@ FACT_PAYMENT = KeyedTable(
 )
 
 # Not part of the star: the orders that the newest load accepted, which both facts are joined to.
-LOADED_ORDERS = KeyedTable("loaded_orders", ORDERS.schema, key=ORDERS.key)
+LOADED_ORDERS = KeyedTable("loaded_orders", ORDERS.schema, ORDERS.key, keeps_last_load_only=True)
 
 ENTITY_DIMENSIONS = {"customer": DIM_CUSTOMER, "seller": DIM_SELLER, "product": DIM_PRODUCT}
 

@@ -5,7 +5,7 @@ with the batch and not with the table. The table is the inserted and updated row
 less those that a later journal updated. `compacted` folds the journals back into one part.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -30,6 +30,16 @@ from ordermart.sources.tables import VERSION, Part, Version, VersionedTable
 
 LOAD_ID = "load_id"
 
+# A table that has this many journals is compacted before the next merge.
+MOST_LIVE_PARTS = 32
+
+# Leaves out stored rows, judging by their key alone.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
+
+def _every_key(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True, kw_only=True)
 class MergedTable(VersionedTable):
@@ -44,14 +54,14 @@ class MergedTable(VersionedTable):
         version = Version.newest(spark, path)
         return cls(spark=spark, path=path, version=version, definition=definition)
 
-    def read(self, *, with_load_id: bool = False) -> DataFrame:
+    def read(self, *, with_load_id: bool = False, key_filter: KeyFilter = _every_key) -> DataFrame:
         """The rows of this version, optionally with the load that last changed each."""
-        parts, key = self.version.live_parts, self.definition.key
-        rows = self._journal(parts, (INSERTED, UPDATED))
+        parts = self.version.live_parts
+        rows = key_filter(self._journal(parts, (INSERTED, UPDATED)))
         if any(part.counts[UPDATED] for part in parts):
-            later = self._journal(parts, (UPDATED,))
-            outdated = [*(rows[name] == later[name] for name in key), rows[VERSION] < later[VERSION]]
-            rows = rows.join(later, outdated, "left_anti")
+            later = key_filter(self._journal(parts, (UPDATED,)))
+            same_key = [rows[name] == later[name] for name in self.definition.key]
+            rows = rows.join(later, [*same_key, rows[VERSION] < later[VERSION]], "left_anti")
         return rows.select(*self.definition.columns, *([LOAD_ID] if with_load_id else []))
 
     def read_fixed(self, *columns: str) -> DataFrame:
@@ -69,6 +79,10 @@ class MergedTable(VersionedTable):
         """The merges so far, oldest first, each with its number of rows per outcome."""
         return [part for part in self.version.parts if part.label]
 
+    def counts(self, load_id: str) -> Mapping[str, int]:
+        """The number of rows that a merged load had of each outcome."""
+        return {part.label: part.counts for part in self.merges()}[load_id]
+
     def load_ids(self) -> list[str]:
         """The loads that were merged, oldest first."""
         return [part.label for part in self.merges()]
@@ -78,22 +92,26 @@ class MergedTable(VersionedTable):
         load_ids = F.lit(self.load_ids()).cast("array<string>")
         return (F.array_position(load_ids, F.col(LOAD_ID)) - 1).cast("int")
 
-    def merged(self, proposed: DataFrame, load_id: str, *, from_scratch: bool = False) -> Self:
+    def merged(self, proposed: DataFrame, load_id: str, key_filter: KeyFilter = _every_key) -> Self:
         """A draft with `proposed`, one row per key, merged in; unchanged if that load already is.
 
-        With `from_scratch` the rows stored so far are left behind. A row that a withdrawn merge
+        `key_filter` must keep every stored row whose key is accepted. A row that a withdrawn merge
         had inserted gets its former surrogate key back.
         """
         if not load_id:
             raise ValueError("a merge needs a load id")
         if self.has(load_id):
             return self
-        stored = empty_frame(self.spark, self.definition.schema) if from_scratch else self.read()
+        if len(self.version.live_parts) >= MOST_LIVE_PARTS:
+            return self.compacted().merged(proposed, load_id, key_filter)
+        is_full = self.definition.keeps_last_load_only or not self.version.parts
+        schema = self.definition.schema
+        stored = empty_frame(self.spark, schema) if is_full else self.read(key_filter=key_filter)
         rows = merge_rows(stored, proposed, self.definition).withColumn(LOAD_ID, F.lit(load_id))
         if surrogate_key := self.definition.surrogate_key:
             rows = self._with_former_keys(rows, surrogate_key)
             rows = assign_surrogate_keys(rows, surrogate_key, self.version.last_key)
-        return self._with_part(rows, load_id, is_full=from_scratch)
+        return self._with_part(rows, load_id, is_full)
 
     def compacted(self) -> Self:
         """A draft with the same rows in a single part, which is read without a join."""

@@ -195,7 +195,7 @@ class PlainTable(VersionedTable):
         return self._drafted(parts=(*self.version.parts, Part(self._write_rows(rows), label)))
 
     def _write_rows(self, rows: DataFrame) -> str:
-        return self._write(rows.select(*self.schema.fieldNames()), self.partition_by, self.options)
+        return self._write(rows.to(self.schema), self.partition_by, self.options)
 
 
 def store(rows: DataFrame, path: str, options: Mapping[str, str] = PARQUET) -> PlainTable:

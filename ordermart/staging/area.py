@@ -9,11 +9,21 @@ from pyspark.sql import functions as F
 from ordermart.functions.logic import count_true
 from ordermart.operators.frames import union_all
 from ordermart.schemas.staging import STAGING_TABLES
-from ordermart.schemas.types import TEXT, StagingTable
+from ordermart.schemas.types import BIGINT, TEXT, StagingTable, schema_of
 from ordermart.session import in_parallel
 from ordermart.sources.exports import Staging
 from ordermart.sources.tables import PlainTable
 
+QUARANTINE_SCHEMA = schema_of(
+    record_id=BIGINT,
+    target_table=TEXT,
+    file_name=TEXT,
+    record_no=BIGINT,
+    record=TEXT,
+    reason=TEXT,
+    bad_column=TEXT,
+)
+
 
 @dataclass(frozen=True)
 class StagingArea:
@@ -27,6 +37,10 @@ class StagingArea:
         path = f"{self.root}/staging/{definition.name}"
         return PlainTable.open(self.spark, path, definition.schema)
 
+    def quarantine(self) -> PlainTable:
+        """The malformed records, with their place, their original text and what is wrong."""
+        return PlainTable.open(self.spark, f"{self.root}/quarantine/csv_records", QUARANTINE_SCHEMA)
+
     def read(self) -> Staging:
         """The published tables."""
         return Staging(lambda definition: self.table(definition).read())

@@ -13,7 +13,6 @@ from ordermart.sources.scratch import Scratch, output_folder
 from ordermart.sources.tables import store
 from ordermart.staging.area import StagingArea
 from ordermart.staging.records import (
-    MALFORMED_RECORDS,
     check_records,
     is_data_record,
     malformed_records,
@@ -42,18 +41,19 @@ def stage_records(
     with Scratch(area.spark) as scratch:
         # The text is parsed once; each table then reads only its own share of the result.
         checked = scratch.materialize(without_needless_text(checked), ["target_table"])
-        report, _ = in_parallel(
+        report, quarantine = in_parallel(
             area.spark,
             [
                 partial(store, file_report(checked), f"{area.root}/{FILE_REPORT}"),
-                partial(store, malformed_records(checked), f"{area.root}/{MALFORMED_RECORDS}"),
+                partial(area.quarantine().replaced, malformed_records(checked)),
             ],
         )
+        quarantine.publish()
         rejected = report.read().where(F.col("status") == "rejected").select(FILE)
         if examples := [file.file_name for file in rejected.take(FILES_IN_ERRORS)]:
             if strict:
-                where = f"{area.root}/{MALFORMED_RECORDS}"
-                raise MalformedFileError(f"malformed records in {', '.join(examples)}; see {where}")
+                files = ", ".join(examples)
+                raise MalformedFileError(f"malformed records in {files}; see {quarantine.path}")
             checked = lookup(checked, rejected, FILE, "left_anti")
         area.replace(Staging(partial(typed_rows, checked)))
     return report.read()

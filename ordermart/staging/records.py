@@ -11,9 +11,7 @@ from ordermart.schemas.staging import ITEMS, REVIEWS, STAGING_TABLES
 from ordermart.schemas.types import TEXT, StagingTable
 from ordermart.sources.exports import read_csv_records
 from ordermart.sources.scratch import output_folder
-from ordermart.sources.tables import store
-
-MALFORMED_RECORDS = "quarantine/csv_records"
+from ordermart.staging.area import StagingArea
 
 
 def is_data_record() -> Column:
@@ -103,5 +101,6 @@ def csv_malformed_records(
 ) -> DataFrame:
     """Quarantine each record that would stop a staging load, and list it so it can be repaired."""
     malformed = malformed_records(check_records(read_csv_records(spark, data_dir)))
-    quarantine = store(malformed, f"{output_folder(spark, output_dir)}/{MALFORMED_RECORDS}")
-    return quarantine.read().drop("record")
+    quarantine = StagingArea(spark, output_folder(spark, output_dir)).quarantine()
+    listed = quarantine.replaced(malformed).publish().read()
+    return listed.drop("record").withColumn("record_no", F.col("record_no").cast("int"))

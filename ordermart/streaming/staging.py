@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.frames import union_all
 from ordermart.schemas.staging import CSV_RECORDS_SCHEMA, STAGING_TABLES
-from ordermart.schemas.types import TEXT, extended
 from ordermart.session import in_parallel
 from ordermart.sources.exports import CSV_RECORDS
 from ordermart.sources.scratch import output_folder
 from ordermart.sources.tables import PlainTable
 from ordermart.staging.area import StagingArea, null_cells
 from ordermart.staging.records import (
-    MALFORMED_RECORDS,
     check_records,
     malformed_records,
     typed_rows,
@@ -22,8 +20,6 @@ from ordermart.staging.records import (
 )
 from ordermart.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
-QUARANTINE_SCHEMA = extended(CSV_RECORDS_SCHEMA, reason=TEXT, bad_column=TEXT)
-
 
 def append_records(area: StagingArea, checked: DataFrame, label: str) -> None:
     """Add checked records to the staging tables or the quarantine, wherever `label` is missing."""
@@ -32,7 +28,7 @@ def append_records(area: StagingArea, checked: DataFrame, label: str) -> None:
         table.appended(rows, label).publish()
 
     targets = [(area.table(table), typed_rows(checked, table)) for table in STAGING_TABLES]
-    targets.append((_quarantine(area), malformed_records(checked)))
+    targets.append((area.quarantine(), malformed_records(checked)))
     in_parallel(area.spark, [partial(append, *target) for target in targets])
 
 
@@ -44,7 +40,7 @@ def staged_counts(area: StagingArea) -> DataFrame:
         )
         for table in STAGING_TABLES
     ]
-    quarantined = _quarantine(area).read().select("target_table", "reason")
+    quarantined = area.quarantine().read().select("target_table", "reason")
     return (
         union_all([*staged, quarantined])
         .groupBy("target_table")
@@ -56,10 +52,6 @@ def staged_counts(area: StagingArea) -> DataFrame:
     )
 
 
-def _quarantine(area: StagingArea) -> PlainTable:
-    return PlainTable.open(area.spark, f"{area.root}/{MALFORMED_RECORDS}", QUARANTINE_SCHEMA)
-
-
 def stream_csv_staging(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

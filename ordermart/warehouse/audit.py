@@ -28,11 +28,11 @@ class ConstraintError(Exception):
 
 
 def declared_constraints(tables: Iterable[KeyedTable]) -> list[Constraint]:
-    """The not-null, unique and foreign key rules of warehouse tables."""
+    """The not-null, natural key and foreign key rules of warehouse tables."""
     constraints = []
     for table in tables:
         constraints += [not_null(table.name, column) for column in table.not_null]
-        constraints += [unique(table.name, key) for key in table.unique_keys]
+        constraints.append(unique(table.name, table.key))
         constraints += [
             foreign_key(table.name, column, parent.name, *parent.primary_key)
             for column, parent in table.parents.items()
@@ -44,8 +44,8 @@ def enforce_constraints(drafts: Collection[MergedTable], load_id: str) -> None:
     """Raise unless the drafts of a load, which include all their parents, keep their constraints.
 
     Tables that others refer to are checked whole. Of the rest only this load's rows are read:
-    earlier ones have passed, their parents are never deleted, and a merge neither inserts a key
-    that is stored nor reuses a surrogate key.
+    earlier ones have passed, their parents are never deleted, and no stored key is inserted again.
+    Surrogate keys come from a counter, so only `full_audit` looks for repeats among them.
     """
     tables = [draft.definition for draft in drafts]
     parents = {parent for table in tables for parent in table.parents.values()}
@@ -63,6 +63,14 @@ def enforce_constraints(drafts: Collection[MergedTable], load_id: str) -> None:
         raise ConstraintError(f"load {load_id} breaks {details}")
 
 
+def full_audit(stored: Collection[MergedTable]) -> DataFrame:
+    """The violations of every constraint among all rows of these tables."""
+    tables = [table.definition for table in stored]
+    surrogates = [unique(table.name, table.primary_key) for table in tables if table.surrogate_key]
+    rows = {table.definition.name: table.read() for table in stored}
+    return constraint_report(rows, declared_constraints(tables) + surrogates)
+
+
 def refuse_bad_keys(draft: MergedTable, load_id: str) -> None:
     """Raise if a load had to drop rows of this table for a null or conflicting key."""
     rejected = draft.journal([REJECTED], [load_id])

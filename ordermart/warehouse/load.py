@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, prefilter
 from ordermart.operators.keys import REASON
-from ordermart.operators.merge import ACCEPTED_OUTCOMES, REJECTED
+from ordermart.operators.merge import ACCEPTED_OUTCOMES, INSERTED, REJECTED
 from ordermart.schemas.types import KeyedTable
 from ordermart.schemas.warehouse import DIM_PRODUCT, LOADED_ORDERS, WAREHOUSE_TABLES
 from ordermart.session import in_parallel
@@ -81,11 +81,15 @@ class Load:
         rows = self._drafts[parent].journal(ACCEPTED_OUTCOMES, [self._load_id])
         return rows.select(parent.columns)
 
+    def _of_loaded_orders(self, stored_facts: DataFrame) -> DataFrame:
+        # Only facts of this load's orders can change, so a small load need not shuffle the rest.
+        order_count = self._drafts[LOADED_ORDERS].counts(self._load_id)[INSERTED]
+        return prefilter(stored_facts, self._accepted(LOADED_ORDERS).select("order_id"), order_count)
+
     def _merge(self, step: Step) -> None:
         proposed = step.propose(self._staging, self._accepted)
-        self._drafts[step.table] = self._drafts[step.table].merged(
-            proposed, self._load_id, from_scratch=step.table is LOADED_ORDERS
-        )
+        merge = partial(self._drafts[step.table].merged, proposed, self._load_id)
+        self._drafts[step.table] = merge(self._of_loaded_orders) if step.is_fact else merge()
         if self._strict:
             audit.refuse_bad_keys(self._drafts[step.table], self._load_id)
         if self._strict and step.table is DIM_PRODUCT:
@@ -97,7 +101,7 @@ class Load:
 
     def _quarantine(self, step: Step) -> None:
         draft = self._drafts[step.table]
-        if not draft.merges()[-1].counts[REJECTED]:
+        if not draft.counts(self._load_id)[REJECTED]:
             return
         key = step.source.key
         reasons = draft.journal([REJECTED], [self._load_id]).select(*key, REASON)

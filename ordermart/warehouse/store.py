@@ -20,6 +20,7 @@ from ordermart.schemas.types import (
     schema_of,
 )
 from ordermart.schemas.warehouse import FACT_ORDER_ITEM, FACT_PAYMENT, WAREHOUSE_TABLES
+from ordermart.session import in_parallel
 from ordermart.sources.exports import read_staging
 from ordermart.sources.merged_tables import LOAD_ID, MergedTable
 from ordermart.sources.scratch import output_folder
@@ -55,10 +56,22 @@ class Warehouse:
         """The warehouse under `root`, or an empty one in the shared folder."""
         return cls(spark, output_folder(spark, root))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Self:
+        """The warehouse under `root`, for readers: a mistyped path must not look like no sales."""
+        warehouse = cls(spark, root)
+        if not any(table.merges() for table in warehouse.tables()):
+            raise FileNotFoundError(f"no warehouse has been loaded into {root}")
+        return warehouse
+
     def table(self, definition: KeyedTable) -> MergedTable:
         """The published version of a table; empty if it was never loaded."""
         return MergedTable.open(self.spark, f"{self.root}/warehouse", definition)
 
+    def tables(self) -> list[MergedTable]:
+        """The published versions of all tables, in load order."""
+        return [self.table(definition) for definition in WAREHOUSE_TABLES]
+
     def quarantine(self, source: StagingTable) -> PlainTable:
         """The staged rows that loads dropped, as they were, with the reason and the load."""
         schema = extended(source.schema, **{REASON: TEXT, LOAD_ID: TEXT})
@@ -66,12 +79,22 @@ class Warehouse:
 
     def holds(self, load_id: str) -> bool:
         """Whether a load has been published in all tables."""
-        return all(self.table(table).has(load_id) for table in WAREHOUSE_TABLES)
+        return all(table.has(load_id) for table in self.tables())
 
     def star(self) -> Star:
         """The published facts and dimensions, for reports."""
         return Star(lambda definition: self.table(definition).read())
 
+    def create_views(self) -> None:
+        """Make the published tables available to `spark.sql` under their names."""
+        for table in self.tables():
+            table.read().createOrReplaceTempView(table.definition.name)
+
+    def compact(self) -> None:
+        """Fold each table's journals into one part. Rows and keys stay as they are."""
+        for draft in in_parallel(self.spark, [table.compacted for table in self.tables()]):
+            draft.publish()
+
     def summary(self) -> DataFrame:
         """Each table's `row_count` and, for the facts, total `amount`, read from what is stored."""
         star, amounts = self.star(), fact_amounts()
@@ -105,7 +128,4 @@ def open_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = No
     """The star stored in `warehouse_dir`, or without one, views over the export in `data_dir`."""
     if warehouse_dir is None:
         return StarViews(read_staging(spark, data_dir))
-    warehouse = Warehouse(spark, warehouse_dir)
-    if not any(warehouse.table(table).merges() for table in WAREHOUSE_TABLES):
-        raise FileNotFoundError(f"no warehouse has been loaded into {warehouse_dir}")
-    return warehouse.star()
+    return Warehouse.existing(spark, warehouse_dir).star()
