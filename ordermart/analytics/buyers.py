@@ -53,7 +53,8 @@ def buyer_values(star: Star) -> DataFrame:
     with equal revenue share a quintile.
     """
     buyers = materialize(_buyer_totals(star))
-    levels = running_totals(buyers.groupBy("revenue").count(), ["revenue"], {"buyers": F.col("count")})
+    per_revenue = buyers.groupBy("revenue").count()
+    levels = running_totals(per_revenue, ["revenue"], {"buyers": F.col("count")})
     spending_less = F.col("buyers") - F.col("count")
     quintile = whole_quotient(spending_less * 5, F.col("buyers_total")) + 1
     quintiles = levels.select("revenue", quintile.cast("int").alias("quintile"))

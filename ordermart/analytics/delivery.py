@@ -105,8 +105,8 @@ def backlog(orders: DataFrame) -> DataFrame:
             "overdue": F.sum(F.col("fell_due") - F.col("caught_up")).over(by_day),
         }
     ).where(F.col("since") <= F.col("until"))
-    days = periods.withColumn("offset", F.explode(F.sequence(F.lit(0), days_between("since", "until"))))
-    return days.select(
+    offsets = F.sequence(F.lit(0), days_between("since", "until"))
+    return periods.withColumn("offset", F.explode(offsets)).select(
         F.date_add("since", "offset").alias("day"),
         *(
             F.when(F.col("offset") == 0, F.col(name)).otherwise(0).alias(name)

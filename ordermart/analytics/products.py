@@ -53,13 +53,14 @@ def bought_together(star: Star) -> DataFrame:
     `lift` is how many times more often they meet than if they sold independently.
     """
     held = star[FACT_ORDER_ITEM].select("order_id", "product_sk").distinct()
-    baskets = materialize(star.describe(held, DIM_PRODUCT, "product_id").select("order_id", "product_id"))
+    named = star.describe(held, DIM_PRODUCT, "product_id")
+    baskets = materialize(named.select("order_id", "product_id"))
     popularity = baskets.groupBy("product_id").count()
     all_orders = baskets.agg(F.count_distinct("order_id")).scalar()
 
     pairs = repeated_pairs(baskets).toDF("product_a", "product_b", "order_count")
-    for side in "ab":
-        pairs = lookup(pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    for product, orders in [("product_a", "orders_a"), ("product_b", "orders_b")]:
+        pairs = lookup(pairs, popularity.toDF(product, orders), product)
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     lift = F.col("order_count").cast("double") * all_orders / by_chance
     return pairs.select(

@@ -47,7 +47,7 @@ def refresh_monthly_tickets(warehouse: Warehouse) -> MergedTable:
 
 
 def restatements(tickets: MergedTable) -> DataFrame:
-    """For each load, numbered from 0: the months that it began, or whose orders or revenue moved."""
+    """Per load, numbered from 0: the months that it began, or whose orders or revenue it moved."""
     is_same = F.struct("order_count", "revenue") == F.struct(
         f"{BEFORE}.order_count", f"{BEFORE}.revenue"
     )

@@ -109,7 +109,7 @@ def job(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def build_parser() -> ArgumentParser:
     """The commands and their arguments."""
-    parser = ArgumentParser(prog="ordermart", description="`root` is where a command stores tables.")
+    parser = ArgumentParser(prog="ordermart", description="Tables are stored under `root`.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *positional: str) -> ArgumentParser:

@@ -2,52 +2,72 @@
 
 Spark's `from_csv` repairs stray quotes, reads `1,5` and `1e3` as amounts and does not say which
 field it failed on. A load that must not alter or guess anything needs these expressions instead.
+
+The patterns admit exactly the values in each type's range. A whole record is therefore checked by
+a single match, which is several times faster than splitting it and trying each cast.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ordermart.schemas.types import INT, MONEY, TEXT, TIMESTAMP
 
+
+def _at_most(limit: int) -> str:
+    """A pattern for the whole numbers up to `limit`, with any number of leading zeros."""
+    digits = str(limit)
+    lower = [
+        rf"{digits[:at]}[0-{int(digit) - 1}]\d{{{len(digits) - at - 1}}}"
+        for at, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return rf"(?=\d)0*+(?:\d{{0,{len(digits) - 1}}}+|{'|'.join(lower)}|{digits})"
+
+
 # Possessive quantifiers keep matching linear in time and off the stack, however long the text.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 
-_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_SPELLINGS = {
-    INT: r"-?[0-9]++",
-    MONEY: r"-?[0-9]++(?:\.[0-9]++)?",
-    TIMESTAMP: rf"{_DAY}(?: {_TIME})?",
-}
-_FRACTIONAL_SPELLINGS = {**_SPELLINGS, TIMESTAMP: rf"{_DAY}(?: {_TIME}(?:\.[0-9]{{1,6}})?)?"}
+_INTEGER = rf"{_at_most(2**31 - 1)}|-{_at_most(2**31)}"
+# Ten digits before the point, unless rounding to cents would carry into an eleventh.
+_AMOUNT = r"-?(?=\d)0*+(?!9{10}\.99[5-9])\d{0,10}+(?:\.\d++)?"
 
+_MONTH_AND_DAY = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_MULTIPLE_OF_FOUR = r"(?:[02468][048]|[13579][26])"
+_LEAP_YEAR = rf"\d\d(?!00){_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+_DATE = rf"(?!0000)(?:\d{{4}}-(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})-02-29)"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
-def split_fields(record: Column) -> Column:
-    """The texts of a record's fields, or null if its quoting is broken.
 
-    An unquoted empty field is null and a quoted one is the empty string. Nothing is trimmed, and
-    a backslash is ordinary text.
-    """
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.when(record.rlike(_RECORD), F.transform(written, _unquoted))
+def is_quoted_right(record: Column) -> Column:
+    """Whether a record is a list of fields, each free of quotes or wholly enclosed in them."""
+    return record.rlike(rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z")
 
 
-def _unquoted(written: Column) -> Column:
-    inner = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit('""'), F.lit('"'))
-    return F.when(written.startswith('"'), inner).when(written != "", written)
+def fits(record: Column, types: Sequence[DataType], *, fractional_seconds: bool = False) -> Column:
+    """Whether a record has one field for each type, and each is null or a value of that type."""
+    fraction = r"(?:\.\d{1,6})?" if fractional_seconds else ""
+    values = {INT: _INTEGER, MONEY: _AMOUNT, TIMESTAMP: rf"{_DATE}(?: {_TIME}{fraction})?"}
+    fields = {kind: rf'(?:{value}|"(?:{value})"|)' for kind, value in values.items()}
+    fields[TEXT] = _ANY_FIELD
+    return record.rlike(rf"\A{','.join(fields[kind] for kind in types)}\z")
 
 
-def typed_value(text: Column, data_type: DataType) -> Column:
-    """The value of a field that `fits`. Amounts are rounded to cents, halves away from zero."""
-    return text.try_cast(data_type.simpleString())
+def split_fields(record: Column) -> Column:
+    """The fields of a record that `is_quoted_right`, as written: with their quotes, untrimmed."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_ANY_FIELD})"))
 
 
-def fits(text: Column, data_type: DataType, *, fractional_seconds: bool = False) -> Column:
-    """Whether a field is null, or is spelled as its type demands and lies in the type's range."""
-    if data_type == TEXT:
-        return F.lit(True)
-    spelling = (_FRACTIONAL_SPELLINGS if fractional_seconds else _SPELLINGS)[data_type]
-    is_spelled_right = text.rlike(rf"\A{spelling}\z")
-    return text.isNull() | (is_spelled_right & typed_value(text, data_type).isNotNull())
+def field_value(field: Column, data_type: DataType) -> Column:
+    """The value of a field of a record that `fits`.
+
+    An unquoted empty field is null and a quoted one is the empty string. A backslash is ordinary
+    text. Amounts are rounded to cents, halves away from zero.
+    """
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    text = F.when(field.startswith('"'), inner).when(field != "", field)
+    return text.try_cast(data_type.simpleString())

@@ -56,8 +56,3 @@ def labelled_rows(label_name: str, rows: Mapping[str, Sequence[Column]]) -> Colu
     """
     structs = [F.struct(F.lit(label).alias(label_name), *values) for label, values in rows.items()]
     return F.inline(F.array(*structs))
-
-
-def computed_once(costly: Column) -> Column:
-    """The same value, but filters on it stay above it instead of each getting a copy to run."""
-    return F.explode(F.array(costly))

@@ -26,14 +26,16 @@ def suggest_categories(staging: Staging) -> DataFrame:
     prediction, so those that have one show how far the suggestions can be trusted.
     """
     # The geometric mean is hardly moved by a mistyped price. `ln` is null unless above 0.
-    prices = staging[ITEMS].groupBy("product_id").agg(F.exp(F.avg(F.ln("price"))).alias("usual_price"))
-    products = remaining(staging, PRODUCTS).join(prices, "product_id", "left").select(
+    usual_price = F.exp(F.avg(F.ln("price")))
+    prices = staging[ITEMS].groupBy("product_id").agg(usual_price.alias("usual_price"))
+    products = remaining(staging, PRODUCTS).join(prices, "product_id", "left")
+    features = products.select(
         "product_id",
         F.nullif("product_category_name", F.lit("")).alias("category_name"),
         *((F.ln(name) / spread).alias(name) for name, spread in LOG_SPREADS.items()),
     )
-    predictions = predict_labels(materialize(products), "product_id", "category_name", list(LOG_SPREADS))
-    return predictions.withColumnRenamed("predicted", "predicted_category")
+    found = predict_labels(materialize(features), "product_id", "category_name", list(LOG_SPREADS))
+    return found.withColumnRenamed("predicted", "predicted_category")
 
 
 def missing_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

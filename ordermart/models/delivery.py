@@ -52,10 +52,9 @@ def order_features(staging: Staging, cutoff: date = DEFAULT_CUTOFF) -> DataFrame
     orders = remaining(staging, ORDERS).where(is_scored | is_training)
 
     # An order with several sellers is represented by that of its first item.
-    first_items = remaining(staging, ITEMS).groupBy("order_id").agg(
-        F.min_by("seller_id", "order_item_id").alias("seller_id")
-    )
-    orders = lookup(orders, first_items, "order_id", "left")
+    first_seller = F.min_by("seller_id", "order_item_id").alias("seller_id")
+    first_items = remaining(staging, ITEMS).groupBy("order_id").agg(first_seller)
+    orders = orders.join(first_items, "order_id", "left")
     for table in (CUSTOMERS, SELLERS):
         orders = lookup(orders, remaining(staging, table), table.key, "left")
 
@@ -79,9 +78,8 @@ def order_features(staging: Staging, cutoff: date = DEFAULT_CUTOFF) -> DataFrame
 def _with_history(orders: DataFrame) -> DataFrame:
     """Add what the training orders tell: how slowly each seller ships, and the usual promise."""
     training = orders.where("is_training")
-    usual = training.agg(
-        F.struct(F.avg("log_handling_days").alias("handling"), F.avg("log_promised_days").alias("promise"))
-    ).scalar()
+    means = [F.avg(f"log_{name}_days").alias(name) for name in ("handling", "promised")]
+    usual = training.agg(F.struct(*means)).scalar()
     records = training.groupBy("seller_id").agg(
         F.count("log_handling_days").alias("shipped"), F.sum("log_handling_days").alias("handling")
     )
@@ -96,7 +94,7 @@ def _with_history(orders: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "seller_slowness": F.zeroifnull(excess / (others + SELLER_PRIOR_ORDERS)),
-                "log_promised_days": F.coalesce("log_promised_days", "usual.promise", F.lit(0.0)),
+                "log_promised_days": F.coalesce("log_promised_days", "usual.promised", F.lit(0.0)),
             }
         )
         .drop("usual", "shipped", "handling", "log_handling_days")

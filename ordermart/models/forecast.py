@@ -26,7 +26,11 @@ def daily_orders(orders: DataFrame, at_least_days: int) -> DataFrame:
     after_previous = F.date_add(F.lag("until").over(Window.orderBy("until")), 1)
     since = F.coalesce(after_previous, F.least("until", F.date_sub(last_day, at_least_days - 1)))
     gaps = counts.withColumns(
-        {"gap": F.datediff("until", since), "last_day": last_day, "is_first": after_previous.isNull()}
+        {
+            "gap": F.datediff("until", since),
+            "last_day": last_day,
+            "is_first": after_previous.isNull(),
+        }
     )
     back, day = F.col("back"), F.date_sub("until", "back")
     return gaps.withColumn("back", F.explode(F.sequence(F.lit(0), "gap"))).select(

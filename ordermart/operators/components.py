@@ -45,8 +45,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(graph: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in graph.columns]
-    offers = graph.select(F.explode(F.array(*graph.columns)).alias("node"), F.greatest(*ranked).alias("to"))
+    ends = graph.columns
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ends]
+    offers = graph.select(F.explode(F.array(*ends)).alias("node"), F.greatest(*ranked).alias("to"))
     return offers.groupBy("node").agg(F.max("to")["id"].alias("component"))
 
 

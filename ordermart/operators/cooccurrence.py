@@ -35,9 +35,9 @@ def candidate_pairs(memberships: DataFrame) -> DataFrame:
     """
     kept = materialize(_outside_largest_group(memberships))
     left, right = (kept.toDF("group", "size", f"member_{side}", f"largest_{side}") for side in "ab")
-    pairs = blocked_join(left, right, ["group"], "size").where(F.col("member_a") < F.col("member_b"))
+    pairs = blocked_join(left, right, ["group"], "size").where("member_a < member_b")
 
-    # Neither member is in a group above its own largest, so only the lower of the two can hold both.
+    # No member is in a group above its own largest, so only the lower of the two can hold both.
     group = F.least("largest_a", "largest_b")["group"]
     member = F.when(F.col("largest_a") < F.col("largest_b"), F.col("member_b"))
     return pairs.groupBy(

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The hashes of this many keys take 16 MB, and under 100 MB in the form that is broadcast.
 BROADCAST_KEY_LIMIT = 2_000_000
 
+# The same for rows that hold a file path and a few numbers.
+BROADCAST_ROW_LIMIT = 400_000
+
 _ROUTE = "_route"
 _BLOCK = "_block"
 
@@ -36,6 +39,11 @@ def lookup(
     return rows.join(table, [_ROUTE, *key], how).drop(_ROUTE)
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Mark narrow stored rows for broadcast if their count allows; else leave the join to Spark."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROW_LIMIT else stored
+
+
 def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """Drop most `rows` that match none of the `key_count` rows of `keys`, if that needs no shuffle.
 

@@ -1,4 +1,4 @@
-"""Counting the row pairs of a many-to-many join that are in time order, without making the pairs."""
+"""Counting the row pairs of a many-to-many join that are in time order, without making them."""
 
 from collections.abc import Sequence
 

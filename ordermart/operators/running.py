@@ -49,7 +49,8 @@ def sliced_running_totals(
     earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(_SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
 
-    per_slice = sliced.groupBy(_SLICE).agg(*(F.sum(term).alias(name) for name, term in totals.items()))
+    sums = [F.sum(term).alias(name) for name, term in totals.items()]
+    per_slice = sliced.groupBy(_SLICE).agg(*sums)
     offsets = per_slice.select(
         _SLICE,
         *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals),

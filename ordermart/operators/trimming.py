@@ -34,8 +34,9 @@ def trim_outliers(rows: DataFrame, deviations: int, cell_digits: int = CELL_DIGI
     `row_count`, the `trims` that dropped something, and `kept_count`, `low`, `high` and `mean`.
     """
     with Scratch(rows.sparkSession) as scratch:
-        frequencies = scratch.materialize(rows.toDF("group", "value").groupBy("group", "value").count())
-        pending = frequencies.withColumns({"trims": F.lit(0), "row_count": F.lit(None).cast(BIGINT)})
+        values = rows.toDF("group", "value")
+        frequencies = scratch.materialize(values.groupBy("group", "value").count())
+        pending = frequencies.withColumns({"trims": F.lit(0), "row_count": F.lit(0)})
         results = []
         while True:
             trimmed = materialize(_trim_cells(_cells(pending, cell_digits), deviations))
@@ -71,7 +72,8 @@ def _trim_cells(cells: DataFrame, deviations: int) -> DataFrame:
         mean=DOUBLE,
         is_final=BOOLEAN,
     )
-    return cells.groupBy("group").applyInArrow(_cell_trimmer(deviations, to_arrow_schema(schema)), schema)
+    trim = _cell_trimmer(deviations, to_arrow_schema(schema))
+    return cells.groupBy("group").applyInArrow(trim, schema)
 
 
 def _cell_trimmer(deviations: int, schema: pa.Schema) -> Callable[[pa.Table], pa.Table]:

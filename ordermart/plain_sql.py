@@ -10,7 +10,8 @@ from importlib.resources import files
 
 def plain_sql(package: str, name: str) -> str:
     """The complete statement `name` of a subpackage."""
-    folders = [files("ordermart") / owner / "sql" for owner in dict.fromkeys(["warehouse", package])]
+    owners = dict.fromkeys(["warehouse", package])
+    folders = [files("ordermart") / owner / "sql" for owner in owners]
     shared = [folder / "_views.sql" for folder in folders]
     views = ",\n".join(file.read_text("utf-8").strip() for file in shared if file.is_file())
     statement = (folders[-1] / f"{name}.sql").read_text("utf-8")

@@ -83,7 +83,8 @@ def warehouse_incremental_load(
         if not warehouse.holds(export.load_id):
             Load(warehouse, Export(export.load_id, area.replace(export.staging))).run()
 
-    history = warehouse.load_history().select(export_date_of(F.col("load_id")).alias("export_date"), "*")
+    export_date = export_date_of(F.col("load_id")).alias("export_date")
+    history = warehouse.load_history().select(export_date, "*")
     return history.where(F.isnotnull("export_date")).drop("load_id", "rejected")
 
 

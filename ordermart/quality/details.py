@@ -17,12 +17,14 @@ from ordermart.operators.constraints import (
     unique,
 )
 from ordermart.operators.frames import union_all
+from ordermart.operators.joins import lookup
 from ordermart.operators.profile import profile_columns
 from ordermart.quality.metrics import shipping_limit_pairs
 from ordermart.quality.rules import SHIPPING_LIMIT_RULE, delivery_rules, validity_rules
 from ordermart.schemas.staging import ENTITY_TABLES, ORDERS, STAGING_TABLES
 from ordermart.schemas.types import StagingTable
 from ordermart.sources.exports import Staging, read_staging
+from ordermart.sources.scratch import materialize
 
 
 def rule_violations(staging: Staging) -> DataFrame:
@@ -52,9 +54,28 @@ def _failures(rows: DataFrame, entity: str, rules: Mapping[str, Column]) -> Data
     )
 
 
-def repeated_keys(rows: DataFrame, table: StagingTable) -> DataFrame:
-    """Each complete key with several rows: how many `versions` they make, and where those differ."""
-    versions = rows.where(~any_null(table.key)).groupBy(*table.columns).count()
+def repeated_keys(staging: Staging) -> DataFrame:
+    """Each complete key with several rows: how many `versions` they make, and where they differ.
+
+    Repeats are rare, so they are first found among the keys' hashes. Only those rows are shuffled
+    whole, and a hash shared by two different keys is told apart then.
+    """
+    hashed = {
+        table: staging[table]
+        .where(~any_null(table.key))
+        .withColumn("key_hash", F.xxhash64(F.lit(table.name), *table.key))
+        for table in ENTITY_TABLES
+    }
+    hashes = union_all(rows.select("key_hash") for rows in hashed.values())
+    suspects = materialize(hashes.groupBy("key_hash").count().where("count > 1").drop("count"))
+    return union_all(
+        _compare_versions(lookup(rows, suspects, "key_hash", "semi"), table)
+        for table, rows in hashed.items()
+    )
+
+
+def _compare_versions(rows: DataFrame, table: StagingTable) -> DataFrame:
+    versions = rows.groupBy(*table.columns).count()
     differing = [F.when(_varies(name), name) for name in table.columns if name not in table.key]
     position = F.col(table.key[1]) if len(table.key) > 1 else F.lit(None).cast("int")
     return (
@@ -65,6 +86,7 @@ def repeated_keys(rows: DataFrame, table: StagingTable) -> DataFrame:
             F.concat_ws(",", *differing).alias("differing_columns"),
         )
         .where(F.col("row_count") > 1)
+        .select(F.lit(table.name).alias("table_name"), "*")
     )
 
 
@@ -93,11 +115,7 @@ def rule_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each repeated natural key, and whether its rows are plain repeats or disagree."""
-    staging = read_staging(spark, data_dir)
-    return union_all(
-        repeated_keys(staging[table], table).select(F.lit(table.name).alias("table_name"), "*")
-        for table in ENTITY_TABLES
-    )
+    return repeated_keys(read_staging(spark, data_dir))
 
 
 def staging_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,13 +40,14 @@ def run_monitor(staging: Staging, star: Star, reports: Reports) -> DataFrame:
         reports.write_bar_chart("timeliness", rate.select("metric", "value"))
         return _as_timeliness(reports.write_summary(ON_TIME_REPORT, rate.select(ON_TIME_METRIC)))
 
+    histogram = metrics.lead_time_distribution(orders)
     *written, _, _ = in_parallel(
         reports.spark,
         [
             *(partial(report_dimension, *entry) for entry in _rule_metrics(staging, star).items()),
             report_punctuality,
             partial(reports.write_rows, LEAD_TIME_REPORT, metrics.lead_times(orders)),
-            partial(reports.write_summary, HISTOGRAM_REPORT, metrics.lead_time_distribution(orders)),
+            partial(reports.write_summary, HISTOGRAM_REPORT, histogram),
         ],
     )
     return union_all(written)

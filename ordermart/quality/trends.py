@@ -107,8 +107,9 @@ def arrival_delays(known_orders: DataFrame, later_orders: DataFrame) -> DataFram
 def quality_by_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the later exports that the stored history lacks; show each value beside the one before."""
-    history = PlainTable.open(spark, f"{output_folder(spark, output_dir)}/{HISTORY}", HISTORY_SCHEMA)
+    """Add the exports that the stored history lacks, and show each value beside the one before."""
+    root = output_folder(spark, output_dir)
+    history = PlainTable.open(spark, f"{root}/{HISTORY}", HISTORY_SCHEMA)
     later_rows = read_later_exports(spark, data_dir)
     new_rows = later_rows.where(~F.col("export_date").isin(export_dates(history.read())))
     if dates := export_dates(new_rows):

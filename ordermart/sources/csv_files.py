@@ -2,19 +2,21 @@
 
 Spark's CSV reader gives a whole file to one task once quoted line breaks are allowed. Here files
 are read as lines, which Spark splits freely, and the lines of a record are put together again: a
-line break is inside a field exactly if an odd number of quotes precedes it in the file.
+line break is inside a field exactly if an odd number of quotes precedes it in the file. A line
+with an odd number of quotes is called a flip, because it leads into or out of such a field.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.operators.frames import union_all
-from ordermart.operators.running import sliced_running_totals
+from ordermart.operators.joins import broadcast_if_few
 from ordermart.schemas import staging
 from ordermart.schemas.types import StagingTable
 from ordermart.sources.files import last_match
+from ordermart.sources.scratch import Scratch
 
 Manifest = Mapping[StagingTable, str]
 
@@ -30,56 +32,90 @@ DEFAULT_MANIFEST: Manifest = {
     staging.REVIEWS: "*reviews*.csv",
 }
 
+# The columns that identify a file.
+FILE = ["target_table", "file_name"]
+_SPLIT = [*FILE, "split"]
 
-def read_csv_files(
-    spark: SparkSession, folder: str, manifest: Manifest = DEFAULT_MANIFEST
-) -> DataFrame:
+# Half of what a Spark row can hold. A quote that stays open for longer is taken as never closed,
+# so that two stray quotes get their file rejected instead of gathered into one row.
+LONGEST_FIELD_BYTES = 2**30
+
+
+def read_csv_files(folder: str, manifest: Manifest, scratch: Scratch) -> DataFrame:
     """The records of an export's UTF-8 files; fails before reading if a table has no file.
 
-    Columns are `target_table`, `file_name`, `record` without its LF or CRLF, and `record_no`,
-    the line on which the record starts.
+    Columns are `FILE`, `record` without its LF or CRLF, and `record_no`, the line on which the
+    record starts. Only files that have line breaks inside fields are shuffled.
     """
+    # The order of lines is known only while they are read, so it is stored with them.
+    lines = scratch.materialize(_read_lines(scratch.spark, folder, manifest), ["target_table"])
+    splits = scratch.materialize(_splits(lines))
+    numbered = lines.join(broadcast_if_few(splits), _SPLIT).withColumn(
+        "record_no", F.col("read_order") + F.col("shift")
+    )
+    is_wrapped = F.col("is_wrapped")
+    unwrapped = scratch.materialize(_unwrap(numbered.where(is_wrapped)), ["target_table"])
+
+    text = F.col("line")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    whole_records = union_all([numbered.where(~is_wrapped), unwrapped])
+    return whole_records.select(*FILE, "record_no", record.alias("record"))
+
+
+def _read_lines(spark: SparkSession, folder: str, manifest: Manifest) -> DataFrame:
+    """Every line, with the `split` of its file that it was read from and its place in that."""
     patterns = {table: f"{folder}/{pattern}" for table, pattern in manifest.items()}
     if missing := [pattern for pattern in patterns.values() if not last_match(spark, pattern)]:
         raise FileNotFoundError(f"no file matches {', '.join(missing)}")
-    lines = union_all(
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return union_all(
         spark.read.text(pattern, lineSep="\n").select(
             F.lit(table.name).alias("target_table"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_block_length").alias("split_bytes"),
             F.monotonically_increasing_id().alias("read_order"),
+            (quotes % 2).alias("flip"),
             F.col("value").alias("line"),
         )
         for table, pattern in patterns.items()
     )
-    return _records(lines)
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    file = ["target_table", "file_name"]
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    numbered = sliced_running_totals(
-        lines.withColumn("flip", quotes % 2),
-        slice_column="split",
-        order_by=["read_order"],
-        totals={"record_no": F.lit(1), "flips": F.col("flip")},
-        within=file,
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split: the `shift` from read order to line number, and the state of its file's quotes."""
+    file = Window.partitionBy(FILE)
+    earlier = file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy(*_SPLIT, "split_bytes").agg(
+        (F.zeroifnull(F.sum(F.count("*")).over(earlier)) + 1 - F.min("read_order")).alias("shift"),
+        F.zeroifnull(F.sum(F.sum("flip")).over(earlier)).alias("flips_before"),
+        F.sum(F.sum("flip")).over(file).alias("flips_in_file"),
+    )
+    same_stretch = Window.partitionBy(*FILE, "flips_before")
+    quoted_bytes = F.sum(F.col("split_bytes") * (F.col("flips_before") % 2)).over(same_stretch)
+    is_wrapped = (F.col("flips_in_file") > 0) & (F.max("quoted").over(file) <= LONGEST_FIELD_BYTES)
+    return splits.withColumn("quoted", quoted_bytes).select(
+        *_SPLIT, "shift", "flips_before", "flips_in_file", is_wrapped.alias("is_wrapped")
     )
 
-    # Lines with an odd number of quotes ("flips") alternately open and close a record of several
-    # lines. A quote that is never closed leaves its lines apart, the first of them malformed.
+
+def _unwrap(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record.
+
+    Flips alternately open and close a record of several lines. A quote that is never closed leaves
+    its lines apart, the first of them malformed.
+    """
+    in_split = Window.partitionBy(_SPLIT).orderBy("record_no")
     flips = F.col("flips")
     closing_flip = F.when(flips % 2 == 1, flips + 1).when(F.col("flip") == 1, flips)
-    marked = numbered.withColumn("joint", F.when(closing_flip <= F.col("flips_total"), closing_flip))
+    joint = F.when(closing_flip <= F.col("flips_in_file"), closing_flip)
+    counted = lines.withColumn("flips", F.col("flips_before") + F.sum("flip").over(in_split))
+    marked = counted.withColumn("joint", joint)
 
-    single = marked.where(F.isnull("joint")).select(*file, "record_no", F.col("line").alias("record"))
-    pieces = F.sort_array(F.collect_list(F.struct("record_no", "line")))
+    pieces = F.sort_array(F.collect_list(F.struct("record_no", "line")))["line"]
     joined = (
         marked.where(F.isnotnull("joint"))
-        .groupBy(*file, "joint")
-        .agg(F.min("record_no").alias("record_no"), F.array_join(pieces["line"], "\n").alias("record"))
-        .drop("joint")
+        .groupBy(*FILE, "joint")
+        .agg(F.min("record_no").alias("record_no"), F.array_join(pieces, "\n").alias("line"))
     )
-    record = F.col("record")
-    without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1))
-    return union_all([single, joined]).withColumn("record", F.coalesce(without_return, record))
+    return union_all([marked.where(F.isnull("joint")), joined]).select(*FILE, "record_no", "line")

@@ -48,19 +48,19 @@ class Scratch:
     """Intermediate results that are needed only inside a `with` block and removed at its end."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
+        self.spark = spark
         self._own_folder = new_folder(spark, "scratch")
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        file_system, folder = hadoop_path(self._spark, self._own_folder)
+        file_system, folder = hadoop_path(self.spark, self._own_folder)
         file_system.delete(folder, True)
 
     def materialize(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute rows once and return them as read from storage by this block's session."""
-        return _written(rows, f"{self._own_folder}/{uuid4().hex}", partition_by, self._spark)
+        return _written(rows, f"{self._own_folder}/{uuid4().hex}", partition_by, self.spark)
 
 
 def _written(

@@ -114,11 +114,13 @@ class VersionedTable:
         return replace(self, is_draft=False)
 
     def without(self, labels: Collection[str]) -> Self:
-        """A draft of the table as it was before the first of these loads, so they can be redone."""
+        """A draft of the table as it was before these loads, which must be its latest ones."""
         parts = self.version.parts
         cut = next((at for at, part in enumerate(parts) if part.label in labels), None)
         if cut is None:
             return self
+        if kept := [part.label for part in parts[cut:] if part.label and part.label not in labels]:
+            raise ValueError(f"cannot take back {parts[cut].label}: {kept} were loaded after it")
         newest = {part.label: part for part in self.version.withdrawn + parts[cut:] if part.label}
         return self._drafted(parts=parts[:cut], withdrawn=tuple(newest.values()))
 
@@ -166,8 +168,8 @@ class PlainTable(VersionedTable):
         spark: SparkSession,
         path: str,
         schema: StructType,
-        options: Mapping[str, str] = PARQUET,
         partition_by: Sequence[str] = (),
+        options: Mapping[str, str] = PARQUET,
     ) -> Self:
         """The current version of the table at `path`, which need not exist yet."""
         return cls(
@@ -200,4 +202,5 @@ class PlainTable(VersionedTable):
 
 def store(rows: DataFrame, path: str, options: Mapping[str, str] = PARQUET) -> PlainTable:
     """Publish `rows` at `path` in place of whatever was published there before."""
-    return PlainTable.open(rows.sparkSession, path, rows.schema, options).replaced(rows).publish()
+    table = PlainTable.open(rows.sparkSession, path, rows.schema, options=options)
+    return table.replaced(rows).publish()

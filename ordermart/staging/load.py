@@ -1,26 +1,17 @@
 """Loading a CSV export into the staging tables, each file wholly or not at all."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.functions.csv_fields import split_fields
 from ordermart.operators.joins import lookup
-from ordermart.session import in_parallel
-from ordermart.sources.csv_files import DEFAULT_MANIFEST, Manifest, read_csv_files
+from ordermart.sources.csv_files import DEFAULT_MANIFEST, FILE, Manifest, read_csv_files
 from ordermart.sources.exports import Staging, read_csv_records
 from ordermart.sources.scratch import Scratch, output_folder
 from ordermart.sources.tables import store
 from ordermart.staging.area import StagingArea
-from ordermart.staging.records import (
-    check_records,
-    is_data_record,
-    malformed_records,
-    typed_rows,
-    without_needless_text,
-)
-
-FILE = ["target_table", "file_name"]
+from ordermart.staging.records import check_records, is_data_record, malformed, typed_rows
+
 FILE_REPORT = "audit/staged_files"
 FILES_IN_ERRORS = 5
 
@@ -29,34 +20,16 @@ class MalformedFileError(Exception):
     """A strict load met a malformed record and left the staging tables as they were."""
 
 
-def stage_records(
-    records: DataFrame, area: StagingArea, *, strict: bool = False, fractional_seconds: bool = False
-) -> DataFrame:
+def stage_records(records: DataFrame, area: StagingArea, *, strict: bool = False) -> DataFrame:
     """Replace the staging tables with the files that have no malformed record; report on each file.
 
     Rows are staged as they are, repeats and null keys included. The report and the malformed
     records are stored as well, also when `strict` stops the load because of them.
     """
-    checked = check_records(records, fractional_seconds=fractional_seconds)
     with Scratch(area.spark) as scratch:
-        # The text is parsed once; each table then reads only its own share of the result.
-        checked = scratch.materialize(without_needless_text(checked), ["target_table"])
-        report, quarantine = in_parallel(
-            area.spark,
-            [
-                partial(store, file_report(checked), f"{area.root}/{FILE_REPORT}"),
-                partial(area.quarantine().replaced, malformed_records(checked)),
-            ],
-        )
-        quarantine.publish()
-        rejected = report.read().where(F.col("status") == "rejected").select(FILE)
-        if examples := [file.file_name for file in rejected.take(FILES_IN_ERRORS)]:
-            if strict:
-                files = ", ".join(examples)
-                raise MalformedFileError(f"malformed records in {files}; see {quarantine.path}")
-            checked = lookup(checked, rejected, FILE, "left_anti")
-        area.replace(Staging(partial(typed_rows, checked)))
-    return report.read()
+        # The input is read once; each table then reads only its own share of it.
+        checked = scratch.materialize(check_records(records), ["target_table"])
+        return _stage_checked(checked, area, strict)
 
 
 def stage_files(
@@ -66,26 +39,43 @@ def stage_files(
 
     A missing file always stops the load; a malformed one does unless `strict` is turned off.
     """
-    records = read_csv_files(area.spark, folder, manifest)
-    return stage_records(records, area, strict=strict, fractional_seconds=True)
+    with Scratch(area.spark) as scratch:
+        records = read_csv_files(folder, manifest, scratch)
+        return _stage_checked(check_records(records, fractional_seconds=True), area, strict)
+
+
+def _stage_checked(checked: DataFrame, area: StagingArea, strict: bool) -> DataFrame:
+    report = store(file_report(checked), f"{area.root}/{FILE_REPORT}").read()
+    rejected = report.where(F.col("status") == "rejected").select(FILE)
+    examples = [file.file_name for file in rejected.take(FILES_IN_ERRORS)]
+    quarantine = area.quarantine().replaced(malformed(checked) if examples else checked.limit(0))
+    quarantine.publish()
+    if examples and strict:
+        files = ", ".join(examples)
+        raise MalformedFileError(f"malformed records in {files}; see {quarantine.path}")
+    loaded = lookup(checked, rejected, FILE, "left_anti") if examples else checked
+    area.replace(Staging(lambda table: typed_rows(loaded, table)))
+    return report
 
 
 def file_report(checked: DataFrame) -> DataFrame:
     """One row per file: its records, whether it is loaded or rejected, and what it stages."""
-    malformed = F.count("reason")
+    is_loaded = F.count("reason") == 0
 
     def if_loaded(per_record: Column) -> Column:
-        total = F.sum(F.when(is_data_record(), per_record))
-        return F.coalesce(F.when(malformed == 0, total), F.lit(0))
+        return F.zeroifnull(F.when(is_loaded, F.sum(F.when(is_data_record(), per_record))))
+
+    def fields_written(text: str) -> Column:
+        return F.array_size("fields") - F.array_size(F.array_remove("fields", text))
 
-    width = F.array_size("fields")
-    return checked.groupBy(FILE).agg(
+    split = checked.withColumn("fields", split_fields(F.col("record")))
+    return split.groupBy(FILE).agg(
         F.count_if(is_data_record()).alias("data_records"),
-        malformed.alias("malformed_records"),
-        F.when(malformed == 0, "loaded").otherwise("rejected").alias("status"),
+        F.count("reason").alias("malformed_records"),
+        F.when(is_loaded, "loaded").otherwise("rejected").alias("status"),
         if_loaded(F.lit(1)).alias("staged_rows"),
-        if_loaded(width - F.array_size(F.array_compact("fields"))).alias("null_values"),
-        if_loaded(width - F.array_size(F.array_remove("fields", ""))).alias("empty_strings"),
+        if_loaded(fields_written("")).alias("null_values"),
+        if_loaded(fields_written('""')).alias("empty_strings"),
     )
 
 

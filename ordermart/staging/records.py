@@ -1,12 +1,13 @@
 """Checking CSV records against their table's columns, and typing those that pass."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.csv_fields import fits, split_fields, typed_value
-from ordermart.functions.logic import computed_once, first_label
+from ordermart.functions.csv_fields import field_value, fits, is_quoted_right, split_fields
+from ordermart.functions.logic import first_label
 from ordermart.schemas.staging import ITEMS, REVIEWS, STAGING_TABLES
 from ordermart.schemas.types import TEXT, StagingTable
 from ordermart.sources.exports import read_csv_records
@@ -25,82 +26,78 @@ def check_records(
     *,
     fractional_seconds: bool = False,
 ) -> DataFrame:
-    """Split the records of `tables` into `fields`, bound by position, and judge each on its own.
+    """The records of `tables`, each checked on its own against its table's columns, by position.
 
     `reason` is null for headers and well-formed records, and otherwise the first that applies of
     `encoding` (not UTF-8), `quoting`, `field_count` and `value`. For `value`, `bad_column` names
-    the leftmost column whose field does not fit. Records of other tables are left out.
+    the leftmost column whose field does not fit.
     """
-    target = F.col("target_table")
-    split = records.where(target.isin([table.name for table in tables])).withColumn(
-        "fields", computed_once(split_fields(F.col("record")))
-    )
-    widths = [F.when(target == table.name, len(table.columns)) for table in tables]
-    is_utf8 = F.is_valid_utf8("record")
-    is_complete = F.array_size("fields") == F.coalesce(*widths)
-    unfit = [F.when(target == table.name, _first_unfit(table, fractional_seconds)) for table in tables]
-    bad_column = F.when(is_data_record() & is_utf8 & is_complete, F.coalesce(*unfit))
+    record, target = F.col("record"), F.col("target_table")
+    record_fits = partial(fits, record, fractional_seconds=fractional_seconds)
+
+    def by_table(test: Callable[[StagingTable], Column]) -> Column:
+        return F.coalesce(*(F.when(target == table.name, test(table)) for table in tables))
+
+    def first_unfit(table: StagingTable) -> Column:
+        return first_label(
+            {
+                own.name: ~record_fits([c.dataType if c is own else TEXT for c in table.schema])
+                for own in table.schema
+                if own.dataType != TEXT
+            }
+        )
+
+    is_utf8 = F.is_valid_utf8(record)
+    is_sound = is_utf8 & by_table(lambda table: record_fits([c.dataType for c in table.schema]))
     faults = {
         "encoding": ~is_utf8,
-        "quoting": F.isnull("fields"),
-        "field_count": ~is_complete,
-        "value": F.isnotnull("bad_column"),
+        "quoting": ~is_quoted_right(record),
+        "field_count": ~by_table(lambda table: record_fits([TEXT] * len(table.columns))),
+        "value": F.lit(True),
     }
-    reason = F.when(is_data_record(), first_label(faults)).alias("reason")
-    return split.withColumn("bad_column", bad_column).select(*split.columns, reason, "bad_column")
+    reason = F.when(is_data_record() & ~is_sound, first_label(faults))
+    bad_column = F.when(F.col("reason") == "value", by_table(first_unfit))
+    known = records.where(target.isin([table.name for table in tables]))
+    return known.withColumn("reason", reason).withColumn("bad_column", bad_column)
 
 
-def _first_unfit(table: StagingTable, fractional_seconds: bool) -> Column:
-    return first_label(
-        {
-            column.name: ~fits(_field(at), column.dataType, fractional_seconds=fractional_seconds)
-            for at, column in enumerate(table.schema)
-            if column.dataType != TEXT
-        }
-    )
+def well_formed(checked: DataFrame) -> DataFrame:
+    """The checked records that nothing is wrong with."""
+    return checked.where(F.isnull("reason"))
 
 
-def _field(position: int) -> Column:
-    return F.get("fields", position)
+def malformed(checked: DataFrame) -> DataFrame:
+    """The checked records that belong in the quarantine."""
+    return checked.where(F.isnotnull("reason"))
 
 
-def typed_rows(checked: DataFrame, table: StagingTable, keep: Sequence[str] = ()) -> DataFrame:
-    """The well-formed data records of one table as its typed columns, after the `keep` columns."""
-    usable = (F.col("target_table") == table.name) & is_data_record() & F.isnull("reason")
+def typed_rows(records: DataFrame, table: StagingTable, keep: Sequence[str] = ()) -> DataFrame:
+    """Of well-formed records, one table's data as its typed columns, after the `keep` columns."""
+    own = records.where((F.col("target_table") == table.name) & is_data_record())
     columns = [
-        typed_value(_field(at), column.dataType).alias(column.name)
+        field_value(F.get("fields", at), column.dataType).alias(column.name)
         for at, column in enumerate(table.schema)
     ]
-    return checked.where(usable).select(*keep, *columns)
-
-
-def malformed_records(checked: DataFrame) -> DataFrame:
-    """The malformed records with their place, original text, `reason` and `bad_column`."""
-    return checked.where(F.isnotnull("reason")).drop("fields")
-
-
-def without_needless_text(checked: DataFrame) -> DataFrame:
-    """Checked records at half the size: only the malformed ones keep their original text."""
-    return checked.withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
+    return own.withColumn("fields", split_fields(F.col("record"))).select(*keep, *columns)
 
 
 def csv_reviews_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed review record, its free text unaltered, whatever else its file holds."""
     checked = check_records(read_csv_records(spark, data_dir), [REVIEWS])
-    return typed_rows(checked, REVIEWS, keep=["record_id"])
+    return typed_rows(well_formed(checked), REVIEWS, keep=["record_id"])
 
 
 def csv_order_items_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed item record, with exact amounts, whatever else its file holds."""
     checked = check_records(read_csv_records(spark, data_dir), [ITEMS])
-    return typed_rows(checked, ITEMS, keep=["record_id"])
+    return typed_rows(well_formed(checked), ITEMS, keep=["record_id"])
 
 
 def csv_malformed_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine each record that would stop a staging load, and list it so it can be repaired."""
-    malformed = malformed_records(check_records(read_csv_records(spark, data_dir)))
+    found = malformed(check_records(read_csv_records(spark, data_dir)))
     quarantine = StagingArea(spark, output_folder(spark, output_dir)).quarantine()
-    listed = quarantine.replaced(malformed).publish().read()
+    listed = quarantine.replaced(found).publish().read()
     return listed.drop("record").withColumn("record_no", F.col("record_no").cast("int"))

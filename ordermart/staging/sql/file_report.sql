@@ -4,7 +4,8 @@ WITH files AS (
         count(record_id) AS data_records,
         count(reason) AS malformed_records,
         coalesce(flatten(list(fields)), []) AS cells
-    FROM (SELECT DISTINCT target_table, file_name FROM csv_records JOIN layouts USING (target_table))
+    FROM (SELECT DISTINCT target_table, file_name FROM csv_records)
+    JOIN layouts USING (target_table)
     LEFT JOIN checked_records USING (target_table, file_name)
     GROUP BY target_table, file_name
 )

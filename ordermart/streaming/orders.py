@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import days_between
 from ordermart.functions.orders import is_abandoned
-from ordermart.operators.frames import union_all
 from ordermart.operators.joins import lookup
 from ordermart.operators.keys import ACCEPTED, resolve_keys
 from ordermart.schemas.staging import DELIVERED, ESTIMATED, LATER_EXPORTS_SCHEMA, ORDERS
@@ -31,9 +30,9 @@ ORDER_STATES = KeyedTable("states", VERSION_SCHEMA, ORDERS.key, overwritten=STAT
 
 def latest_states(versions: DataFrame) -> DataFrame:
     """One row per order id; its other columns are null if every export contradicts itself."""
-    judged = resolve_keys(versions.where(F.isnotnull("order_id")), ORDERS.key, ["export_date"])
+    resolved = resolve_keys(versions.where(F.isnotnull("order_id")), ORDERS.key, ["export_date"])
     latest = F.max(F.when(F.col(ACCEPTED), F.struct(*STATE_COLUMNS)))
-    return judged.groupBy("order_id").agg(latest.alias("state")).select("order_id", "state.*")
+    return resolved.groupBy("order_id").agg(latest.alias("state")).select("order_id", "state.*")
 
 
 @dataclass(frozen=True)

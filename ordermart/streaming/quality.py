@@ -71,7 +71,7 @@ def mismatch_table(spark: SparkSession, root: str) -> PlainTable:
 
 
 def update_mismatches(root: str, changed_totals: DataFrame, label: str) -> None:
-    """Judge anew the orders whose totals changed: those that now agree leave the list."""
+    """Check again the orders whose totals changed: those that now agree leave the list."""
     table = mismatch_table(changed_totals.sparkSession, root)
     untouched = table.read().join(changed_totals, "order_id", "left_anti")
     disagree = F.col("has_items") & F.col("has_payments") & ~holds(rules.totals_agree())

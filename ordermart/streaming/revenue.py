@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import day_of
-from ordermart.functions.money import item_amount, money_sum
+from ordermart.functions.money import money_sum, revenue
 from ordermart.operators.frames import union_all
-from ordermart.operators.joins import lookup
 from ordermart.schemas.staging import ITEMS, ORDERS, PURCHASED
 from ordermart.schemas.types import BIGINT, DATE, MONEY_TOTAL, schema_of
 from ordermart.sources.exports import read_staging
@@ -41,11 +40,11 @@ def add_items(root: str, purchase_dates: DataFrame, items: DataFrame, label: str
     daily = daily_revenue_table(items.sparkSession, root)
     if daily.has(label):
         return
-    sold = lookup(items, purchase_dates, "order_id").select(
-        "purchase_date", F.lit(1).alias("item_count"), item_amount().alias("revenue")
+    sold = items.groupBy("order_id").agg(
+        F.count("*").alias("item_count"), revenue().alias("revenue")
     )
     days = (
-        union_all([daily.read(), sold])
+        union_all([daily.read(), sold.join(purchase_dates, "order_id")])
         .groupBy("purchase_date")
         .agg(F.sum("item_count").alias("item_count"), money_sum("revenue").alias("revenue"))
     )

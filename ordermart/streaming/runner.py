@@ -1,6 +1,6 @@
 """Reading a table as a stream, and handing its batches to a function that stores them."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,8 +10,14 @@ from pyspark.sql.types import StructType
 from ordermart.sources.files import is_folder
 from ordermart.sources.scratch import Scratch
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the data here, so it is kept on disk and only its changes are checkpointed.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 # Stores the rows of a batch under a label. After a stop it may be given the last batch again.
 BatchWriter = Callable[[DataFrame, str], None]
@@ -48,22 +54,27 @@ def read_stream(
 
 
 def run_stream(
-    rows: DataFrame, write: BatchWriter, checkpoint: str, pace: Pace, mode: str = "update"
+    rows: DataFrame,
+    write: BatchWriter,
+    checkpoint: str,
+    pace: Pace,
+    mode: str = "update",
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Run a stream until it has caught up, or for good if `pace` says so.
 
-    Each batch is computed once, into the shared folder. `write` can then read it any number of
-    times, with the adaptive planning that Spark turns off inside a stream.
+    Each batch is computed once, into the shared folder and divided by `partition_by`. `write` can
+    then read it any number of times, with the adaptive planning that Spark turns off in a stream.
     """
     spark = rows.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
-            write(scratch.materialize(batch), f"batch-{batch_id}")
+            write(scratch.materialize(batch, partition_by), f"batch-{batch_id}")
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
-    with _state_on_disk(spark):
+    with _defaults(spark, STATE_STORE_DEFAULTS):
         query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
@@ -72,13 +83,13 @@ def run_stream(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State grows with the data here, so it goes to RocksDB unless the session names a store."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for a query that copies them at start."""
+    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_names:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in open_names:
+            spark.conf.unset(name)

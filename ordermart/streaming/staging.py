@@ -12,12 +12,7 @@ from ordermart.sources.exports import CSV_RECORDS
 from ordermart.sources.scratch import output_folder
 from ordermart.sources.tables import PlainTable
 from ordermart.staging.area import StagingArea, null_cells
-from ordermart.staging.records import (
-    check_records,
-    malformed_records,
-    typed_rows,
-    without_needless_text,
-)
+from ordermart.staging.records import check_records, malformed, typed_rows, well_formed
 from ordermart.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 
@@ -27,8 +22,9 @@ def append_records(area: StagingArea, checked: DataFrame, label: str) -> None:
     def append(table: PlainTable, rows: DataFrame) -> None:
         table.appended(rows, label).publish()
 
-    targets = [(area.table(table), typed_rows(checked, table)) for table in STAGING_TABLES]
-    targets.append((area.quarantine(), malformed_records(checked)))
+    usable = well_formed(checked)
+    targets = [(area.table(table), typed_rows(usable, table)) for table in STAGING_TABLES]
+    targets.append((area.quarantine(), malformed(checked)))
     in_parallel(area.spark, [partial(append, *target) for target in targets])
 
 
@@ -58,6 +54,7 @@ def stream_csv_staging(
     """Stage the stream of `csv_records`, and count what has been written for each table."""
     area = StagingArea(spark, output_folder(spark, output_dir))
     records = read_stream(spark, data_dir, CSV_RECORDS, CSV_RECORDS_SCHEMA, pace)
-    checked = without_needless_text(check_records(records))
-    run_stream(checked, partial(append_records, area), f"{area.root}/checkpoints/staging", pace)
+    checked = check_records(records)
+    append, checkpoint = partial(append_records, area), f"{area.root}/checkpoints/staging"
+    run_stream(checked, append, checkpoint, pace, partition_by=["target_table"])
     return staged_counts(area)

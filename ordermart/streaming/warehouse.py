@@ -6,7 +6,6 @@ that it touches, and all later ones, loaded afresh from there. While exports arr
 order, that is one load each. Rows keep their surrogate keys when a load is redone.
 """
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,26 +35,20 @@ def merge_batch(warehouse: Warehouse, first: Staging, batch: DataFrame, label: s
     touched = export_dates(batch)
     if not touched:
         return
-    inbox = PlainTable.open(
-        warehouse.spark, f"{warehouse.root}/inbox", LATER_EXPORTS_SCHEMA, partition_by=["export_date"]
-    )
+    path = f"{warehouse.root}/inbox"
+    inbox = PlainTable.open(warehouse.spark, path, LATER_EXPORTS_SCHEMA, ["export_date"])
     received = inbox.appended(batch, label).publish().read()
+    load_ids = {day: f"{day} {label}" for day in export_dates(received) if day >= touched[0]}
 
-    # The table that is published last still lists every load that any other table does.
-    loaded = _export_loads(warehouse.table(WAREHOUSE_TABLES[-1]).load_ids())
-    affected = {load_id: day for load_id, day in loaded.items() if day >= touched[0]}
-    redone = {day: f"{day} {label}" for day in export_dates(received) if day >= touched[0]}
-    outdated = affected.keys() - redone.values()
-    for day, load_id in redone.items():
+    # The table that is published last still lists every outdated load that any other table does.
+    loaded = warehouse.table(WAREHOUSE_TABLES[-1]).load_ids()
+    redone_days = tuple(map(str, load_ids))
+    outdated = {each for each in loaded if each.startswith(redone_days)} - set(load_ids.values())
+    for day, load_id in load_ids.items():
         export = Export(load_id, later_export(received, first, day).staging)
         Load(warehouse, export, supersedes=outdated).run()
 
 
-def _export_loads(load_ids: list[str]) -> dict[str, date]:
-    """The export date of each load after the first."""
-    return {load_id: date.fromisoformat(load_id.split()[0]) for load_id in load_ids[1:]}
-
-
 def monthly_fact_totals(star: Star) -> DataFrame:
     """The rows and amount of each fact table by purchase month; undated rows are one group."""
     month = month_of("purchase_date_id").alias("purchase_month")

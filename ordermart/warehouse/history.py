@@ -1,4 +1,4 @@
-"""What successive loads did to the warehouse: the keys they gave out and the values they changed."""
+"""What successive loads did: the keys they gave out and the values they changed."""
 
 from collections.abc import Iterable
 

@@ -46,7 +46,9 @@ class Load:
         self._load_id = export.load_id
         self._strict = strict
         steps = steps_for(tables)
-        self._drafts = {step.table: warehouse.table(step.table).without(supersedes) for step in steps}
+        self._drafts = {
+            step.table: warehouse.table(step.table).without(supersedes) for step in steps
+        }
         self._steps = [step for step in steps if not self._drafts[step.table].has(self._load_id)]
         self._quarantines: dict[KeyedTable, PlainTable] = {
             step.table: warehouse.quarantine(step.source).without(supersedes)
@@ -83,8 +85,9 @@ class Load:
 
     def _of_loaded_orders(self, stored_facts: DataFrame) -> DataFrame:
         # Only facts of this load's orders can change, so a small load need not shuffle the rest.
+        order_ids = self._accepted(LOADED_ORDERS).select("order_id")
         order_count = self._drafts[LOADED_ORDERS].counts(self._load_id)[INSERTED]
-        return prefilter(stored_facts, self._accepted(LOADED_ORDERS).select("order_id"), order_count)
+        return prefilter(stored_facts, order_ids, order_count)
 
     def _merge(self, step: Step) -> None:
         proposed = step.propose(self._staging, self._accepted)

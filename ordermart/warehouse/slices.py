@@ -23,7 +23,11 @@ from ordermart.warehouse.load import load_exports
 from ordermart.warehouse.star import items_with_natural_ids
 from ordermart.warehouse.store import Warehouse
 
-LOOKUP_COLUMNS = {"purchase_date": "purchase_date_id", "seller": "seller_id", "product": "product_id"}
+LOOKUP_COLUMNS = {
+    "purchase_date": "purchase_date_id",
+    "seller": "seller_id",
+    "product": "product_id",
+}
 
 # Folders per copy. Stored copies must be refreshed if this changes.
 BUCKETS = 16

@@ -59,12 +59,14 @@ def build_payments(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def upsert_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The calendar after all exports; `added_on` is the later export that brought a day, if any."""
-    warehouse = load_exports(Warehouse.at(spark, output_dir), all_exports(spark, data_dir), [DIM_DATE])
-    dates = warehouse.table(DIM_DATE).read(with_load_id=True)
+    warehouse, exports = Warehouse.at(spark, output_dir), all_exports(spark, data_dir)
+    dates = load_exports(warehouse, exports, [DIM_DATE]).table(DIM_DATE).read(with_load_id=True)
     return dates.select(*DIM_DATE.columns, export_date_of(F.col(LOAD_ID)).alias("added_on"))
 
 
-def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Customers after all exports: each column holds its last value that was not null."""
     return _load(spark, all_exports(spark, data_dir), DIM_CUSTOMER, output_dir)[DIM_CUSTOMER]
 
@@ -93,7 +95,7 @@ def upsert_items(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def upsert_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Payments after all exports: type, installments and value are the newest, the date the first."""
+    """Payments after all exports: the newest type, installments and value, and the first date."""
     return _load(spark, all_exports(spark, data_dir), FACT_PAYMENT, output_dir)[FACT_PAYMENT]
 
 

@@ -130,7 +130,7 @@ _PURCHASES = ["2023-12-31 23:59", "2024-02-29 00:00", "2024-03-10 02:30", "2024-
 
 
 def _messy_export(random, order_numbers):
-    pick = random.choice
+    pick, several = random.choice, random.choices
 
     def later_than(moment):
         return moment + timedelta(hours=pick([-30, 0, 1, 24, 49, 200, 900]), seconds=pick([0, 7]))
@@ -144,7 +144,7 @@ def _messy_export(random, order_numbers):
     tables = {
         "raw_customers": [(name, pick(people), *address()) for name in _CUSTOMERS],
         "raw_sellers": [(name, *address()) for name in _SELLERS],
-        "raw_products": [(name, pick(categories), *random.choices(sizes, k=7)) for name in _PRODUCTS],
+        "raw_products": [(name, pick(categories), *several(sizes, k=7)) for name in _PRODUCTS],
         "raw_category_translation": [(f"k{n}", f"english {min(n, 11)}") for n in range(13)],
         **{name: [] for name in ("raw_orders", "raw_order_items", "raw_payments", "raw_reviews")},
     }
@@ -155,7 +155,7 @@ def _messy_export(random, order_numbers):
         estimate = later_than(bought).replace(hour=0, minute=0, second=0)
         tables["raw_orders"].append((order_id, pick(_CUSTOMERS), status, bought, *steps, estimate))
         for position in range(1, 1 + pick([0, 1, 1, 2, 3, 8])):
-            sale = pick(_PRODUCTS), pick(_SELLERS), later_than(bought), *random.choices(_AMOUNTS, k=2)
+            sale = pick(_PRODUCTS), pick(_SELLERS), later_than(bought), *several(_AMOUNTS, k=2)
             tables["raw_order_items"].append((order_id, position, *sale))
         for position in range(1, 1 + pick([0, 1, 1, 2])):
             payment = pick(["voucher", "VOUCHER", ""]), pick([0, 1, 3]), pick(_AMOUNTS)

@@ -24,7 +24,7 @@ def root(spark, tmp_path_factory):
         ("monitor", [], "|timeliness|ontime_pct|100.0|"),
         ("audit", [], "|unique|fact_payment(payment_id)|0|"),
         ("compact", [], "|fact_order_item|1|12.00|"),
-        ("sql", ["SELECT city FROM fact_order_item JOIN dim_seller USING (seller_sk)"], "portoazul"),
+        ("sql", ["SELECT state FROM fact_order_item JOIN dim_seller USING (seller_sk)"], "|RJ|"),
     ],
 )
 def test_commands_on_a_loaded_warehouse(root, capsys, command, arguments, shown):

@@ -52,7 +52,7 @@ def test_every_recent_order_gets_a_usable_prediction(spark, data_dir):
     _, orders = run_sql(data_dir, plain_sql("models", "scored_orders"))
     risks = late_delivery_risk(spark, data_dir).collect()
     lead_times = lead_time_prediction(spark, data_dir).collect()
-    promised = [(order_id, is_late) for order_id, _, is_late, has_estimate in orders if has_estimate]
+    promised = [(order_id, late) for order_id, _, late, has_estimate in orders if has_estimate]
     assert_same_rows([row[:2] for row in risks], promised)
     assert_same_rows([row[:2] for row in lead_times], [order[:2] for order in orders])
     assert all(0 <= row.risk <= 1 for row in risks)
@@ -60,7 +60,7 @@ def test_every_recent_order_gets_a_usable_prediction(spark, data_dir):
 
 
 @pytest.mark.parametrize("predict", [late_delivery_risk, lead_time_prediction])
-def test_what_happens_after_a_purchase_does_not_move_its_score(spark, sample_dir, tmp_path, predict):
+def test_what_follows_a_purchase_does_not_move_its_score(spark, sample_dir, tmp_path, predict):
     tables = {table.name: read_rows(sample_dir, table.name) for table in STAGING_TABLES}
     for order in tables["raw_orders"]:
         if order[PURCHASED] and order[PURCHASED] >= CUTOFF:
@@ -79,7 +79,8 @@ def test_what_happens_after_a_purchase_does_not_move_its_score(spark, sample_dir
 )
 def test_delivery_models_cope_with_no_or_one_training_order(spark, tmp_path, cutoff, risk, days):
     export = one_sale()
-    export["raw_orders"].append(("new", None, None, CUTOFF, None, None, None, CUTOFF + timedelta(9)))
+    estimate = CUTOFF + timedelta(days=9)
+    export["raw_orders"].append(("new", None, None, CUTOFF, None, None, None, estimate))
     data_dir = write_tables(tmp_path, **export)
     for predict, expected in [(late_delivery_risk, risk), (lead_time_prediction, days)]:
         scored = predict(spark, data_dir, cutoff).where("order_id = 'new'")

@@ -41,7 +41,8 @@ def test_a_key_is_accepted_only_if_complete_and_without_differing_rows(spark):
 
 
 def test_nulls_are_duplicates_in_a_single_key_but_values_in_a_compound_one(spark):
-    rows = frame(spark, [("a", 1), ("a", None), ("a", None), (None, 1), (None, None)], "a string, b int")
+    keys = [("a", 1), ("a", None), ("a", None), (None, 1), (None, None)]
+    rows = frame(spark, keys, "a string, b int")
     assert_same_rows(duplicate_count(rows, "t", ["a"]), [("t.a", 4)])
     assert_same_rows(duplicate_count(rows, "t", ["a", "b"]), [("t(a,b)", 1)])
 
@@ -67,7 +68,7 @@ def test_blocked_join_makes_each_pair_once(spark):
 
 
 def test_constraint_report_counts_rows_and_lists_unbroken_rules(spark):
-    lines = [("a1", 1), ("a", 11), ("a", 11), ("a", 11), ("a", None), ("a", None), (None, 1), ("", 1)]
+    lines = [("a", 11)] * 3 + [("a", None)] * 2 + [("a1", 1), (None, 1), ("", 1)]
     tables = {
         "line": frame(spark, lines, "id string, n int"),
         "head": frame(spark, [("a",), ("a",), ("unused",)], "id string"),
@@ -120,17 +121,16 @@ def test_histogram_places_values_on_edges_exactly(spark, values):
 def test_ordered_pair_counts_equal_those_of_the_full_join(spark):
     random = Random(2)
     moments = [None, *(datetime(2024, 1, 1) + timedelta(hours=7 * n) for n in range(12))]
-    starts, ends = (
-        [(random.choice(["hot"] * 9 + [None, *"abcdef"]), random.choice(moments)) for _ in range(60)]
-        for _ in range(2)
-    )
-    pairs = [(key, start, end) for key, start in starts for other, end in ends if key and key == other]
+    keys = ["hot"] * 9 + [None, *"abcdef"]
+    rows = [(random.choice(keys), random.choice(moments)) for _ in range(120)]
+    starts, ends = rows[:60], rows[60:]
+    pairs = [(a, start, end) for a, start in starts for b, end in ends if a and a == b]
     in_order = Counter(key for key, start, end in pairs if start and end and end >= start)
     expected = [(key, n, in_order[key]) for key, n in Counter(pair[0] for pair in pairs).items()]
 
     sides = (frame(spark, rows, "key string, at timestamp_ntz") for rows in (starts, ends))
-    counts = ordered_pair_counts(*sides, ["key"], "at", "at").groupBy("key").sum("pairs", "in_order")
-    assert_same_rows(counts, expected)
+    counts = ordered_pair_counts(*sides, ["key"], "at", "at")
+    assert_same_rows(counts.groupBy("key").sum("pairs", "in_order"), expected)
 
 
 def test_components_follow_long_chains_cycles_and_hubs(spark):
@@ -149,7 +149,7 @@ def test_components_follow_long_chains_cycles_and_hubs(spark):
 @pytest.mark.parametrize("seed", range(3))
 def test_repeated_pairs_equal_brute_force(spark, seed):
     random = Random(seed)
-    sizes = [1, 2, 2, 2, 3, 3, 5, 8, 8] * 2 + [20, 30, 30][:seed + 1]
+    sizes = [1, 2, 2, 2, 3, 3, 5, 8, 8] * 2 + [20, 30, 30][: seed + 1]
     groups = [sorted(random.sample(range(40), size)) for size in sizes]
     counts = Counter(pair for members in groups for pair in combinations(members, 2))
     rows = [(group, member) for group, members in enumerate(groups) for member in members]

@@ -1,16 +1,19 @@
 """Reading CSV records and files. The malformed records here are broken on purpose."""
 
+from calendar import monthrange
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
 from ordermart.operators.frames import literal_frame
 from ordermart.schemas.staging import CSV_RECORDS_SCHEMA, ITEMS, REVIEWS, SELLERS, STAGING_TABLES
 from ordermart.sources.csv_files import read_csv_files
+from ordermart.sources.scratch import Scratch
 from ordermart.staging.area import StagingArea, content_summary
 from ordermart.staging.load import MalformedFileError, stage_files, stage_records
-from ordermart.staging.records import check_records, typed_rows
+from ordermart.staging.records import check_records, typed_rows, well_formed
 from tests.helpers import assert_same_rows, settings
 from tests.marketplace import as_csv_records, as_record, messy_tables, one_sale, write_csv_files
 
@@ -48,7 +51,8 @@ def csv_records(spark, files):
 
 
 def typed(spark, table, *records):
-    return typed_rows(check_records(csv_records(spark, {(table.name, "f"): records})), table)
+    checked = check_records(csv_records(spark, {(table.name, "f"): records}))
+    return typed_rows(well_formed(checked), table)
 
 
 @pytest.fixture
@@ -79,6 +83,20 @@ def test_numbers_are_read_exactly_however_they_are_padded(spark):
     )
 
 
+def test_exactly_the_integers_of_32_bits_fit(spark):
+    near_limit = {2**31 + step * 10**power for step in range(-9, 10) for power in range(11)}
+    numbers = [*near_limit, *(-number for number in near_limit), 0]
+    rows = typed(spark, ITEMS, *(f",{number},,,,," for number in numbers))
+    assert_same_rows(rows.select("order_item_id"), [(n,) for n in numbers if -(2**31) <= n < 2**31])
+
+
+def test_exactly_the_days_of_the_calendar_fit(spark):
+    days = [*product([2023], range(14), range(33)), *((year, 2, 29) for year in range(2500))]
+    real = [(y, m, d) for y, m, d in days if y and 1 <= m <= 12 and 1 <= d <= monthrange(y, m)[1]]
+    rows = typed(spark, ITEMS, *(f",,,,{y:04d}-{m:02d}-{d:02d},," for y, m, d in days))
+    assert_same_rows(rows.select("shipping_limit_date"), [(datetime(*day),) for day in real])
+
+
 def test_text_of_any_length_is_kept_as_written(spark):
     review = (" r ", "NULL", 9, "", 'a, "b"\r\n\\ \U0001f44d' * 20_000, None, None)
     assert_same_rows(typed(spark, REVIEWS, as_record(REVIEWS.name, review)), [review])
@@ -116,15 +134,24 @@ def test_files_make_an_exact_round_trip_and_replace_earlier_content(area, tmp_pa
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_records_with_line_breaks_survive_a_file_being_split(spark, tmp_path, line_end):
-    texts = ["plain", "a\nb", '"\n"\n\n"', "\r\n", 'looks like,\nr,o,1,"a","record",,\n', "x\n" * 200]
+    texts = ["plain", "a\nb", '"\n"\n\n"', "\r\n", 'like\nr,o,1,"a","record",,\n', "x\n" * 200]
     reviews = [(f"r{n}", "o", 1, texts[n % 5], texts[n % 6], None, None) for n in range(60)]
     folder = write_csv_files(tmp_path, {REVIEWS.name: reviews}, line_end)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        records = read_csv_files(spark, folder, {REVIEWS: "*reviews*"}).collect()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}), Scratch(spark) as scratch:
+        records = read_csv_files(folder, {REVIEWS: "*reviews*"}, scratch).collect()
     in_file_order = [row.record for row in sorted(records, key=lambda row: row.record_no)]
     assert in_file_order[1:] == [as_record(REVIEWS.name, review) for review in reviews]
 
 
+def test_stray_quotes_far_apart_do_not_gather_the_lines_between(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ordermart.sources.csv_files.LONGEST_FIELD_BYTES", 1000)
+    lines = ["header", 's,1,"x,SP', *["s,1,x,SP"] * 300, 's,1,"x,SP']
+    (tmp_path / "shops.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}), Scratch(spark) as scratch:
+        records = read_csv_files(str(tmp_path), {SELLERS: "shops.csv"}, scratch)
+        assert_same_rows(records.select("record_no", "record"), enumerate(lines, start=1))
+
+
 def test_a_missing_file_stops_the_load(area, tmp_path):
     (tmp_path / "customers.csv").write_text("header\n")
     with pytest.raises(FileNotFoundError, match="sellers"):

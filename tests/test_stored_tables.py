@@ -84,7 +84,12 @@ def test_each_column_follows_its_merge_rule(things):
     merge(things(), "3", ("a", None, None, "3"), ("b", "3", None, "3"))
     assert_same_rows(
         things().read().drop("sk"),
-        [("a", None, "1", "1"), ("b", "3", "", None), ("absent", "1", "1", "1"), ("new", None, None, "2")],
+        [
+            ("a", None, "1", "1"),
+            ("b", "3", "", None),
+            ("absent", "1", "1", "1"),
+            ("new", None, None, "2"),
+        ],
     )
     assert things().counts("2") == {"inserted": 1, "updated": 2, "unchanged": 0, "rejected": 0}
     assert things().counts("3") == {"inserted": 0, "updated": 1, "unchanged": 1, "rejected": 0}
@@ -108,6 +113,13 @@ def test_a_load_that_is_redone_gives_its_rows_their_former_keys(things):
     assert keys_of(redone)["d"] > max(before.values())
 
 
+def test_a_load_cannot_be_taken_back_from_under_a_later_one(things):
+    for load in "12":
+        merge(things(), load, ("a", load, load, load))
+    with pytest.raises(ValueError, match="loaded after it"):
+        things().without({"1"})
+
+
 def test_journals_are_compacted_without_changing_rows_or_history(things, monkeypatch):
     monkeypatch.setattr(merged_tables, "MOST_LIVE_PARTS", 2)
     first_key = keys_of(merge(things(), "0", ("a", "0", "0", "0")))["a"]

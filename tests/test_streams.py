@@ -12,7 +12,7 @@ from ordermart.sources.tables import VersionedTable
 from ordermart.streaming.orders import stream_overdue_orders
 from ordermart.streaming.quality import stream_payment_reconciliation, stream_validity_monitor
 from ordermart.streaming.revenue import stream_daily_revenue
-from ordermart.streaming.runner import STATE_STORE_SETTING, Pace
+from ordermart.streaming.runner import STATE_STORE_DEFAULTS, Pace
 from ordermart.streaming.staging import stream_csv_staging
 from ordermart.streaming.warehouse import stream_warehouse_upsert
 from ordermart.warehouse.store import Warehouse
@@ -45,7 +45,7 @@ EXPORT_DAY = date(2025, 1, 8)
 def test_a_stream_that_runs_through(spark, request, folder, job, streamed, statement):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, data_dir), data_dir, statement)
-    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+    assert not any(spark.conf.get(name, None) for name in STATE_STORE_DEFAULTS)
 
 
 @each_stream
@@ -53,7 +53,7 @@ def test_a_stream_that_crashes_in_the_middle_of_a_batch(
     spark, tmp_path, output_dir, monkeypatch, job, streamed, statement
 ):
     tables = messy_tables()
-    data_dir = write_tables(tmp_path, **{**tables, **{name: tables[name][::3] for name in streamed}})
+    data_dir = write_tables(tmp_path, **tables | {name: tables[name][::3] for name in streamed})
     for name in streamed:
         add_file(data_dir, name, tables[name][1::3])
     publish = VersionedTable.publish
@@ -97,4 +97,5 @@ def test_a_late_contradiction_brings_an_older_state_back(spark, tmp_path, output
     assert stream_overdue_orders(spark, data_dir, output_dir).isEmpty()
 
     add_file(data_dir, "later_exports", as_export(EXPORT_DAY, raw_orders=[shipped]))
-    assert_same_rows(stream_overdue_orders(spark, data_dir, output_dir), [("o", "shipped", None, 5)])
+    overdue = stream_overdue_orders(spark, data_dir, output_dir)
+    assert_same_rows(overdue, [("o", "shipped", None, 5)])

@@ -5,9 +5,13 @@ from decimal import Decimal
 
 import pytest
 
-from ordermart.plans.loads import warehouse_build, warehouse_incremental_load, warehouse_load_from_csv
-from ordermart.plans.monitoring import warehouse_constraint_audit
 from ordermart.plain_sql import plain_sql
+from ordermart.plans.loads import (
+    warehouse_build,
+    warehouse_incremental_load,
+    warehouse_load_from_csv,
+)
+from ordermart.plans.monitoring import warehouse_constraint_audit
 from ordermart.schemas.staging import CUSTOMERS, ITEMS, ORDERS
 from ordermart.schemas.warehouse import DIM_SELLER, FACT_ORDER_ITEM, FACT_PAYMENT
 from ordermart.sources.exports import first_export
@@ -37,7 +41,8 @@ def test_a_csv_export_gives_the_warehouse_of_its_well_formed_files(spark, messy_
 
 
 def test_dropped_rows_are_quarantined_as_they_were_sent(spark, warehouse, tmp_path):
-    customers = [("c", "a", 1, "x", "SP")] * 2 + [("c", "b", 1, "x", "SP"), (None, "a", 1, "x", "SP")]
+    ids = [("c", "a"), ("c", "a"), ("c", "b"), (None, "a")]
+    customers = [(account, person, 1, "x", "SP") for account, person in ids]
     export = one_sale(raw_customers=customers)
     warehouse_build(spark, write_tables(tmp_path, **export), warehouse.root)
 
