@@ -34,8 +34,8 @@ def candidate_pairs(memberships: DataFrame) -> DataFrame:
     They share one more group exactly if (`group`, `member`) is among the memberships.
     """
     kept = materialize(_outside_largest_group(memberships))
-    left, right = (kept.toDF("group", "size", f"member_{side}", f"largest_{side}") for side in "ab")
-    pairs = blocked_join(left, right, ["group"], "size").where("member_a < member_b")
+    left, right = (kept.toDF("group", f"member_{side}", f"largest_{side}") for side in "ab")
+    pairs = blocked_join(left, right, ["group"]).where("member_a < member_b")
 
     # No member is in a group above its own largest, so only the lower of the two can hold both.
     group = F.least("largest_a", "largest_b")["group"]
@@ -50,4 +50,4 @@ def _outside_largest_group(memberships: DataFrame) -> DataFrame:
     sized = lookup(memberships, sizes, "group")
     largest = sized.groupBy("member").agg(F.max(F.struct("size", "group")).alias("largest"))
     outside = lookup(sized, largest, "member").where(F.col("group") != F.col("largest.group"))
-    return outside.select("group", "size", "member", "largest")
+    return outside.select("group", "member", "largest")

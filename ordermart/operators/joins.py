@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.sql_text import listed, quoted
+from ordermart.sources.scratch import materialize
+
 # The hashes of this many keys take 16 MB, and under 100 MB in the form that is broadcast.
 BROADCAST_KEY_LIMIT = 2_000_000
 
 # The same for rows that hold a file path and a few numbers.
 BROADCAST_ROW_LIMIT = 400_000
 
-_ROUTE = "_route"
-_BLOCK = "_block"
-
 
 def lookup(
     rows: DataFrame,
@@ -28,15 +28,18 @@ def lookup(
     No side is forced into a broadcast: Spark broadcasts the table while its size allows, and
     otherwise splits oversized partitions of `rows`. Left alone, it declines to split them when
     the table comes straight from an aggregate on the key, or when the result feeds one, because
-    it then shares one partitioning between those steps. Joining on a value derived from the key
-    gives the join shuffles of its own, so that it can always be split.
+    it then shares one partitioning between those steps. Joining on the key's hash as well gives
+    the join shuffles of its own, so that it can always be split.
     """
     key = [on] if isinstance(on, str) else list(on)
-    route = F.struct(*key) if nulls_match else F.xxhash64(*key)
-    rows, table = rows.withColumn(_ROUTE, route), table.withColumn(_ROUTE, route)
-    if nulls_match:
-        return rows.join(table.drop(*key), _ROUTE, how).drop(_ROUTE)
-    return rows.join(table, [_ROUTE, *key], how).drop(_ROUTE)
+    if unlike := [c for c in key if rows.schema[c].dataType != table.schema[c].dataType]:
+        raise TypeError(f"{unlike} would hash differently on the two sides; cast one of them")
+    theirs = {name: f"_found_{name}" for name in key}
+    equals = "<=>" if nulls_match else "="
+    same_key = [f"{quoted(own)} {equals} {quoted(other)}" for own, other in theirs.items()]
+    same_hash = f"xxhash64({listed(key)}) = xxhash64({listed(theirs.values())})"
+    matches = F.expr(" AND ".join([same_hash, *same_key]))
+    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
@@ -52,21 +55,26 @@ def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """
     if key_count > BROADCAST_KEY_LIMIT:
         return rows
-    route = F.xxhash64(*keys.columns)
-    return rows.join(F.broadcast(keys.select(route.alias(_ROUTE))), route == F.col(_ROUTE), "semi")
+    key_hash = F.xxhash64(*keys.columns)
+    hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
+    return rows.join(hashes, key_hash == F.col("_wanted"), "semi")
 
 
 def blocked_join(
-    probes: DataFrame, members: DataFrame, on: Sequence[str], size: str, block_rows: int = 256
+    probes: DataFrame, members: DataFrame, on: Sequence[str], block_rows: int = 256
 ) -> DataFrame:
     """Inner many-to-many join that salts each key in proportion to its number of members.
 
-    Both sides carry the key's member count in column `size`. Members are dealt into blocks of
-    about `block_rows` and each probe visits every block, so the output of a large key, which
-    Spark cannot foresee from its input, is produced by many tasks.
+    Members are dealt into blocks of about `block_rows` and each probe visits every block, so the
+    output of a large key, which Spark cannot foresee from its input, is produced by many tasks.
     """
-    blocks = F.ceil(F.col(size) / block_rows)
-    visits = probes.withColumn(_BLOCK, F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = members.withColumn(_BLOCK, F.pmod(F.xxhash64(*members.columns), blocks)).drop(size)
+    blocks = F.col("_blocks")
+    sizes = members.groupBy(*on).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    large_keys = materialize(sizes.where(blocks > 1))
+    probes, members = (
+        lookup(side, large_keys, on, "left").fillna(1, "_blocks") for side in (probes, members)
+    )
+    visits = probes.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = members.withColumn("_block", F.pmod(F.xxhash64(*members.columns), blocks))
     # A broadcast would leave all visits of a probe in the task that read it.
-    return visits.join(dealt.hint("merge"), [*on, _BLOCK]).drop(_BLOCK)
+    return visits.join(dealt.hint("merge"), [*on, "_block"]).drop("_block", "_blocks")

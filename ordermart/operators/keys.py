@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.logic import all_of, any_null, first_label
+from ordermart.functions.logic import all_of, first_label
+from ordermart.functions.sql_text import listed, quoted
 
 ACCEPTED = "accepted"
 REASON = "reason"
@@ -19,21 +20,18 @@ def resolve_keys(rows: DataFrame, key: Sequence[str], scope: Sequence[str] = ())
 
     Identical rows count once. A key with a null column is not accepted, nor is one whose rows
     differ: no version is picked, and the other columns of such a result row mean nothing. Keys
-    are judged separately for each value of the `scope` columns.
+    are resolved separately for each value of the `scope` columns.
 
     Rows agree exactly when their least and greatest are equal. Both combine before the shuffle,
     so a key sends one pair from each task, however many rows it has. Works on streams too.
     """
     group = [*scope, *key]
-    values = F.struct(*(name for name in rows.columns if name not in group))
-    extremes = rows.groupBy(*group).agg(F.min(values).alias("_low"), F.max(values).alias("_high"))
-    faults = {NULL_KEY: any_null(key), CONFLICTING_ROWS: F.col("_low") != F.col("_high")}
-    return extremes.select(
-        *group,
-        "_low.*",
-        all_of(~fault for fault in faults.values()).alias(ACCEPTED),
-        first_label(faults).alias(REASON),
-    )
+    row = f"struct({listed(name for name in rows.columns if name not in group)})"
+    extremes = [F.expr(f"min({row}) AS _low"), F.expr(f"max({row}) AS _high")]
+    has_null = " OR ".join(f"{quoted(name)} IS NULL" for name in key)
+    reason = f"if({has_null}, '{NULL_KEY}', if(_low = _high, NULL, '{CONFLICTING_ROWS}'))"
+    verdict = [f"NOT ({has_null}) AND _low = _high AS {ACCEPTED}", f"{reason} AS {REASON}"]
+    return rows.groupBy(*group).agg(*extremes).selectExpr(*map(quoted, group), "_low.*", *verdict)
 
 
 def reject(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:

@@ -1,9 +1,9 @@
 """Upsert as a DataFrame transformation: what a batch of rows does to a keyed table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.logic import any_of, first_label
+from ordermart.functions.sql_text import listed, quoted
 from ordermart.operators.keys import REASON
 from ordermart.schemas.types import KeyedTable
 
@@ -29,24 +29,23 @@ def merge_rows(stored: DataFrame, proposed: DataFrame, table: KeyedTable) -> Dat
     """
     if REASON not in proposed.columns:
         proposed = proposed.withColumn(REASON, F.lit(None).cast("string"))
-    values = [name for name in table.columns if name not in table.key]
-    known = stored.select(*table.key, F.struct(*values).alias(_STORED))
+    values = listed(name for name in table.columns if name not in table.key)
+    known = stored.selectExpr(*map(quoted, table.key), f"struct({values}) AS {_STORED}")
 
     after = {name: _merged_value(name, table) for name in table.columns}
-    outcome = first_label(
-        {
-            REJECTED: F.isnotnull(REASON),
-            INSERTED: F.isnull(_STORED),
-            UPDATED: any_of(~after[name].eqNullSafe(_stored(name)) for name in table.mutable),
-            UNCHANGED: F.lit(True),
-        }
-    )
-    result = {**after, OUTCOME: outcome, REASON: F.col(REASON)}
+    is_same = [f"{after[name]} <=> {_stored(name)}" for name in table.mutable]
+    outcome = f"""CASE
+        WHEN {REASON} IS NOT NULL THEN '{REJECTED}'
+        WHEN {_STORED} IS NULL THEN '{INSERTED}'
+        WHEN {" AND ".join(["true", *is_same])} THEN '{UNCHANGED}'
+        ELSE '{UPDATED}'
+    END"""
+    result = {**after, OUTCOME: outcome, REASON: REASON}
     if table.mutable:
-        former = F.struct(*(_stored(name).alias(name) for name in table.mutable))
-        result[BEFORE] = F.when(outcome == UPDATED, former)
+        former = ", ".join(map(_stored, table.mutable))
+        result[BEFORE] = f"if({outcome} = '{UPDATED}', struct({former}), NULL)"
     paired = proposed.join(known, list(table.key), "left")
-    return paired.select(*(column.alias(name) for name, column in result.items()))
+    return paired.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in result.items()))
 
 
 def assign_surrogate_keys(merged: DataFrame, name: str, last_key: int) -> DataFrame:
@@ -59,15 +58,16 @@ def assign_surrogate_keys(merged: DataFrame, name: str, last_key: int) -> DataFr
     return merged.withColumn(name, F.coalesce(name, F.when(F.col(OUTCOME) == INSERTED, fresh)))
 
 
-def _stored(name: str) -> Column:
-    return F.col(f"{_STORED}.{name}")
+def _stored(name: str) -> str:
+    return f"{_STORED}.{quoted(name)}"
 
 
-def _merged_value(name: str, table: KeyedTable) -> Column:
+def _merged_value(name: str, table: KeyedTable) -> str:
+    new, old = quoted(name), _stored(name)
     if name == table.surrogate_key:
-        return _stored(name)
+        return old
     if name in table.key or name in table.overwritten:
-        return F.col(name)
+        return new
     if name in table.filled_in:
-        return F.coalesce(name, _stored(name))
-    return F.when(F.isnull(_STORED), F.col(name)).otherwise(_stored(name))
+        return f"coalesce({new}, {old})"
+    return f"if({_STORED} IS NULL, {new}, {old})"

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, IntegralType, StructType
 
+from ordermart.functions.sql_text import quoted
+
 # Some columns of a table, and the constants that tell their rows from those of other entries.
 Entry = tuple[Sequence[str], Mapping[str, int | bool]]
 
@@ -21,7 +23,7 @@ def stack_columns(rows: DataFrame, entries: Sequence[Entry]) -> DataFrame:
     slots = sorted(set().union(*placed))
     structs = []
     for (columns, constants), values in zip(entries, placed, strict=True):
-        has_null = " OR ".join(f"`{name}` IS NULL" for name in columns)
+        has_null = " OR ".join(f"{quoted(name)} IS NULL" for name in columns)
         fields = {**constants, "has_null": has_null, **dict.fromkeys(slots, "NULL"), **values}
         named = ", ".join(f"{expression} AS {name}" for name, expression in fields.items())
         structs.append(f"struct({named})")
@@ -37,7 +39,7 @@ def _place(schema: StructType, columns: Sequence[str]) -> dict[str, str]:
     """The SQL for each value column that these columns fill. Dates and integers share theirs."""
     values = {}
     for name in columns:
-        data_type, value = schema[name].dataType, f"`{name}`"
+        data_type, value = schema[name].dataType, quoted(name)
         kind = data_type.typeName()
         if isinstance(data_type, DateType):
             kind, value = "number", f"unix_date({value})"

@@ -133,7 +133,7 @@ class MergedTable(VersionedTable):
         counted = rows.observe(
             written,
             F.max(self.definition.surrogate_key or F.lit(0)).alias("last_key"),
-            *(F.count_if(F.col(OUTCOME) == outcome).alias(outcome) for outcome in OUTCOMES),
+            *(F.expr(f"count_if({OUTCOME} = '{outcome}') AS {outcome}") for outcome in OUTCOMES),
         )
         ordered = counted.sortWithinPartitions(OUTCOME, *self.definition.sorted_by)
         folder = self._write(ordered, [OUTCOME])

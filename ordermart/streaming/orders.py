@@ -6,13 +6,14 @@ and each batch works out the state of just the orders that it mentions.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import days_between
 from ordermart.functions.orders import is_abandoned
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, prefilter
 from ordermart.operators.keys import ACCEPTED, resolve_keys
 from ordermart.schemas.staging import DELIVERED, ESTIMATED, LATER_EXPORTS_SCHEMA, ORDERS
 from ordermart.schemas.types import DATE, KeyedTable, extended
@@ -44,10 +45,12 @@ class OrderTracker:
 
     def record(self, versions: DataFrame, label: str) -> None:
         """Take in order rows with their `export_date`, unless that was done under this label."""
-        all_versions = self._versions().appended(versions, label).publish().read()
-        mentioned = versions.select("order_id").distinct()
-        states = latest_states(lookup(all_versions, mentioned, "order_id", "left_semi"))
-        self._states().merged(states, label).publish()
+        stored = self._versions().appended(versions, label).publish()
+        mentioned = versions.select("order_id").dropna()
+        if len(stored.folders()) > 1:
+            versions = lookup(stored.read(), mentioned.distinct(), "order_id", "semi")
+        only_mentioned = partial(prefilter, keys=mentioned, key_count=mentioned.count())
+        self._states().merged(latest_states(versions), label, only_mentioned).publish()
 
     def overdue(self) -> DataFrame:
         """The orders that are still expected after their estimate, as of the latest export."""

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.logic import labelled_rows
 from ordermart.operators.frames import union_all
+from ordermart.operators.joins import lookup
 from ordermart.operators.merge import ACCEPTED_OUTCOMES, BEFORE, INSERTED, OUTCOME, UPDATED
-from ordermart.schemas.types import DATE, TEXT, schema_of
+from ordermart.schemas.staging import ITEMS, ORDERS
+from ordermart.schemas.types import DATE, TEXT, StagingTable, schema_of
 from ordermart.schemas.warehouse import ENTITY_DIMENSIONS, FACT_ORDER_ITEM, ITEM_DATES
 from ordermart.sources.exports import (
     Staging,
@@ -18,6 +20,7 @@ from ordermart.sources.exports import (
     read_later_exports,
     read_staging,
     staging_by_load,
+    unpack,
 )
 from ordermart.sources.merged_tables import LOAD_ID
 from ordermart.sources.tables import PlainTable
@@ -101,6 +104,18 @@ def ignored_corrections(loads: Staging) -> DataFrame:
     return _differences(first_and_last, subject, pairs, "stored_value", "latest_value")
 
 
+def _orders_sent_again(first: Staging, later: Staging) -> Staging:
+    """The first export without the orders, and their items, that no later one could correct."""
+    order_ids = later[ORDERS].select("order_id").distinct()
+
+    def open_table(table: StagingTable) -> DataFrame:
+        if table in (ORDERS, ITEMS):
+            return lookup(first[table], order_ids, "order_id", "semi")
+        return first[table]
+
+    return Staging(open_table)
+
+
 def _differences(
     rows: DataFrame,
     subject: list[Column],
@@ -136,4 +151,5 @@ def dimension_change_log(
 def frozen_fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections in the exports of `data_dir` that the item fact does not take over."""
     first, later_rows = read_staging(spark, data_dir), read_later_exports(spark, data_dir)
-    return ignored_corrections(staging_by_load(first, later_rows, export_dates(later_rows)))
+    resent = _orders_sent_again(first, unpack(later_rows, first))
+    return ignored_corrections(staging_by_load(resent, later_rows, export_dates(later_rows)))

@@ -81,7 +81,9 @@ class Load:
     def _accepted(self, parent: KeyedTable) -> DataFrame:
         # Facts are joined to this load's part of each dimension, never to the whole of it.
         rows = self._drafts[parent].journal(ACCEPTED_OUTCOMES, [self._load_id])
-        return rows.select(parent.columns)
+        if parent is LOADED_ORDERS:
+            return rows.select(parent.columns)
+        return rows.select(*parent.key, parent.surrogate_key)
 
     def _of_loaded_orders(self, stored_facts: DataFrame) -> DataFrame:
         # Only facts of this load's orders can change, so a small load need not shuffle the rest.

@@ -37,7 +37,7 @@ from ordermart.schemas.warehouse import (
 )
 from ordermart.sources.exports import Staging
 
-# Gives the rows that the same export had accepted into a table, with their surrogate keys.
+# Gives what the same export had accepted: whole orders, or the two keys of a dimension's rows.
 AcceptedRows = Callable[[KeyedTable], DataFrame]
 
 # The timestamps whose days enter the calendar. The carrier date is not among them.
@@ -108,13 +108,13 @@ def propose_items(staging: Staging, accepted: AcceptedRows) -> DataFrame:
     """
 
     def with_surrogate_key(rows: DataFrame, dimension: KeyedTable) -> DataFrame:
-        on = [*staging.scope, *dimension.key]
-        return lookup(rows, accepted(dimension).select(*on, dimension.surrogate_key), on, "left")
+        return lookup(rows, accepted(dimension), [*staging.scope, *dimension.key], "left")
 
-    # Customers are joined to the orders, which are fewer than the items.
+    # Customers are joined to the orders, which are fewer than the items. Orders come last, so
+    # that their columns are not carried through the other shuffles.
     orders = with_surrogate_key(accepted(LOADED_ORDERS), DIM_CUSTOMER)
-    items = _with_order(staging, resolved(staging, ITEMS), orders)
-    items = with_surrogate_key(with_surrogate_key(items, DIM_SELLER), DIM_PRODUCT)
+    items = with_surrogate_key(resolved(staging, ITEMS), DIM_SELLER)
+    items = _with_order(staging, with_surrogate_key(items, DIM_PRODUCT), orders)
     dates = {name: day_of(source) for name, source in ITEM_DATE_SOURCES.items()}
     missing_parents = {
         "no_customer": F.isnull("customer_sk"),

@@ -44,7 +44,8 @@ class StarViews(Star):
 
     Natural ids stand in for the surrogate keys of the dimensions. The facts have no surrogate key
     of their own, but still hold the natural ids and full timestamps that a stored fact leaves out.
-    A dimension is not derived where its key alone tells what is asked for.
+    They also carry their dimensions' columns, which Spark prunes unless a report asks for them,
+    so that describing a fact takes no second join.
     """
 
     def __init__(self, staging: Staging) -> None:
@@ -54,6 +55,9 @@ class StarViews(Star):
     def describe(self, rows: DataFrame, dimension: KeyedTable, *columns: str) -> DataFrame:
         if columns == dimension.key:
             return rows.withColumn(columns[0], F.col(dimension.surrogate_key))
+        carried = {name: f"{dimension.name}_{name}" for name in columns}
+        if set(carried.values()) <= set(rows.columns):
+            return rows.withColumns({name: F.col(source) for name, source in carried.items()})
         return super().describe(rows, dimension, *columns)
 
     def dated(self, fact: KeyedTable, *parts: str) -> DataFrame:
@@ -62,11 +66,15 @@ class StarViews(Star):
         return with_date.withColumns({name: calendar[name] for name in parts})
 
     def _derive(self, table: KeyedTable) -> DataFrame:
-        rows = only_accepted(STEP_OF[table].propose(self._staging, self.__getitem__))
+        rows = only_accepted(STEP_OF[table].propose(self._staging, self._as_parent))
         if table in ENTITY_DIMENSIONS.values():
             return rows.withColumn(table.surrogate_key, F.col(table.key[0]))
         return rows
 
+    def _as_parent(self, table: KeyedTable) -> DataFrame:
+        prefixed = {name: f"{table.name}_{name}" for name in table.mutable}
+        return self[table].withColumnsRenamed(prefixed)
+
 
 def items_with_natural_ids(star: Star) -> DataFrame:
     """The stored item fact, with the customer, seller and product ids that its keys lead to."""

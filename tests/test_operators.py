@@ -61,10 +61,10 @@ def test_prefilter_broadcasts_only_a_checked_number_of_keys(spark):
 
 
 def test_blocked_join_makes_each_pair_once(spark):
-    rows = [(key, size, n) for key, size in [("a", 11), ("b", 1)] for n in range(size)]
-    probes, members = (frame(spark, rows, f"key string, size long, {n} int") for n in "xy")
-    joined = blocked_join(probes, members, ["key"], "size", block_rows=3).select("key", "x", "y")
-    assert_same_rows(joined, [(a[0], a[2], b[2]) for a in rows for b in rows if a[0] == b[0]])
+    rows = [(key, n) for key, size in [("a", 11), ("b", 1)] for n in range(size)]
+    probes, members = (frame(spark, rows, f"key string, {n} int") for n in "xy")
+    joined = blocked_join(probes, members, ["key"], block_rows=3).select("key", "x", "y")
+    assert_same_rows(joined, [(*a, b[1]) for a in rows for b in rows if a[0] == b[0]])
 
 
 def test_constraint_report_counts_rows_and_lists_unbroken_rules(spark):
