@@ -12,6 +12,7 @@ from ordermart.operators.running import sliced_running_totals
 from ordermart.schemas.staging import APPROVED, DELIVERED, ESTIMATED, ORDERS, PURCHASED, SHIPPED
 from ordermart.schemas.warehouse import DIM_CUSTOMER, DIM_SELLER, FACT_ORDER_ITEM
 from ordermart.sources.exports import Staging, read_staging
+from ordermart.sources.scratch import materialize
 from ordermart.warehouse.proposals import remaining
 from ordermart.warehouse.star import Star, StarViews
 from ordermart.warehouse.store import open_star
@@ -62,7 +63,7 @@ def stage_durations(orders: DataFrame) -> DataFrame:
         month_of(PURCHASED).alias("purchase_month"), labelled_rows("stage", spans)
     )
     seconds = F.col("seconds")
-    frequencies = (
+    frequencies = materialize(
         durations.where(seconds.isNotNull())
         .groupBy(*group, "seconds")
         .agg(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import calendar_parts, month_of
 from ordermart.functions.money import amount_per, item_amount, money_sum
 from ordermart.operators.frames import union_all
+from ordermart.operators.joins import prefilter
 from ordermart.operators.merge import BEFORE, INSERTED, UPDATED
 from ordermart.schemas.types import BIGINT, MONEY_TOTAL, SMALLINT, KeyedTable, schema_of
 from ordermart.schemas.warehouse import FACT_ORDER_ITEM
@@ -68,19 +69,23 @@ def _changes(items: MergedTable, load_id: str) -> DataFrame:
         (_one_if_present(new) - _one_if_present(old)).alias("priced_items"),
         (F.zeroifnull(new) - F.zeroifnull(old)).alias("revenue"),
     )
-
-    earlier_loads = items.load_ids()[: items.load_ids().index(load_id)]
-    sent, counted = (
-        items.journal([INSERTED], loads).select(month, "order_id").distinct()
-        for loads in ([load_id], earlier_loads)
-    )
-    orders = sent.join(counted, sent.columns, "left_anti").withColumn("order_count", F.lit(1))
+    orders = _newly_counted_orders(items, load_id).withColumn("order_count", F.lit(1))
 
     calendar = calendar_parts("purchase_month")
     changes = union_all([amounts, orders]).where(F.isnotnull("purchase_month"))
     return changes.withColumns({name: calendar[name] for name in MONTHLY_TICKET.key})
 
 
+def _newly_counted_orders(items: MergedTable, load_id: str) -> DataFrame:
+    """The orders to which a load gave their first item in a `purchase_month`."""
+    month = month_of("purchase_date_id").alias("purchase_month")
+    earlier_loads = items.load_ids()[: items.load_ids().index(load_id)]
+    added = items.journal([INSERTED], [load_id]).select(month, "order_id")
+    stored = items.journal([INSERTED], earlier_loads).select(month, "order_id")
+    counted = prefilter(stored, added.select("order_id"), items.counts(load_id)[INSERTED])
+    return added.distinct().join(counted.distinct(), added.columns, "left_anti")
+
+
 def _one_if_present(amount: Column) -> Column:
     return amount.isNotNull().cast("int")
 

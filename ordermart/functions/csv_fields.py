@@ -68,6 +68,7 @@ def field_value(field: Column, data_type: DataType) -> Column:
     An unquoted empty field is null and a quoted one is the empty string. A backslash is ordinary
     text. Amounts are rounded to cents, halves away from zero.
     """
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"'), inner).when(field != "", field)
+    undoubled = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    unquoted = F.when(field.contains('""'), undoubled).otherwise(F.btrim(field, F.lit('"')))
+    text = F.when(field.startswith('"'), unquoted).when(field != "", field)
     return text.try_cast(data_type.simpleString())

@@ -13,16 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.frames import literal_frame, union_all
+from ordermart.operators.frames import union_all
 from ordermart.operators.stacking import stack_columns, value_columns
-from ordermart.schemas.types import BIGINT, INT, TEXT, schema_of
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
 FOREIGN_KEY = "foreign_key"
 
 _ANY_NUMBER = 2**62
-_REPORT_SCHEMA = schema_of(number=INT, kind=TEXT, subject=TEXT, violations=BIGINT)
 
 
 class TableColumns(NamedTuple):
@@ -63,6 +61,33 @@ def constraint_report(
     tables: Mapping[str, DataFrame], constraints: Sequence[Constraint]
 ) -> DataFrame:
     """One row per constraint: its `kind`, `subject` and number of `violations`, which may be 0."""
+    found = _violations_by_value(tables, constraints)
+    every_number = found.sparkSession.range(len(constraints), numPartitions=1).toDF("number")
+    number = F.col("number").cast("int")
+    return (
+        union_all([every_number, found])
+        .groupBy("number")
+        .agg(
+            F.lit([each.kind for each in constraints])[number].alias("kind"),
+            F.lit([each.subject for each in constraints])[number].alias("subject"),
+            F.zeroifnull(F.sum("violations")).alias("violations"),
+        )
+        .drop("number")
+    )
+
+
+def broken_constraints(
+    tables: Mapping[str, DataFrame], constraints: Sequence[Constraint]
+) -> dict[Constraint, int]:
+    """The constraints that some row breaks, each with its number of violations."""
+    totals = _violations_by_value(tables, constraints).groupBy("number").sum("violations")
+    return {constraints[number]: violations for number, violations in sorted(totals.collect())}
+
+
+def _violations_by_value(
+    tables: Mapping[str, DataFrame], constraints: Sequence[Constraint]
+) -> DataFrame:
+    """For each value at fault: the `number` of the constraint it breaks, and its `violations`."""
     # Each value is `allowed` a number of rows, and those beyond it are the violations.
     entries = defaultdict(list)
     for number, constraint in enumerate(constraints):
@@ -74,20 +99,10 @@ def constraint_report(
             entries[table].append((columns, {**tags, "allowed": _ANY_NUMBER}))
 
     stacked = union_all(stack_columns(tables[name], own) for name, own in entries.items())
-    excess = (
+    return (
         stacked.where(F.col("has_null") == F.col("of_nulls"))
         .groupBy("number", *value_columns(stacked))
         .agg((F.count("*") - F.max("allowed")).alias("violations"))
         .where(F.col("violations") > 0)
-    )
-    unbroken = [(number, each.kind, each.subject, 0) for number, each in enumerate(constraints)]
-    return (
-        union_all([literal_frame(stacked.sparkSession, unbroken, _REPORT_SCHEMA), excess])
-        .groupBy("number")
-        .agg(
-            F.max("kind").alias("kind"),
-            F.max("subject").alias("subject"),
-            F.sum("violations").alias("violations"),
-        )
-        .drop("number")
+        .select("number", "violations")
     )

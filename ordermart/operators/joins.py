@@ -26,22 +26,30 @@ def lookup(
     """Join `rows` to a `table` that has at most one row per key, splitting hot keys over tasks.
 
     No side is forced into a broadcast: Spark broadcasts the table while its size allows, and
-    otherwise splits oversized partitions of `rows`. Left alone, it declines to split them when
-    the table comes straight from an aggregate on the key, or when the result feeds one, because
-    it then shares one partitioning between those steps. Joining on the key's hash as well gives
-    the join shuffles of its own, so that it can always be split.
+    otherwise splits oversized partitions of `rows`. In a plain join it declines to split them
+    when the table comes straight from an aggregate on the key, or when the result feeds one,
+    because it then shares one partitioning between those steps.
+
+    So the join is made on the key's hash, which gives it shuffles of its own that can always be
+    split. A single number also sorts much faster than text. The keys themselves are compared
+    after that, so the result is exact even if two of them share a hash.
     """
     key = [on] if isinstance(on, str) else list(on)
     if unlike := [c for c in key if rows.schema[c].dataType != table.schema[c].dataType]:
         raise TypeError(f"{unlike} would hash differently on the two sides; cast one of them")
     theirs = {name: f"_found_{name}" for name in key}
-    equals = "<=>" if nulls_match else "="
-    same_key = [f"{quoted(own)} {equals} {quoted(other)}" for own, other in theirs.items()]
     same_hash = f"xxhash64({listed(key)}) = xxhash64({listed(theirs.values())})"
+    same_key = [_same_value(own, other, nulls_match) for own, other in theirs.items()]
     matches = F.expr(" AND ".join([same_hash, *same_key]))
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def _same_value(own: str, other: str, nulls_match: bool) -> str:
+    """Equality as a range, because Spark would add `=` to the join's keys. In arrays, nulls tie."""
+    left, right = (f"array({quoted(n)})" if nulls_match else quoted(n) for n in (own, other))
+    return f"{left} >= {right} AND {left} <= {right}"
+
+
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Mark narrow stored rows for broadcast if their count allows; else leave the join to Spark."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROW_LIMIT else stored

@@ -1,4 +1,4 @@
-"""Counting the row pairs of a many-to-many join that are in time order, without making them."""
+"""Counting the row pairs of a many-to-many join that are out of time order, without making them."""
 
 from collections.abc import Sequence
 
@@ -10,47 +10,70 @@ from ordermart.operators.frames import union_all
 from ordermart.operators.joins import lookup
 from ordermart.operators.running import sliced_running_totals
 from ordermart.schemas.types import WIDE_INTEGER
+from ordermart.sources.scratch import materialize
 
 
-def ordered_pair_counts(
-    starts: DataFrame, ends: DataFrame, key: Sequence[str], start: str, end: str
+def misordered_pairs(
+    starts: DataFrame, ends: DataFrame, key: str, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Rows of `key`, `pairs` and `in_order`, to be summed per key or overall.
+    """Rows of `scope`, `key`, `pairs` and `misordered`, to be summed.
 
-    `pairs` counts the pairs of a row of `starts` and a row of `ends` with equal key, and
-    `in_order` those whose timestamp `end` is at or after `start`, both being present.
+    Each row of `starts` pairs with each row of `ends` that has its scope and key. A pair is
+    misordered unless the timestamp `at` of the end is at or after that of the start, both being
+    present. Ends without any misordered pair are totalled under a null key, so `pairs` can be
+    summed per scope, and `misordered` per key as well.
 
     Nearly every end is settled by the first and last start of its key. The few that lie between
     the two are ranked among that key's starts, so the work stays linear if a key is hot on both
     sides.
     """
-    starts = starts.select(*key, F.col(start).alias("at"))
-    spans = starts.groupBy(*key).agg(
+    group = [*scope, key]
+    totals = materialize(_compared_with_extremes(starts, ends, key, scope))
+    settled = totals.select(*group, "pairs", "misordered")
+    unsettled = totals.where(F.isnotnull("at")).select(*group, "at", "ends")
+    if unsettled.isEmpty():
+        return settled
+    their_starts = lookup(starts, unsettled.select(group).distinct(), group, "semi")
+    return union_all([settled, _later_starts(their_starts, unsettled, group)])
+
+
+def _compared_with_extremes(
+    starts: DataFrame, ends: DataFrame, key: str, scope: Sequence[str]
+) -> DataFrame:
+    """Totals in which an end between two starts keeps its `at`, and fails only undated ones."""
+    spans = starts.groupBy(*scope, key).agg(
         F.count("*").alias("pairs"),
-        F.count("at").alias("dated"),
+        F.count_if(F.isnull("at")).alias("undated"),
         F.min("at").alias("first"),
         F.max("at").alias("last"),
     )
-    placed = lookup(ends.select(*key, F.col(end).alias("at")), spans, key)
     at, first, last = F.col("at"), F.col("first"), F.col("last")
-    settled = placed.withColumn("in_order", F.when(at >= last, F.col("dated")).otherwise(0))
-    ranked = _ranked(
-        lookup(starts, spans.where(first < last), key).where(at.isNotNull()),
-        placed.where((first < last) & (first <= at) & (at < last)),
-        key,
+    is_between = (first <= at) & (at < last)
+    misordered = F.when(first <= at, F.col("undated")).otherwise(F.col("pairs"))
+    key_at_fault = F.when(is_between | (misordered > 0), F.col(key))
+    return (
+        lookup(ends, spans, [*scope, key])
+        .groupBy(*scope, key_at_fault.alias(key), F.when(is_between, at).alias("at"))
+        .agg(
+            F.count("*").alias("ends"),
+            F.sum(F.col("pairs").cast(WIDE_INTEGER)).alias("pairs"),
+            F.sum(misordered.cast(WIDE_INTEGER)).alias("misordered"),
+        )
     )
-    return union_all(counts.select(*key, "pairs", "in_order") for counts in (settled, ranked))
 
 
-def _ranked(starts: DataFrame, ends: DataFrame, key: Sequence[str]) -> DataFrame:
-    events = union_all(
-        rows.select(*key, "at", F.lit(rows is starts).alias("is_start")) for rows in (starts, ends)
-    )
-    moments = events.groupBy(*key, "at").agg(
-        day_of("at").alias("day"),
-        F.count_if("is_start").alias("starts"),
-        F.count_if(~F.col("is_start")).alias("ends"),
+def _later_starts(starts: DataFrame, counted_ends: DataFrame, group: Sequence[str]) -> DataFrame:
+    """As `misordered`, the pairs of these `ends` with the dated starts that come after them."""
+    dated = starts.where(F.isnotnull("at")).withColumn("starts", F.lit(1))
+    moments = (
+        union_all([dated, counted_ends])
+        .groupBy(*group, "at")
+        .agg(
+            day_of("at").alias("day"),
+            F.count("starts").alias("starts"),
+            F.sum("ends").alias("ends"),
+        )
     )
-    so_far = sliced_running_totals(moments, "day", ["at"], {"started": F.col("starts")}, key)
-    in_order = F.col("ends").cast(WIDE_INTEGER) * F.col("started")
-    return so_far.withColumns({"pairs": F.lit(0), "in_order": in_order})
+    so_far = sliced_running_totals(moments, "day", ["at"], {"started": F.col("starts")}, group)
+    misordered = F.col("ends").cast(WIDE_INTEGER) * (F.col("started_total") - F.col("started"))
+    return so_far.where(F.isnotnull("ends")).select(*group, misordered.alias("misordered"))

@@ -34,10 +34,10 @@ def rule_violations(staging: Staging) -> DataFrame:
     limits = shipping_limit_pairs(staging).select(
         F.lit(SHIPPING_LIMIT_RULE).alias("rule"),
         F.col("order_id").alias("entity_id"),
-        (F.col("pairs") - F.col("in_order")).alias("failing_rows"),
+        F.col("misordered").alias("failing_rows"),
     )
     return (
-        union_all([*failures, limits.where(F.col("failing_rows") != 0)])
+        union_all([*failures, limits])
         .groupBy("rule", "entity_id")
         .agg(F.sum("failing_rows").cast("bigint").alias("failing_rows"))
         .where(F.col("failing_rows") > 0)

@@ -12,11 +12,10 @@ from ordermart.functions.ratios import rounded_percentage, true_percentage
 from ordermart.operators.frames import union_all
 from ordermart.operators.histogram import histogram
 from ordermart.operators.measures import duplicate_count, fill_rates, measure, pass_rates
-from ordermart.operators.pair_counts import ordered_pair_counts
+from ordermart.operators.pair_counts import misordered_pairs
 from ordermart.quality import rules
 from ordermart.quality.reconciliation import order_totals
 from ordermart.schemas.staging import ENTITY_TABLES, ITEMS, ORDERS, PAYMENTS, PURCHASED
-from ordermart.schemas.types import WIDE_INTEGER
 from ordermart.sources.exports import Staging
 from ordermart.warehouse.star import Star
 
@@ -50,7 +49,7 @@ def consistency(staging: Staging) -> DataFrame:
     for the orders that have both items and payments.
     """
     scope = staging.scope
-    in_order = rounded_percentage(F.sum("in_order"), F.sum(F.col("pairs").cast(WIDE_INTEGER)))
+    in_order = rounded_percentage(F.sum("pairs") - F.sum("misordered"), F.sum("pairs"))
     totals = order_totals(staging[ITEMS], staging[PAYMENTS], scope)
     comparable = totals.where(F.col("has_items") & F.col("has_payments"))
     return union_all(
@@ -63,11 +62,11 @@ def consistency(staging: Staging) -> DataFrame:
 
 
 def shipping_limit_pairs(staging: Staging) -> DataFrame:
-    """Counts of (order row, item row) `pairs`, and of those with the limit `in_order`."""
+    """Counts of (order row, item row) `pairs`, and of the `misordered` ones that fail the rule."""
     key = [*staging.scope, "order_id"]
-    return ordered_pair_counts(
-        staging[ORDERS], staging[ITEMS], key, start=PURCHASED, end="shipping_limit_date"
-    )
+    purchases = staging[ORDERS].select(*key, F.col(PURCHASED).alias("at"))
+    limits = staging[ITEMS].select(*key, F.col("shipping_limit_date").alias("at"))
+    return misordered_pairs(purchases, limits, "order_id", staging.scope)
 
 
 def timeliness(staging: Staging) -> DataFrame:

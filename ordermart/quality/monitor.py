@@ -4,6 +4,7 @@ Jobs check the first export of `data_dir` and write their reports under `output_
 is measured on the warehouse stored in `warehouse_dir`, or else on the one that export would give.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,8 @@ def run_monitor(staging: Staging, star: Star, reports: Reports) -> DataFrame:
     """Write all reports and chart data; return each `dimension`, `metric` and `value` written."""
     orders = staging[ORDERS]
 
-    def report_dimension(dimension: str, measured: DataFrame) -> DataFrame:
-        written = reports.write_dimension(dimension, measured)
+    def report_dimension(dimension: str, measure: Callable[[], DataFrame]) -> DataFrame:
+        written = reports.write_dimension(dimension, measure())
         reports.write_bar_chart(dimension, written)
         return _in_dimension(dimension, written)
 
@@ -55,7 +56,8 @@ def run_monitor(staging: Staging, star: Star, reports: Reports) -> DataFrame:
 
 def all_metrics(staging: Staging, star: Star) -> DataFrame:
     """The rows that `run_monitor` returns, without writing anything."""
-    by_rule = [_in_dimension(*entry) for entry in _rule_metrics(staging, star).items()]
+    measures = _rule_metrics(staging, star).items()
+    by_rule = [_in_dimension(dimension, measure()) for dimension, measure in measures]
     return union_all([*by_rule, _as_timeliness(metrics.punctuality(staging[ORDERS]))])
 
 
@@ -70,12 +72,12 @@ def missed_targets(measured: DataFrame, target_percentage: float = TARGET_PERCEN
     return measured.withColumns({"target": target, "gap": gap}).where(~holds(F.col("gap") <= 0))
 
 
-def _rule_metrics(staging: Staging, star: Star) -> dict[str, DataFrame]:
+def _rule_metrics(staging: Staging, star: Star) -> dict[str, Callable[[], DataFrame]]:
     return {
-        "completeness": metrics.completeness(star),
-        "uniqueness": metrics.uniqueness(staging),
-        "validity": metrics.validity(staging),
-        "consistency": metrics.consistency(staging),
+        "completeness": partial(metrics.completeness, star),
+        "uniqueness": partial(metrics.uniqueness, staging),
+        "validity": partial(metrics.validity, staging),
+        "consistency": partial(metrics.consistency, staging),
     }
 
 

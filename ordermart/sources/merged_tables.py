@@ -64,12 +64,6 @@ class MergedTable(VersionedTable):
             rows = rows.join(later, [*same_key, rows[VERSION] < later[VERSION]], "left_anti")
         return rows.select(*self.definition.columns, *([LOAD_ID] if with_load_id else []))
 
-    def read_fixed(self, *columns: str) -> DataFrame:
-        """Columns that no merge changes, such as keys. Cheaper than `read`: a plain scan."""
-        if changing := set(columns) & set(self.definition.mutable):
-            raise ValueError(f"merges change {sorted(changing)}; use read()")
-        return self._journal(self.version.live_parts, (INSERTED,)).select(*columns)
-
     def journal(self, outcomes: Sequence[str], load_ids: list[str] | None = None) -> DataFrame:
         """The rows with these outcomes, as the merges of some loads or of all left them."""
         parts = [part for part in self.merges() if load_ids is None or part.label in load_ids]
@@ -111,7 +105,7 @@ class MergedTable(VersionedTable):
         if surrogate_key := self.definition.surrogate_key:
             rows = self._with_former_keys(rows, surrogate_key)
             rows = assign_surrogate_keys(rows, surrogate_key, self.version.last_key)
-        return self._with_part(rows, load_id, is_full)
+        return self._with_part(rows.drop(BEFORE) if is_full else rows, load_id, is_full)
 
     def compacted(self) -> Self:
         """A draft with the same rows in a single part, which is read without a join."""

@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.sources.files import hadoop_path
+from ordermart.sources.parquet import encoding_options
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -66,5 +67,5 @@ class Scratch:
 def _written(
     rows: DataFrame, path: str, partition_by: Sequence[str], reader: SparkSession | None = None
 ) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**encoding_options(rows.schema)).partitionBy(*partition_by).parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

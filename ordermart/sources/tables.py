@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from ordermart.operators.frames import empty_frame
 from ordermart.schemas.types import TEXT, extended
 from ordermart.sources.files import create_text, last_match, read_text
+from ordermart.sources.parquet import encoding_options
 
 VERSION = "version"
 
@@ -141,7 +142,8 @@ class VersionedTable:
     ) -> str:
         position = f"{self._next_number:08d}-{len(self.version.parts):06d}"
         folder = f"{VERSION}={position}-{uuid4().hex[:8]}"
-        rows.write.partitionBy(*partition_by).save(f"{self.path}/{folder}", **options)
+        writer = rows.write.options(**encoding_options(rows.schema)).partitionBy(*partition_by)
+        writer.save(f"{self.path}/{folder}", **options)
         return folder
 
     def _scan(

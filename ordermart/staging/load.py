@@ -3,14 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.csv_fields import split_fields
 from ordermart.operators.joins import lookup
 from ordermart.sources.csv_files import DEFAULT_MANIFEST, FILE, Manifest, read_csv_files
 from ordermart.sources.exports import Staging, read_csv_records
 from ordermart.sources.scratch import Scratch, output_folder
 from ordermart.sources.tables import store
 from ordermart.staging.area import StagingArea
-from ordermart.staging.records import check_records, is_data_record, malformed, typed_rows
+from ordermart.staging.records import (
+    by_table,
+    check_records,
+    is_data_record,
+    malformed,
+    typed_rows,
+    with_fields,
+)
 
 FILE_REPORT = "audit/staged_files"
 FILES_IN_ERRORS = 5
@@ -68,7 +74,7 @@ def file_report(checked: DataFrame) -> DataFrame:
     def fields_written(text: str) -> Column:
         return F.array_size("fields") - F.array_size(F.array_remove("fields", text))
 
-    split = checked.withColumn("fields", split_fields(F.col("record")))
+    split = with_fields(checked, by_table(lambda table: F.lit(len(table.columns))))
     return split.groupBy(FILE).agg(
         F.count_if(is_data_record()).alias("data_records"),
         F.count("reason").alias("malformed_records"),

@@ -20,6 +20,14 @@ def is_data_record() -> Column:
     return F.col("record_no") != 1
 
 
+def by_table(
+    value: Callable[[StagingTable], Column], tables: Sequence[StagingTable] = STAGING_TABLES
+) -> Column:
+    """For each record, the `value` that goes with its target table."""
+    target = F.col("target_table")
+    return F.coalesce(*(F.when(target == table.name, value(table)) for table in tables))
+
+
 def check_records(
     records: DataFrame,
     tables: Sequence[StagingTable] = STAGING_TABLES,
@@ -32,11 +40,14 @@ def check_records(
     `encoding` (not UTF-8), `quoting`, `field_count` and `value`. For `value`, `bad_column` names
     the leftmost column whose field does not fit.
     """
-    record, target = F.col("record"), F.col("target_table")
+    record = F.col("record")
     record_fits = partial(fits, record, fractional_seconds=fractional_seconds)
 
-    def by_table(test: Callable[[StagingTable], Column]) -> Column:
-        return F.coalesce(*(F.when(target == table.name, test(table)) for table in tables))
+    def has_fitting_values(table: StagingTable) -> Column:
+        return record_fits([column.dataType for column in table.schema])
+
+    def has_field_count(table: StagingTable) -> Column:
+        return record_fits([TEXT] * len(table.columns))
 
     def first_unfit(table: StagingTable) -> Column:
         return first_label(
@@ -48,16 +59,16 @@ def check_records(
         )
 
     is_utf8 = F.is_valid_utf8(record)
-    is_sound = is_utf8 & by_table(lambda table: record_fits([c.dataType for c in table.schema]))
+    is_sound = is_utf8 & by_table(has_fitting_values, tables)
     faults = {
         "encoding": ~is_utf8,
         "quoting": ~is_quoted_right(record),
-        "field_count": ~by_table(lambda table: record_fits([TEXT] * len(table.columns))),
+        "field_count": ~by_table(has_field_count, tables),
         "value": F.lit(True),
     }
     reason = F.when(is_data_record() & ~is_sound, first_label(faults))
-    bad_column = F.when(F.col("reason") == "value", by_table(first_unfit))
-    known = records.where(target.isin([table.name for table in tables]))
+    bad_column = F.when(F.col("reason") == "value", by_table(first_unfit, tables))
+    known = records.where(F.col("target_table").isin([table.name for table in tables]))
     return known.withColumn("reason", reason).withColumn("bad_column", bad_column)
 
 
@@ -71,6 +82,18 @@ def malformed(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason"))
 
 
+def with_fields(records: DataFrame, column_count: Column | int) -> DataFrame:
+    """Add the `fields` of well-formed records, as written.
+
+    A record with just the commas that its columns need has none inside quotes, and is simply cut
+    at them. That is several times faster than matching each field.
+    """
+    pieces = F.col("fields")
+    fields = F.when(F.array_size(pieces) == column_count, pieces)
+    cut = records.withColumn("fields", F.split("record", ","))
+    return cut.withColumn("fields", fields.otherwise(split_fields(F.col("record"))))
+
+
 def typed_rows(records: DataFrame, table: StagingTable, keep: Sequence[str] = ()) -> DataFrame:
     """Of well-formed records, one table's data as its typed columns, after the `keep` columns."""
     own = records.where((F.col("target_table") == table.name) & is_data_record())
@@ -78,7 +101,7 @@ def typed_rows(records: DataFrame, table: StagingTable, keep: Sequence[str] = ()
         field_value(F.get("fields", at), column.dataType).alias(column.name)
         for at, column in enumerate(table.schema)
     ]
-    return own.withColumn("fields", split_fields(F.col("record"))).select(*keep, *columns)
+    return with_fields(own, len(columns)).select(*keep, *columns)
 
 
 def csv_reviews_typed(spark: SparkSession, data_dir: str) -> DataFrame:

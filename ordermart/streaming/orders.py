@@ -47,9 +47,10 @@ class OrderTracker:
         """Take in order rows with their `export_date`, unless that was done under this label."""
         stored = self._versions().appended(versions, label).publish()
         mentioned = versions.select("order_id").dropna()
-        if len(stored.folders()) > 1:
-            versions = lookup(stored.read(), mentioned.distinct(), "order_id", "semi")
         only_mentioned = partial(prefilter, keys=mentioned, key_count=mentioned.count())
+        if len(stored.folders()) > 1:
+            candidates = only_mentioned(stored.read())
+            versions = lookup(candidates, mentioned.distinct(), "order_id", "semi")
         self._states().merged(latest_states(versions), label, only_mentioned).publish()
 
     def overdue(self) -> DataFrame:

@@ -61,7 +61,8 @@ def stream_daily_revenue(
     root = output_folder(spark, output_dir)
     orders = remaining(read_staging(spark, data_dir), ORDERS)
     dates = orders.select("order_id", day_of(PURCHASED).alias("purchase_date")).dropna()
-    items = first_arrivals(read_stream(spark, data_dir, ITEMS.name, ITEMS.schema, pace))
+    new_rows = first_arrivals(read_stream(spark, data_dir, ITEMS.name, ITEMS.schema, pace))
+    items = new_rows.select("order_id", "price", "freight_value")
     with Scratch(spark) as scratch:
         add = partial(add_items, root, scratch.materialize(dates))
         run_stream(items, add, f"{root}/checkpoints/daily_revenue", pace)

@@ -1,19 +1,20 @@
 """The checks that stand between writing a table's next version and publishing it."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import (
     Constraint,
+    broken_constraints,
     constraint_report,
     foreign_key,
     not_null,
     unique,
 )
 from ordermart.operators.keys import CONFLICTING_ROWS, NULL_KEY, REASON
-from ordermart.operators.merge import ACCEPTED_OUTCOMES, REJECTED
+from ordermart.operators.merge import ACCEPTED_OUTCOMES, INSERTED, REJECTED, UPDATED
 from ordermart.schemas.staging import PRODUCTS, TRANSLATIONS
 from ordermart.schemas.types import KeyedTable
 from ordermart.sources.exports import Staging
@@ -32,34 +33,35 @@ def declared_constraints(tables: Iterable[KeyedTable]) -> list[Constraint]:
     constraints = []
     for table in tables:
         constraints += [not_null(table.name, column) for column in table.not_null]
-        constraints.append(unique(table.name, table.key))
-        constraints += [
-            foreign_key(table.name, column, parent.name, *parent.primary_key)
-            for column, parent in table.parents.items()
-        ]
+        constraints += [unique(table.name, table.key), *_foreign_keys(table.name, table.parents)]
     return constraints
 
 
+def _foreign_keys(table_name: str, parents: Mapping[str, KeyedTable]) -> list[Constraint]:
+    return [
+        foreign_key(table_name, column, parent.name, *parent.primary_key)
+        for column, parent in parents.items()
+    ]
+
+
 def enforce_constraints(drafts: Collection[MergedTable], load_id: str) -> None:
     """Raise unless the drafts of a load, which include all their parents, keep their constraints.
 
-    Tables that others refer to are checked whole. Of the rest only this load's rows are read:
-    earlier ones have passed, their parents are never deleted, and no stored key is inserted again.
-    Surrogate keys come from a counter, so only `full_audit` looks for repeats among them.
+    Only what this load accepted is read, so the check grows with the export and not with the
+    warehouse. That is enough: a new reference has its parent in the same export, the values that
+    a stored fact keeps have passed before, and no stored key is inserted again. Surrogate keys
+    come from a counter, so only `full_audit` looks for repeats among them.
     """
-    tables = [draft.definition for draft in drafts]
-    parents = {parent for table in tables for parent in table.parents.values()}
-    rows = {
-        table.name: (
-            draft.read_fixed(*table.not_null)
-            if table in parents
-            else draft.journal(ACCEPTED_OUTCOMES, [load_id])
-        )
-        for table, draft in zip(tables, drafts, strict=True)
-    }
-    report = constraint_report(rows, declared_constraints(tables))
-    if broken := report.where(F.col("violations") > 0).collect():
-        details = "; ".join(f"{row.kind} {row.subject}: {row.violations} rows" for row in broken)
+    rows, constraints = {}, declared_constraints(draft.definition for draft in drafts)
+    for draft in drafts:
+        table = draft.definition
+        outcomes = [INSERTED] if table.parents else ACCEPTED_OUTCOMES
+        rows[table.name] = draft.journal(outcomes, [load_id])
+        if changing := {name: table.parents[name] for name in table.mutable & table.parents.keys()}:
+            rows[f"updated {table.name}"] = draft.journal([UPDATED], [load_id])
+            constraints += _foreign_keys(f"updated {table.name}", changing)
+    if broken := broken_constraints(rows, constraints):
+        details = "; ".join(f"{rule.kind} {rule.subject}: {n} rows" for rule, n in broken.items())
         raise ConstraintError(f"load {load_id} breaks {details}")
 
 

@@ -21,7 +21,7 @@ from ordermart.schemas.staging import (
     SELLERS,
     TRANSLATIONS,
 )
-from ordermart.schemas.types import WIDE_INTEGER, KeyedTable
+from ordermart.schemas.types import KeyedTable
 from ordermart.sources.exports import (
     Staging,
     export_dates,
@@ -74,9 +74,8 @@ def _proposed_copies(loads: Staging) -> dict[KeyedTable, DataFrame]:
 
 def _multiplied(rows: DataFrame, parents: DataFrame, on: str) -> DataFrame:
     matches = parents.groupBy("load_no", on).agg(_total(F.col("copies")).alias("matches"))
-    product = F.col("copies").cast(WIDE_INTEGER) * F.col("matches")
-    paired = lookup(rows, matches, ["load_no", on])
-    return paired.withColumn("copies", _within_range(product)).drop("matches")
+    product = _or_largest(F.try_multiply("copies", "matches"))
+    return lookup(rows, matches, ["load_no", on]).withColumn("copies", product).drop("matches")
 
 
 def _per_key(table: KeyedTable, rows: DataFrame) -> DataFrame:
@@ -86,11 +85,11 @@ def _per_key(table: KeyedTable, rows: DataFrame) -> DataFrame:
 
 
 def _total(copies: Column) -> Column:
-    return _within_range(F.coalesce(F.sum(copies.cast(WIDE_INTEGER)), F.lit(0)))
+    return _or_largest(F.try_sum(F.zeroifnull(copies)))
 
 
-def _within_range(count: Column) -> Column:
-    return F.least(count, F.lit(LARGEST_COUNT)).cast("bigint")
+def _or_largest(count_unless_overflow: Column) -> Column:
+    return F.coalesce(count_unless_overflow, F.lit(LARGEST_COUNT))
 
 
 def strict_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:

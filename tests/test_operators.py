@@ -18,7 +18,7 @@ from ordermart.operators.histogram import histogram
 from ordermart.operators.joins import BROADCAST_KEY_LIMIT, blocked_join, lookup, prefilter
 from ordermart.operators.keys import resolve_keys
 from ordermart.operators.measures import duplicate_count
-from ordermart.operators.pair_counts import ordered_pair_counts
+from ordermart.operators.pair_counts import misordered_pairs
 from ordermart.operators.running import running_totals
 from ordermart.operators.trimming import trim_outliers
 from tests.helpers import assert_same_rows, frame, trimmed_by_hand
@@ -54,6 +54,14 @@ def test_lookup_matches_null_keys_only_when_asked(spark):
     assert_same_rows(lookup(rows, table, "key", nulls_match=True), [(None, 1), ("a", 2)])
 
 
+def test_lookup_tells_apart_keys_that_share_a_hash(spark):
+    rows = frame(spark, [("x", None), (None, "x")], "a string, b string")
+    assert rows.select(F.xxhash64("a", "b")).distinct().count() == 1
+    table = frame(spark, [("x", None, 1)], "a string, b string, value int")
+    found = lookup(rows, table, ["a", "b"], "left", nulls_match=True)
+    assert_same_rows(found, [("x", None, 1), (None, "x", None)])
+
+
 def test_prefilter_broadcasts_only_a_checked_number_of_keys(spark):
     rows, keys = spark.range(100), spark.range(3)
     assert_same_rows(prefilter(rows, keys, 3), [(0,), (1,), (2,)])
@@ -118,19 +126,19 @@ def test_histogram_places_values_on_edges_exactly(spark, values):
     assert_same_rows(histogram(frame(spark, [(v,) for v in values], "v int"), "v", 30), expected)
 
 
-def test_ordered_pair_counts_equal_those_of_the_full_join(spark):
+def test_misordered_pairs_equal_those_of_the_full_join(spark):
     random = Random(2)
     moments = [None, *(datetime(2024, 1, 1) + timedelta(hours=7 * n) for n in range(12))]
     keys = ["hot"] * 9 + [None, *"abcdef"]
     rows = [(random.choice(keys), random.choice(moments)) for _ in range(120)]
-    starts, ends = rows[:60], rows[60:]
+    starts, ends = [*rows[:60], ("sound", moments[1])], [*rows[60:], ("sound", moments[1])]
     pairs = [(a, start, end) for a, start in starts for b, end in ends if a and a == b]
-    in_order = Counter(key for key, start, end in pairs if start and end and end >= start)
-    expected = [(key, n, in_order[key]) for key, n in Counter(pair[0] for pair in pairs).items()]
+    misordered = Counter(key for key, start, end in pairs if not (start and end and end >= start))
 
     sides = (frame(spark, rows, "key string, at timestamp_ntz") for rows in (starts, ends))
-    counts = ordered_pair_counts(*sides, ["key"], "at", "at")
-    assert_same_rows(counts.groupBy("key").sum("pairs", "in_order"), expected)
+    counts = misordered_pairs(*sides, "key")
+    assert_same_rows(counts.groupBy("key").sum("misordered"), [*misordered.items(), (None, 0)])
+    assert_same_rows(counts.groupBy().sum("pairs"), [(len(pairs),)])
 
 
 def test_components_follow_long_chains_cycles_and_hubs(spark):

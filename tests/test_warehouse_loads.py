@@ -1,6 +1,6 @@
 """What a load does beyond its rows: stopping, refusing, quarantining and being repeated."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -14,16 +14,19 @@ from ordermart.plans.loads import (
 from ordermart.plans.monitoring import warehouse_constraint_audit
 from ordermart.schemas.staging import CUSTOMERS, ITEMS, ORDERS
 from ordermart.schemas.warehouse import DIM_SELLER, FACT_ORDER_ITEM, FACT_PAYMENT
-from ordermart.sources.exports import first_export
+from ordermart.sources.exports import all_exports, first_export
 from ordermart.staging.area import StagingArea
 from ordermart.warehouse import proposals
 from ordermart.warehouse.audit import ConstraintError
+from ordermart.warehouse.gate import LARGEST_COUNT, strict_load_gate
 from ordermart.warehouse.load import Load
 from ordermart.warehouse.slices import ItemSlices, fact_slice_lookups
 from ordermart.warehouse.store import Warehouse, open_star
 from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan
 from tests.marketplace import PURCHASE, as_export, one_sale, write_tables
 
+MUCH_LATER = PURCHASE + timedelta(days=300)
+
 
 @pytest.fixture
 def warehouse(spark, output_dir):
@@ -76,6 +79,17 @@ def test_a_broken_foreign_key_is_never_published(spark, warehouse, sale_dir, mon
     assert not any(table.merges() for table in warehouse.tables())
 
 
+def test_a_correction_cannot_break_a_foreign_key_either(spark, warehouse, tmp_path, monkeypatch):
+    redelivered = one_sale(raw_orders=[("o", "c", "delivered", PURCHASE, None, None, MUCH_LATER)])
+    later = as_export(date(2025, 1, 8), **redelivered)
+    first, second = all_exports(spark, write_tables(tmp_path, **one_sale(), later_exports=later))
+    Load(warehouse, first).run()
+    monkeypatch.delitem(proposals.CALENDAR_SOURCES, ORDERS)
+    with pytest.raises(ConstraintError, match="updated fact_order_item.delivered_customer_date_id"):
+        Load(warehouse, second).run()
+    assert all(table.load_ids() == [first.load_id] for table in warehouse.tables())
+
+
 def test_a_stopped_load_is_readable_and_is_finished_by_a_rerun(spark, warehouse, sale_dir):
     Load(warehouse, first_export(spark, sale_dir), strict=True).run(stop_after=FACT_ORDER_ITEM)
     items = warehouse.star()[FACT_ORDER_ITEM].collect()
@@ -128,3 +142,12 @@ def test_a_slice_is_read_from_one_folder_by_any_value(spark, warehouse, sale_dir
 def test_reports_refuse_a_folder_without_a_warehouse(spark, sale_dir, output_dir):
     with pytest.raises(FileNotFoundError):
         open_star(spark, sale_dir, output_dir)
+
+
+def test_the_gate_counts_a_join_that_is_too_large_to_build(spark, tmp_path):
+    repeated = {name: rows * 7000 for name, rows in one_sale().items()}
+    report = strict_load_gate(spark, write_tables(tmp_path, **repeated))
+    assert_same_rows(
+        report.where("would_abort").select("table_name", "proposed_rows", "repeated_keys"),
+        [("fact_order_item", LARGEST_COUNT, 1), ("fact_payment", 7000**2, 1)],
+    )
