@@ -1,5 +1,6 @@
 """The command line. Each command runs one job, shows the start of its result, and can save it."""
 
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from pkgutil import resolve_name
@@ -11,8 +12,9 @@ from ordermart.plans.loads import load_csv_folder, warehouse_incremental_load
 from ordermart.plans.monitoring import monitor_stored_load, quality_monitor_run
 from ordermart.schemas.staging import STAGING_TABLES
 from ordermart.schemas.types import StagingTable
-from ordermart.session import build_session
+from ordermart.session import build_session, size_shuffles
 from ordermart.sources.csv_files import DEFAULT_MANIFEST
+from ordermart.staging.area import StagingArea
 from ordermart.streaming.orders import stream_overdue_orders
 from ordermart.streaming.quality import stream_payment_reconciliation, stream_validity_monitor
 from ordermart.streaming.revenue import stream_daily_revenue
@@ -20,6 +22,7 @@ from ordermart.streaming.runner import Pace
 from ordermart.streaming.staging import stream_csv_staging
 from ordermart.streaming.warehouse import stream_warehouse_upsert
 from ordermart.warehouse.audit import full_audit
+from ordermart.warehouse.rejects import open_rejects
 from ordermart.warehouse.store import Warehouse
 
 REPORTS = {
@@ -47,6 +50,9 @@ STREAMS = {
     "overdue-orders": stream_overdue_orders,
 }
 
+# The arguments that name folders which a command reads.
+FOLDERS = ("csv_dir", "data_dir", "root")
+
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
 
@@ -80,11 +86,22 @@ def report(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a Spark SQL statement over the six warehouse tables."""
+    """Run a Spark SQL statement over the warehouse and staging tables."""
     Warehouse.existing(spark, options.root).create_views()
+    StagingArea(spark, options.root).create_views()
     return spark.sql(options.statement)
 
 
+def history(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show what each load inserted, updated and rejected."""
+    return Warehouse.existing(spark, options.root).load_history()
+
+
+def rejects(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the rejected keys that no later load has repaired."""
+    return open_rejects(Warehouse.existing(spark, options.root))
+
+
 def audit(spark: SparkSession, options: Namespace) -> DataFrame:
     """Check every stored row against the warehouse's constraints."""
     return full_audit(Warehouse.existing(spark, options.root).tables())
@@ -129,8 +146,8 @@ def build_parser() -> ArgumentParser:
     add(monitor, "root").add_argument("--data-dir", help="check this export, not the staged one")
     add(report, "root").add_argument("name", choices=REPORTS)
     add(sql, "root", "statement")
-    add(audit, "root")
-    add(compact, "root")
+    for command in (history, rejects, audit, compact):
+        add(command, "root")
     streaming = add(stream, "data_dir", "root")
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
@@ -149,7 +166,10 @@ def _file_pattern(text: str) -> tuple[StagingTable, str]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
+    size_shuffles(spark, [path for name, path in vars(options).items() if name in FOLDERS and path])
     result = options.command(spark, options)
     if options.save:
         result.write.parquet(options.save)

@@ -17,23 +17,29 @@ from ordermart.sources.scratch import materialize
 def repeated_pairs(memberships: DataFrame) -> DataFrame:
     """For distinct (group, member) rows: `member_a`, a greater `member_b`, and `shared_groups`.
 
-    `memberships` is read several times, so it should be cheap to read. Nulls pair with nothing.
+    `memberships` is read twice, so it should be cheap to read. Nulls pair with nothing.
     """
-    memberships = memberships.toDF("group", "member")
-    candidates = candidate_pairs(memberships)
-    present = memberships.withColumn("hidden", F.lit(1))
+    sized = materialize(with_group_sizes(memberships.toDF("group", "member")))
+    candidates = candidate_pairs(sized)
+    present = sized.withColumn("hidden", F.lit(1))
     counted = lookup(candidates, present, ["group", "member"], "left").select(
         "member_a", "member_b", (F.col("seen") + F.zeroifnull("hidden")).alias("shared_groups")
     )
     return counted.where(F.col("shared_groups") >= 2)
 
 
-def candidate_pairs(memberships: DataFrame) -> DataFrame:
+def with_group_sizes(memberships: DataFrame) -> DataFrame:
+    """The memberships of groups that can hold a pair, each with the `size` of its group."""
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    return lookup(memberships, sizes.where(F.col("size") > 1), "group")
+
+
+def candidate_pairs(sized: DataFrame) -> DataFrame:
     """Pairs that may be repeated, with the number of groups they were `seen` in after filtering.
 
     They share one more group exactly if (`group`, `member`) is among the memberships.
     """
-    kept = materialize(_outside_largest_group(memberships))
+    kept = materialize(_outside_largest_group(sized))
     left, right = (kept.toDF("group", f"member_{side}", f"largest_{side}") for side in "ab")
     pairs = blocked_join(left, right, ["group"]).where("member_a < member_b")
 
@@ -45,9 +51,7 @@ def candidate_pairs(memberships: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("seen"))
 
 
-def _outside_largest_group(memberships: DataFrame) -> DataFrame:
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = lookup(memberships, sizes, "group")
+def _outside_largest_group(sized: DataFrame) -> DataFrame:
     largest = sized.groupBy("member").agg(F.max(F.struct("size", "group")).alias("largest"))
     outside = lookup(sized, largest, "member").where(F.col("group") != F.col("largest.group"))
     return outside.select("group", "member", "largest")

@@ -51,3 +51,9 @@ def only_accepted(rows: DataFrame) -> DataFrame:
     and turns outer lookups into inner joins.
     """
     return rows.where(F.col(ACCEPTED)).drop(ACCEPTED, REASON)
+
+
+def id_and_position(key: Sequence[str]) -> list[Column]:
+    """A key as `entity_id` and, if it has a second column, `position`: one shape for all tables."""
+    position = F.col(key[1]) if len(key) > 1 else F.lit(None).cast("int")
+    return [F.col(key[0]).alias("entity_id"), position.alias("position")]

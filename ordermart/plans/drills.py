@@ -1,10 +1,10 @@
-"""Operational drills: evidence on real exports that a load can be repeated and restarted."""
+"""Operational drills: evidence on real exports that repeats, restarts and compaction are safe."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.frames import compare_rows, union_all
-from ordermart.schemas.warehouse import FACT_ORDER_ITEM, WAREHOUSE_TABLES
+from ordermart.schemas.warehouse import FACT_ORDER_ITEM
 from ordermart.sources.exports import Export, all_exports, first_export
 from ordermart.warehouse.load import Load, load_exports
 from ordermart.warehouse.store import Warehouse
@@ -17,16 +17,10 @@ def warehouse_rerun(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     warehouse, export = Warehouse.at(spark, output_dir), first_export(spark, data_dir)
     Load(warehouse, export).run()
-    after_first = {table: warehouse.table(table).read() for table in WAREHOUSE_TABLES}
+    after_first = _snapshot(warehouse)
     # Under its own load id the export would be skipped, not merged.
     Load(warehouse, Export(f"{export.load_id}-again", export.staging)).run()
-    after_second = warehouse.star()
-    return union_all(
-        compare_rows(after_first[table], after_second[table]).select(
-            F.lit(table.name).alias("table_name"), "*"
-        )
-        for table in WAREHOUSE_TABLES
-    )
+    return _compare(after_first, _snapshot(warehouse))
 
 
 def warehouse_restart_after_stop(
@@ -40,3 +34,28 @@ def warehouse_restart_after_stop(
     stopped = load_exports(Warehouse.at(spark, output_dir), earlier)
     Load(stopped, last).run(stop_after=FACT_ORDER_ITEM)
     return load_exports(Warehouse(spark, stopped.root), all_exports(spark, data_dir)).summary()
+
+
+def warehouse_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load all exports, fold each table's merges into one part, and compare before and after.
+
+    The columns are those of `warehouse_rerun`; no row or surrogate key may change.
+    """
+    warehouse = load_exports(Warehouse.at(spark, output_dir), all_exports(spark, data_dir))
+    merged = _snapshot(warehouse)
+    warehouse.compact()
+    return _compare(merged, _snapshot(warehouse))
+
+
+def _snapshot(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The tables as they are published now, whatever is published later."""
+    return {table.definition.name: table.read() for table in warehouse.tables()}
+
+
+def _compare(first: dict[str, DataFrame], second: dict[str, DataFrame]) -> DataFrame:
+    return union_all(
+        compare_rows(first[name], second[name]).select(F.lit(name).alias("table_name"), "*")
+        for name in first
+    )

@@ -18,6 +18,7 @@ from ordermart.operators.constraints import (
 )
 from ordermart.operators.frames import union_all
 from ordermart.operators.joins import lookup
+from ordermart.operators.keys import id_and_position
 from ordermart.operators.profile import profile_columns
 from ordermart.quality.metrics import shipping_limit_pairs
 from ordermart.quality.rules import SHIPPING_LIMIT_RULE, delivery_rules, validity_rules
@@ -77,9 +78,8 @@ def repeated_keys(staging: Staging) -> DataFrame:
 def _compare_versions(rows: DataFrame, table: StagingTable) -> DataFrame:
     versions = rows.groupBy(*table.columns).count()
     differing = [F.when(_varies(name), name) for name in table.columns if name not in table.key]
-    position = F.col(table.key[1]) if len(table.key) > 1 else F.lit(None).cast("int")
     return (
-        versions.groupBy(F.col(table.key[0]).alias("entity_id"), position.alias("position"))
+        versions.groupBy(id_and_position(table.key))
         .agg(
             F.sum("count").alias("row_count"),
             F.count("*").alias("versions"),

@@ -1,5 +1,6 @@
 """The CSV reports of the quality monitor. Each replaces that of an earlier run as a whole."""
 
+import logging
 from dataclasses import dataclass
 from typing import Self
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.sources.scratch import output_folder
 from ordermart.sources.tables import CSV, Version, store
 
+log = logging.getLogger(__name__)
+
 # The header line of each dimension's report.
 HEADERS = {
     "completeness": ("feature", "completeness_pct"),
@@ -37,7 +40,9 @@ class Reports:
 
     def write_rows(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a report that grows with the data, in as many files as it has partitions."""
-        return store(rows, f"{self.root}/reports/{name}", CSV).read()
+        report = store(rows, f"{self.root}/reports/{name}", CSV)
+        log.info("wrote report %s", *report.folders())
+        return report.read()
 
     def write_summary(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a report with one row per rule or bin, as a single sorted file."""

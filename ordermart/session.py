@@ -7,6 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from ordermart.sources.files import stored_bytes
+
 T = TypeVar("T")
 
 # Results do not depend on any of these.
@@ -15,11 +17,21 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Joins skip their sorts when each partition of the smaller side is measured to be below this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Successive loads run the same few hundred generated classes; the default keeps 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# This much Parquet is a few hundred megabytes as rows, which one task can sort in memory.
+STORED_BYTES_PER_PARTITION = 128 * 2**20
+
+# Beyond this, keeping track of the shuffle blocks costs more than letting larger tasks spill.
+MOST_PARTITIONS = 100_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,6 +43,14 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_paths: Iterable[str]) -> None:
+    """Fit the number of shuffle partitions to the input, unless the session has been given one."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        input_bytes = sum(stored_bytes(spark, path) for path in input_paths)
+        needed = min(input_bytes // STORED_BYTES_PER_PARTITION, MOST_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once and return their results in order.
 

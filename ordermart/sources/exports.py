@@ -93,8 +93,8 @@ def later_export(later_rows: DataFrame, first: Staging, day: date) -> Export:
 
 
 def export_date_of(load_id: Column) -> Column:
-    """The date behind the load id of a later export; null for any other load."""
-    return F.try_to_date(load_id, "yyyy-MM-dd")
+    """The date with which the load id of a later export begins; null for any other load."""
+    return F.regexp_extract(load_id, r"^\d{4}-\d\d-\d\d", 0).try_cast("date")
 
 
 def all_exports(spark: SparkSession, data_dir: str) -> list[Export]:

@@ -20,6 +20,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(located).isDirectory()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file or of everything in a folder; 0 if there is neither."""
+    file_system, located = hadoop_path(spark, path)
+    return file_system.getContentSummary(located).getLength() if file_system.exists(located) else 0
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path in name order that matches a glob pattern, or None."""
     file_system, located = hadoop_path(spark, pattern)

@@ -37,7 +37,8 @@ MOST_LIVE_PARTS = 32
 KeyFilter = Callable[[DataFrame], DataFrame]
 
 
-def _every_key(rows: DataFrame) -> DataFrame:
+def every_key(rows: DataFrame) -> DataFrame:
+    """The `KeyFilter` that leaves out nothing."""
     return rows
 
 
@@ -54,13 +55,13 @@ class MergedTable(VersionedTable):
         version = Version.newest(spark, path)
         return cls(spark=spark, path=path, version=version, definition=definition)
 
-    def read(self, *, with_load_id: bool = False, key_filter: KeyFilter = _every_key) -> DataFrame:
+    def read(self, *, with_load_id: bool = False, key_filter: KeyFilter = every_key) -> DataFrame:
         """The rows of this version, optionally with the load that last changed each."""
         parts = self.version.live_parts
         rows = key_filter(self._journal(parts, (INSERTED, UPDATED)))
         if any(part.counts[UPDATED] for part in parts):
             later = key_filter(self._journal(parts, (UPDATED,)))
-            same_key = [rows[name] == later[name] for name in self.definition.key]
+            same_key = [rows[name] == later[name] for name in self.definition.primary_key]
             rows = rows.join(later, [*same_key, rows[VERSION] < later[VERSION]], "left_anti")
         return rows.select(*self.definition.columns, *([LOAD_ID] if with_load_id else []))
 
@@ -77,6 +78,10 @@ class MergedTable(VersionedTable):
         """The number of rows that a merged load had of each outcome."""
         return {part.label: part.counts for part in self.merges()}[load_id]
 
+    def total(self, outcome: str) -> int:
+        """The number of rows with this outcome in all merges. The inserted ones make the table."""
+        return sum(part.counts[outcome] for part in self.merges())
+
     def load_ids(self) -> list[str]:
         """The loads that were merged, oldest first."""
         return [part.label for part in self.merges()]
@@ -86,7 +91,7 @@ class MergedTable(VersionedTable):
         load_ids = F.lit(self.load_ids()).cast("array<string>")
         return (F.array_position(load_ids, F.col(LOAD_ID)) - 1).cast("int")
 
-    def merged(self, proposed: DataFrame, load_id: str, key_filter: KeyFilter = _every_key) -> Self:
+    def merged(self, proposed: DataFrame, load_id: str, key_filter: KeyFilter = every_key) -> Self:
         """A draft with `proposed`, one row per key, merged in; unchanged if that load already is.
 
         `key_filter` must keep every stored row whose key is accepted. A row that a withdrawn merge

@@ -103,9 +103,13 @@ class VersionedTable:
     version: Version
     is_draft: bool = False
 
+    def labels(self) -> list[str]:
+        """The labels of the table's writes, oldest first."""
+        return [part.label for part in self.version.parts]
+
     def has(self, label: str) -> bool:
         """Whether the load or batch with this label is already in the table."""
-        return any(part.label == label for part in self.version.parts)
+        return label in self.labels()
 
     def publish(self) -> Self:
         """Make a draft the current version. Fails if another one was published meanwhile."""

@@ -45,6 +45,11 @@ class StagingArea:
         """The published tables."""
         return Staging(lambda definition: self.table(definition).read())
 
+    def create_views(self) -> None:
+        """Make the published tables available to `spark.sql` under their names."""
+        for definition in STAGING_TABLES:
+            self.table(definition).read().createOrReplaceTempView(definition.name)
+
     def replace(self, staging: Staging) -> Staging:
         """Replace all eight tables. None is published before all are written."""
 

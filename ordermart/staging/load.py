@@ -1,5 +1,7 @@
 """Loading a CSV export into the staging tables, each file wholly or not at all."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from ordermart.staging.records import (
     with_fields,
 )
 
+log = logging.getLogger(__name__)
+
 FILE_REPORT = "audit/staged_files"
 FILES_IN_ERRORS = 5
 
@@ -56,10 +60,13 @@ def _stage_checked(checked: DataFrame, area: StagingArea, strict: bool) -> DataF
     examples = [file.file_name for file in rejected.take(FILES_IN_ERRORS)]
     quarantine = area.quarantine().replaced(malformed(checked) if examples else checked.limit(0))
     quarantine.publish()
-    if examples and strict:
-        files = ", ".join(examples)
-        raise MalformedFileError(f"malformed records in {files}; see {quarantine.path}")
-    loaded = lookup(checked, rejected, FILE, "left_anti") if examples else checked
+    loaded = checked
+    if examples:
+        message = f"malformed records in files such as {', '.join(examples)}; see {quarantine.path}"
+        if strict:
+            raise MalformedFileError(message)
+        log.warning(message)
+        loaded = lookup(checked, rejected, FILE, "left_anti")
     area.replace(Staging(lambda table: typed_rows(loaded, table)))
     return report
 

@@ -1,5 +1,6 @@
 """Reading a table as a stream, and handing its batches to a function that stores them."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from ordermart.sources.files import is_folder
 from ordermart.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 # State grows with the data here, so it is kept on disk and only its changes are checkpointed.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -71,6 +74,7 @@ def run_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
             write(scratch.materialize(batch, partition_by), f"batch-{batch_id}")
+        log.info("stored batch %d of the stream at %s", batch_id, checkpoint)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)

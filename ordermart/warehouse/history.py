@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.logic import labelled_rows
@@ -10,8 +10,8 @@ from ordermart.operators.frames import union_all
 from ordermart.operators.joins import lookup
 from ordermart.operators.merge import ACCEPTED_OUTCOMES, BEFORE, INSERTED, OUTCOME, UPDATED
 from ordermart.schemas.staging import ITEMS, ORDERS
-from ordermart.schemas.types import DATE, TEXT, StagingTable, schema_of
-from ordermart.schemas.warehouse import ENTITY_DIMENSIONS, FACT_ORDER_ITEM, ITEM_DATES
+from ordermart.schemas.types import DATE, TEXT, KeyedTable, StagingTable, schema_of
+from ordermart.schemas.warehouse import DIM_CUSTOMER, ENTITY_DIMENSIONS, FACT_ORDER_ITEM, ITEM_DATES
 from ordermart.sources.exports import (
     Staging,
     all_exports,
@@ -64,6 +64,24 @@ def key_assignments(warehouse: Warehouse) -> DataFrame:
     return union_all(frames)
 
 
+def dimension_versions(warehouse: Warehouse, dimension: KeyedTable) -> DataFrame:
+    """Every state that each row of a dimension has had, for reports on how things stood at a date.
+
+    A `version` holds from the export date `valid_from` until the day before `valid_to`. The first
+    export has no date, and the version that `is_current` has no end.
+    """
+    table, valid_from = warehouse.table(dimension), export_date_of(F.col(LOAD_ID))
+    # A row has at most one version per load, so none of these windows is large.
+    in_load_order = Window.partitionBy(dimension.surrogate_key).orderBy(table.load_number())
+    return table.journal([INSERTED, UPDATED]).select(
+        *dimension.columns,
+        F.row_number().over(in_load_order).alias("version"),
+        valid_from.alias("valid_from"),
+        F.lead(valid_from).over(in_load_order).alias("valid_to"),
+        F.lead(LOAD_ID).over(in_load_order).isNull().alias("is_current"),
+    )
+
+
 def overwritten_values(warehouse: Warehouse, dimension_name: str, load_id: str) -> DataFrame:
     """One row per id and column of a dimension that a load changed, with both values as text."""
     dimension = ENTITY_DIMENSIONS[dimension_name]
@@ -148,6 +166,14 @@ def dimension_change_log(
     return log_dimension_changes(warehouse, [export.load_id for export in exports[1:]]).read()
 
 
+def dim_customer_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the customers of every export, and show each account's addresses and ids over time."""
+    warehouse, exports = Warehouse.at(spark, output_dir), all_exports(spark, data_dir)
+    return dimension_versions(load_exports(warehouse, exports, [DIM_CUSTOMER]), DIM_CUSTOMER)
+
+
 def frozen_fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections in the exports of `data_dir` that the item fact does not take over."""
     first, later_rows = read_staging(spark, data_dir), read_later_exports(spark, data_dir)

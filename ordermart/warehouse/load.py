@@ -1,5 +1,6 @@
 """Merging an export into a warehouse: write every table's draft, check it, then publish."""
 
+import logging
 from collections.abc import Callable, Collection, Iterable
 from functools import partial
 
@@ -13,12 +14,17 @@ from ordermart.schemas.types import KeyedTable
 from ordermart.schemas.warehouse import DIM_PRODUCT, LOADED_ORDERS, WAREHOUSE_TABLES
 from ordermart.session import in_parallel
 from ordermart.sources.exports import Export
-from ordermart.sources.merged_tables import LOAD_ID
+from ordermart.sources.merged_tables import LOAD_ID, KeyFilter, every_key
 from ordermart.sources.tables import PlainTable
 from ordermart.warehouse import audit
 from ordermart.warehouse.steps import Step, steps_for
 from ordermart.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
+# A smaller table is cheaper to shuffle whole than to search for an export's keys first.
+LARGE_TABLE_ROWS = 500_000
+
 
 class Load:
     """One export on its way into a warehouse.
@@ -63,6 +69,7 @@ class Load:
         `stop_after` ends the load between two of them, as a crash would, for recovery drills.
         """
         if not self._steps:
+            log.info("load %s is already in %s", self._load_id, self._warehouse.root)
             return
         parents = [step for step in self._steps if not step.is_fact]
         facts = [step for step in self._steps if step.is_fact]
@@ -72,9 +79,7 @@ class Load:
         in_parallel(spark, [self._audit, *_each(self._quarantine, facts)])
 
         for step in self._steps:
-            if step.source:
-                self._quarantines[step.table].publish()
-            self._drafts[step.table].publish()
+            self._publish(step)
             if step.table is stop_after:
                 return
 
@@ -85,16 +90,22 @@ class Load:
             return rows.select(parent.columns)
         return rows.select(*parent.key, parent.surrogate_key)
 
-    def _of_loaded_orders(self, stored_facts: DataFrame) -> DataFrame:
-        # Only facts of this load's orders can change, so a small load need not shuffle the rest.
-        order_ids = self._accepted(LOADED_ORDERS).select("order_id")
-        order_count = self._drafts[LOADED_ORDERS].counts(self._load_id)[INSERTED]
-        return prefilter(stored_facts, order_ids, order_count)
+    def _key_filter(self, step: Step) -> KeyFilter:
+        """Leaves out stored rows that the export cannot change, so a small one shuffles few."""
+        if not step.source or self._drafts[step.table].total(INSERTED) < LARGE_TABLE_ROWS:
+            return every_key
+        if step.is_fact:
+            keys = self._accepted(LOADED_ORDERS).select("order_id")
+            key_count = self._drafts[LOADED_ORDERS].counts(self._load_id)[INSERTED]
+        else:
+            keys = self._staging[step.source].select(*step.table.key)
+            key_count = keys.count()
+        return partial(prefilter, keys=keys, key_count=key_count)
 
     def _merge(self, step: Step) -> None:
         proposed = step.propose(self._staging, self._accepted)
-        merge = partial(self._drafts[step.table].merged, proposed, self._load_id)
-        self._drafts[step.table] = merge(self._of_loaded_orders) if step.is_fact else merge()
+        stored = self._drafts[step.table]
+        self._drafts[step.table] = stored.merged(proposed, self._load_id, self._key_filter(step))
         if self._strict:
             audit.refuse_bad_keys(self._drafts[step.table], self._load_id)
         if self._strict and step.table is DIM_PRODUCT:
@@ -115,6 +126,13 @@ class Load:
             dropped.withColumn(LOAD_ID, F.lit(self._load_id)), self._load_id
         )
 
+    def _publish(self, step: Step) -> None:
+        if step.source:
+            self._quarantines[step.table].publish()
+        counts = self._drafts[step.table].publish().counts(self._load_id)
+        outcomes = ", ".join(f"{count} {outcome}" for outcome, count in counts.items())
+        log.info("load %s published %s: %s", self._load_id, step.table.name, outcomes)
+
 
 def _each(action: Callable[[Step], None], steps: list[Step]) -> list[Callable[[], None]]:
     return [partial(action, step) for step in steps]

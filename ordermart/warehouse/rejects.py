@@ -1,13 +1,16 @@
-"""Accounting for the staged items and payments that did not reach their fact table."""
+"""Accounting for the staged rows that did not reach their table, and for those still missing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.frames import union_all
-from ordermart.operators.keys import REASON
+from ordermart.operators.joins import prefilter
+from ordermart.operators.keys import REASON, id_and_position
+from ordermart.operators.merge import OUTCOMES, REJECTED
 from ordermart.schemas.staging import ITEMS, PAYMENTS
-from ordermart.sources.exports import first_export
-from ordermart.sources.merged_tables import LOAD_ID
+from ordermart.schemas.warehouse import DIM_DATE
+from ordermart.sources.exports import all_exports, first_export
+from ordermart.sources.merged_tables import MergedTable
 from ordermart.warehouse.load import load_exports
 from ordermart.warehouse.store import Warehouse
 
@@ -18,13 +21,40 @@ def rejected_facts(warehouse: Warehouse, load_id: str) -> DataFrame:
     """One row per item or payment key in a load's quarantine, with its reason and row count."""
     frames = []
     for name, source in FACT_SOURCES.items():
-        dropped = warehouse.quarantine(source).read().where(F.col(LOAD_ID) == load_id)
+        dropped = warehouse.dropped_rows(source, load_id)
         position = F.col(source.key[-1]).alias("position")
         frames.append(dropped.select(F.lit(name).alias("source"), "order_id", position, REASON))
     keys = union_all(frames)
     return keys.groupBy(*keys.columns).agg(F.count("*").alias("staged_rows"))
 
 
+def open_rejects(warehouse: Warehouse) -> DataFrame:
+    """The keys that were rejected the last time they were sent, which the source must send again.
+
+    Loads are numbered from 0. Without a `last_accepted_load` the key is missing from its table;
+    with one, its stored row may be out of date. Null keys name nothing and are left out.
+    """
+    tables = [table for table in warehouse.tables() if table.definition is not DIM_DATE]
+    return union_all(_last_verdicts(table) for table in tables).where(F.isnotnull(REASON))
+
+
+def _last_verdicts(table: MergedTable) -> DataFrame:
+    key = list(table.definition.key)
+    ever_rejected = table.journal([REJECTED]).select(key)
+    verdicts = prefilter(table.journal(OUTCOMES), ever_rejected, table.total(REJECTED))
+    return (
+        verdicts.dropna(subset=key)
+        .withColumn("load_no", table.load_number())
+        .groupBy(F.lit(table.definition.name).alias("table_name"), *id_and_position(key))
+        .agg(
+            F.max_by(REASON, "load_no").alias(REASON),
+            F.count(REASON).alias("times_rejected"),
+            F.max("load_no").alias("last_sent_load"),
+            F.max(F.when(F.isnull(REASON), F.col("load_no"))).alias("last_accepted_load"),
+        )
+    )
+
+
 def fact_load_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -35,3 +65,10 @@ def fact_load_rejects(
     """
     export = first_export(spark, data_dir)
     return rejected_facts(load_exports(Warehouse.at(spark, output_dir), [export]), export.load_id)
+
+
+def quarantine_backlog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load every export, and list the rejected keys that no later export has repaired."""
+    return open_rejects(load_exports(Warehouse.at(spark, output_dir), all_exports(spark, data_dir)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import revenue
 from ordermart.operators.frames import union_all
+from ordermart.operators.merge import INSERTED
 from ordermart.schemas.types import INT, TEXT, extended
 from ordermart.schemas.warehouse import FACT_ORDER_ITEM
 from ordermart.session import in_parallel
@@ -29,8 +30,9 @@ LOOKUP_COLUMNS = {
     "product": "product_id",
 }
 
-# Folders per copy. Stored copies must be refreshed if this changes.
-BUCKETS = 16
+# A copy gets more folders as the fact grows, so that a lookup always opens only a few files.
+FEWEST_BUCKETS = 16
+ROWS_PER_BUCKET = 50_000_000
 
 SLICE_SCHEMA = extended(
     FACT_ORDER_ITEM.schema, customer_id=TEXT, seller_id=TEXT, product_id=TEXT, bucket=INT
@@ -47,17 +49,22 @@ class ItemSlices:
 
     def refresh(self) -> None:
         """Replace the copies with the fact as it is now."""
+        row_count = self.warehouse.table(FACT_ORDER_ITEM).total(INSERTED)
+        buckets = max(FEWEST_BUCKETS, row_count // ROWS_PER_BUCKET)
         with Scratch(self.warehouse.spark) as scratch:
             items = scratch.materialize(items_with_natural_ids(self.warehouse.star()))
-            writes = [partial(self._write_copy, items, lookup) for lookup in LOOKUP_COLUMNS]
-            in_parallel(self.warehouse.spark, writes)
+            write = partial(self._write_copy, items, buckets)
+            in_parallel(self.warehouse.spark, [partial(write, lookup) for lookup in LOOKUP_COLUMNS])
 
     def read(self, lookup: str, value: LookupValue) -> DataFrame:
         """The facts of one `purchase_date`, `seller` or `product`; ids are the natural ones."""
-        column = LOOKUP_COLUMNS[lookup]
+        column, copy = LOOKUP_COLUMNS[lookup], self._copy(lookup)
+        if not copy.labels():
+            raise FileNotFoundError(f"{copy.path} has not been written; call refresh()")
         wanted = F.lit(value).cast(SLICE_SCHEMA[column].dataType)
-        in_slice = (F.col("bucket") == _bucket(wanted)) & (F.col(column) == wanted)
-        return self._copy(lookup).read().where(in_slice).drop("bucket")
+        bucket = _bucket(wanted, buckets=int(copy.labels()[0]))
+        in_slice = (F.col("bucket") == bucket) & (F.col(column) == wanted)
+        return copy.read().where(in_slice).drop("bucket")
 
     def totals(self, lookup: str, value: LookupValue) -> DataFrame:
         """The items, orders and revenue of one slice; no row if it is empty."""
@@ -79,16 +86,18 @@ class ItemSlices:
         path = f"{self.warehouse.root}/slices/by_{lookup}"
         return PlainTable.open(self.warehouse.spark, path, SLICE_SCHEMA, partition_by=["bucket"])
 
-    def _write_copy(self, items: DataFrame, lookup: str) -> None:
+    def _write_copy(self, items: DataFrame, buckets: int, lookup: str) -> None:
+        """Write one copy, labelled with its number of buckets."""
         column = LOOKUP_COLUMNS[lookup]
+        bucketed = items.withColumn("bucket", _bucket(F.col(column), buckets))
         # With `fact_id` in the range, the rows of a dominant seller are divided among tasks too.
         order = ["bucket", column, "fact_id"]
-        ranged = items.withColumn("bucket", _bucket(F.col(column))).repartitionByRange(*order)
-        self._copy(lookup).replaced(ranged.sortWithinPartitions(*order)).publish()
+        ordered = bucketed.repartitionByRange(*order).sortWithinPartitions(*order)
+        self._copy(lookup).replaced(ordered, label=str(buckets)).publish()
 
 
-def _bucket(value: Column) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(BUCKETS)).cast("int")
+def _bucket(value: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")
 
 
 def fact_slice_lookups(

@@ -103,6 +103,64 @@ accepted_items AS (
 accepted_payments AS (FROM clean_payments JOIN clean_orders USING (load_no, order_id)),
 facts AS (FROM accepted_items WHERE load_no = 0),
 
+-- Every row sent for a keyed table, with the reason for which its load drops it, if any.
+load_verdicts AS (
+    SELECT
+        'raw_customers' AS source_table, load_no, customer_id AS id, NULL::INT AS position,
+        NULL::DECIMAL(38, 2) AS amount,
+        CASE
+            WHEN customer_id IS NULL THEN 'null_key'
+            WHEN clean_customers.customer_id IS NULL THEN 'conflicting_rows'
+        END AS reason
+    FROM sent_customers LEFT JOIN clean_customers USING (load_no, customer_id)
+    UNION ALL SELECT 'raw_sellers', load_no, seller_id, NULL, NULL,
+        CASE
+            WHEN seller_id IS NULL THEN 'null_key'
+            WHEN clean_sellers.seller_id IS NULL THEN 'conflicting_rows'
+        END
+    FROM sent_sellers LEFT JOIN clean_sellers USING (load_no, seller_id)
+    UNION ALL SELECT 'raw_products', load_no, product_id, NULL, NULL,
+        CASE
+            WHEN product_id IS NULL THEN 'null_key'
+            WHEN clean_products.product_id IS NULL THEN 'conflicting_rows'
+        END
+    FROM sent_products LEFT JOIN clean_products USING (load_no, product_id)
+    UNION ALL SELECT 'raw_orders', load_no, order_id, NULL, NULL,
+        CASE
+            WHEN order_id IS NULL THEN 'null_key'
+            WHEN clean_orders.order_id IS NULL THEN 'conflicting_rows'
+        END
+    FROM sent_orders LEFT JOIN clean_orders USING (load_no, order_id)
+    UNION ALL SELECT 'raw_order_items', load_no, order_id, order_item_id, sent_amount,
+        CASE
+            WHEN order_id IS NULL OR order_item_id IS NULL THEN 'null_key'
+            WHEN clean_items.order_id IS NULL THEN 'conflicting_rows'
+            WHEN clean_orders.order_id IS NULL THEN 'no_order'
+            WHEN clean_customers.customer_id IS NULL THEN 'no_customer'
+            WHEN clean_sellers.seller_id IS NULL THEN 'no_seller'
+            WHEN clean_products.product_id IS NULL THEN 'no_product'
+        END
+    FROM (
+        SELECT load_no, order_id, order_item_id, price + freight_value AS sent_amount
+        FROM sent_items
+    )
+    LEFT JOIN clean_items USING (load_no, order_id, order_item_id)
+    LEFT JOIN clean_orders USING (load_no, order_id)
+    LEFT JOIN clean_customers USING (load_no, customer_id)
+    LEFT JOIN clean_sellers USING (load_no, seller_id)
+    LEFT JOIN clean_products USING (load_no, product_id)
+    UNION ALL SELECT
+        'raw_payments', load_no, order_id, payment_sequential, sent_payments.payment_value,
+        CASE
+            WHEN order_id IS NULL OR payment_sequential IS NULL THEN 'null_key'
+            WHEN clean_payments.order_id IS NULL THEN 'conflicting_rows'
+            WHEN clean_orders.order_id IS NULL THEN 'no_order'
+        END
+    FROM sent_payments
+    LEFT JOIN clean_payments USING (load_no, order_id, payment_sequential)
+    LEFT JOIN clean_orders USING (load_no, order_id)
+),
+
 -- Each stored row as it stands after every load that accepts its key.
 date_states AS (
     SELECT

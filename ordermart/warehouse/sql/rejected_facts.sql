@@ -1,40 +1,7 @@
-WITH item_keys AS (
-    SELECT 0 AS load_no, order_id, order_item_id, count(*) AS staged_rows
-    FROM raw_order_items GROUP BY ALL
-),
-payment_keys AS (
-    SELECT 0 AS load_no, order_id, payment_sequential, count(*) AS staged_rows
-    FROM raw_payments GROUP BY ALL
-)
-FROM (
-    SELECT
-        'item' AS source, order_id, order_item_id AS position,
-        CASE
-            WHEN order_id IS NULL OR order_item_id IS NULL THEN 'null_key'
-            WHEN clean_items.order_id IS NULL THEN 'conflicting_rows'
-            WHEN clean_orders.order_id IS NULL THEN 'no_order'
-            WHEN clean_customers.customer_id IS NULL THEN 'no_customer'
-            WHEN clean_sellers.seller_id IS NULL THEN 'no_seller'
-            WHEN clean_products.product_id IS NULL THEN 'no_product'
-        END AS reason,
-        staged_rows
-    FROM item_keys
-    LEFT JOIN clean_items USING (load_no, order_id, order_item_id)
-    LEFT JOIN clean_orders USING (load_no, order_id)
-    LEFT JOIN clean_customers USING (load_no, customer_id)
-    LEFT JOIN clean_sellers USING (load_no, seller_id)
-    LEFT JOIN clean_products USING (load_no, product_id)
-    UNION ALL
-    SELECT
-        'payment', order_id, payment_sequential,
-        CASE
-            WHEN order_id IS NULL OR payment_sequential IS NULL THEN 'null_key'
-            WHEN clean_payments.order_id IS NULL THEN 'conflicting_rows'
-            WHEN clean_orders.order_id IS NULL THEN 'no_order'
-        END,
-        staged_rows
-    FROM payment_keys
-    LEFT JOIN clean_payments USING (load_no, order_id, payment_sequential)
-    LEFT JOIN clean_orders USING (load_no, order_id)
-)
-WHERE reason IS NOT NULL
+SELECT source, id AS order_id, position, reason, count(*) AS staged_rows
+FROM load_verdicts
+JOIN (
+    VALUES ('raw_order_items', 'item'), ('raw_payments', 'payment')
+) AS sources(source_table, source) USING (source_table)
+WHERE load_no = 0 AND reason IS NOT NULL
+GROUP BY ALL

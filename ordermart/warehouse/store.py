@@ -77,6 +77,10 @@ class Warehouse:
         schema = extended(source.schema, **{REASON: TEXT, LOAD_ID: TEXT})
         return PlainTable.open(self.spark, f"{self.root}/quarantine/{source.name}", schema)
 
+    def dropped_rows(self, source: StagingTable, load_id: str) -> DataFrame:
+        """The rows that one load put in a table's quarantine."""
+        return self.quarantine(source).read().where(F.col(LOAD_ID) == load_id)
+
     def holds(self, load_id: str) -> bool:
         """Whether a load has been published in all tables."""
         return all(table.has(load_id) for table in self.tables())

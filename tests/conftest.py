@@ -23,7 +23,8 @@ SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
-    session = build_session("local[*]", {**SETTINGS, **shared})
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*, 2]", {**SETTINGS, **shared})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -22,6 +22,9 @@ def root(spark, tmp_path_factory):
         ("report", ["average-ticket"], "|2024|3|12.00|"),
         ("report", ["top-categories"], "|1|books|12.00|"),
         ("monitor", [], "|timeliness|ontime_pct|100.0|"),
+        ("history", [], "|fact_payment|1|0|0|0|1|0|"),
+        ("rejects", [], "|times_rejected|"),
+        ("sql", ["SELECT seller_city FROM raw_sellers"], "|portoazul|"),
         ("audit", [], "|unique|fact_payment(payment_id)|0|"),
         ("compact", [], "|fact_order_item|1|12.00|"),
         ("sql", ["SELECT state FROM fact_order_item JOIN dim_seller USING (seller_sk)"], "|RJ|"),

@@ -15,9 +15,9 @@ from ordermart.analytics import (
 )
 from ordermart.plain_sql import plain_sql
 from ordermart.plans import drills, loads, monitoring
-from ordermart.quality import details, monitor, reconciliation, trends
+from ordermart.quality import details, drift, monitor, reconciliation, trends
 from ordermart.staging import load, records
-from ordermart.warehouse import gate, history, rejects, slices, tables
+from ordermart.warehouse import controls, gate, history, rejects, slices, tables
 from tests.helpers import assert_matches_sql
 
 STAR_REPORTS = [
@@ -55,6 +55,7 @@ EXPORT_JOBS = [
     (trends.quality_by_export, "quality", "export_metrics"),
     (trends.order_quality_by_month, "quality", "monthly_order_quality"),
     (trends.export_arrival_delay, "quality", "arrival_delays"),
+    (drift.export_value_drift, "quality", "value_drift"),
     (sellers.seller_scorecard, "analytics", "scorecard"),
     (delivery.state_lane_delivery, "analytics", "lanes"),
     (delivery.order_stage_durations, "analytics", "stage_durations"),
@@ -73,6 +74,7 @@ FIRST_LOAD_JOBS = [
     (tables.build_payments, "warehouse", "first_payments"),
     (loads.warehouse_build, "plans", "first_load_summary"),
     (rejects.fact_load_rejects, "warehouse", "rejected_facts"),
+    (controls.load_control_totals, "warehouse", "control_totals"),
     (slices.fact_slice_lookups, "warehouse", "greatest_slices"),
     (monitoring.quality_monitor_run, "quality", "all_metrics"),
     (drills.warehouse_rerun, "plans", "rerun_comparison"),
@@ -88,8 +90,11 @@ ALL_LOADS_JOBS = [
     (tables.upsert_items, "warehouse", "merged_items"),
     (tables.upsert_payments, "warehouse", "merged_payments"),
     (history.dimension_change_log, "warehouse", "dimension_changes"),
+    (history.dim_customer_history, "warehouse", "customer_versions"),
+    (rejects.quarantine_backlog, "warehouse", "open_rejects"),
     (restatement.monthly_ticket_restatement, "analytics", "ticket_restatements"),
     (categories.category_revenue_after_exports, "analytics", "merged_category_revenue"),
+    (drills.warehouse_compaction, "plans", "compaction_comparison"),
 ]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.components import connected_components
 from ordermart.operators.constraints import constraint_report, foreign_key, not_null, unique
-from ordermart.operators.cooccurrence import candidate_pairs, repeated_pairs
+from ordermart.operators.cooccurrence import candidate_pairs, repeated_pairs, with_group_sizes
 from ordermart.operators.frames import compare_rows
 from ordermart.operators.grid_vote import predict_labels
 from ordermart.operators.histogram import histogram
@@ -168,7 +168,7 @@ def test_repeated_pairs_equal_brute_force(spark, seed):
 def test_a_giant_group_is_not_paired_up(spark):
     giant = spark.range(50_000).selectExpr("0L AS group", "id AS member")
     memberships = giant.union(frame(spark, [(1, 7), (1, 9)], "group long, member long"))
-    assert candidate_pairs(memberships).count() == 1
+    assert candidate_pairs(with_group_sizes(memberships)).count() == 1
     assert_same_rows(repeated_pairs(memberships), [(7, 9, 2)])
 
 

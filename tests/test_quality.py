@@ -2,17 +2,19 @@
 
 import csv
 from collections import Counter, defaultdict
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 from ordermart.plain_sql import plain_sql
-from ordermart.quality import details, prices
+from ordermart.quality import details, drift, prices
 from ordermart.quality.monitor import run_monitor
 from ordermart.quality.reports import Reports
 from ordermart.schemas.staging import ENTITY_TABLES, STAGING_TABLES
 from ordermart.sources.exports import read_staging
 from ordermart.warehouse.star import StarViews
 from tests.helpers import assert_same_rows, read_rows, run_sql, trimmed_by_hand
-from tests.marketplace import one_sale, write_tables
+from tests.marketplace import as_export, one_sale, write_tables
 
 REFERENCES = [
     ("raw_orders", "customer_id", "raw_customers"),
@@ -105,3 +107,11 @@ def test_plausible_prices(spark, data_dir):
     _, categories = run_sql(data_dir, plain_sql("quality", "prices_by_category"))
     expected = [(name, *trimmed_by_hand(values)) for name, values in categories]
     assert_same_rows(prices.price_outlier_bounds(spark, data_dir), expected)
+
+
+def test_prices_that_are_suddenly_sent_in_cents_show_as_drift(spark, tmp_path):
+    in_cents = one_sale(raw_order_items=[("o", 1, "p", "s", None, Decimal(1000), Decimal("2.50"))])
+    later = as_export(date(2025, 1, 8), **in_cents)
+    data_dir = write_tables(tmp_path, **one_sale(), later_exports=later)
+    moved = drift.export_value_drift(spark, data_dir).where("moved_pct > 0")
+    assert_same_rows(moved, [(date(2025, 1, 8), "raw_order_items.price", 1, 100, 1, "1000", 100)])

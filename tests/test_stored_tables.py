@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -104,6 +105,20 @@ def test_keys_are_kept_and_new_ones_are_greater(things):
     assert min(first.values()) > 0
 
 
+def test_a_merge_whose_tasks_die_halfway_loses_and_doubles_nothing(spark, things):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    rows = spark.range(500, numPartitions=3).select(F.col("id").cast("string"))
+    values = dict.fromkeys(("newest", "filled", "kept"), F.lit("1"))
+    merged = things().merged(rows.mapInArrow(die_once, rows.schema).withColumns(values), "1")
+    assert merged.counts("1")["inserted"] == merged.read().count() == 500
+    assert len(set(keys_of(merged).values())) == 500
+    assert merged.version.last_key == max(keys_of(merged).values())
+
+
 def test_a_load_that_is_redone_gives_its_rows_their_former_keys(things):
     merge(things(), "1", ("a", "1", "1", "1"))
     before = keys_of(merge(things(), "2", *((name, "2", "2", "2") for name in "abc")))

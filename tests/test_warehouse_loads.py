@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -18,9 +19,10 @@ from ordermart.sources.exports import all_exports, first_export
 from ordermart.staging.area import StagingArea
 from ordermart.warehouse import proposals
 from ordermart.warehouse.audit import ConstraintError
+from ordermart.warehouse.controls import control_totals
 from ordermart.warehouse.gate import LARGEST_COUNT, strict_load_gate
 from ordermart.warehouse.load import Load
-from ordermart.warehouse.slices import ItemSlices, fact_slice_lookups
+from ordermart.warehouse.slices import FEWEST_BUCKETS, ItemSlices, fact_slice_lookups
 from ordermart.warehouse.store import Warehouse, open_star
 from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan
 from tests.marketplace import PURCHASE, as_export, one_sale, write_tables
@@ -120,6 +122,12 @@ def test_a_later_export_corrects_the_price_but_not_the_seller(spark, warehouse,
     )
 
 
+def test_merges_into_large_tables_find_every_stored_key(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr("ordermart.warehouse.load.LARGE_TABLE_ROWS", 1)
+    history = warehouse_incremental_load(spark, messy_dir)
+    assert_matches_sql(history, messy_dir, plain_sql("plans", "load_history"))
+
+
 def test_the_audit_finds_a_dimension_that_has_lost_its_rows(spark, warehouse, sale_dir):
     def broken_rules():
         return warehouse_constraint_audit(spark, sale_dir, warehouse.root).where("violations > 0")
@@ -129,6 +137,33 @@ def test_the_audit_finds_a_dimension_that_has_lost_its_rows(spark, warehouse, sa
     assert_same_rows(broken_rules(), [("foreign_key", "fact_order_item.seller_sk", 1)])
 
 
+def test_control_totals_show_rows_and_money_that_went_missing(spark, warehouse, sale_dir):
+    def unaccounted():
+        totals = control_totals(warehouse, first_export(spark, sale_dir))
+        return totals.where("heading = 'unaccounted' AND row_count != 0").drop("heading")
+
+    warehouse_build(spark, sale_dir, warehouse.root)
+    assert unaccounted().isEmpty()
+    warehouse.table(FACT_PAYMENT).without({"first"}).publish()
+    assert_same_rows(unaccounted(), [("raw_payments", 1, Decimal("12.00"))])
+
+
+def test_slices_get_more_folders_as_the_fact_grows(spark, warehouse, tmp_path, monkeypatch):
+    sellers = [(f"s{n}",) for n in range(60)]
+    items = [("o", n, "p", f"s{n}") for n in range(60)]
+    data_dir = write_tables(tmp_path, **one_sale(raw_sellers=sellers, raw_order_items=items))
+    warehouse_build(spark, data_dir, warehouse.root)
+    slices = ItemSlices(warehouse)
+    with pytest.raises(FileNotFoundError, match="refresh"):
+        slices.read("seller", "s7")
+
+    monkeypatch.setattr("ordermart.warehouse.slices.ROWS_PER_BUCKET", 2)
+    slices.refresh()
+    monkeypatch.undo()
+    assert len(list(Path(warehouse.root).glob("slices/by_seller/*/bucket=*"))) > FEWEST_BUCKETS
+    assert_same_rows(slices.read("seller", "s7").select("order_item_id"), [(7,)])
+
+
 def test_a_slice_is_read_from_one_folder_by_any_value(spark, warehouse, sale_dir, capsys):
     totals = fact_slice_lookups(spark, sale_dir, warehouse.root, seller="s", product="unknown")
     expected = [("purchase_date", "2024-03-01", 1, 1, 12), ("seller", "s", 1, 1, 12)]
