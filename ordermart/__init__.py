@@ -1,3 +1,7 @@
 """A retail order warehouse and its data-quality monitor, as Spark jobs."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -1,13 +1,13 @@
 """The command line. Each command runs one job, shows the start of its result, and can save it."""
 
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.analytics import buyers, categories, delivery, payments, products, revenue, sellers
+from ordermart.catalog import accepts, all_jobs, purpose
 from ordermart.plans.loads import load_csv_folder, warehouse_incremental_load
 from ordermart.plans.monitoring import monitor_stored_load, quality_monitor_run
 from ordermart.schemas.staging import STAGING_TABLES
@@ -50,8 +50,13 @@ STREAMS = {
     "overdue-orders": stream_overdue_orders,
 }
 
-# The arguments that name folders which a command reads.
-FOLDERS = ("csv_dir", "data_dir", "root")
+JOB_FOLDERS = {
+    "output_dir": "where to keep the tables and reports that the job writes",
+    "warehouse_dir": "a stored warehouse to answer from, in place of the first export",
+}
+
+# The arguments whose folders decide how large a command's shuffles are.
+FOLDERS = ("csv_dir", "data_dir", "root", *JOB_FOLDERS)
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -120,8 +125,12 @@ def stream(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def job(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run any other job on a data folder, such as quality.details.duplicate_key_details."""
-    return resolve_name(f"ordermart.{options.name}")(spark, options.data_dir)
+    """Run any job on a data folder; `job --help` lists them."""
+    chosen = all_jobs()[options.name]
+    folders = {name: getattr(options, name) for name in JOB_FOLDERS if getattr(options, name)}
+    if unused := [name for name in folders if not accepts(chosen, name)]:
+        raise SystemExit(f"{options.name} takes no {' or '.join(unused)}")
+    return chosen(spark, options.data_dir, **folders)
 
 
 def build_parser() -> ArgumentParser:
@@ -151,10 +160,19 @@ def build_parser() -> ArgumentParser:
     streaming = add(stream, "data_dir", "root")
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
-    add(job, "data_dir", "name")
+    _add_job_arguments(add(job, "data_dir"))
     return parser
 
 
+def _add_job_arguments(parser: ArgumentParser) -> None:
+    jobs = all_jobs()
+    parser.add_argument("name", choices=jobs, metavar="name", help="one of the jobs below")
+    for name, meaning in JOB_FOLDERS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", metavar="ROOT", help=meaning)
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name}\n    {purpose(each)}" for name, each in jobs.items())
+
+
 def _file_pattern(text: str) -> tuple[StagingTable, str]:
     name, _, pattern = text.partition("=")
     tables = {table.name: table for table in STAGING_TABLES}

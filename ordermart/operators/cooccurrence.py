@@ -3,8 +3,9 @@
 A pair that shares two groups shares one that is not the largest group of either member. So each
 member is first taken out of its largest group, and only what is left is paired: the prefix filter
 of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006). The largest group yields no pairs at
-all, however large it is, and the second largest only pairs that are in the result. The one shared
-group that this may hide is then looked up for each pair, which makes the counts exact.
+all, however large it is, and the second largest only pairs that are in the result. In general a
+large group with k larger ones yields at most about k pairs for each that it has in the result. The
+one shared group that this may hide is then looked up for each pair, which makes the counts exact.
 """
 
 from pyspark.sql import DataFrame

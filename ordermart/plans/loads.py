@@ -51,7 +51,10 @@ def warehouse_load_from_csv(
     load_id: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """`load_csv_folder` for an export that lies in the `csv_records` table of `data_dir`."""
+    """Stage the `csv_records` of `data_dir`, merge them into the warehouse and summarize it.
+
+    This is `load_csv_folder` for an export whose files have already been cut into records.
+    """
     warehouse = Warehouse.at(spark, output_dir)
     area = StagingArea(spark, warehouse.root)
     stage_records(read_csv_records(spark, data_dir), area, strict=strict)

@@ -58,6 +58,6 @@ def reconcile_orders(items: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`reconcile_orders` for the first export of `data_dir`."""
+    """Tell for each order of the first export whether its payments match its items."""
     staging = read_staging(spark, data_dir)
     return reconcile_orders(staging[ITEMS], staging[PAYMENTS])

@@ -107,7 +107,7 @@ def arrival_delays(known_orders: DataFrame, later_orders: DataFrame) -> DataFram
 def quality_by_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the exports that the stored history lacks, and show each value beside the one before."""
+    """Measure each export that the stored history lacks; show every metric beside the last."""
     root = output_folder(spark, output_dir)
     history = PlainTable.open(spark, f"{root}/{HISTORY}", HISTORY_SCHEMA)
     later_rows = read_later_exports(spark, data_dir)

@@ -61,7 +61,11 @@ class Scratch:
 
     def materialize(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute rows once and return them as read from storage by this block's session."""
-        return _written(rows, f"{self._own_folder}/{uuid4().hex}", partition_by, self.spark)
+        return _written(rows, self.new_path(), partition_by, self.spark)
+
+    def new_path(self) -> str:
+        """An unused path, which is removed with the rest at the end of the block."""
+        return f"{self._own_folder}/{uuid4().hex}"
 
 
 def _written(

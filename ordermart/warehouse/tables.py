@@ -1,6 +1,6 @@
 """Jobs that build or maintain one warehouse table and return its stored rows.
 
-`build_*` loads the first export of `data_dir`; `upsert_*` then also merges every later export.
+`*_build` loads the first export of `data_dir`; `*_upsert` then also merges every later export.
 Tables go to `output_dir`, or to a new folder in the shared checkpoint folder. Within an export,
 identical rows count once, and rows with a null or conflicting key go to the quarantine.
 """
@@ -26,57 +26,71 @@ from ordermart.warehouse.star import Star, items_with_natural_ids
 from ordermart.warehouse.store import Warehouse
 
 
-def build_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_date_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The calendar: one row for each day that orders, items or reviews mention."""
     return _load(spark, [first_export(spark, data_dir)], DIM_DATE, output_dir)[DIM_DATE]
 
 
-def build_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_customer_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The customer dimension, with one surrogate key per account."""
     return _load(spark, [first_export(spark, data_dir)], DIM_CUSTOMER, output_dir)[DIM_CUSTOMER]
 
 
-def build_sellers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_seller_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The seller dimension, with one surrogate key per seller."""
     return _load(spark, [first_export(spark, data_dir)], DIM_SELLER, output_dir)[DIM_SELLER]
 
 
-def build_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_product_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The product dimension, with English category names and one surrogate key per product."""
     return _load(spark, [first_export(spark, data_dir)], DIM_PRODUCT, output_dir)[DIM_PRODUCT]
 
 
-def build_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fact_order_item_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The item fact, shown with the natural ids behind its three dimension keys."""
     star = _load(spark, [first_export(spark, data_dir)], FACT_ORDER_ITEM, output_dir)
     return items_with_natural_ids(star)
 
 
-def build_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fact_payment_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The payment fact: one row per order and payment, dated by the purchase."""
     return _load(spark, [first_export(spark, data_dir)], FACT_PAYMENT, output_dir)[FACT_PAYMENT]
 
 
-def upsert_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_date_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The calendar after all exports; `added_on` is the later export that brought a day, if any."""
     warehouse, exports = Warehouse.at(spark, output_dir), all_exports(spark, data_dir)
     dates = load_exports(warehouse, exports, [DIM_DATE]).table(DIM_DATE).read(with_load_id=True)
     return dates.select(*DIM_DATE.columns, export_date_of(F.col(LOAD_ID)).alias("added_on"))
 
 
-def upsert_customers(
+def dim_customer_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Customers after all exports: each column holds its last value that was not null."""
     return _load(spark, all_exports(spark, data_dir), DIM_CUSTOMER, output_dir)[DIM_CUSTOMER]
 
 
-def upsert_sellers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_seller_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Sellers after all exports: each column holds its last value that was not null."""
     return _load(spark, all_exports(spark, data_dir), DIM_SELLER, output_dir)[DIM_SELLER]
 
 
-def upsert_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_product_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Products after all exports: each column holds its last value that was not null.
 
     A product that moves to an untranslated category therefore keeps its old English name.
@@ -84,8 +98,10 @@ def upsert_products(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _load(spark, all_exports(spark, data_dir), DIM_PRODUCT, output_dir)[DIM_PRODUCT]
 
 
-def upsert_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Items after all exports.
+def fact_order_item_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Items after all exports, with their corrections merged in.
 
     Price, freight, status and delivery date follow the newest export, even to null. Customer,
     seller, product and the other dates stay as first loaded.
@@ -94,7 +110,9 @@ def upsert_items(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return items_with_natural_ids(star)
 
 
-def upsert_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fact_payment_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Payments after all exports: the newest type, installments and value, and the first date."""
     return _load(spark, all_exports(spark, data_dir), FACT_PAYMENT, output_dir)[FACT_PAYMENT]
 

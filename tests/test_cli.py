@@ -1,7 +1,10 @@
 """The command line, as a user goes through it: load, monitor, ask."""
 
+from pathlib import Path
+
 import pytest
 
+from ordermart.catalog import all_jobs
 from ordermart.cli import main
 from tests.helpers import assert_same_rows
 from tests.marketplace import one_sale, write_csv_files
@@ -41,7 +44,8 @@ def test_a_result_can_be_saved(spark, root, output_dir):
 
 
 def test_commands_on_a_data_folder(spark, empty_dir, output_dir, capsys):
-    main(["job", empty_dir, "quality.monitor.on_time_rate"])
+    main(["job", empty_dir, "on_time_rate", "--output-dir", output_dir])
+    assert Path(output_dir, "reports", "timeliness_ontime").is_dir()
     main(["update", empty_dir, output_dir])
     main(["stream", empty_dir, output_dir, "validity"])
     shown = capsys.readouterr().out
@@ -52,3 +56,16 @@ def test_an_unknown_table_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["load", "in", "out", "--files", "shops=x.csv"])
     assert "raw_sellers" in capsys.readouterr().err
+
+
+def test_a_job_refuses_a_folder_that_it_would_not_use(spark, empty_dir, output_dir):
+    with pytest.raises(SystemExit, match="takes no warehouse_dir"):
+        main(["job", empty_dir, "on_time_rate", "--warehouse-dir", output_dir])
+
+
+def test_help_and_readme_tell_of_every_job(capsys):
+    with pytest.raises(SystemExit):
+        main(["job", "--help"])
+    assert "seller_revenue\n    The revenue of every seller" in capsys.readouterr().out
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []

@@ -66,12 +66,12 @@ EXPORT_JOBS = [
 ]
 
 FIRST_LOAD_JOBS = [
-    (tables.build_dates, "warehouse", "first_dates"),
-    (tables.build_customers, "warehouse", "first_customers"),
-    (tables.build_sellers, "warehouse", "first_sellers"),
-    (tables.build_products, "warehouse", "first_products"),
-    (tables.build_items, "warehouse", "first_items"),
-    (tables.build_payments, "warehouse", "first_payments"),
+    (tables.dim_date_build, "warehouse", "first_dates"),
+    (tables.dim_customer_build, "warehouse", "first_customers"),
+    (tables.dim_seller_build, "warehouse", "first_sellers"),
+    (tables.dim_product_build, "warehouse", "first_products"),
+    (tables.fact_order_item_build, "warehouse", "first_items"),
+    (tables.fact_payment_build, "warehouse", "first_payments"),
     (loads.warehouse_build, "plans", "first_load_summary"),
     (rejects.fact_load_rejects, "warehouse", "rejected_facts"),
     (controls.load_control_totals, "warehouse", "control_totals"),
@@ -83,12 +83,12 @@ FIRST_LOAD_JOBS = [
 ALL_LOADS_JOBS = [
     (drills.warehouse_restart_after_stop, "plans", "final_summary"),
     (loads.warehouse_incremental_load, "plans", "load_history"),
-    (tables.upsert_dates, "warehouse", "merged_dates"),
-    (tables.upsert_customers, "warehouse", "merged_customers"),
-    (tables.upsert_sellers, "warehouse", "merged_sellers"),
-    (tables.upsert_products, "warehouse", "merged_products"),
-    (tables.upsert_items, "warehouse", "merged_items"),
-    (tables.upsert_payments, "warehouse", "merged_payments"),
+    (tables.dim_date_upsert, "warehouse", "merged_dates"),
+    (tables.dim_customer_upsert, "warehouse", "merged_customers"),
+    (tables.dim_seller_upsert, "warehouse", "merged_sellers"),
+    (tables.dim_product_upsert, "warehouse", "merged_products"),
+    (tables.fact_order_item_upsert, "warehouse", "merged_items"),
+    (tables.fact_payment_upsert, "warehouse", "merged_payments"),
     (history.dimension_change_log, "warehouse", "dimension_changes"),
     (history.dim_customer_history, "warehouse", "customer_versions"),
     (rejects.quarantine_backlog, "warehouse", "open_rejects"),
