@@ -12,7 +12,7 @@ from ordermart.schemas.types import BIGINT, MONEY_TOTAL, SMALLINT, KeyedTable, s
 from ordermart.schemas.warehouse import FACT_ORDER_ITEM
 from ordermart.sources.exports import all_exports
 from ordermart.sources.merged_tables import MergedTable
-from ordermart.warehouse.load import Load
+from ordermart.warehouse.load import Load, with_successors
 from ordermart.warehouse.store import Warehouse
 
 # `priced_items` tells a revenue that has become unknown from one that adds up to zero.
@@ -39,12 +39,12 @@ def refresh_monthly_tickets(warehouse: Warehouse) -> MergedTable:
     """
     items = warehouse.table(FACT_ORDER_ITEM)
     tickets = MergedTable.open(warehouse.spark, f"{warehouse.root}/summaries", MONTHLY_TICKET)
-    tickets = tickets.without(set(tickets.load_ids()) - set(items.load_ids()))
+    tickets = tickets.following(items.load_ids())
     for load_id in items.load_ids():
         if not tickets.has(load_id):
             months = _added_up(union_all([tickets.read(), _changes(items, load_id)]))
             tickets = tickets.merged(months, load_id).publish()
-    return tickets
+    return tickets.publish()
 
 
 def restatements(tickets: MergedTable) -> DataFrame:
@@ -104,7 +104,7 @@ def monthly_ticket_restatement(
 ) -> DataFrame:
     """Load every export, refreshing the monthly table after each; show what each one restated."""
     warehouse = Warehouse.at(spark, output_dir)
-    for export in all_exports(spark, data_dir):
-        Load(warehouse, export, [FACT_ORDER_ITEM]).run()
+    for export, successors in with_successors(all_exports(spark, data_dir)):
+        Load(warehouse, export, [FACT_ORDER_ITEM], supersedes=successors).run()
         tickets = refresh_monthly_tickets(warehouse)
     return restatements(tickets)

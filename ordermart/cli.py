@@ -10,6 +10,7 @@ from ordermart.analytics import buyers, categories, delivery, payments, products
 from ordermart.catalog import accepts, all_jobs, purpose
 from ordermart.plans.loads import load_csv_folder, warehouse_incremental_load
 from ordermart.plans.monitoring import monitor_stored_load, quality_monitor_run
+from ordermart.quality.monitor import missed_targets
 from ordermart.schemas.staging import STAGING_TABLES
 from ordermart.schemas.types import StagingTable
 from ordermart.session import build_session, size_shuffles
@@ -75,14 +76,19 @@ def load(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def update(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge the exports of a data folder that the warehouse does not have yet."""
-    return warehouse_incremental_load(spark, options.data_dir, options.root)
+    return warehouse_incremental_load(spark, options.data_dir, options.root, strict=options.strict)
 
 
 def monitor(spark: SparkSession, options: Namespace) -> DataFrame:
     """Measure the five quality dimensions and write their CSV reports."""
     if options.data_dir:
-        return quality_monitor_run(spark, options.data_dir, options.root)
-    return monitor_stored_load(spark, options.root)
+        measured = quality_monitor_run(spark, options.data_dir, options.root)
+    else:
+        measured = monitor_stored_load(spark, options.root)
+    # There is at most one finding per rule.
+    if options.strict and (findings := missed_targets(measured).collect()):
+        raise SystemExit(f"targets missed: {'; '.join(row.metric for row in findings)}")
+    return measured
 
 
 def report(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -147,12 +153,14 @@ def build_parser() -> ArgumentParser:
         own.add_argument("--save", metavar="FOLDER", help="a new folder for the result, as Parquet")
         return own
 
-    loading = add(load, "csv_dir", "root")
-    loading.add_argument("--strict", action="store_true", help="stop instead of quarantining")
+    loading, updating = add(load, "csv_dir", "root"), add(update, "data_dir", "root")
+    for merging in (loading, updating):
+        merging.add_argument("--strict", action="store_true", help="stop instead of quarantining")
     loading.add_argument("--load-id", help="a name for the load; repeat it to finish a stopped one")
     loading.add_argument("--files", nargs="+", default=[], type=_file_pattern, metavar="TABLE=GLOB")
-    add(update, "data_dir", "root")
-    add(monitor, "root").add_argument("--data-dir", help="check this export, not the staged one")
+    monitoring = add(monitor, "root")
+    monitoring.add_argument("--data-dir", help="check this export, not the staged one")
+    monitoring.add_argument("--strict", action="store_true", help="fail if a target is missed")
     add(report, "root").add_argument("name", choices=REPORTS)
     add(sql, "root", "statement")
     for command in (history, rejects, audit, compact):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermart.sources.csv_files import DEFAULT_MANIFEST, Manifest
 from ordermart.sources.exports import (
+    FIRST_LOAD_ID,
     Export,
     all_exports,
     export_date_of,
@@ -19,7 +20,7 @@ from ordermart.sources.exports import (
 )
 from ordermart.staging.area import StagingArea
 from ordermart.staging.load import stage_files, stage_records
-from ordermart.warehouse.load import Load
+from ordermart.warehouse.load import Load, with_successors
 from ordermart.warehouse.store import Warehouse
 
 
@@ -71,20 +72,22 @@ def warehouse_build(
 
 
 def warehouse_incremental_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Stage and merge each export that the warehouse lacks, oldest first.
 
+    An export that comes late takes its place before the newer ones, which are merged again.
     Returns, for every later export and table, the keys that were inserted, updated, sent
     unchanged, or retained without being sent.
     """
     warehouse = Warehouse.at(spark, output_dir)
     area = StagingArea(spark, warehouse.root)
-    first, *later = all_exports(spark, data_dir)
-    Load(warehouse, first).run()
-    for export in later:
-        if not warehouse.holds(export.load_id):
-            Load(warehouse, Export(export.load_id, area.replace(export.staging))).run()
+    for export, successors in with_successors(all_exports(spark, data_dir)):
+        if warehouse.holds(export.load_id):
+            continue
+        # The first export is delivered as staging tables already.
+        staged = export.staging if export.load_id == FIRST_LOAD_ID else area.replace(export.staging)
+        Load(warehouse, Export(export.load_id, staged), strict=strict, supersedes=successors).run()
 
     export_date = export_date_of(F.col("load_id")).alias("export_date")
     history = warehouse.load_history().select(export_date, "*")

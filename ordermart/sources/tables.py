@@ -15,6 +15,7 @@ A table takes one writer at a time.
 import json
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import dropwhile, zip_longest
 from typing import Self
 from uuid import uuid4
 
@@ -129,6 +130,14 @@ class VersionedTable:
         newest = {part.label: part for part in self.version.withdrawn + parts[cut:] if part.label}
         return self._drafted(parts=parts[:cut], withdrawn=tuple(newest.values()))
 
+    def following(self, labels: Sequence[str]) -> Self:
+        """A draft that keeps its loads only as far as they are the first of these, in this order.
+
+        For a table that is derived from another load by load, when that one may have redone some.
+        """
+        pairs = zip_longest(filter(None, self.labels()), labels)
+        return self.without({own for own, _ in dropwhile(lambda pair: pair[0] == pair[1], pairs)})
+
     def folders(self) -> list[str]:
         """Where the table's rows lie."""
         return [f"{self.path}/{part.folder}" for part in self.version.live_parts]

@@ -1,6 +1,6 @@
 """What successive loads did: the keys they gave out and the values they changed."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -95,10 +95,10 @@ def overwritten_values(warehouse: Warehouse, dimension_name: str, load_id: str)
     return _differences(updates, subject, pairs, "old_value", "new_value")
 
 
-def log_dimension_changes(warehouse: Warehouse, load_ids: Iterable[str]) -> PlainTable:
+def log_dimension_changes(warehouse: Warehouse, load_ids: Sequence[str]) -> PlainTable:
     """Append the customer and seller changes of these loads to the stored log, each load once."""
     path = f"{warehouse.root}/audit/dimension_changes"
-    log = PlainTable.open(warehouse.spark, path, CHANGE_LOG_SCHEMA)
+    log = PlainTable.open(warehouse.spark, path, CHANGE_LOG_SCHEMA).following(load_ids)
     for load_id in load_ids:
         changes = (overwritten_values(warehouse, name, load_id) for name in LOGGED_DIMENSIONS)
         log = log.appended(union_all(changes), load_id).publish()

@@ -1,7 +1,7 @@
 """Merging an export into a warehouse: write every table's draft, check it, then publish."""
 
 import logging
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -35,7 +35,8 @@ class Load:
     Args:
         tables: the tables to load; those they refer to are loaded with them.
         strict: fail on a null or conflicting key instead of quarantining its rows.
-        supersedes: earlier loads to take back first, because their exports were incomplete.
+        supersedes: loads to take back first from the tables that lack this one, because their
+            exports were incomplete or belong after it.
     """
 
     def __init__(
@@ -52,21 +53,20 @@ class Load:
         self._load_id = export.load_id
         self._strict = strict
         steps = steps_for(tables)
-        self._drafts = {
-            step.table: warehouse.table(step.table).without(supersedes) for step in steps
-        }
+        self._drafts = {step.table: warehouse.table(step.table) for step in steps}
         self._steps = [step for step in steps if not self._drafts[step.table].has(self._load_id)]
-        self._quarantines: dict[KeyedTable, PlainTable] = {
-            step.table: warehouse.quarantine(step.source).without(supersedes)
-            for step in self._steps
-            if step.source
-        }
+        self._quarantines: dict[KeyedTable, PlainTable] = {}
+        for step in self._steps:
+            self._drafts[step.table] = self._drafts[step.table].without(supersedes)
+            if source := step.source:
+                self._quarantines[step.table] = warehouse.quarantine(source).without(supersedes)
 
     def run(self, stop_after: KeyedTable | None = None) -> None:
         """Load the export. Nothing is published unless every table passes its checks.
 
-        Tables are published one by one, parents first, so readers never meet a dangling key.
-        `stop_after` ends the load between two of them, as a crash would, for recovery drills.
+        Tables are published one by one, parents first, so readers meet a dangling key only while
+        superseded loads are being redone. `stop_after` ends the load between two tables, as a
+        crash would, for recovery drills.
         """
         if not self._steps:
             log.info("load %s is already in %s", self._load_id, self._warehouse.root)
@@ -138,14 +138,24 @@ def _each(action: Callable[[Step], None], steps: list[Step]) -> list[Callable[[]
     return [partial(action, step) for step in steps]
 
 
+def with_successors(exports: Sequence[Export]) -> list[tuple[Export, list[str]]]:
+    """Each export with the load ids of those after it, which it supersedes if it comes late."""
+    load_ids = [export.load_id for export in exports]
+    return [(export, load_ids[at + 1 :]) for at, export in enumerate(exports)]
+
+
 def load_exports(
     warehouse: Warehouse,
-    exports: Iterable[Export],
+    exports: Sequence[Export],
     tables: Collection[KeyedTable] = WAREHOUSE_TABLES,
     *,
     strict: bool = False,
 ) -> Warehouse:
-    """Load exports one after the other, skipping what the warehouse already holds."""
-    for export in exports:
-        Load(warehouse, export, tables, strict=strict).run()
+    """Load exports one after the other, skipping what the warehouse already holds.
+
+    An export that turns up after newer ones were loaded must not overwrite their values. They are
+    taken back and merged again after it, with the surrogate keys that they had given out.
+    """
+    for export, successors in with_successors(exports):
+        Load(warehouse, export, tables, strict=strict, supersedes=successors).run()
     return warehouse

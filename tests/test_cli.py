@@ -24,7 +24,7 @@ def root(spark, tmp_path_factory):
     [
         ("report", ["average-ticket"], "|2024|3|12.00|"),
         ("report", ["top-categories"], "|1|books|12.00|"),
-        ("monitor", [], "|timeliness|ontime_pct|100.0|"),
+        ("monitor", ["--strict"], "|timeliness|ontime_pct|100.0|"),
         ("history", [], "|fact_payment|1|0|0|0|1|0|"),
         ("rejects", [], "|times_rejected|"),
         ("sql", ["SELECT seller_city FROM raw_sellers"], "|portoazul|"),
@@ -38,6 +38,11 @@ def test_commands_on_a_loaded_warehouse(root, capsys, command, arguments, shown)
     assert shown in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_strict_monitor_fails_on_missed_targets(root, messy_dir):
+    with pytest.raises(SystemExit, match="targets missed: .*price>0"):
+        main(["monitor", root, "--data-dir", messy_dir, "--strict"])
+
+
 def test_a_result_can_be_saved(spark, root, output_dir):
     main(["report", root, "seller-revenue", "--save", output_dir])
     assert_same_rows(spark.read.parquet(output_dir), [("s", 12)])

@@ -8,12 +8,19 @@ from itertools import product
 import pytest
 
 from ordermart.operators.frames import literal_frame
-from ordermart.schemas.staging import CSV_RECORDS_SCHEMA, ITEMS, REVIEWS, SELLERS, STAGING_TABLES
+from ordermart.schemas.staging import (
+    CSV_RECORDS_SCHEMA,
+    ITEMS,
+    REVIEWS,
+    SELLERS,
+    STAGING_TABLES,
+    TRANSLATIONS,
+)
 from ordermart.sources.csv_files import read_csv_files
 from ordermart.sources.scratch import Scratch
 from ordermart.staging.area import StagingArea, content_summary
 from ordermart.staging.load import MalformedFileError, stage_files, stage_records
-from ordermart.staging.records import check_records, typed_rows, well_formed
+from ordermart.staging.records import check_records, malformed, typed_rows, well_formed
 from tests.helpers import assert_same_rows, settings
 from tests.marketplace import as_csv_records, as_record, messy_tables, one_sale, write_csv_files
 
@@ -102,6 +109,40 @@ def test_text_of_any_length_is_kept_as_written(spark):
     assert_same_rows(typed(spark, REVIEWS, as_record(REVIEWS.name, review)), [review])
 
 
+def fields_by_hand(record):
+    """The values of a record, read character by character; None if it is quoted wrongly."""
+    values, state = [None], "start"
+    for character in record:
+        if state == "quoted" and character == '"':
+            state = "closed"
+        elif state == "quoted" or (state == "closed" and character == '"'):
+            values[-1], state = values[-1] + character, "quoted"
+        elif character == ",":
+            values, state = [*values, None], "start"
+        elif state == "start" and character == '"':
+            values[-1], state = "", "quoted"
+        elif state == "closed" or character in '"\r\n':
+            return None
+        else:
+            values[-1], state = (values[-1] or "") + character, "plain"
+    return None if state == "quoted" else values
+
+
+def test_every_short_record_is_read_as_it_is_by_hand(spark):
+    records = ["".join(text) for size in range(8) for text in product('é,"\n', repeat=size)]
+    checked = check_records(csv_records(spark, {(TRANSLATIONS.name, "f"): records}))
+    by_hand = {record: fields_by_hand(record) for record in records}
+    sound = {record: values for record, values in by_hand.items() if values and len(values) == 2}
+    assert_same_rows(
+        typed_rows(well_formed(checked), TRANSLATIONS, keep=["record"]),
+        [(record, *values) for record, values in sound.items()],
+    )
+    assert_same_rows(
+        malformed(checked).select("record", "reason"),
+        [(text, "field_count" if by_hand[text] else "quoting") for text in by_hand.keys() - sound],
+    )
+
+
 def test_a_malformed_record_rejects_its_file_and_no_other(spark, area):
     files = {(SELLERS.name, "good"): ["a,1,x,SP"] * 2, (SELLERS.name, "bad"): ["b,1,x,SP", "c,x,,"]}
     stage_records(csv_records(spark, files), area)

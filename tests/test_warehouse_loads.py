@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from ordermart.analytics.restatement import monthly_ticket_restatement
 from ordermart.plain_sql import plain_sql
 from ordermart.plans.loads import (
     warehouse_build,
@@ -21,11 +22,13 @@ from ordermart.warehouse import proposals
 from ordermart.warehouse.audit import ConstraintError
 from ordermart.warehouse.controls import control_totals
 from ordermart.warehouse.gate import LARGEST_COUNT, strict_load_gate
+from ordermart.warehouse.history import dimension_change_log
 from ordermart.warehouse.load import Load
 from ordermart.warehouse.slices import FEWEST_BUCKETS, ItemSlices, fact_slice_lookups
 from ordermart.warehouse.store import Warehouse, open_star
+from ordermart.warehouse.tables import fact_order_item_upsert
 from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan
-from tests.marketplace import PURCHASE, as_export, one_sale, write_tables
+from tests.marketplace import PURCHASE, add_file, as_export, messy_tables, one_sale, write_tables
 
 MUCH_LATER = PURCHASE + timedelta(days=300)
 
@@ -122,6 +125,30 @@ def test_a_later_export_corrects_the_price_but_not_the_seller(spark, warehouse,
     )
 
 
+def test_an_export_that_comes_late_is_merged_in_its_place(spark, warehouse, tmp_path):
+    def item_keys():
+        return set(warehouse.star()[FACT_ORDER_ITEM].select("fact_id", *ITEMS.key).collect())
+
+    tables, delayed_day = messy_tables(), date(2025, 1, 8)
+    delayed = [row for row in tables["later_exports"] if row["export_date"] == delayed_day]
+    punctual = [row for row in tables["later_exports"] if row["export_date"] != delayed_day]
+    data_dir = write_tables(tmp_path, **tables | {"later_exports": punctual})
+    jobs = {
+        warehouse_incremental_load: plain_sql("plans", "load_history"),
+        fact_order_item_upsert: plain_sql("warehouse", "merged_items"),
+        dimension_change_log: plain_sql("warehouse", "dimension_changes"),
+        monthly_ticket_restatement: plain_sql("analytics", "ticket_restatements"),
+    }
+    for job in jobs:
+        job(spark, data_dir, warehouse.root)
+    keys_before = item_keys()
+
+    add_file(data_dir, "later_exports", delayed)
+    for job, statement in jobs.items():
+        assert_matches_sql(job(spark, data_dir, warehouse.root), data_dir, statement)
+    assert keys_before < item_keys()
+
+
 def test_merges_into_large_tables_find_every_stored_key(spark, messy_dir, monkeypatch):
     monkeypatch.setattr("ordermart.warehouse.load.LARGE_TABLE_ROWS", 1)
     history = warehouse_incremental_load(spark, messy_dir)
