@@ -28,7 +28,7 @@ from ordermart.schemas.staging import (
     STATE_CODES,
 )
 from ordermart.sources.exports import Staging, read_staging
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import Scratch, materialize
 from ordermart.warehouse.proposals import remaining
 
 DEFAULT_CUTOFF = date(2024, 7, 1)
@@ -72,7 +72,9 @@ def order_features(staging: Staging, cutoff: date = DEFAULT_CUTOFF) -> DataFrame
         lead_time_days().alias("lead_time_days"),
         (~is_on_time()).alias("is_late"),
     )
-    return _with_history(materialize(described))
+    # Fitting and scoring each read the features, and must not repeat the joins behind them.
+    with Scratch(described.sparkSession) as scratch:
+        return materialize(_with_history(scratch.materialize(described)))
 
 
 def _with_history(orders: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def _with_history(orders: DataFrame) -> DataFrame:
                 "log_promised_days": F.coalesce("log_promised_days", "usual.promised", F.lit(0.0)),
             }
         )
-        .drop("usual", "shipped", "handling", "log_handling_days")
+        .drop("seller_id", "usual", "shipped", "handling", "log_handling_days")
     )
 
 

@@ -88,7 +88,8 @@ def _violations_by_value(
     tables: Mapping[str, DataFrame], constraints: Sequence[Constraint]
 ) -> DataFrame:
     """For each value at fault: the `number` of the constraint it breaks, and its `violations`."""
-    # Each value is `allowed` a number of rows, and those beyond it are the violations.
+    # Each value is `allowed` a number of rows, and those beyond it are the violations: a null or
+    # a reference is allowed none, a unique key one, and a value that its parent has any number.
     entries = defaultdict(list)
     for number, constraint in enumerate(constraints):
         tags = {"number": number, "of_nulls": constraint.kind == NOT_NULL}

@@ -23,6 +23,11 @@ def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType
     return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)), schema)
 
 
+def computed_row(aggregate: DataFrame) -> DataFrame:
+    """A one-row aggregate, computed now, so that using it twice does not scan its input twice."""
+    return literal_frame(aggregate.sparkSession, [aggregate.first()], aggregate.schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

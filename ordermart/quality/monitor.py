@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.logic import holds
-from ordermart.operators.frames import union_all
+from ordermart.operators.frames import computed_row, union_all
 from ordermart.quality import metrics
 from ordermart.quality.reports import Reports
 from ordermart.quality.rules import ON_TIME_METRIC, TARGET_PERCENTAGE
@@ -37,7 +37,7 @@ def run_monitor(staging: Staging, star: Star, reports: Reports) -> DataFrame:
         return _in_dimension(dimension, written)
 
     def report_punctuality() -> DataFrame:
-        rate = metrics.punctuality(orders)
+        rate = computed_row(metrics.punctuality(orders))
         reports.write_bar_chart("timeliness", rate.select("metric", "value"))
         return _as_timeliness(reports.write_summary(ON_TIME_REPORT, rate.select(ON_TIME_METRIC)))
 
@@ -129,7 +129,7 @@ def quality_consistency(
 
 def on_time_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the share of deliveries that arrived by their estimate."""
-    rate = metrics.punctuality(read_staging(spark, data_dir)[ORDERS])
+    rate = computed_row(metrics.punctuality(read_staging(spark, data_dir)[ORDERS]))
     Reports.at(spark, output_dir).write_summary(ON_TIME_REPORT, rate.select(ON_TIME_METRIC))
     return rate
 

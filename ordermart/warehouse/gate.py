@@ -39,7 +39,8 @@ def abort_report(loads: Staging, load_count: int) -> DataFrame:
     `loads` is scoped by `load_no`. A count beyond the bigint range is shown as `LARGEST_COUNT`.
     """
     proposed = _proposed_copies(loads)
-    every_load_and_table = loads[ITEMS].sparkSession.range(load_count, numPartitions=1).select(
+    every_load = loads[ITEMS].sparkSession.range(load_count, numPartitions=1)
+    every_load_and_table = every_load.select(
         F.col("id").cast("int").alias("load_no"),
         F.explode(F.lit([table.name for table in proposed])).alias("table_name"),
     )
