@@ -10,19 +10,21 @@ from ordermart.analytics import buyers, categories, delivery, payments, products
 from ordermart.catalog import accepts, all_jobs, purpose
 from ordermart.plans.loads import load_csv_folder, warehouse_incremental_load
 from ordermart.plans.monitoring import monitor_stored_load, quality_monitor_run
+from ordermart.quality import details, prices, reconciliation
 from ordermart.quality.monitor import missed_targets
 from ordermart.schemas.staging import STAGING_TABLES
 from ordermart.schemas.types import StagingTable
 from ordermart.session import build_session, size_shuffles
 from ordermart.sources.csv_files import DEFAULT_MANIFEST
 from ordermart.staging.area import StagingArea
+from ordermart.staging.load import MalformedFileError
 from ordermart.streaming.orders import stream_overdue_orders
 from ordermart.streaming.quality import stream_payment_reconciliation, stream_validity_monitor
 from ordermart.streaming.revenue import stream_daily_revenue
 from ordermart.streaming.runner import Pace
 from ordermart.streaming.staging import stream_csv_staging
 from ordermart.streaming.warehouse import stream_warehouse_upsert
-from ordermart.warehouse.audit import full_audit
+from ordermart.warehouse.audit import ConstraintError, full_audit
 from ordermart.warehouse.rejects import open_rejects
 from ordermart.warehouse.store import Warehouse
 
@@ -42,6 +44,15 @@ REPORTS = {
     "bought-together": products.bought_together,
 }
 
+INSPECTIONS = {
+    "profile": details.column_profile,
+    "constraints": details.constraint_violations,
+    "repeated-keys": details.repeated_keys,
+    "rule-violations": details.rule_violations,
+    "reconciliation": reconciliation.reconcile_orders,
+    "price-ranges": prices.plausible_prices,
+}
+
 STREAMS = {
     "staging": stream_csv_staging,
     "warehouse": stream_warehouse_upsert,
@@ -91,6 +102,11 @@ def monitor(spark: SparkSession, options: Namespace) -> DataFrame:
     return measured
 
 
+def inspect(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Look into the staged export for what lies behind a quality figure."""
+    return INSPECTIONS[options.name](StagingArea.existing(spark, options.root).read())
+
+
 def report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Answer a business question from the warehouse."""
     return REPORTS[options.name](Warehouse.existing(spark, options.root).star())
@@ -161,6 +177,7 @@ def build_parser() -> ArgumentParser:
     monitoring = add(monitor, "root")
     monitoring.add_argument("--data-dir", help="check this export, not the staged one")
     monitoring.add_argument("--strict", action="store_true", help="fail if a target is missed")
+    add(inspect, "root").add_argument("name", choices=INSPECTIONS)
     add(report, "root").add_argument("name", choices=REPORTS)
     add(sql, "root", "statement")
     for command in (history, rejects, audit, compact):
@@ -196,7 +213,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     size_shuffles(spark, [path for name, path in vars(options).items() if name in FOLDERS and path])
-    result = options.command(spark, options)
+    try:
+        result = options.command(spark, options)
+    except (ConstraintError, FileNotFoundError, MalformedFileError) as error:
+        raise SystemExit(f"{type(error).__name__}: {error}") from error
     if options.save:
         result.write.parquet(options.save)
         result = spark.read.schema(result.schema).parquet(options.save)

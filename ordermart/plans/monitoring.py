@@ -15,7 +15,7 @@ from ordermart.warehouse.store import Warehouse
 
 def monitor_stored_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the quality monitor on the staging tables and warehouse that a load left in `root`."""
-    staging = StagingArea(spark, root).read()
+    staging = StagingArea.existing(spark, root).read()
     return run_monitor(staging, Warehouse.existing(spark, root).star(), Reports(spark, root))
 
 

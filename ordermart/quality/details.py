@@ -108,6 +108,20 @@ def staging_constraints() -> list[Constraint]:
     ]
 
 
+def constraint_violations(staging: Staging) -> DataFrame:
+    """The number of rows that break each of the `staging_constraints`."""
+    return constraint_report(_by_name(staging), staging_constraints())
+
+
+def column_profile(staging: Staging) -> DataFrame:
+    """The nulls, empty strings and different values in each column of each staging table."""
+    return profile_columns(_by_name(staging))
+
+
+def _by_name(staging: Staging) -> dict[str, DataFrame]:
+    return {table.name: staging[table] for table in STAGING_TABLES}
+
+
 def rule_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the entities behind each failed validity or consistency rule."""
     return rule_violations(read_staging(spark, data_dir))
@@ -120,13 +134,9 @@ def duplicate_key_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that break a not-null, unique or foreign key rule, before any load."""
-    return constraint_report(_by_name(read_staging(spark, data_dir)), staging_constraints())
+    return constraint_violations(read_staging(spark, data_dir))
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the completeness and uniqueness checks to every staged column."""
-    return profile_columns(_by_name(read_staging(spark, data_dir)))
-
-
-def _by_name(staging: Staging) -> dict[str, DataFrame]:
-    return {table.name: staging[table] for table in STAGING_TABLES}
+    return column_profile(read_staging(spark, data_dir))

@@ -10,7 +10,7 @@ from ordermart.functions.money import item_amount, money_sum
 from ordermart.operators.frames import union_all
 from ordermart.quality.rules import totals_agree
 from ordermart.schemas.staging import ITEMS, PAYMENTS
-from ordermart.sources.exports import read_staging
+from ordermart.sources.exports import Staging, read_staging
 
 TOTALS = ("item_total", "payment_total", "difference")
 
@@ -42,7 +42,7 @@ def order_totals(items: DataFrame, payments: DataFrame, scope: Sequence[str] = (
     )
 
 
-def reconcile_orders(items: DataFrame, payments: DataFrame) -> DataFrame:
+def reconcile_orders(staging: Staging) -> DataFrame:
     """The totals and `status` of every order, including those seen on one side only."""
     status = first_label(
         {
@@ -54,10 +54,10 @@ def reconcile_orders(items: DataFrame, payments: DataFrame) -> DataFrame:
             "underpaid": F.col("difference") < 0,
         }
     )
-    return order_totals(items, payments).select("order_id", *TOTALS, status.alias("status"))
+    totals = order_totals(staging[ITEMS], staging[PAYMENTS])
+    return totals.select("order_id", *TOTALS, status.alias("status"))
 
 
 def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each order of the first export whether its payments match its items."""
-    staging = read_staging(spark, data_dir)
-    return reconcile_orders(staging[ITEMS], staging[PAYMENTS])
+    return reconcile_orders(read_staging(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,14 @@ class StagingArea:
     spark: SparkSession
     root: str
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Self:
+        """The area under `root`, for readers: a missing export must not look like a clean one."""
+        area = cls(spark, root)
+        if not any(area.table(definition).folders() for definition in STAGING_TABLES):
+            raise FileNotFoundError(f"no export has been staged in {root}")
+        return area
+
     def table(self, definition: StagingTable) -> PlainTable:
         """The published version of a table; empty if it was never loaded."""
         path = f"{self.root}/staging/{definition.name}"

@@ -89,8 +89,9 @@ def propose_sellers(staging: Staging) -> DataFrame:
 
 def propose_products(staging: Staging) -> DataFrame:
     """Products with their English category; null if it has no translation, or differing ones."""
+    # The translations do not grow with sales. A plain join is dropped where no name is read.
     translations = remaining(staging, TRANSLATIONS)
-    products = lookup(resolved(staging, PRODUCTS), translations, TRANSLATIONS.key, "left")
+    products = resolved(staging, PRODUCTS).join(translations, list(TRANSLATIONS.key), "left")
     names = {f"product_{name}": name for name in ("category_name", *PRODUCT_MEASURES)}
     names["product_category_name_english"] = "category_name_en"
     return products.withColumnsRenamed(names)

@@ -25,6 +25,8 @@ def root(spark, tmp_path_factory):
         ("report", ["average-ticket"], "|2024|3|12.00|"),
         ("report", ["top-categories"], "|1|books|12.00|"),
         ("monitor", ["--strict"], "|timeliness|ontime_pct|100.0|"),
+        ("inspect", ["reconciliation"], "|o|12.00|12.00|0.00|match|"),
+        ("inspect", ["constraints"], "|foreign_key|raw_orders.customer_id|0|"),
         ("history", [], "|fact_payment|1|0|0|0|1|0|"),
         ("rejects", [], "|times_rejected|"),
         ("sql", ["SELECT seller_city FROM raw_sellers"], "|portoazul|"),
@@ -57,6 +59,12 @@ def test_commands_on_a_data_folder(spark, empty_dir, output_dir, capsys):
     assert all(column in shown for column in ("ontime_pct", "retained", "below_target"))
 
 
+@pytest.mark.parametrize("command", [["monitor"], ["inspect", "profile"], ["audit"]])
+def test_a_mistyped_root_is_an_error_and_not_an_empty_result(spark, output_dir, command):
+    with pytest.raises(SystemExit, match="FileNotFoundError: no (export|warehouse) has been"):
+        main([command[0], output_dir, *command[1:]])
+
+
 def test_an_unknown_table_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["load", "in", "out", "--files", "shops=x.csv"])

@@ -7,11 +7,17 @@ from ordermart.analytics import buyers, delivery, products, revenue, sellers
 from ordermart.operators.joins import lookup
 from ordermart.quality import details, metrics, monitor, reconciliation
 from ordermart.schemas.staging import SELLERS
-from ordermart.sources.exports import all_exports, read_staging
-from tests.helpers import physical_plan, settings
+from ordermart.schemas.types import TIMESTAMP
+from ordermart.schemas.warehouse import FACT_ORDER_ITEM
+from ordermart.sources.exports import Staging, all_exports, read_staging
+from ordermart.warehouse.star import StarViews
+from tests.helpers import assert_same_rows, physical_plan, settings
 
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Spark's byte limits, scaled down with the data. It splits a hot key between the tasks that wrote
+# it, so those must not have been merged into one.
 TINY_PARTITIONS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.shuffle.partitions": "32",
@@ -46,6 +52,28 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, capsys):
         assert "skew=true" in physical_plan(result, capsys)
 
 
+def test_a_hot_order_customer_seller_and_product_are_all_split(spark, capsys):
+    size = 30_000
+
+    def open_table(table):
+        def value(column):
+            number = F.col("id")
+            if column.name in table.parents:
+                is_hot = F.pmod(F.xxhash64(F.lit(column.name), number), F.lit(3)) == 0
+                number = F.when(is_hot, 0).otherwise(number)
+            known = F.timestamp_seconds(number) if column.dataType == TIMESTAMP else number
+            return known.cast(column.dataType).alias(column.name)
+
+        return spark.range(size, numPartitions=8).select(*map(value, table.schema))
+
+    with settings(spark, {**LARGE_TABLES, **TINY_PARTITIONS}):
+        facts = StarViews(Staging(open_table))[FACT_ORDER_ITEM]
+        totals = facts.agg(F.count("*"), F.sum("price"))
+        assert_same_rows(totals, [(size, sum(range(size)))])
+        final_plan = physical_plan(totals, capsys).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Join") == final_plan.count("Join(skew=true)") == 4
+
+
 def test_validity_scans_each_table_once_and_only_the_tested_columns(spark, sample_dir, capsys):
     plan = physical_plan(metrics.validity(read_staging(spark, sample_dir)), capsys)
     assert plan.count("ReadSchema") == 4
