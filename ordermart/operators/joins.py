@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.ratios import whole_quotient
 from ordermart.functions.sql_text import listed, quoted
 from ordermart.sources.scratch import materialize
 
@@ -14,6 +15,9 @@ BROADCAST_KEY_LIMIT = 2_000_000
 # The same for rows that hold a file path and a few numbers.
 BROADCAST_ROW_LIMIT = 400_000
 
+# This many neighbouring positions share a salt, so 32-bit positions give a key at most 2**18 salts.
+POSITIONS_PER_SALT = 2**14
+
 
 def lookup(
     rows: DataFrame,
@@ -50,6 +54,28 @@ def _same_value(own: str, other: str, nulls_match: bool) -> str:
     return f"{left} >= {right} AND {left} <= {right}"
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], position: str, source: DataFrame
+) -> DataFrame:
+    """A left `lookup` for rows that each have a `position` of their own within their key.
+
+    The rows are salted by position, so a bounded number of them share a key and salt. That
+    holds even if they compress so well that Spark does not notice their number. Only keys with
+    such high positions get further copies of their row of `table`.
+
+    `source` has at least the keys and positions of `rows` and is cheaper to read. If all its
+    positions are low, as its Parquet statistics usually show, the lookup is a plain one.
+    """
+    salt = F.zeroifnull(whole_quotient(F.col(position), F.lit(POSITIONS_PER_SALT)))
+    far_out = source.where(~F.col(position).between(1 - POSITIONS_PER_SALT, POSITIONS_PER_SALT - 1))
+    if far_out.isEmpty():
+        return lookup(rows, table, on, "left")
+    further_salts = materialize(far_out.groupBy(*on).agg(F.collect_set(salt).alias("_salts")))
+    every_salt = F.explode(F.array_append(F.coalesce("_salts", F.array()), F.lit(0).cast("bigint")))
+    copies = lookup(table, further_salts, on, "left").withColumn("_salt", every_salt).drop("_salts")
+    return lookup(rows.withColumn("_salt", salt), copies, [*on, "_salt"], "left").drop("_salt")
+
+
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Mark narrow stored rows for broadcast if their count allows; else leave the join to Spark."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROW_LIMIT else stored

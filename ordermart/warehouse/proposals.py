@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import calendar_parts, day_of
 from ordermart.operators.frames import union_all
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, salted_lookup
 from ordermart.operators.keys import ACCEPTED, only_accepted, reject, resolve_keys
 from ordermart.schemas.staging import (
     APPROVED,
@@ -115,7 +115,7 @@ def propose_items(staging: Staging, accepted: AcceptedRows) -> DataFrame:
     # that their columns are not carried through the other shuffles.
     orders = with_surrogate_key(accepted(LOADED_ORDERS), DIM_CUSTOMER)
     items = with_surrogate_key(resolved(staging, ITEMS), DIM_SELLER)
-    items = _with_order(staging, with_surrogate_key(items, DIM_PRODUCT), orders)
+    items = _with_order(with_surrogate_key(items, DIM_PRODUCT), orders, staging, ITEMS)
     dates = {name: day_of(source) for name, source in ITEM_DATE_SOURCES.items()}
     missing_parents = {
         "no_customer": F.isnull("customer_sk"),
@@ -127,13 +127,16 @@ def propose_items(staging: Staging, accepted: AcceptedRows) -> DataFrame:
 
 def propose_payments(staging: Staging, accepted: AcceptedRows) -> DataFrame:
     """Payments, dated by the purchase and accepted if the same export's order was."""
-    payments = _with_order(staging, resolved(staging, PAYMENTS), accepted(LOADED_ORDERS))
+    payments = _with_order(resolved(staging, PAYMENTS), accepted(LOADED_ORDERS), staging, PAYMENTS)
     return payments.withColumn("purchase_date_id", day_of(PURCHASED))
 
 
-def _with_order(staging: Staging, rows: DataFrame, orders: DataFrame) -> DataFrame:
+def _with_order(
+    rows: DataFrame, orders: DataFrame, staging: Staging, source: StagingTable
+) -> DataFrame:
+    order_id, position = source.key
     marked = orders.withColumn("_has_order", F.lit(True))
-    paired = lookup(rows, marked, [*staging.scope, "order_id"], "left")
+    paired = salted_lookup(rows, marked, [*staging.scope, order_id], position, staging[source])
     return reject(paired, {"no_order": F.isnull("_has_order")}).drop("_has_order")
 
 

@@ -15,13 +15,19 @@ from ordermart.operators.cooccurrence import candidate_pairs, repeated_pairs, wi
 from ordermart.operators.frames import compare_rows
 from ordermart.operators.grid_vote import predict_labels
 from ordermart.operators.histogram import histogram
-from ordermart.operators.joins import BROADCAST_KEY_LIMIT, blocked_join, lookup, prefilter
+from ordermart.operators.joins import (
+    BROADCAST_KEY_LIMIT,
+    blocked_join,
+    lookup,
+    prefilter,
+    salted_lookup,
+)
 from ordermart.operators.keys import resolve_keys
 from ordermart.operators.measures import duplicate_count
 from ordermart.operators.pair_counts import misordered_pairs
 from ordermart.operators.running import running_totals
 from ordermart.operators.trimming import trim_outliers
-from tests.helpers import assert_same_rows, frame, trimmed_by_hand
+from tests.helpers import assert_same_rows, frame, settings, trimmed_by_hand
 
 
 def test_a_key_is_accepted_only_if_complete_and_without_differing_rows(spark):
@@ -62,6 +68,21 @@ def test_lookup_tells_apart_keys_that_share_a_hash(spark):
     assert_same_rows(found, [("x", None, 1), (None, "x", None)])
 
 
+def test_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr("ordermart.operators.joins.POSITIONS_PER_SALT", 10)
+    lines = [("hot", n) for n in range(-25, 900)] + [("far", -(2**31)), ("far", 2**31 - 1)]
+    lines += [("small", 1), ("small", None), ("unknown", 50), (None, 50)]
+    values = {"hot": 1, "far": 2, "small": 3, "unused": 4}
+    rows = frame(spark, lines, "key string, n int")
+    table = frame(spark, list(values.items()), "key string, value int")
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, unaided):
+        found = salted_lookup(rows, table, ["key"], "n", source=rows)
+        assert_same_rows(found, [(key, n, values.get(key)) for key, n in lines])
+        rows_per_task = Counter(found.select(F.spark_partition_id()).collect())
+    assert max(rows_per_task.values()) < len(lines) / 2
+
+
 def test_prefilter_broadcasts_only_a_checked_number_of_keys(spark):
     rows, keys = spark.range(100), spark.range(3)
     assert_same_rows(prefilter(rows, keys, 3), [(0,), (1,), (2,)])

@@ -71,7 +71,8 @@ def test_a_hot_order_customer_seller_and_product_are_all_split(spark, capsys):
         totals = facts.agg(F.count("*"), F.sum("price"))
         assert_same_rows(totals, [(size, sum(range(size)))])
         final_plan = physical_plan(totals, capsys).partition("== Initial Plan ==")[0]
-    assert final_plan.count("Join") == final_plan.count("Join(skew=true)") == 4
+    # The fifth join gives the hot order its salts, and has one row per key on both sides.
+    assert (final_plan.count("Join(skew=true)"), final_plan.count("Join")) == (4, 5)
 
 
 def test_validity_scans_each_table_once_and_only_the_tested_columns(spark, sample_dir, capsys):
