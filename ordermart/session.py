@@ -11,19 +11,22 @@ from ordermart.sources.files import stored_bytes
 
 T = TypeVar("T")
 
-# Results do not depend on any of these.
-RECOMMENDED_SETTINGS = {
+# Results depend on none of the settings here. These first ones are fixed when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    # Joins skip their sorts when each partition of the smaller side is measured to be below this.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Successive loads run the same few hundred generated classes; the default keeps 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Used unless the cluster or the caller has chosen a value.
+JOIN_DEFAULTS = {
+    # The rows of a hot key compress well, so its partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Joins skip their sorts when each partition of the smaller side is measured to be below this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # This much Parquet is a few hundred megabytes as rows, which one task can sort in memory.
@@ -40,7 +43,17 @@ def build_session(
     builder = SparkSession.builder.appName("ordermart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    fill_in(spark, JOIN_DEFAULTS)
+    return spark
+
+
+def fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the defaults that the session has no value of its own for, and return their names."""
+    open_names = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in open_names:
+        spark.conf.set(name, defaults[name])
+    return open_names
 
 
 def size_shuffles(spark: SparkSession, input_paths: Iterable[str]) -> None:

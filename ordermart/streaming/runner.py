@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ordermart.session import fill_in
 from ordermart.sources.files import is_folder
 from ordermart.sources.scratch import Scratch
 
@@ -89,9 +90,7 @@ def run_stream(
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for a query that copies them at start."""
-    open_names = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_names:
-        spark.conf.set(name, settings[name])
+    open_names = fill_in(spark, settings)
     try:
         yield
     finally:

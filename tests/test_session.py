@@ -4,10 +4,16 @@ from threading import Barrier
 
 import pytest
 
-from ordermart.session import SHUFFLE_PARTITIONS, in_parallel, size_shuffles
+from ordermart.session import SHUFFLE_PARTITIONS, fill_in, in_parallel, size_shuffles
 from tests.helpers import settings
 
 
+def test_a_default_does_not_replace_a_chosen_value(spark):
+    with settings(spark, {SHUFFLE_PARTITIONS: "3"}):
+        assert fill_in(spark, {SHUFFLE_PARTITIONS: "9"}) == []
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "3"
+
+
 def test_shuffles_are_sized_to_the_input_unless_a_number_was_chosen(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("ordermart.session.STORED_BYTES_PER_PARTITION", 10)
     (tmp_path / "rows").write_bytes(bytes(50_000))
