@@ -34,7 +34,7 @@ def lookup(
     when the table comes straight from an aggregate on the key, or when the result feeds one,
     because it then shares one partitioning between those steps.
 
-    So the join is made on the key's hash, which gives it shuffles of its own that can always be
+    So the join is made on the key's hash, which gives it shuffles of its own that are free to be
     split. A single number also sorts much faster than text. The keys themselves are compared
     after that, so the result is exact even if two of them share a hash.
     """
