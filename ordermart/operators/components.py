@@ -3,41 +3,66 @@
 In each pass every node merges into the highest-ranked node among itself and its neighbours, and
 the edges between merged nodes make up the next, smaller graph. Ranks are drawn afresh each time,
 so a chain of any length is about halved per pass (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020).
+connected component analysis", 2020). The last passes would be nearly all overhead, so one task
+finishes the graph once a count shows that few enough edges are left.
 """
 
-from itertools import count
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
 from ordermart.sources.scratch import Scratch, materialize
 
+TASK_EDGES = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """For a two-column frame of undirected edges: each `node` and its `component`.
 
     A component is named after one of its nodes. Edges with a null end and loops are ignored.
-    Neighbours are only ever aggregated, never listed, so a node may have any number of them.
+    No task holds over `task_edges` edges, so a node may have any number of neighbours.
     """
     with Scratch(edges.sparkSession) as scratch:
         graph = scratch.materialize(_simplified(edges))
         merges = []
-        for seed in count():
-            if merges and graph.isEmpty():
-                break
-            merges.append(scratch.materialize(_merge_targets(graph, seed)))
+        while graph.count() > task_edges:
+            merges.append(scratch.materialize(_merge_targets(graph, seed=len(merges))))
             graph = scratch.materialize(_contracted(graph, merges[-1]))
 
         # Followed from the last pass back to the first, each join is only as large as its pass.
-        components = merges.pop()
+        components = _finished(graph)
         for earlier in reversed(merges):
             onward = lookup(earlier, components.toDF("component", "final"), "component", "left")
             components = onward.select("node", F.coalesce("final", "component").alias("component"))
         return materialize(components)
 
 
+def local_components(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For edges in memory: their nodes in order, and the smallest node that each is connected to."""
+    nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
+    ends, roots = ends.reshape(2, len(first)), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return nodes, nodes[roots]
+
+
+def _finished(graph: DataFrame) -> DataFrame:
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            low, high = pa.Table.from_batches(parts).columns
+            found = local_components(low.to_numpy(), high.to_numpy())
+            yield pa.record_batch([pa.array(ids, low.type) for ids in found], ["node", "component"])
+
+    return graph.coalesce(1).mapInArrow(finish, graph.toDF("node", "component").schema)
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     ordered = edges.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))

@@ -162,12 +162,13 @@ def test_misordered_pairs_equal_those_of_the_full_join(spark):
     assert_same_rows(counts.groupBy().sum("pairs"), [(len(pairs),)])
 
 
-def test_components_follow_long_chains_cycles_and_hubs(spark):
+@pytest.mark.parametrize("task_edges", [0, 100, 1000])
+def test_components_follow_long_chains_cycles_and_hubs(spark, task_edges):
     nodes = Random(3).sample(range(1000), 400)
     chain, (hub, *spokes), cycle = nodes[:250], nodes[250:395], nodes[395:]
     edges = [*pairwise(chain), *((hub, spoke) for spoke in spokes), *pairwise([*cycle, cycle[0]])]
     edges += [(chain[0], None), (None, hub), (-1, -1), edges[0]]
-    found = connected_components(frame(spark, edges, "a int, b int"))
+    found = connected_components(frame(spark, edges, "a int, b int"), task_edges)
     groups = found.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(members) for _, members in groups) == sorted(
         sorted(group) for group in (chain, [hub, *spokes], cycle)
