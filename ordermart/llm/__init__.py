@@ -4,10 +4,3 @@ An operator reads only the columns that its docstring names and returns a table
 further columns of its input, whatever they are called, have no effect. An empty input gives an
 empty result.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Code that runs inside tasks travels with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -51,7 +51,7 @@ def labelled_sample(
         offered = scratch.materialize(sizes.join(known, "doc_id"))
         counted = lookup(offered, offered.groupBy("label").count(), "label")
         turn = uniform_draw("doc_id") * F.col("count")
-        drawn = counted.orderBy(turn, "doc_id").limit(max_rows).collect()
+        drawn = counted.where(turn < 2 * max_rows).orderBy(turn, "doc_id").limit(max_rows).collect()
 
     chosen, room = [], max_bytes
     for row in drawn:

@@ -80,8 +80,8 @@ def jensen_shannon(first: Column, second: Column) -> Column:
 
 
 def _divergence_by_chance(counts: Column) -> Column:
-    """The mean divergence of a sample of this size from the distribution that it was drawn from."""
-    return F.try_divide(F.size(counts) - 1, 8 * log(2) * _total(counts))
+    """The mean divergence of a sample from its source. Characters come in words, so those count."""
+    return F.try_divide(F.size(counts) - 1, 8 * log(2) * F.col("n_words"))
 
 
 def _total(values: Column) -> Column:

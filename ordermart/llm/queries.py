@@ -12,11 +12,16 @@ from ordermart.llm import mixing
 from ordermart.llm.arrays import flat_lists
 from ordermart.llm.bpe import decoded, encode_documents
 from ordermart.llm.byte_bpe import ByteBpe
-from ordermart.llm.corpus import read_table
+from ordermart.llm.corpus import in_fold, read_table
 from ordermart.llm.divergence import judge_divergence
+from ordermart.llm.embedding_dedup import near_duplicate_vectors
+from ordermart.llm.jaccard_join import near_duplicate_groups
+from ordermart.llm.language import identify_languages, train_languages
+from ordermart.llm.perplexity_filter import classify_by_perplexity
 from ordermart.llm.secrets import KNOWN_FORMS, find_secrets
 from ordermart.llm.segments import tokenizer_path
 from ordermart.llm.token_counts import TokenizerFile, count_tokens
+from ordermart.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from ordermart.operators.joins import lookup
 from ordermart.sources.scratch import output_folder
 
@@ -42,6 +47,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select(*verdicts.drop(*distances).columns, *distances)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of exact and near copies that each document belongs to."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: those of known forms counted and digested, and all listed."""
 
@@ -60,6 +70,29 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. A third is held out, to judge the model by."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
+    model = train_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The languages of each document, from its text. A quarter is held out, to judge the model by."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    return identify_languages(documents, train_languages(documents.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "shares"
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-identical vectors that each embedding belongs to, and which one to keep."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, cache_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -81,6 +114,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents read like those that `labels` marks as of good quality."""
+    trusted = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
+    return classify_by_perplexity(read_table(spark, data_dir, "documents"), trusted)
+
+
 def _id_digests(id_lists: pa.Array) -> pa.Array:
     ids, borders = flat_lists(id_lists)
     packed = ids.to_numpy().astype("<i4", copy=False)
