@@ -122,9 +122,11 @@ def _piece_counter(content: bytes) -> Counter:
     if not _encodes_word_by_word(model):
         return lambda texts: lengths(texts.to_pylist())
 
-    # The space that the model puts before a text must not be put before each of its segments.
-    model.override_normalizer_spec(add_dummy_prefix=False)
-    memo = SegmentMemo(lengths, pa.int64())
+    def segment_lengths(segments: list[str]) -> list[int]:
+        # Each begins with the space that the model puts back itself, unless nothing follows it.
+        return [length or 1 for length in lengths([segment[1:] for segment in segments])]
+
+    memo = SegmentMemo(segment_lengths, pa.int64())
 
     def count(texts: pa.Array) -> np.ndarray:
         spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
@@ -139,4 +141,5 @@ def _encodes_word_by_word(model: sentencepiece.SentencePieceProcessor) -> bool:
     probe = " A  \N{LATIN SMALL LIGATURE FI}\t\N{NO-BREAK SPACE}e\N{COMBINING ACUTE ACCENT} "
     pieces = model.id_to_piece(list(range(len(model))))
     keeps_text = model.normalize(probe) == f" {probe}".replace(" ", _SPACE_SIGN)
-    return keeps_text and not any(_SPACE_SIGN in piece.lstrip(_SPACE_SIGN) for piece in pieces)
+    joins_words = any(_SPACE_SIGN in piece.lstrip(_SPACE_SIGN) for piece in pieces)
+    return keeps_text and _SPACE_SIGN in pieces and not joins_words
