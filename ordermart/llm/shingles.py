@@ -1,8 +1,8 @@
 """Word shingles, and counting how many of each document's occur nowhere else.
 
 Most shingles of a corpus are unique, and a row for each would cost several times the corpus to
-shuffle. So they travel packed, as four-byte fingerprints, and only if their portion of the corpus
-has them once: a shingle that any number of documents share is sent at most once per portion.
+shuffle. So they travel packed, as four-byte fingerprints. Two of them prove that a shingle is
+shared, so a portion of the corpus sends no more than that, however many of its documents have it.
 """
 
 from collections.abc import Iterator
@@ -102,7 +102,8 @@ def _parcels(ids: np.ndarray, sets: list[np.ndarray], bucket_bits: int) -> Itera
     sizes = np.array([len(own) for own in sets], np.int32)
     shingles, rows = np.concatenate(sets).view(np.uint64), owners_of(borders_of(sizes))
     keys = np.sort(shingles >> _ROW_BITS << _ROW_BITS | rows.view(np.uint64))
-    keys = keys[_is_alone(keys >> _ROW_BITS)]
+    is_third_or_later = (keys[2:] ^ keys[:-2]) >> _ROW_BITS == 0
+    keys = np.concatenate([keys[:2], keys[2:][~is_third_or_later]])
     buckets, rows = (keys >> 64 - bucket_bits).view(np.int64), keys.astype(np.uint16)
 
     # Ordered by row inside each bucket, a parcel names each of its documents once.
