@@ -98,13 +98,20 @@ def _short(all_words: Column) -> Column:
 
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """For each `lang`, the `common` words: those that occur in most of its documents."""
-    present = F.array_distinct(_short(words(F.col("text"))))
-    uses = texts.where(F.col("lang").isNotNull()).select("lang", F.explode(present).alias("word"))
-    spread = uses.groupBy("lang", "word").count()
+    """For each `lang`, the `common` words: those that occur in most of its documents.
+
+    Texts are hashed into 64 lots, and words that miss a lot come last. So copies of one text,
+    however many, cannot make their own words the common ones.
+    """
+    lot = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("text"), F.lit(64)))
+    present = F.explode(F.array_distinct(_short(words(F.col("text")))))
+    uses = texts.dropna(subset="lang").withColumn("lot", lot).withColumn("word", present)
+    spread = uses.groupBy("lang", "word").agg(
+        F.struct(F.bit_count(F.bit_or("lot")), F.count("*")).alias("spread")
+    )
     is_letters = F.col("word").rlike(r"^[\p{L}\p{M}]+$")
     # Spark cuts each task's rows down to the best before it shuffles them for this window.
-    order = Window.partitionBy("lang").orderBy(is_letters.desc(), F.desc("count"), "word")
+    order = Window.partitionBy("lang").orderBy(is_letters.desc(), F.desc("spread"), "word")
     best = spread.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
     return best.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common"))
 

@@ -81,7 +81,7 @@ def perplexities(
 ) -> DataFrame:
     """For each row of `doc_id`, `lang` and `text`: the first two, and the `perplexity` per character.
 
-    It is null if the model lacks the language, and otherwise infinite for a null or empty text.
+    It is infinite for a null or empty text, and otherwise null if the model lacks the language.
     Repeated rows are each scored. Texts are shuffled once, and both passes read that shuffle.
     """
     order = model.order
@@ -95,7 +95,7 @@ def perplexities(
 
     def score(shard: pa.Table, entries: pa.Table) -> pa.Table:
         values = _perplexities(shard["text"], entries, order) if len(entries) else [None] * len(shard)
-        scores = pa.array(values, pa.float64())
+        scores = pc.if_else(pc.equal(shard["text"], ""), np.inf, pa.array(values, pa.float64()))
         return shard.select(["doc_id", "lang"]).append_column("perplexity", scores)
 
     texts = documents.select(F.col("doc_id").cast("long"), language_key(), whole_text())
@@ -199,4 +199,4 @@ def _perplexities(texts: pa.Array, entries: pa.Table, order: int) -> np.ndarray:
             surprises = (-np.log(chances)).take(coded.indices.to_numpy())
             add_to_runs(entropies[rows], stream.borders, start, surprises)
         entropies[rows] /= np.diff(stream.borders)
-    return np.where(pc.binary_length(texts).to_numpy() > 0, np.exp(entropies), np.inf)
+    return np.exp(entropies)
