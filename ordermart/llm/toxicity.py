@@ -35,11 +35,17 @@ LEAST_EVIDENCE = 10.8
 _STEPS = 800
 _BATCH_ROWS = 128
 _LEARNING_RATE = 0.05
-_WEIGHT_DECAY = 1e-4
+_WEIGHT_DECAY = 3e-4
+
+# Each step hides this share of the subwords, as a misspelling does.
+_DROPOUT = 0.3
 
 # Means are taken per hundred n-grams, which keeps the vectors of rare words near unit length.
 _MEAN_SCALE = 100
 
+# Every mean includes this many zero vectors, so that a chance syllable does not condemn two words.
+_NEUTRAL_NGRAMS = 200
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -62,7 +68,7 @@ class ToxicityModel:
                 add_to_runs(sums[rows], stream.borders, start, sum(map(leaning.take, hashes)))
                 found = sum((one > 0).view(np.uint8) for one in hashes)
                 add_to_runs(counts[rows], stream.borders, start, found)
-        logits = _MEAN_SCALE * sums / np.maximum(counts, 1) + self.bias[1] - self.bias[0]
+        logits = _MEAN_SCALE * sums / (counts + _NEUTRAL_NGRAMS) + self.bias[1] - self.bias[0]
         return (1 + np.tanh(logits / 2)) / 2
 
 
@@ -83,7 +89,7 @@ def train_toxicity(
 
 
 def fit_toxicity(texts: list[str], is_toxic: np.ndarray) -> ToxicityModel:
-    """Minimise the cross-entropy on examples labelled 0 or 1, by Adam with a fixed seed."""
+    """Minimise the cross-entropy on examples labelled 0 or 1, drawn equally often, by Adam with a fixed seed."""
     subwords = _telling_subwords(texts, is_toxic)
     bags = _bags(texts, subwords)
     random = np.random.default_rng(0)
@@ -91,9 +97,10 @@ def fit_toxicity(texts: list[str], is_toxic: np.ndarray) -> ToxicityModel:
     weights = random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     optimizer = _Adam(vectors, weights, bias)
+    rarity = 1 / np.bincount(is_toxic)[is_toxic]
     for step in range(_STEPS if texts else 0):
-        rows = random.integers(len(texts), size=_BATCH_ROWS)
-        batch = bags[rows]
+        rows = random.choice(len(texts), _BATCH_ROWS, p=rarity / rarity.sum())
+        batch = bags[rows] * (random.random(len(subwords)) >= _DROPOUT)
         means = batch @ vectors
         errors = _softmax(means @ weights + bias)
         errors[np.arange(_BATCH_ROWS), is_toxic[rows]] -= 1
@@ -167,7 +174,7 @@ def _bags(texts: list[str], subwords: np.ndarray) -> np.ndarray:
     for row, text in enumerate(texts):
         for hashes in _hashes(text):
             counts[row] += np.bincount(column_of[hashes], minlength=none + 1)
-    counts *= _MEAN_SCALE / np.maximum(counts[:, :none].sum(axis=1, keepdims=True), 1)
+    counts *= _MEAN_SCALE / (counts[:, :none].sum(axis=1, keepdims=True) + _NEUTRAL_NGRAMS)
     return counts[:, :other]
 
 
