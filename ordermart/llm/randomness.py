@@ -25,8 +25,8 @@ ENCODINGS = {
     "base64url": (digits + "-_", ascii_uppercase, ascii_lowercase),
 }
 
-# A low estimate of what each character of ordinary text adds to the surprise.
-SURPRISE_PER_CHARACTER = 0.8
+# What each character of a camel-case name adds to the surprise. Words and paths add twice as much.
+SURPRISE_PER_CHARACTER = 1.0
 
 # The share of truly random tokens that the battery turns down.
 BATTERY_LEVEL = 0.001
