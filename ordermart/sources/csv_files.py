@@ -36,16 +36,18 @@ DEFAULT_MANIFEST: Manifest = {
 FILE = ["target_table", "file_name"]
 _SPLIT = [*FILE, "split"]
 
-# Half of what a Spark row can hold. A quote that stays open for longer is taken as never closed,
-# so that two stray quotes get their file rejected instead of gathered into one row.
-LONGEST_FIELD_BYTES = 2**30
+TOO_LONG = "is_too_long"
+
+# Half of what a Spark row can hold. The lines of a longer record, as between two stray quotes, are
+# left apart, and the first is marked so that it fails with a reason of its own.
+LONGEST_RECORD_BYTES = 2**30
 
 
 def read_csv_files(folder: str, manifest: Manifest, scratch: Scratch) -> DataFrame:
     """The records of an export's UTF-8 files; fails before reading if a table has no file.
 
-    Columns are `FILE`, `record` without its LF or CRLF, and `record_no`, the line on which the
-    record starts. Only files that have line breaks inside fields are shuffled.
+    Columns are `FILE`, `record` without its LF or CRLF, `record_no`, the line on which the record
+    starts, and `is_too_long`. Only files that have line breaks inside fields are shuffled.
     """
     # The order of lines is known only while they are read, so it is stored with them.
     lines = scratch.materialize(_read_lines(scratch.spark, folder, manifest), ["target_table"])
@@ -54,12 +56,12 @@ def read_csv_files(folder: str, manifest: Manifest, scratch: Scratch) -> DataFra
         "record_no", F.col("read_order") + F.col("shift")
     )
     is_wrapped = F.col("is_wrapped")
-    unwrapped = scratch.materialize(_unwrap(numbered.where(is_wrapped)), ["target_table"])
+    unwrapped = scratch.materialize(_unwrap(numbered.where(is_wrapped), scratch), ["target_table"])
 
     text = F.col("line")
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     whole_records = union_all([numbered.where(~is_wrapped), unwrapped])
-    return whole_records.select(*FILE, "record_no", record.alias("record"))
+    return whole_records.select(*FILE, "record_no", record.alias("record"), TOO_LONG)
 
 
 def _read_lines(spark: SparkSession, folder: str, manifest: Manifest) -> DataFrame:
@@ -73,7 +75,6 @@ def _read_lines(spark: SparkSession, folder: str, manifest: Manifest) -> DataFra
             F.lit(table.name).alias("target_table"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.col("_metadata.file_block_length").alias("split_bytes"),
             F.monotonically_increasing_id().alias("read_order"),
             (quotes % 2).alias("flip"),
             F.col("value").alias("line"),
@@ -86,20 +87,15 @@ def _splits(lines: DataFrame) -> DataFrame:
     """Per split: the `shift` from read order to line number, and the state of its file's quotes."""
     file = Window.partitionBy(FILE)
     earlier = file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = lines.groupBy(*_SPLIT, "split_bytes").agg(
+    splits = lines.groupBy(*_SPLIT).agg(
         (F.zeroifnull(F.sum(F.count("*")).over(earlier)) + 1 - F.min("read_order")).alias("shift"),
         F.zeroifnull(F.sum(F.sum("flip")).over(earlier)).alias("flips_before"),
         F.sum(F.sum("flip")).over(file).alias("flips_in_file"),
     )
-    same_stretch = Window.partitionBy(*FILE, "flips_before")
-    quoted_bytes = F.sum(F.col("split_bytes") * (F.col("flips_before") % 2)).over(same_stretch)
-    is_wrapped = (F.col("flips_in_file") > 0) & (F.max("quoted").over(file) <= LONGEST_FIELD_BYTES)
-    return splits.withColumn("quoted", quoted_bytes).select(
-        *_SPLIT, "shift", "flips_before", "flips_in_file", is_wrapped.alias("is_wrapped")
-    )
+    return splits.withColumn("is_wrapped", F.col("flips_in_file") > 0)
 
 
-def _unwrap(lines: DataFrame) -> DataFrame:
+def _unwrap(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """Join the lines of each record.
 
     Flips alternately open and close a record of several lines. A quote that is never closed leaves
@@ -110,7 +106,7 @@ def _unwrap(lines: DataFrame) -> DataFrame:
     closing_flip = F.when(flips % 2 == 1, flips + 1).when(F.col("flip") == 1, flips)
     joint = F.when(closing_flip <= F.col("flips_in_file"), closing_flip)
     counted = lines.withColumn("flips", F.col("flips_before") + F.sum("flip").over(in_split))
-    marked = counted.withColumn("joint", joint)
+    marked = _without_oversized_joints(counted.withColumn("joint", joint), scratch)
 
     pieces = F.sort_array(F.collect_list(F.struct("record_no", "line")))["line"]
     joined = (
@@ -118,4 +114,18 @@ def _unwrap(lines: DataFrame) -> DataFrame:
         .groupBy(*FILE, "joint")
         .agg(F.min("record_no").alias("record_no"), F.array_join(pieces, "\n").alias("line"))
     )
-    return union_all([marked.where(F.isnull("joint")), joined]).select(*FILE, "record_no", "line")
+    records = union_all([marked.where(F.isnull("joint")), joined])
+    return records.select(*FILE, "record_no", "line", TOO_LONG)
+
+
+def _without_oversized_joints(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    records = lines.dropna(subset="joint").groupBy(*FILE, "joint")
+    size = F.sum(F.octet_length("line") + 1)
+    measured = records.agg(size.alias("bytes"), F.min("record_no").alias("first_line"))
+    oversized = scratch.materialize(measured.where(F.col("bytes") > LONGEST_RECORD_BYTES))
+    return lines.join(broadcast_if_few(oversized), [*FILE, "joint"], "left").withColumns(
+        {
+            "joint": F.when(F.isnull("bytes"), F.col("joint")),
+            TOO_LONG: F.col("record_no") == F.col("first_line"),
+        }
+    )

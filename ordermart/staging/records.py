@@ -10,6 +10,7 @@ from ordermart.functions.csv_fields import field_value, fits, is_quoted_right, s
 from ordermart.functions.logic import first_label
 from ordermart.schemas.staging import ITEMS, REVIEWS, STAGING_TABLES
 from ordermart.schemas.types import TEXT, StagingTable
+from ordermart.sources.csv_files import TOO_LONG
 from ordermart.sources.exports import read_csv_records
 from ordermart.sources.scratch import output_folder
 from ordermart.staging.area import StagingArea
@@ -37,8 +38,8 @@ def check_records(
     """The records of `tables`, each checked on its own against its table's columns, by position.
 
     `reason` is null for headers and well-formed records, and otherwise the first that applies of
-    `encoding` (not UTF-8), `quoting`, `field_count` and `value`. For `value`, `bad_column` names
-    the leftmost column whose field does not fit.
+    `too_long` (for a row), `encoding` (not UTF-8), `quoting`, `field_count` and `value`. For
+    `value`, `bad_column` names the leftmost column whose field does not fit.
     """
     record = F.col("record")
     record_fits = partial(fits, record, fractional_seconds=fractional_seconds)
@@ -61,6 +62,7 @@ def check_records(
     is_utf8 = F.is_valid_utf8(record)
     is_sound = is_utf8 & by_table(has_fitting_values, tables)
     faults = {
+        "too_long": F.col(TOO_LONG) if TOO_LONG in records.columns else F.lit(False),
         "encoding": ~is_utf8,
         "quoting": ~is_quoted_right(record),
         "field_count": ~by_table(has_field_count, tables),

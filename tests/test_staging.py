@@ -185,12 +185,27 @@ def test_records_with_line_breaks_survive_a_file_being_split(spark, tmp_path, li
 
 
 def test_stray_quotes_far_apart_do_not_gather_the_lines_between(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("ordermart.sources.csv_files.LONGEST_FIELD_BYTES", 1000)
+    monkeypatch.setattr("ordermart.sources.csv_files.LONGEST_RECORD_BYTES", 1000)
     lines = ["header", 's,1,"x,SP', *["s,1,x,SP"] * 300, 's,1,"x,SP']
     (tmp_path / "shops.csv").write_text("\n".join(lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}), Scratch(spark) as scratch:
         records = read_csv_files(str(tmp_path), {SELLERS: "shops.csv"}, scratch)
         assert_same_rows(records.select("record_no", "record"), enumerate(lines, start=1))
+        faults = malformed(check_records(records)).select("record_no", "reason")
+        assert_same_rows(faults, [(2, "too_long"), (303, "quoting")])
+
+
+@pytest.mark.parametrize("split_bytes", ["900", "1100"])
+def test_the_record_limit_does_not_depend_on_the_split_size(
+    spark, tmp_path, monkeypatch, split_bytes
+):
+    monkeypatch.setattr("ordermart.sources.csv_files.LONGEST_RECORD_BYTES", 1000)
+    reviews = [(f"r{n}", "o", 1, "a\nb", "two\nlines", None, None) for n in range(400)]
+    folder = write_csv_files(tmp_path, {REVIEWS.name: reviews})
+    splits = settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes})
+    with splits, Scratch(spark) as scratch:
+        checked = check_records(read_csv_files(folder, {REVIEWS: "*reviews*"}, scratch))
+        assert_same_rows(typed_rows(well_formed(checked), REVIEWS), reviews)
 
 
 def test_a_missing_file_stops_the_load(area, tmp_path):
