@@ -116,17 +116,20 @@ def lateness_risks(features: DataFrame) -> DataFrame:
     return promised.where(~F.col("is_training")).select("order_id", "is_late", risk.alias("risk"))
 
 
-def lead_time_estimates(features: DataFrame) -> DataFrame:
+def lead_time_estimates(
+    features: DataFrame, longest_days: float = LONGEST_PREDICTION_DAYS
+) -> DataFrame:
     """For scored orders: `lead_time_days` where known, and `predicted_days`.
 
     The fit is made on a log scale, where it aims at the typical delivery and is not drawn to the
-    few that take months. With nothing to learn from, the promise is the prediction.
+    few that take months. With nothing to learn from, the promise is the prediction. None is below
+    0 or above `longest_days`, which keeps a mistyped promise from predicting centuries.
     """
     training = features.where("is_training").withColumn("label", _log_days(F.col("lead_time_days")))
     learner = LinearRegression(solver="normal", regParam=REGULARIZATION)
     promise = F.col("log_promised_days")
     days = F.expm1(fit_linear_score(training, learner, NUMBERS, CATEGORIES, untrained=promise))
-    bounded = F.least(F.greatest(days, F.lit(0)), F.lit(LONGEST_PREDICTION_DAYS))
+    bounded = F.least(F.greatest(days, F.lit(0)), F.lit(longest_days))
     return features.where(~F.col("is_training")).select(
         "order_id", "lead_time_days", F.round(bounded, DECIMALS).alias("predicted_days")
     )
@@ -149,7 +152,10 @@ def late_delivery_risk(
 
 
 def lead_time_prediction(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    longest_days: float = LONGEST_PREDICTION_DAYS,
 ) -> DataFrame:
     """Predict the days to delivery of the first export's orders from `cutoff` on."""
-    return lead_time_estimates(order_features(read_staging(spark, data_dir), cutoff))
+    return lead_time_estimates(order_features(read_staging(spark, data_dir), cutoff), longest_days)

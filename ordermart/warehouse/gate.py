@@ -30,13 +30,14 @@ from ordermart.sources.exports import (
     staging_by_load,
 )
 
-LARGEST_COUNT = 2**63 - 1
+# While they are multiplied and added, counts that overflow stay at this value.
+_TOO_MANY = 2**63 - 1
 
 
 def abort_report(loads: Staging, load_count: int) -> DataFrame:
     """For each load and table: the rows proposed, those with bad keys, and `would_abort`.
 
-    `loads` is scoped by `load_no`. A count beyond the bigint range is shown as `LARGEST_COUNT`.
+    `loads` is scoped by `load_no`. A count beyond the bigint range is null.
     """
     proposed = _proposed_copies(loads)
     every_load = loads[ITEMS].sparkSession.range(load_count, numPartitions=1)
@@ -51,7 +52,9 @@ def abort_report(loads: Staging, load_count: int) -> DataFrame:
         _total(F.when(is_null, copies)).alias("null_key_rows"),
         F.count_if(~is_null & (copies > 1)).alias("repeated_keys"),
     )
-    return report.withColumn("would_abort", F.greatest("null_key_rows", "repeated_keys") > 0)
+    judged = report.withColumn("would_abort", F.greatest("null_key_rows", "repeated_keys") > 0)
+    counts = ("proposed_rows", "null_key_rows")
+    return judged.withColumns({name: F.nullif(name, F.lit(_TOO_MANY)) for name in counts})
 
 
 def _proposed_copies(loads: Staging) -> dict[KeyedTable, DataFrame]:
@@ -90,7 +93,7 @@ def _total(copies: Column) -> Column:
 
 
 def _or_largest(count_unless_overflow: Column) -> Column:
-    return F.coalesce(count_unless_overflow, F.lit(LARGEST_COUNT))
+    return F.coalesce(count_unless_overflow, F.lit(_TOO_MANY))
 
 
 def strict_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
