@@ -46,7 +46,7 @@ def monthly_leaders(star: Star, count: int = 3) -> DataFrame:
 
 
 def _category_totals(star: Star, facts: DataFrame, *within: str) -> DataFrame:
-    products = facts.groupBy(*within, "product_sk").agg(
+    products = facts.groupBy(*within, "product_sk", *star.carried(DIM_PRODUCT, CATEGORY)).agg(
         F.count("*").alias("item_count"), revenue().alias("receita")
     )
     return (

@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
 
 def local_components(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For edges in memory: their nodes in order, and the smallest node that each is connected to."""
+    """For edges in memory: their nodes in order, and the smallest node that each is linked to."""
     nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
     ends, roots = ends.reshape(2, len(first)), np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:

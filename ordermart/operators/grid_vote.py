@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
 
-# In units of the features' spread. The last grid is a single cell, so that every row gets a vote.
-CELL_WIDTHS = (0.6, 0.75, 0.9, 1.1, 1.3, 1.6, 2.0, 2.5, None)
+# In units of the features' spread.
+CELL_WIDTHS = (0.6, 0.75, 0.9, 1.1, 1.3, 1.6, 2.0, 2.5)
 
 # A cell divides its vote among its commonest labels, this many of them.
 LABELS_PER_VOTE = 2
@@ -31,17 +31,18 @@ def predict_labels(rows: DataFrame, key: str, label: str, features: Sequence[str
     """
     cells = F.array(*(_cell(grid, width, features) for grid, width in enumerate(CELL_WIDTHS)))
     placed = rows.select(key, label, F.explode(cells).alias("cell"))
-    ballots = lookup(placed, _cell_summaries(placed, label), "cell", "left").select(
-        key, label, F.inline_outer(_votes_of_others(F.col(label)))
-    )
+    in_cells = lookup(placed, _cell_summaries(placed, label), "cell", "left").drop("cell")
+    # All rows together vote once more, so that every row gets a vote. That takes no join.
+    voters = in_cells.unionByName(rows.select(key, label, *_overall_summary(rows, label)))
+    ballots = voters.select(key, label, F.inline_outer(_votes_of_others(F.col(label))))
     tallies = ballots.groupBy(key, label, "name").agg(F.sum("votes").alias("votes"))
     winner = F.max(F.struct("votes", "name"))["name"]
     return tallies.groupBy(key, label).agg(winner.alias("predicted"))
 
 
-def _cell(grid: int, width: float | None, features: Sequence[str]) -> Column:
+def _cell(grid: int, width: float, features: Sequence[str]) -> Column:
     shifts = Random(grid)
-    steps = [F.floor(F.col(name) / width + shifts.random()) for name in features if width]
+    steps = [F.floor(F.col(name) / width + shifts.random()) for name in features]
     # A missing value is a step of its own; left as null, the hash would skip it.
     return F.xxhash64(F.lit(grid), *(F.coalesce(step, F.lit(0.5)) for step in steps))
 
@@ -58,6 +59,15 @@ def _cell_summaries(placed: DataFrame, label: str) -> DataFrame:
     )
 
 
+def _overall_summary(rows: DataFrame, label: str) -> list[Column]:
+    """The summary of a cell that holds all rows, as constants."""
+    summary = _cell_summaries(rows.withColumn("cell", F.lit(0)), label).drop("cell")
+    labelled, leaders = summary.first() or (0, [])
+    values = F.lit(labelled), F.array(*(F.struct(*map(F.lit, leader)) for leader in leaders))
+    pairs = zip(values, summary.schema, strict=True)
+    return [value.cast(column.dataType).alias(column.name) for value, column in pairs]
+
+
 def _votes_of_others(own_label: Column) -> Column:
     """A cell's votes, in millionths so that they add up exactly, as if one row were not in it."""
     others = F.col("labelled") - own_label.isNotNull().cast("int")

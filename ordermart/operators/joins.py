@@ -15,6 +15,14 @@ BROADCAST_KEY_LIMIT = 2_000_000
 # The same for rows that hold a file path and a few numbers.
 BROADCAST_ROW_LIMIT = 400_000
 
+# A Bloom filter of this many words is under 200 MB when broadcast. It lets through 1 in 100 other
+# rows for 16 million keys, and 1 in 3 for the most that it is used for.
+BLOOM_WORD_LIMIT = 4_000_000
+BLOOM_KEY_LIMIT = 100_000_000
+
+# This many rows are a few hundred megabytes, which one task joins in seconds.
+ROWS_PER_SALT = 2_000_000
+
 # This many neighbouring positions share a salt, so 32-bit positions give a key at most 2**18 salts.
 POSITIONS_PER_SALT = 2**14
 
@@ -81,17 +89,47 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROW_LIMIT else stored
 
 
+def counted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], row_key: Sequence[str], source: DataFrame
+) -> DataFrame:
+    """A left `lookup` that salts each key by the number of its rows, as counted in `source`.
+
+    Spark judges a hot key by its compressed size, which can hide it. A count cannot, but it costs
+    a pass over the keys, so this is for tables of more than `ROWS_PER_SALT` rows.
+    """
+    salts = F.col("_salts")
+    counted = source.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    hot_keys = broadcast_if_few(materialize(counted.where(salts > 1)))
+    rows, table = (
+        lookup(side, hot_keys, on, "left", nulls_match=True).fillna(1, "_salts")
+        for side in (rows, table)
+    )
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_key), salts)).drop("_salts")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return lookup(dealt, copies, [*on, "_salt"], "left").drop("_salt")
+
+
 def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """Drop most `rows` that match none of the `key_count` rows of `keys`, if that needs no shuffle.
+    """Drop most `rows` that match none of the `key_count` rows of `keys`, without shuffling them.
 
-    It spares a later join from shuffling a large table to meet a few keys. With too many keys to
-    broadcast, all rows are kept and that join does the work.
+    It spares a later join from shuffling a large table to meet far fewer keys. Their hashes are
+    broadcast, or if they are too many for that, a Bloom filter of them. Beyond what the largest
+    filter can tell apart, all rows are kept and that join does the work.
     """
-    if key_count > BROADCAST_KEY_LIMIT:
-        return rows
     key_hash = F.xxhash64(*keys.columns)
-    hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
-    return rows.join(hashes, key_hash == F.col("_wanted"), "semi")
+    if key_count <= BROADCAST_KEY_LIMIT:
+        hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
+        return rows.join(hashes, key_hash == F.col("_wanted"), "semi")
+    if key_count > BLOOM_KEY_LIMIT:
+        return rows
+
+    # A key sets three bits of one 64-bit word, so testing it is a join with the table of words.
+    word = F.pmod(key_hash, F.lit(min(key_count // 4 + 1, BLOOM_WORD_LIMIT)))
+    bit = f"shiftleft(1L, int(shiftright(xxhash64({listed(keys.columns)}), {{}}) & 63))"
+    bits = F.expr(" | ".join(bit.format(shift) for shift in (40, 46, 52)))
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    has_bits = bits.bitwiseAND(F.col("_bits")) == bits
+    return rows.join(words, [word == F.col("_word"), has_bits], "semi")
 
 
 def blocked_join(

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import calendar_parts, day_of
+from ordermart.operators import joins
 from ordermart.operators.frames import union_all
-from ordermart.operators.joins import lookup, salted_lookup
 from ordermart.operators.keys import ACCEPTED, only_accepted, reject, resolve_keys
 from ordermart.schemas.staging import (
     APPROVED,
@@ -107,15 +107,19 @@ def propose_items(staging: Staging, accepted: AcceptedRows) -> DataFrame:
 
     The rows also keep the natural ids and the full timestamps of the item and its order.
     """
+    is_large = staging[ITEMS].count() > joins.ROWS_PER_SALT
 
-    def with_surrogate_key(rows: DataFrame, dimension: KeyedTable) -> DataFrame:
-        return lookup(rows, accepted(dimension), [*staging.scope, *dimension.key], "left")
+    def with_surrogate_key(rows: DataFrame, source: StagingTable, parent: KeyedTable) -> DataFrame:
+        on = [*staging.scope, *parent.key]
+        if is_large:
+            return joins.counted_lookup(rows, accepted(parent), on, source.key, staging[source])
+        return joins.lookup(rows, accepted(parent), on, "left")
 
     # Customers are joined to the orders, which are fewer than the items. Orders come last, so
     # that their columns are not carried through the other shuffles.
-    orders = with_surrogate_key(accepted(LOADED_ORDERS), DIM_CUSTOMER)
-    items = with_surrogate_key(resolved(staging, ITEMS), DIM_SELLER)
-    items = _with_order(with_surrogate_key(items, DIM_PRODUCT), orders, staging, ITEMS)
+    orders = with_surrogate_key(accepted(LOADED_ORDERS), ORDERS, DIM_CUSTOMER)
+    items = with_surrogate_key(resolved(staging, ITEMS), ITEMS, DIM_SELLER)
+    items = _with_order(with_surrogate_key(items, ITEMS, DIM_PRODUCT), orders, staging, ITEMS)
     dates = {name: day_of(source) for name, source in ITEM_DATE_SOURCES.items()}
     missing_parents = {
         "no_customer": F.isnull("customer_sk"),
@@ -136,7 +140,8 @@ def _with_order(
 ) -> DataFrame:
     order_id, position = source.key
     marked = orders.withColumn("_has_order", F.lit(True))
-    paired = salted_lookup(rows, marked, [*staging.scope, order_id], position, staging[source])
+    on = [*staging.scope, order_id]
+    paired = joins.salted_lookup(rows, marked, on, position, staging[source])
     return reject(paired, {"no_order": F.isnull("_has_order")}).drop("_has_order")
 
 

@@ -33,6 +33,10 @@ class Star:
         key = dimension.surrogate_key
         return lookup(rows, self[dimension].select(key, *columns), key)
 
+    def carried(self, dimension: KeyedTable, *columns: str) -> list[str]:
+        """The columns of the facts from which `describe` can take these without a join, if any."""
+        return []
+
     def dated(self, fact: KeyedTable, *parts: str) -> DataFrame:
         """The facts that have a purchase date, with these calendar columns of that date."""
         calendar = self[DIM_DATE].select(F.col("date_id").alias("purchase_date_id"), *parts)
@@ -55,11 +59,14 @@ class StarViews(Star):
     def describe(self, rows: DataFrame, dimension: KeyedTable, *columns: str) -> DataFrame:
         if columns == dimension.key:
             return rows.withColumn(columns[0], F.col(dimension.surrogate_key))
-        carried = {name: f"{dimension.name}_{name}" for name in columns}
+        carried = dict(zip(columns, self.carried(dimension, *columns), strict=True))
         if set(carried.values()) <= set(rows.columns):
             return rows.withColumns({name: F.col(source) for name, source in carried.items()})
         return super().describe(rows, dimension, *columns)
 
+    def carried(self, dimension: KeyedTable, *columns: str) -> list[str]:
+        return [f"{dimension.name}_{name}" for name in columns]
+
     def dated(self, fact: KeyedTable, *parts: str) -> DataFrame:
         calendar = calendar_parts("purchase_date_id")
         with_date = self[fact].where(F.isnotnull("purchase_date_id"))

@@ -16,7 +16,7 @@ from ordermart.operators.frames import compare_rows
 from ordermart.operators.grid_vote import predict_labels
 from ordermart.operators.histogram import histogram
 from ordermart.operators.joins import (
-    BROADCAST_KEY_LIMIT,
+    BLOOM_KEY_LIMIT,
     blocked_join,
     lookup,
     prefilter,
@@ -86,7 +86,14 @@ def test_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, monke
 def test_prefilter_broadcasts_only_a_checked_number_of_keys(spark):
     rows, keys = spark.range(100), spark.range(3)
     assert_same_rows(prefilter(rows, keys, 3), [(0,), (1,), (2,)])
-    assert prefilter(rows, keys, BROADCAST_KEY_LIMIT + 1) is rows
+    assert prefilter(rows, keys, BLOOM_KEY_LIMIT + 1) is rows
+
+
+def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark, monkeypatch):
+    monkeypatch.setattr("ordermart.operators.joins.BROADCAST_KEY_LIMIT", 10)
+    kept = {row.id for row in prefilter(spark.range(20_000), spark.range(1000), 1000).collect()}
+    assert kept >= set(range(1000))
+    assert len(kept) < 1400
 
 
 def test_blocked_join_makes_each_pair_once(spark):
