@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import day_of
 from ordermart.functions.money import money_sum, revenue
 from ordermart.operators.frames import union_all
+from ordermart.operators.joins import prefilter
 from ordermart.schemas.staging import ITEMS, ORDERS, PURCHASED
 from ordermart.schemas.types import BIGINT, DATE, MONEY_TOTAL, schema_of
 from ordermart.sources.exports import read_staging
@@ -18,16 +19,21 @@ from ordermart.warehouse.proposals import remaining
 
 DAILY_SCHEMA = schema_of(purchase_date=DATE, item_count=BIGINT, revenue=MONEY_TOTAL)
 
+# The copies of a row are spread over this many tasks before one of them is picked.
+SALTS = 1024
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each different row of a stream, in the batch that first brings it; needs update mode.
 
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregate merges the copies
-    first. `current_timestamp` is the time of the batch, also when that batch is run again.
+def first_arrivals(rows: DataFrame, *kept: str) -> DataFrame:
+    """The `kept` columns of each different row of a stream, in the batch that first brings it.
+
+    The checkpointed state holds a digest of every row seen, so a batch that is run again gives the
+    same rows. Copies are first dropped within each salt, so no task gets all copies of one row.
     """
-    stamped = rows.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*rows.columns).agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns), exact_times), 256))
+    salt = F.spark_partition_id() % SALTS
+    salted = rows.select(*kept, digest.alias("_digest"), salt.alias("_salt"))
+    return salted.dropDuplicates(["_digest", "_salt"]).dropDuplicates(["_digest"]).select(*kept)
 
 
 def daily_revenue_table(spark: SparkSession, root: str) -> PlainTable:
@@ -43,8 +49,9 @@ def add_items(root: str, purchase_dates: DataFrame, items: DataFrame, label: str
     sold = items.groupBy("order_id").agg(
         F.count("*").alias("item_count"), revenue().alias("revenue")
     )
+    needed_dates = prefilter(purchase_dates, items.select("order_id"), items.count())
     days = (
-        union_all([daily.read(), sold.join(purchase_dates, "order_id")])
+        union_all([daily.read(), sold.join(needed_dates, "order_id")])
         .groupBy("purchase_date")
         .agg(F.sum("item_count").alias("item_count"), money_sum("revenue").alias("revenue"))
     )
@@ -61,9 +68,9 @@ def stream_daily_revenue(
     root = output_folder(spark, output_dir)
     orders = remaining(read_staging(spark, data_dir), ORDERS)
     dates = orders.select("order_id", day_of(PURCHASED).alias("purchase_date")).dropna()
-    new_rows = first_arrivals(read_stream(spark, data_dir, ITEMS.name, ITEMS.schema, pace))
-    items = new_rows.select("order_id", "price", "freight_value")
+    sent = read_stream(spark, data_dir, ITEMS.name, ITEMS.schema, pace)
+    items = first_arrivals(sent, "order_id", "price", "freight_value")
     with Scratch(spark) as scratch:
         add = partial(add_items, root, scratch.materialize(dates))
-        run_stream(items, add, f"{root}/checkpoints/daily_revenue", pace)
+        run_stream(items, add, f"{root}/checkpoints/daily_revenue", pace, "append")
     return daily_revenue_table(spark, root).read()
