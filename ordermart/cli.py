@@ -8,14 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.analytics import buyers, categories, delivery, payments, products, revenue, sellers
 from ordermart.catalog import accepts, all_jobs, purpose
+from ordermart.operators.frames import literal_frame
 from ordermart.plans.loads import load_csv_folder, warehouse_incremental_load
-from ordermart.plans.monitoring import monitor_stored_load, quality_monitor_run
+from ordermart.plans.monitoring import (
+    load_and_monitor_cycle,
+    monitor_stored_load,
+    quality_monitor_run,
+)
 from ordermart.quality import details, prices, reconciliation
 from ordermart.quality.monitor import missed_targets
+from ordermart.quality.reports import ARCHIVE
 from ordermart.schemas.staging import STAGING_TABLES
-from ordermart.schemas.types import StagingTable
+from ordermart.schemas.types import BIGINT, TEXT, StagingTable, schema_of
 from ordermart.session import build_session, size_shuffles
 from ordermart.sources.csv_files import DEFAULT_MANIFEST
+from ordermart.sources.files import matches, stored_bytes
 from ordermart.staging.area import StagingArea
 from ordermart.staging.load import MalformedFileError
 from ordermart.streaming.orders import stream_overdue_orders
@@ -26,6 +33,7 @@ from ordermart.streaming.staging import stream_csv_staging
 from ordermart.streaming.warehouse import stream_warehouse_upsert
 from ordermart.warehouse.audit import ConstraintError, full_audit
 from ordermart.warehouse.rejects import open_rejects
+from ordermart.warehouse.replay import replay_quarantine
 from ordermart.warehouse.store import Warehouse
 
 REPORTS = {
@@ -86,10 +94,15 @@ def load(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def update(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Merge the exports of a data folder that the warehouse does not have yet."""
+    """Merge the exports of a data folder that are new or have changed."""
     return warehouse_incremental_load(spark, options.data_dir, options.root, strict=options.strict)
 
 
+def cycle(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Stage, merge and monitor each export of a data folder that is new or has changed."""
+    return load_and_monitor_cycle(spark, options.data_dir, options.root, strict=options.strict)
+
+
 def monitor(spark: SparkSession, options: Namespace) -> DataFrame:
     """Measure the five quality dimensions and write their CSV reports."""
     if options.data_dir:
@@ -129,6 +142,19 @@ def rejects(spark: SparkSession, options: Namespace) -> DataFrame:
     return open_rejects(Warehouse.existing(spark, options.root))
 
 
+def replay(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Recover the quarantined items and payments whose parents are known by now."""
+    return replay_quarantine(Warehouse.existing(spark, options.root))
+
+
+def unused(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the old staging copies and reports that nothing reads, to delete while no job runs."""
+    old_reports = matches(spark, f"{options.root}/{ARCHIVE}")
+    folders = StagingArea(spark, options.root).unused_folders() + old_reports
+    sizes = [(folder, stored_bytes(spark, folder)) for folder in folders]
+    return literal_frame(spark, sizes, schema_of(folder=TEXT, bytes=BIGINT))
+
+
 def audit(spark: SparkSession, options: Namespace) -> DataFrame:
     """Check every stored row against the warehouse's constraints."""
     return full_audit(Warehouse.existing(spark, options.root).tables())
@@ -169,18 +195,18 @@ def build_parser() -> ArgumentParser:
         own.add_argument("--save", metavar="FOLDER", help="a new folder for the result, as Parquet")
         return own
 
-    loading, updating = add(load, "csv_dir", "root"), add(update, "data_dir", "root")
-    for merging in (loading, updating):
+    loading = add(load, "csv_dir", "root")
+    for merging in (loading, add(update, "data_dir", "root"), add(cycle, "data_dir", "root")):
         merging.add_argument("--strict", action="store_true", help="stop instead of quarantining")
     loading.add_argument("--load-id", help="a name for the load; repeat it to finish a stopped one")
     loading.add_argument("--files", nargs="+", default=[], type=_file_pattern, metavar="TABLE=GLOB")
     monitoring = add(monitor, "root")
-    monitoring.add_argument("--data-dir", help="check this export, not the staged one")
+    monitoring.add_argument("--data-dir", help="merge and check this export, not the staged one")
     monitoring.add_argument("--strict", action="store_true", help="fail if a target is missed")
     add(inspect, "root").add_argument("name", choices=INSPECTIONS)
     add(report, "root").add_argument("name", choices=REPORTS)
     add(sql, "root", "statement")
-    for command in (history, rejects, audit, compact):
+    for command in (history, rejects, replay, audit, compact, unused):
         add(command, "root")
     streaming = add(stream, "data_dir", "root")
     streaming.add_argument("name", choices=STREAMS)

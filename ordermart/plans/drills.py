@@ -1,5 +1,7 @@
 """Operational drills: evidence on real exports that repeats, restarts and compaction are safe."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def warehouse_rerun(spark: SparkSession, data_dir: str, output_dir: str | None =
     Load(warehouse, export).run()
     after_first = _snapshot(warehouse)
     # Under its own load id the export would be skipped, not merged.
-    Load(warehouse, Export(f"{export.load_id}-again", export.staging)).run()
+    Load(warehouse, Export(f"{export.load_id}-again-{uuid4().hex[:8]}", export.staging)).run()
     return _compare(after_first, _snapshot(warehouse))
 
 

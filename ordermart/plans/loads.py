@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ordermart.sources.csv_files import DEFAULT_MANIFEST, Manifest
 from ordermart.sources.exports import (
-    FIRST_LOAD_ID,
     Export,
     all_exports,
     export_date_of,
@@ -44,6 +43,15 @@ def load_csv_folder(
     return _load_staged(area, warehouse, load_id, strict)
 
 
+def load_typed_folder(
+    spark: SparkSession, data_dir: str, output_dir: str, *, strict: bool = False
+) -> str:
+    """Stage and merge a folder's typed tables if they are new or changed; return the load id."""
+    load = Load(Warehouse(spark, output_dir), first_export(spark, data_dir), strict=strict)
+    _stage_and_run(load, StagingArea(spark, output_dir), is_newest=True)
+    return load.load_id
+
+
 def warehouse_load_from_csv(
     spark: SparkSession,
     data_dir: str,
@@ -76,24 +84,29 @@ def warehouse_incremental_load(
 ) -> DataFrame:
     """Stage and merge each export that the warehouse lacks, oldest first.
 
-    An export that comes late takes its place before the newer ones, which are merged again.
+    An export that comes late or has changed takes its place before the newer ones, which are
+    merged again.
     Returns, for every later export and table, the keys that were inserted, updated, sent
     unchanged, or retained without being sent.
     """
     warehouse = Warehouse.at(spark, output_dir)
     area = StagingArea(spark, warehouse.root)
     for export, successors in with_successors(all_exports(spark, data_dir)):
-        if warehouse.holds(export.load_id):
-            continue
-        # The first export is delivered as staging tables already.
-        staged = export.staging if export.load_id == FIRST_LOAD_ID else area.replace(export.staging)
-        Load(warehouse, Export(export.load_id, staged), strict=strict, supersedes=successors).run()
+        load = Load(warehouse, export, strict=strict, supersedes=successors)
+        _stage_and_run(load, area, is_newest=not successors)
 
     export_date = export_date_of(F.col("load_id")).alias("export_date")
     history = warehouse.load_history().select(export_date, "*")
     return history.where(F.isnotnull("export_date")).drop("load_id", "rejected")
 
 
+def _stage_and_run(load: Load, area: StagingArea, *, is_newest: bool) -> None:
+    # Another job may have merged the newest export without staging it.
+    if load.is_needed or (is_newest and area.is_empty()):
+        load.stage_in(area)
+    load.run()
+
+
 def _load_staged(
     area: StagingArea, warehouse: Warehouse, load_id: str | None, strict: bool
 ) -> DataFrame:

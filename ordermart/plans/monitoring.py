@@ -1,17 +1,23 @@
 """Quality runs over a stored warehouse, from an input location to an output location."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermart.quality.monitor import run_monitor
+from ordermart.quality.monitor import lead_time_totals, run_monitor
 from ordermart.quality.reports import Reports
 from ordermart.quality.rules import CRITICAL_COLUMNS
+from ordermart.schemas.types import DOUBLE, INT, TEXT, schema_of
 from ordermart.schemas.warehouse import FACT_ORDER_ITEM
-from ordermart.sources.exports import first_export, read_staging
+from ordermart.sources.exports import all_exports, first_export
+from ordermart.sources.tables import PlainTable
 from ordermart.staging.area import StagingArea
 from ordermart.warehouse.audit import full_audit
-from ordermart.warehouse.load import Load
+from ordermart.warehouse.load import Load, with_successors
 from ordermart.warehouse.store import Warehouse
 
+RUNS = "quality/runs"
+RUNS_SCHEMA = schema_of(load_no=INT, dimension=TEXT, metric=TEXT, value=DOUBLE)
+
 
 def monitor_stored_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the quality monitor on the staging tables and warehouse that a load left in `root`."""
@@ -24,13 +30,36 @@ def quality_monitor_run(
 ) -> DataFrame:
     """Run the quality monitor on the first export of `data_dir` and the warehouse in `output_dir`.
 
-    A warehouse without facts is first loaded from that export.
+    The export is merged first unless the warehouse holds it as it is now, so that completeness
+    and the other metrics never describe different data.
     """
-    warehouse = Warehouse.at(spark, output_dir)
-    if not warehouse.table(FACT_ORDER_ITEM).merges():
-        Load(warehouse, first_export(spark, data_dir), CRITICAL_COLUMNS).run()
-    reports = Reports(spark, warehouse.root)
-    return run_monitor(read_staging(spark, data_dir), warehouse.star(), reports)
+    warehouse, export = Warehouse.at(spark, output_dir), first_export(spark, data_dir)
+    Load(warehouse, export, CRITICAL_COLUMNS).run()
+    return run_monitor(export.staging, warehouse.star(), Reports(spark, warehouse.root))
+
+
+def load_and_monitor_cycle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """For each new export: stage it, merge it, and replace the quality reports with its own.
+
+    This is the job to schedule. It returns what the reports said after every load so far, since
+    the figures of each run are kept.
+    """
+    warehouse, earlier = Warehouse.at(spark, output_dir), []
+    area, reports = StagingArea(spark, warehouse.root), Reports(spark, warehouse.root)
+    runs = PlainTable.open(spark, f"{warehouse.root}/{RUNS}", RUNS_SCHEMA)
+    for export, successors in with_successors(all_exports(spark, data_dir)):
+        load = Load(warehouse, export, strict=strict, supersedes=successors)
+        if load.is_needed or not runs.has(load.load_id):
+            staging = load.stage_in(area)
+            load.run()
+            measured = run_monitor(staging, warehouse.star(after=load.load_id), reports)
+            figures = measured.union(lead_time_totals(reports))
+            numbered = figures.withColumn("load_no", F.lit(len(earlier)))
+            runs = runs.following(earlier).appended(numbered, load.load_id).publish()
+        earlier.append(load.load_id)
+    return runs.read()
 
 
 def warehouse_constraint_audit(

@@ -10,12 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.logic import holds
+from ordermart.functions.logic import holds, labelled_rows
 from ordermart.operators.frames import computed_row, union_all
 from ordermart.quality import metrics
 from ordermart.quality.reports import Reports
 from ordermart.quality.rules import ON_TIME_METRIC, TARGET_PERCENTAGE
 from ordermart.schemas.staging import ORDERS
+from ordermart.schemas.types import INT, schema_of
 from ordermart.session import in_parallel
 from ordermart.sources.exports import Staging, read_staging
 from ordermart.warehouse.star import Star
@@ -54,6 +55,16 @@ def run_monitor(staging: Staging, star: Star, reports: Reports) -> DataFrame:
     return union_all(written)
 
 
+def lead_time_totals(reports: Reports) -> DataFrame:
+    """The number and the sum of the rows in the current lead time report, as two more metrics."""
+    days = reports.read(LEAD_TIME_REPORT, schema_of(lead_time_days=INT))
+    totals = {
+        "lead_time_rows": [F.count("*").alias("value")],
+        "lead_time_total_days": [F.zeroifnull(F.sum("lead_time_days")).alias("value")],
+    }
+    return _in_dimension("timeliness", days.agg(labelled_rows("metric", totals)))
+
+
 def all_metrics(staging: Staging, star: Star) -> DataFrame:
     """The rows that `run_monitor` returns, without writing anything."""
     measures = _rule_metrics(staging, star).items()

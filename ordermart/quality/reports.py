@@ -1,16 +1,34 @@
-"""The CSV reports of the quality monitor. Each replaces that of an earlier run as a whole."""
+"""The CSV reports of the quality monitor, each at a fixed path that holds only the current run.
+
+A report is written aside and moved into place once it is whole, so a failed run leaves the earlier
+one readable. That one is then moved to the archive.
+"""
 
 import logging
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from ordermart.sources.files import last_match, move
 from ordermart.sources.scratch import output_folder
-from ordermart.sources.tables import CSV, Version, store
 
 log = logging.getLogger(__name__)
 
+ARCHIVE = "report_archive"
+
+# Standard CSV: a header, quotes doubled inside quotes, and text left as it is.
+CSV = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 # The header line of each dimension's report.
 HEADERS = {
     "completeness": ("feature", "completeness_pct"),
@@ -33,16 +51,23 @@ class Reports:
         return cls(spark, output_folder(spark, root))
 
     def folder(self, name: str) -> str:
-        """Where the CSV files of the newest report of this name lie."""
-        path = f"{self.root}/reports/{name}"
-        (part,) = Version.newest(self.spark, path).parts
-        return f"{path}/{part.folder}"
+        """Where the CSV files of a report always lie."""
+        return f"{self.root}/reports/{name}"
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """Everything that a CSV reader finds at a report's path."""
+        return self.spark.read.options(**CSV).csv(self.folder(name), schema)
 
     def write_rows(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a report that grows with the data, in as many files as it has partitions."""
-        report = store(rows, f"{self.root}/reports/{name}", CSV)
-        log.info("wrote report %s", *report.folders())
-        return report.read()
+        path = self.folder(name)
+        aside = f"{self.root}/{ARCHIVE}/{name}/{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid4().hex[:8]}"
+        rows.write.options(**CSV).csv(f"{aside}-draft")
+        if last_match(self.spark, path):
+            move(self.spark, path, f"{aside}-replaced")
+        move(self.spark, f"{aside}-draft", path)
+        log.info("wrote report %s", path)
+        return self.read(name, rows.schema)
 
     def write_summary(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a report with one row per rule or bin, as a single sorted file."""

@@ -13,7 +13,7 @@ from ordermart.operators.frames import literal_frame, union_all
 from ordermart.operators.measures import key_label
 from ordermart.quality import metrics, rules
 from ordermart.schemas.staging import ENTITY_TABLES, ORDERS, PURCHASED
-from ordermart.schemas.types import DATE, DOUBLE, TEXT, schema_of
+from ordermart.schemas.types import DATE, DOUBLE, TEXT, extended, schema_of
 from ordermart.sources.exports import (
     Staging,
     export_dates,
@@ -21,6 +21,7 @@ from ordermart.sources.exports import (
     read_staging,
     unpack,
 )
+from ordermart.sources.fingerprints import fingerprints
 from ordermart.sources.scratch import output_folder
 from ordermart.sources.tables import PlainTable
 
@@ -107,17 +108,24 @@ def arrival_delays(known_orders: DataFrame, later_orders: DataFrame) -> DataFram
 def quality_by_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Measure each export that the stored history lacks; show every metric beside the last."""
-    root = output_folder(spark, output_dir)
-    history = PlainTable.open(spark, f"{root}/{HISTORY}", HISTORY_SCHEMA)
-    later_rows = read_later_exports(spark, data_dir)
-    new_rows = later_rows.where(~F.col("export_date").isin(export_dates(history.read())))
-    if dates := export_dates(new_rows):
-        exports = unpack(new_rows, read_staging(spark, data_dir), ["export_date"])
-        label = f"{dates[0]} to {dates[-1]}"
-        history = history.appended(export_metrics(exports, dates), label).publish()
+    """Measure each export that is new or has changed; show every metric beside the last."""
+    path = f"{output_folder(spark, output_dir)}/{HISTORY}"
+    history = PlainTable.open(spark, path, extended(HISTORY_SCHEMA, fingerprint=TEXT))
+    first, later_rows = read_staging(spark, data_dir), read_later_exports(spark, data_dir)
+
+    # Both have one row per export.
+    found = fingerprints(unpack(later_rows, first, ["export_date"]), ENTITY_TABLES, ["export_date"])
+    current = dict.fromkeys(export_dates(later_rows), "empty") | dict(found.collect())
+    measured = dict(history.read().select(found.columns).distinct().collect())
+
+    if dates := [day for day in current if current[day] != measured.get(day)]:
+        is_due = F.col("export_date").isin(dates)
+        fresh = export_metrics(unpack(later_rows.where(is_due), first, ["export_date"]), dates)
+        noted = fresh.join(literal_frame(spark, list(current.items()), found.schema), "export_date")
+        history = history.replaced(union_all([history.read().where(~is_due), noted])).publish()
     series = Window.partitionBy("dimension", "metric").orderBy("export_date")
-    return history.read().withColumn("previous_value", F.lag("value").over(series))
+    previous = F.lag("value").over(series).alias("previous_value")
+    return history.read().select(*HISTORY_SCHEMA.fieldNames(), previous)
 
 
 def order_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

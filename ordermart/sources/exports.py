@@ -44,10 +44,15 @@ class Staging:
 
 @dataclass(frozen=True)
 class Export:
-    """One delivery of data, under the name by which a warehouse remembers having loaded it."""
+    """One delivery of data, under the name by which a warehouse remembers having loaded it.
+
+    If it comes again with other rows, they are merged on top of the earlier ones, unless it
+    `replaces_earlier`: then its earlier load is taken back first.
+    """
 
     load_id: str
     staging: Staging
+    replaces_earlier: bool = False
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> Staging:
@@ -89,7 +94,8 @@ def first_export(spark: SparkSession, data_dir: str) -> Export:
 
 def later_export(later_rows: DataFrame, first: Staging, day: date) -> Export:
     """The export of one date, whose load id is that date. The filter reaches the scan."""
-    return Export(day.isoformat(), unpack(later_rows.where(F.col("export_date") == day), first))
+    staging = unpack(later_rows.where(F.col("export_date") == day), first)
+    return Export(day.isoformat(), staging, replaces_earlier=True)
 
 
 def export_date_of(load_id: Column) -> Column:

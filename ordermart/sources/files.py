@@ -26,11 +26,25 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength() if file_system.exists(located) else 0
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in name order."""
+    file_system, located = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path in name order that matches a glob pattern, or None."""
     file_system, located = hadoop_path(spark, pattern)
-    matches = file_system.globStatus(located)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = file_system.globStatus(located)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path on the same file system. An existing one is never replaced."""
+    file_system, new = hadoop_path(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(hadoop_path(spark, source)[1], new):
+        raise FileExistsError(f"cannot move {source} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

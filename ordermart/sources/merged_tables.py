@@ -6,7 +6,7 @@ less those that a later journal updated. `compacted` folds the journals back int
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -56,12 +56,15 @@ class MergedTable(VersionedTable):
         return cls(spark=spark, path=path, version=version, definition=definition)
 
     def read(self, *, with_load_id: bool = False, key_filter: KeyFilter = every_key) -> DataFrame:
-        """The rows of this version, optionally with the load that last changed each."""
+        """The rows of this version, optionally with the load that last changed each.
+
+        Versions are matched on the natural key, so a merge can join on it without a second shuffle.
+        """
         parts = self.version.live_parts
         rows = key_filter(self._journal(parts, (INSERTED, UPDATED)))
         if any(part.counts[UPDATED] for part in parts):
             later = key_filter(self._journal(parts, (UPDATED,)))
-            same_key = [rows[name] == later[name] for name in self.definition.primary_key]
+            same_key = [rows[name] == later[name] for name in self.definition.key]
             rows = rows.join(later, [*same_key, rows[VERSION] < later[VERSION]], "left_anti")
         return rows.select(*self.definition.columns, *([LOAD_ID] if with_load_id else []))
 
@@ -78,6 +81,15 @@ class MergedTable(VersionedTable):
         """The number of rows that a merged load had of each outcome."""
         return {part.label: part.counts for part in self.merges()}[load_id]
 
+    def inputs(self, load_id: str) -> Mapping[str, str]:
+        """The fingerprints of the staging tables that a merged load was made from."""
+        return {part.label: part.inputs for part in self.merges()}[load_id]
+
+    def made_from(self, inputs: Mapping[str, str]) -> Self:
+        """A draft that notes these fingerprints with its latest merge."""
+        *earlier, latest = self.version.parts
+        return self._drafted(parts=(*earlier, replace(latest, inputs=inputs)))
+
     def total(self, outcome: str) -> int:
         """The number of rows with this outcome in all merges. The inserted ones make the table."""
         return sum(part.counts[outcome] for part in self.merges())
@@ -108,7 +120,7 @@ class MergedTable(VersionedTable):
         stored = empty_frame(self.spark, schema) if is_full else self.read(key_filter=key_filter)
         rows = merge_rows(stored, proposed, self.definition).withColumn(LOAD_ID, F.lit(load_id))
         if surrogate_key := self.definition.surrogate_key:
-            rows = self._with_former_keys(rows, surrogate_key)
+            rows = self._with_former_keys(rows, surrogate_key, key_filter)
             rows = assign_surrogate_keys(rows, surrogate_key, self.version.last_key)
         return self._with_part(rows.drop(BEFORE) if is_full else rows, load_id, is_full)
 
@@ -119,11 +131,11 @@ class MergedTable(VersionedTable):
         rows = self.read(with_load_id=True).withColumn(OUTCOME, F.lit(INSERTED))
         return self._with_part(rows, label="", is_full=True)
 
-    def _with_former_keys(self, rows: DataFrame, name: str) -> DataFrame:
+    def _with_former_keys(self, rows: DataFrame, name: str, key_filter: KeyFilter) -> DataFrame:
         if not self.version.withdrawn:
             return rows
         key = list(self.definition.key)
-        given_out = self._journal(self.version.withdrawn, ACCEPTED_OUTCOMES)
+        given_out = key_filter(self._journal(self.version.withdrawn, ACCEPTED_OUTCOMES))
         paired = rows.join(given_out.groupBy(*key).agg(F.max(name).alias("_former")), key, "left")
         return paired.withColumn(name, F.coalesce(name, "_former")).drop("_former")
 

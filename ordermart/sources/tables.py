@@ -8,7 +8,7 @@ that lists the table's subfolders is published::
     fact_payment/version=00000001-5f0c19ab/...
     fact_payment/version=00000002-c41d77e0/...
 
-Nothing is ever deleted; subfolders that the newest list does not name are simply not read.
+Nothing is deleted here; subfolders that the newest list does not name are simply not read.
 A table takes one writer at a time.
 """
 
@@ -20,26 +20,16 @@ from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.operators.frames import empty_frame
 from ordermart.schemas.types import TEXT, extended
-from ordermart.sources.files import create_text, last_match, read_text
+from ordermart.sources.files import create_text, last_match, matches, read_text
 from ordermart.sources.parquet import encoding_options
 
 VERSION = "version"
 
-PARQUET = {"format": "parquet"}
-# Standard CSV: a header, quotes doubled inside quotes, and text left as it is.
-CSV = {
-    "format": "csv",
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 @dataclass(frozen=True)
 class Part:
@@ -50,12 +40,14 @@ class Part:
         label: the load or stream batch that it belongs to.
         is_full: whether it holds the whole table, so that earlier parts need not be read.
         counts: numbers of rows, noted while writing.
+        inputs: fingerprints of the rows that it was made from.
     """
 
     folder: str
     label: str
     is_full: bool = False
     counts: Mapping[str, int] = field(default_factory=dict)
+    inputs: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -138,6 +130,13 @@ class VersionedTable:
         pairs = zip_longest(filter(None, self.labels()), labels)
         return self.without({own for own, _ in dropwhile(lambda pair: pair[0] == pair[1], pairs)})
 
+    def as_after(self, label: str | None) -> Self:
+        """For reading: the table as a load left it, or as it is if none is named."""
+        if label is None:
+            return self
+        parts = self.version.parts[: self.labels().index(label) + 1]
+        return replace(self, version=replace(self.version, parts=parts))
+
     def folders(self) -> list[str]:
         """Where the table's rows lie."""
         return [f"{self.path}/{part.folder}" for part in self.version.live_parts]
@@ -150,23 +149,19 @@ class VersionedTable:
         version = replace(self.version, number=self._next_number, **changes)
         return replace(self, version=version, is_draft=True)
 
-    def _write(
-        self, rows: DataFrame, partition_by: Sequence[str], options: Mapping[str, str] = PARQUET
-    ) -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         position = f"{self._next_number:08d}-{len(self.version.parts):06d}"
         folder = f"{VERSION}={position}-{uuid4().hex[:8]}"
         writer = rows.write.options(**encoding_options(rows.schema)).partitionBy(*partition_by)
-        writer.save(f"{self.path}/{folder}", **options)
+        writer.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _scan(
-        self, folders: Iterable[str], schema: StructType, options: Mapping[str, str] = PARQUET
-    ) -> DataFrame:
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         schema = extended(schema, **{VERSION: TEXT})
         if not paths:
             return empty_frame(self.spark, schema)
-        return self.spark.read.load(paths, schema=schema, basePath=self.path, **options)
+        return self.spark.read.load(paths, "parquet", schema, basePath=self.path)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -174,48 +169,51 @@ class PlainTable(VersionedTable):
     """A table without a key, which is either replaced or appended to."""
 
     schema: StructType
-    options: Mapping[str, str]
     partition_by: Sequence[str]
 
     @classmethod
     def open(
-        cls,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition_by: Sequence[str] = (),
-        options: Mapping[str, str] = PARQUET,
+        cls, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> Self:
         """The current version of the table at `path`, which need not exist yet."""
-        return cls(
-            spark=spark,
-            path=path,
-            version=Version.newest(spark, path),
-            schema=schema,
-            options=options,
-            partition_by=partition_by,
-        )
+        newest = Version.newest(spark, path)
+        return cls(spark=spark, path=path, version=newest, schema=schema, partition_by=partition_by)
 
     def read(self) -> DataFrame:
         """The rows of this version."""
         folders = [part.folder for part in self.version.live_parts]
-        return self._scan(folders, self.schema, self.options).select(*self.schema.fieldNames())
+        return self._scan(folders, self.schema).select(*self.schema.fieldNames())
+
+    def unused_folders(self) -> list[str]:
+        """The names of the replaced or unfinished subfolders, which this version does not read."""
+        stored = matches(self.spark, f"{self.path}/{VERSION}=*")
+        names = {path.rpartition("/")[2] for path in stored}
+        return sorted(names - {part.folder for part in self.version.live_parts})
+
+    def all_stored(self) -> DataFrame:
+        """The rows of every subfolder, with `is_current` for those of this version."""
+        current = [part.folder for part in self.version.live_parts]
+        rows = self._scan([*current, *self.unused_folders()], self.schema)
+        is_current = F.concat(F.lit(f"{VERSION}="), VERSION).isin(current)
+        return rows.select(*self.schema.fieldNames(), is_current.alias("is_current"))
 
     def replaced(self, rows: DataFrame, label: str = "") -> Self:
         """A draft that holds just these rows."""
         return self._drafted(parts=(Part(self._write_rows(rows), label, is_full=True),))
 
-    def appended(self, rows: DataFrame, label: str) -> Self:
+    def appended(
+        self, rows: DataFrame, label: str, counts: Mapping[str, int] | None = None
+    ) -> Self:
         """A draft with these rows added. Rows under a label already present are not added again."""
         if self.has(label):
             return self
-        return self._drafted(parts=(*self.version.parts, Part(self._write_rows(rows), label)))
+        part = Part(self._write_rows(rows), label, counts=counts or {})
+        return self._drafted(parts=(*self.version.parts, part))
 
     def _write_rows(self, rows: DataFrame) -> str:
-        return self._write(rows.to(self.schema), self.partition_by, self.options)
+        return self._write(rows.to(self.schema), self.partition_by)
 
 
-def store(rows: DataFrame, path: str, options: Mapping[str, str] = PARQUET) -> PlainTable:
+def store(rows: DataFrame, path: str) -> PlainTable:
     """Publish `rows` at `path` in place of whatever was published there before."""
-    table = PlainTable.open(rows.sparkSession, path, rows.schema, options=options)
-    return table.replaced(rows).publish()
+    return PlainTable.open(rows.sparkSession, path, rows.schema).replaced(rows).publish()

@@ -1,6 +1,6 @@
 """The stored staging tables, which hold the newest export for audit and reprocessing."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Self
 
@@ -13,6 +13,7 @@ from ordermart.schemas.staging import STAGING_TABLES
 from ordermart.schemas.types import BIGINT, TEXT, StagingTable, schema_of
 from ordermart.session import in_parallel
 from ordermart.sources.exports import Staging
+from ordermart.sources.files import hadoop_path
 from ordermart.sources.tables import PlainTable
 
 QUARANTINE_SCHEMA = schema_of(
@@ -32,15 +33,20 @@ class StagingArea:
 
     spark: SparkSession
     root: str
+    _own_folders: list[str] = field(default_factory=list, init=False, compare=False)
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Self:
         """The area under `root`, for readers: a missing export must not look like a clean one."""
         area = cls(spark, root)
-        if not any(area.table(definition).folders() for definition in STAGING_TABLES):
+        if area.is_empty():
             raise FileNotFoundError(f"no export has been staged in {root}")
         return area
 
+    def is_empty(self) -> bool:
+        """Whether no export has been staged."""
+        return not any(self.table(definition).folders() for definition in STAGING_TABLES)
+
     def table(self, definition: StagingTable) -> PlainTable:
         """The published version of a table; empty if it was never loaded."""
         path = f"{self.root}/staging/{definition.name}"
@@ -60,15 +66,28 @@ class StagingArea:
             self.table(definition).read().createOrReplaceTempView(definition.name)
 
     def replace(self, staging: Staging) -> Staging:
-        """Replace all eight tables. None is published before all are written."""
+        """Replace all eight tables. None is published before all are written.
+
+        The copy that this same object wrote before is then removed. One that an earlier run left
+        may still have readers, and stays; `unused_folders` lists those.
+        """
 
         def write(definition: StagingTable) -> PlainTable:
             return self.table(definition).replaced(staging[definition])
 
         drafts = in_parallel(self.spark, [partial(write, table) for table in STAGING_TABLES])
         published = in_parallel(self.spark, [draft.publish for draft in drafts])
+        for folder in self._own_folders:
+            file_system, replaced = hadoop_path(self.spark, folder)
+            file_system.delete(replaced, True)
+        self._own_folders[:] = [folder for draft in drafts for folder in draft.folders()]
         return Staging(lambda definition: published[STAGING_TABLES.index(definition)].read())
 
+    def unused_folders(self) -> list[str]:
+        """The replaced or unfinished copies that are still in storage."""
+        tables = map(self.table, STAGING_TABLES)
+        return [f"{table.path}/{name}" for table in tables for name in table.unused_folders()]
+
 
 def null_cells(table: StagingTable) -> Column:
     """The number of null columns in a row of `table`."""

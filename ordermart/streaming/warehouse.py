@@ -1,11 +1,18 @@
 """Keeping the warehouse current from a stream of later exports.
 
 An export is one load however its rows arrive: a late row may contradict an accepted one, or be
-the order that an earlier item lacked. So rows are kept in an inbox, and a batch has every export
-that it touches, and all later ones, loaded afresh from there. While exports arrive whole and in
-order, that is one load each. Rows keep their surrogate keys when a load is redone.
+the order that an earlier item lacked. So rows are kept in an inbox, and an export that has gained
+rows is loaded afresh from there, with all later ones. Rows keep their surrogate keys when that is
+done.
+
+Doing so for every batch of a large export would cost the square of its size. While the stream works
+off a backlog, rows therefore wait until they are as many as those that have to be merged again with
+them, or until it has caught up. Then at most three times the rows are merged in all.
 """
 
+from collections import Counter
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,39 +21,69 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import month_of
 from ordermart.operators.frames import union_all
 from ordermart.schemas.staging import LATER_EXPORTS_SCHEMA
-from ordermart.schemas.warehouse import WAREHOUSE_TABLES
-from ordermart.sources.exports import (
-    LATER_EXPORTS,
-    Export,
-    Staging,
-    export_dates,
-    first_export,
-    later_export,
-)
+from ordermart.sources.exports import LATER_EXPORTS, Staging, first_export, later_export
 from ordermart.sources.tables import PlainTable
 from ordermart.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
-from ordermart.warehouse.load import Load
+from ordermart.warehouse.load import Load, load_exports
 from ordermart.warehouse.star import Star
 from ordermart.warehouse.store import Warehouse, fact_amounts
 
 
-def merge_batch(warehouse: Warehouse, first: Staging, batch: DataFrame, label: str) -> None:
-    """Bring the warehouse to where loading all rows received so far, export by export, would."""
-    touched = export_dates(batch)
-    if not touched:
-        return
-    path = f"{warehouse.root}/inbox"
-    inbox = PlainTable.open(warehouse.spark, path, LATER_EXPORTS_SCHEMA, ["export_date"])
-    received = inbox.appended(batch, label).publish().read()
-    load_ids = {day: f"{day} {label}" for day in export_dates(received) if day >= touched[0]}
+@dataclass(frozen=True)
+class Inbox:
+    """The rows of later exports received so far, under `<root>/inbox`, and counted by day."""
+
+    warehouse: Warehouse
+    first: Staging
+
+    def receive(self, batch: DataFrame, label: str, *, may_wait: bool) -> None:
+        """Store a batch once, and merge what is waiting unless it may wait and is still little."""
+        counts = {str(day): rows for day, rows in batch.groupBy("export_date").count().collect()}
+        if counts:
+            self._table().appended(batch, label, counts).publish()
+            waiting, merged = self._backlog()
+            if not may_wait:
+                self.merge(since=min(counts))
+            elif _is_worth_merging(waiting, merged):
+                self.merge(since=min(waiting))
+
+    def catch_up(self) -> None:
+        """Merge the rows that are still waiting, and any export that the warehouse has lost."""
+        waiting, merged = self._backlog()
+        warehouse = self.warehouse
+        days = [day for day in self.days() if not warehouse.holds(warehouse.last_load_of(day))]
+        if waiting and not _is_worth_merging(waiting, merged):
+            days += waiting
+        if days:
+            self.merge(since=min(days))
+
+    def merge(self, since: str) -> None:
+        """Bring the warehouse to where loading the exports from a day on, one by one, would."""
+        received, days = self._table().read(), [day for day in self.days() if day >= since]
+        exports = [later_export(received, self.first, date.fromisoformat(day)) for day in days]
+        load_exports(self.warehouse, exports)
+
+    def days(self) -> list[str]:
+        """The dates of the exports received, ascending."""
+        return sorted({day for part in self._table().version.parts for day in part.counts})
+
+    def _backlog(self) -> tuple[Counter, Counter]:
+        """By day: the rows that were waiting when the last batch had come, and the others."""
+        waiting, merged = Counter(), Counter()
+        for part in self._table().version.parts:
+            if waiting and _is_worth_merging(waiting, merged):
+                waiting, merged = Counter(), merged + waiting
+            waiting.update(part.counts)
+        return waiting, merged
+
+    def _table(self) -> PlainTable:
+        path = f"{self.warehouse.root}/inbox"
+        return PlainTable.open(self.warehouse.spark, path, LATER_EXPORTS_SCHEMA, ["export_date"])
+
 
-    # The table that is published last still lists every outdated load that any other table does.
-    loaded = warehouse.table(WAREHOUSE_TABLES[-1]).load_ids()
-    redone_days = tuple(map(str, load_ids))
-    outdated = {each for each in loaded if each.startswith(redone_days)} - set(load_ids.values())
-    for day, load_id in load_ids.items():
-        export = Export(load_id, later_export(received, first, day).staging)
-        Load(warehouse, export, supersedes=outdated).run()
+def _is_worth_merging(waiting: Counter, merged: Counter) -> bool:
+    earliest = min(waiting)
+    return waiting.total() >= sum(rows for day, rows in merged.items() if day >= earliest)
 
 
 def monthly_fact_totals(star: Star) -> DataFrame:
@@ -65,8 +102,11 @@ def stream_warehouse_upsert(
 ) -> DataFrame:
     """Load the first export, merge the stream of later ones, and total both facts by month."""
     warehouse, first = Warehouse.at(spark, output_dir), first_export(spark, data_dir)
-    Load(warehouse, first).run()
-    later_rows = read_stream(spark, data_dir, LATER_EXPORTS, LATER_EXPORTS_SCHEMA, pace)
-    merge = partial(merge_batch, warehouse, first.staging)
-    run_stream(later_rows, merge, f"{warehouse.root}/checkpoints/warehouse", pace)
+    inbox, checkpoint = Inbox(warehouse, first.staging), f"{warehouse.root}/checkpoints/warehouse"
+    Load(warehouse, first, supersedes=inbox.days()).run()
+    rows = read_stream(spark, data_dir, LATER_EXPORTS, LATER_EXPORTS_SCHEMA, pace)
+    run_stream(rows, partial(inbox.receive, may_wait=True), checkpoint, replace(pace, every=None))
+    inbox.catch_up()
+    if pace.every:
+        run_stream(rows, partial(inbox.receive, may_wait=False), checkpoint, pace)
     return monthly_fact_totals(warehouse.star())

@@ -50,13 +50,15 @@ def enforce_constraints(drafts: Collection[MergedTable], load_id: str) -> None:
     Only what this load accepted is read, so the check grows with the export and not with the
     warehouse. That is enough: a new reference has its parent in the same export, the values that
     a stored fact keeps have passed before, and no stored key is inserted again. Surrogate keys
-    come from a counter, so only `full_audit` looks for repeats among them.
+    come from a counter, so only `full_audit` looks for repeats among them. A parent that takes no
+    part in the load, as in a replay, is read whole.
     """
     rows, constraints = {}, declared_constraints(draft.definition for draft in drafts)
     for draft in drafts:
         table = draft.definition
         outcomes = [INSERTED] if table.parents else ACCEPTED_OUTCOMES
-        rows[table.name] = draft.journal(outcomes, [load_id])
+        takes_part = draft.has(load_id)
+        rows[table.name] = draft.journal(outcomes, [load_id]) if takes_part else draft.read()
         if changing := {name: table.parents[name] for name in table.mutable & table.parents.keys()}:
             rows[f"updated {table.name}"] = draft.journal([UPDATED], [load_id])
             constraints += _foreign_keys(f"updated {table.name}", changing)

@@ -31,19 +31,22 @@ def control_totals(warehouse: Warehouse, export: Export) -> DataFrame:
 
 
 def _copies(warehouse: Warehouse, export: Export, step: Step) -> DataFrame:
-    """Per key and `amount`: how many such rows were `staged`, `quarantined` and `loaded`."""
-    source = step.source
+    """For each different row: how often it was `staged`, `quarantined` and `loaded`.
+
+    Only rows that are equal in every column the warehouse keeps can repeat each other. Loaded rows
+    have other columns, so they are told apart by their `amount` alone.
+    """
+    source, load_id = step.source, warehouse.last_load_of(export.load_id)
+    compared = [name for name in source.columns if name not in source.unused]
+    amount = _amount(source).alias("amount")
     places = {
-        "staged": export.staging[source],
-        "quarantined": warehouse.dropped_rows(source, export.load_id),
-        "loaded": warehouse.table(step.table).journal(ACCEPTED_OUTCOMES, [export.load_id]),
+        "staged": export.staging[source].select(*compared, amount),
+        "quarantined": warehouse.dropped_rows(source, load_id).select(*compared, amount),
+        "loaded": warehouse.table(step.table).journal(ACCEPTED_OUTCOMES, [load_id]).select(amount),
     }
-    found = union_all(
-        rows.select(*source.key, _amount(source).alias("amount"), F.lit(place).alias("place"))
-        for place, rows in places.items()
-    )
+    found = union_all(rows.withColumn("place", F.lit(place)) for place, rows in places.items())
     counts = [F.count_if(F.col("place") == place).alias(place) for place in places]
-    return found.groupBy(*source.key, "amount").agg(*counts)
+    return found.groupBy(*compared, "amount").agg(*counts)
 
 
 def _amount(source: StagingTable) -> Column:

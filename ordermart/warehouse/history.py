@@ -163,7 +163,7 @@ def dimension_change_log(
     """Load customers and sellers from every export and return the trail of overwritten values."""
     warehouse, exports = Warehouse.at(spark, output_dir), all_exports(spark, data_dir)
     load_exports(warehouse, exports, [ENTITY_DIMENSIONS[name] for name in LOGGED_DIMENSIONS])
-    return log_dimension_changes(warehouse, [export.load_id for export in exports[1:]]).read()
+    return log_dimension_changes(warehouse, warehouse.table(DIM_CUSTOMER).load_ids()[1:]).read()
 
 
 def dim_customer_history(

@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable, Collection, Sequence
-from functools import partial
+from functools import cache, partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +14,21 @@ from ordermart.operators.merge import ACCEPTED_OUTCOMES, INSERTED, REJECTED
 from ordermart.schemas.types import KeyedTable
 from ordermart.schemas.warehouse import DIM_PRODUCT, LOADED_ORDERS, WAREHOUSE_TABLES
 from ordermart.session import in_parallel
-from ordermart.sources.exports import Export
+from ordermart.sources.exports import Export, Staging
+from ordermart.sources.fingerprints import table_fingerprints
 from ordermart.sources.merged_tables import LOAD_ID, KeyFilter, every_key
-from ordermart.sources.tables import PlainTable
+from ordermart.sources.tables import PlainTable, VersionedTable
+from ordermart.staging.area import StagingArea
 from ordermart.warehouse import audit
+from ordermart.warehouse.load_ids import export_of, revision_id, revision_of
+from ordermart.warehouse.slices import ItemSlices
 from ordermart.warehouse.steps import Step, steps_for
 from ordermart.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+Table = TypeVar("Table", bound=VersionedTable)
+
 # A smaller table is cheaper to shuffle whole than to search for an export's keys first.
 LARGE_TABLE_ROWS = 500_000
 
@@ -29,14 +36,15 @@ LARGE_TABLE_ROWS = 500_000
 class Load:
     """One export on its way into a warehouse.
 
-    Tables that already hold the export's load id are left alone, so running a load again after a
-    stop finishes it. The same rows under a new load id are merged again, which changes nothing.
+    Each table notes fingerprints of the rows that it was loaded from. Tables that already hold the
+    export with these very rows are left alone, so running a load again after a stop finishes it.
+    If any rows have changed, the export is merged again as a new revision, under a new `load_id`.
 
     Args:
         tables: the tables to load; those they refer to are loaded with them.
         strict: fail on a null or conflicting key instead of quarantining its rows.
-        supersedes: loads to take back first from the tables that lack this one, because their
-            exports were incomplete or belong after it.
+        supersedes: exports that belong after this one. They are taken back first from the tables
+            that lack it.
     """
 
     def __init__(
@@ -50,16 +58,33 @@ class Load:
     ) -> None:
         self._warehouse = warehouse
         self._staging = export.staging
-        self._load_id = export.load_id
         self._strict = strict
         steps = steps_for(tables)
+        inputs = {table for step in steps for table in step.inputs}
+        self._fingerprints = cache(partial(table_fingerprints, export.staging, inputs))
         self._drafts = {step.table: warehouse.table(step.table) for step in steps}
-        self._steps = [step for step in steps if not self._drafts[step.table].has(self._load_id)]
+
+        self.load_id = warehouse.last_load_of(export.load_id)
+        if any(map(self._was_loaded_from_other_rows, steps)):
+            self.load_id = revision_id(export.load_id, revision_of(self.load_id) + 1)
+        self._steps = [step for step in steps if not self._drafts[step.table].has(self.load_id)]
+
+        self._outdated = {*supersedes, *([export.load_id] if export.replaces_earlier else [])}
         self._quarantines: dict[KeyedTable, PlainTable] = {}
         for step in self._steps:
-            self._drafts[step.table] = self._drafts[step.table].without(supersedes)
+            self._drafts[step.table] = self._without_outdated(self._drafts[step.table])
             if source := step.source:
-                self._quarantines[step.table] = warehouse.quarantine(source).without(supersedes)
+                self._quarantines[step.table] = self._without_outdated(warehouse.quarantine(source))
+
+    @property
+    def is_needed(self) -> bool:
+        """Whether any table lacked this export, as it is now, when the load was set up."""
+        return bool(self._steps)
+
+    def stage_in(self, area: StagingArea) -> Staging:
+        """Replace the staging tables with the export, and load it from there."""
+        self._staging = area.replace(self._staging)
+        return self._staging
 
     def run(self, stop_after: KeyedTable | None = None) -> None:
         """Load the export. Nothing is published unless every table passes its checks.
@@ -68,13 +93,13 @@ class Load:
         superseded loads are being redone. `stop_after` ends the load between two tables, as a
         crash would, for recovery drills.
         """
-        if not self._steps:
-            log.info("load %s is already in %s", self._load_id, self._warehouse.root)
+        if not self.is_needed:
+            log.info("load %s is already in %s", self.load_id, self._warehouse.root)
             return
         parents = [step for step in self._steps if not step.is_fact]
         facts = [step for step in self._steps if step.is_fact]
         spark = self._warehouse.spark
-        in_parallel(spark, _each(self._merge, parents))
+        in_parallel(spark, [*_each(self._merge, parents), self._fingerprints])
         in_parallel(spark, _each(self._merge, facts) + _each(self._quarantine, parents))
         in_parallel(spark, [self._audit, *_each(self._quarantine, facts)])
 
@@ -82,10 +107,21 @@ class Load:
             self._publish(step)
             if step.table is stop_after:
                 return
+        ItemSlices(self._warehouse).keep_current()
+
+    def _inputs(self, step: Step) -> dict[str, str]:
+        return {table.name: self._fingerprints()[table.name] for table in step.inputs}
+
+    def _was_loaded_from_other_rows(self, step: Step) -> bool:
+        stored = self._drafts[step.table]
+        return stored.has(self.load_id) and stored.inputs(self.load_id) != self._inputs(step)
+
+    def _without_outdated(self, table: Table) -> Table:
+        return table.without({each for each in table.labels() if export_of(each) in self._outdated})
 
     def _accepted(self, parent: KeyedTable) -> DataFrame:
         # Facts are joined to this load's part of each dimension, never to the whole of it.
-        rows = self._drafts[parent].journal(ACCEPTED_OUTCOMES, [self._load_id])
+        rows = self._drafts[parent].journal(ACCEPTED_OUTCOMES, [self.load_id])
         if parent is LOADED_ORDERS:
             return rows.select(parent.columns)
         return rows.select(*parent.key, parent.surrogate_key)
@@ -96,7 +132,7 @@ class Load:
             return every_key
         if step.is_fact:
             keys = self._accepted(LOADED_ORDERS).select("order_id")
-            key_count = self._drafts[LOADED_ORDERS].counts(self._load_id)[INSERTED]
+            key_count = self._drafts[LOADED_ORDERS].counts(self.load_id)[INSERTED]
         else:
             keys = self._staging[step.source].select(*step.table.key)
             key_count = keys.count()
@@ -105,33 +141,34 @@ class Load:
     def _merge(self, step: Step) -> None:
         proposed = step.propose(self._staging, self._accepted)
         stored = self._drafts[step.table]
-        self._drafts[step.table] = stored.merged(proposed, self._load_id, self._key_filter(step))
+        self._drafts[step.table] = stored.merged(proposed, self.load_id, self._key_filter(step))
         if self._strict:
-            audit.refuse_bad_keys(self._drafts[step.table], self._load_id)
+            audit.refuse_bad_keys(self._drafts[step.table], self.load_id)
         if self._strict and step.table is DIM_PRODUCT:
             audit.refuse_ambiguous_translations(self._staging)
 
     def _audit(self) -> None:
         drafts = [draft for table, draft in self._drafts.items() if table in WAREHOUSE_TABLES]
-        audit.enforce_constraints(drafts, self._load_id)
+        audit.enforce_constraints(drafts, self.load_id)
 
     def _quarantine(self, step: Step) -> None:
         draft = self._drafts[step.table]
-        if not draft.counts(self._load_id)[REJECTED]:
+        if not draft.counts(self.load_id)[REJECTED]:
             return
         key = step.source.key
-        reasons = draft.journal([REJECTED], [self._load_id]).select(*key, REASON)
+        reasons = draft.journal([REJECTED], [self.load_id]).select(*key, REASON)
         dropped = lookup(self._staging[step.source], reasons, key, nulls_match=True)
         self._quarantines[step.table] = self._quarantines[step.table].appended(
-            dropped.withColumn(LOAD_ID, F.lit(self._load_id)), self._load_id
+            dropped.withColumn(LOAD_ID, F.lit(self.load_id)), self.load_id
         )
 
     def _publish(self, step: Step) -> None:
         if step.source:
             self._quarantines[step.table].publish()
-        counts = self._drafts[step.table].publish().counts(self._load_id)
+        published = self._drafts[step.table].made_from(self._inputs(step)).publish()
+        counts = published.counts(self.load_id)
         outcomes = ", ".join(f"{count} {outcome}" for outcome, count in counts.items())
-        log.info("load %s published %s: %s", self._load_id, step.table.name, outcomes)
+        log.info("load %s published %s: %s", self.load_id, step.table.name, outcomes)
 
 
 def _each(action: Callable[[Step], None], steps: list[Step]) -> list[Callable[[], None]]:
@@ -151,7 +188,7 @@ def load_exports(
     *,
     strict: bool = False,
 ) -> Warehouse:
-    """Load exports one after the other, skipping what the warehouse already holds.
+    """Load exports one after the other, skipping what the warehouse already holds unchanged.
 
     An export that turns up after newer ones were loaded must not overwrite their values. They are
     taken back and merged again after it, with the surrogate keys that they had given out.

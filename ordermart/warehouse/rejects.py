@@ -8,10 +8,10 @@ from ordermart.operators.joins import prefilter
 from ordermart.operators.keys import REASON, id_and_position
 from ordermart.operators.merge import OUTCOMES, REJECTED
 from ordermart.schemas.staging import ITEMS, PAYMENTS
-from ordermart.schemas.warehouse import DIM_DATE
 from ordermart.sources.exports import all_exports, first_export
 from ordermart.sources.merged_tables import MergedTable
 from ordermart.warehouse.load import load_exports
+from ordermart.warehouse.steps import LOAD_STEPS
 from ordermart.warehouse.store import Warehouse
 
 FACT_SOURCES = {"item": ITEMS, "payment": PAYMENTS}
@@ -32,13 +32,15 @@ def open_rejects(warehouse: Warehouse) -> DataFrame:
     """The keys that were rejected the last time they were sent, which the source must send again.
 
     Loads are numbered from 0. Without a `last_accepted_load` the key is missing from its table;
-    with one, its stored row may be out of date. Null keys name nothing and are left out.
+    with one, its stored row may be out of date. Null keys name nothing and are left out. Orders,
+    which have no table in the star, are listed under `loaded_orders`.
     """
-    tables = [table for table in warehouse.tables() if table.definition is not DIM_DATE]
-    return union_all(_last_verdicts(table) for table in tables).where(F.isnotnull(REASON))
+    tables = [warehouse.table(step.table) for step in LOAD_STEPS if step.source]
+    return union_all(last_verdicts(table) for table in tables).where(F.isnotnull(REASON))
 
 
-def _last_verdicts(table: MergedTable) -> DataFrame:
+def last_verdicts(table: MergedTable) -> DataFrame:
+    """At least the keys that a table ever rejected, with the `reason` of the last load, if any."""
     key = list(table.definition.key)
     ever_rejected = table.journal([REJECTED]).select(key)
     verdicts = prefilter(table.journal(OUTCOMES), ever_rejected, table.total(REJECTED))
@@ -64,7 +66,8 @@ def fact_load_rejects(
     `no_customer`, `no_seller` and `no_product`. Every key that is not listed is a fact row.
     """
     export = first_export(spark, data_dir)
-    return rejected_facts(load_exports(Warehouse.at(spark, output_dir), [export]), export.load_id)
+    warehouse = load_exports(Warehouse.at(spark, output_dir), [export])
+    return rejected_facts(warehouse, warehouse.last_load_of(export.load_id))
 
 
 def quarantine_backlog(

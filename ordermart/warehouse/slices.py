@@ -2,26 +2,27 @@
 
 They do the work of a database's secondary indexes. Each copy is divided into folders, so a lookup
 lists only one of them, and sorted by its column, so Parquet statistics skip most of that folder.
+
+Once they exist, every load appends the rows that it inserted or updated. A fact never changes its
+date, seller or product, so all its versions lie in one slice, and a lookup keeps the latest.
 """
 
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import revenue
-from ordermart.operators.frames import union_all
-from ordermart.operators.merge import INSERTED
+from ordermart.operators.joins import lookup as joined
+from ordermart.operators.joins import prefilter
+from ordermart.operators.merge import INSERTED, UPDATED
 from ordermart.schemas.types import INT, TEXT, extended
-from ordermart.schemas.warehouse import FACT_ORDER_ITEM
+from ordermart.schemas.warehouse import ENTITY_DIMENSIONS, FACT_ORDER_ITEM
 from ordermart.session import in_parallel
-from ordermart.sources.exports import first_export
+from ordermart.sources.merged_tables import MergedTable
 from ordermart.sources.scratch import Scratch
 from ordermart.sources.tables import PlainTable
-from ordermart.warehouse.load import load_exports
-from ordermart.warehouse.star import items_with_natural_ids
 from ordermart.warehouse.store import Warehouse
 
 LOOKUP_COLUMNS = {
@@ -30,13 +31,12 @@ LOOKUP_COLUMNS = {
     "product": "product_id",
 }
 
-# A copy gets more folders as the fact grows, so that a lookup always opens only a few files.
+# A larger load gets more folders, so that a lookup always opens only a few of its files.
 FEWEST_BUCKETS = 16
 ROWS_PER_BUCKET = 50_000_000
 
-SLICE_SCHEMA = extended(
-    FACT_ORDER_ITEM.schema, customer_id=TEXT, seller_id=TEXT, product_id=TEXT, bucket=INT
-)
+SLICE_SCHEMA = extended(FACT_ORDER_ITEM.schema, customer_id=TEXT, seller_id=TEXT, product_id=TEXT)
+_COPY_SCHEMA = extended(SLICE_SCHEMA, load_no=INT, bucket=INT, buckets=INT)
 
 LookupValue = date | str | None
 
@@ -48,68 +48,74 @@ class ItemSlices:
     warehouse: Warehouse
 
     def refresh(self) -> None:
-        """Replace the copies with the fact as it is now."""
-        row_count = self.warehouse.table(FACT_ORDER_ITEM).total(INSERTED)
-        buckets = max(FEWEST_BUCKETS, row_count // ROWS_PER_BUCKET)
-        with Scratch(self.warehouse.spark) as scratch:
-            items = scratch.materialize(items_with_natural_ids(self.warehouse.star()))
-            write = partial(self._write_copy, items, buckets)
-            in_parallel(self.warehouse.spark, [partial(write, lookup) for lookup in LOOKUP_COLUMNS])
-
-    def read(self, lookup: str, value: LookupValue) -> DataFrame:
-        """The facts of one `purchase_date`, `seller` or `product`; ids are the natural ones."""
+        """Write the copies, or add the loads that they lack. Later loads keep them current."""
+        fact = self.warehouse.table(FACT_ORDER_ITEM)
+        copies = [self._copy(lookup).following(fact.load_ids()) for lookup in LOOKUP_COLUMNS]
+        for load_id in fact.load_ids():
+            if not all(copy.has(load_id) for copy in copies):
+                copies = self._extended(copies, fact, load_id)
+
+    def keep_current(self) -> None:
+        """`refresh` the copies if there are any."""
+        if any(self._copy(lookup).version.number for lookup in LOOKUP_COLUMNS):
+            self.refresh()
+
+    def read(self, lookup: str, value: LookupValue, after: str | None = None) -> DataFrame:
+        """The facts of one `purchase_date`, `seller` or `product`, now or `after` a given load.
+
+        Ids are the natural ones. A load that stopped before it reached the copy is read from the
+        fact itself, so the answer is never out of date.
+        """
         column, copy = LOOKUP_COLUMNS[lookup], self._copy(lookup)
-        if not copy.labels():
+        if not copy.version.number:
             raise FileNotFoundError(f"{copy.path} has not been written; call refresh()")
+        fact = self.warehouse.table(FACT_ORDER_ITEM).as_after(after)
+        copy = copy.following(fact.load_ids())
+
         wanted = F.lit(value).cast(SLICE_SCHEMA[column].dataType)
-        bucket = _bucket(wanted, buckets=int(copy.labels()[0]))
-        in_slice = (F.col("bucket") == bucket) & (F.col(column) == wanted)
-        return copy.read().where(in_slice).drop("bucket")
-
-    def totals(self, lookup: str, value: LookupValue) -> DataFrame:
-        """The items, orders and revenue of one slice; no row if it is empty."""
-        totals = self.read(lookup, value).agg(
-            F.lit(lookup).alias("lookup"),
-            F.lit(value).cast("string").alias("lookup_value"),
-            F.count("*").alias("item_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            revenue().alias("revenue"),
-        )
-        return totals.where(F.col("item_count") > 0)
-
-    def greatest_values(self) -> dict[str, LookupValue]:
-        """The latest purchase date and the greatest seller and product id among the facts."""
-        greatest = (F.max(column).alias(lookup) for lookup, column in LOOKUP_COLUMNS.items())
-        return self._copy("seller").read().agg(*greatest).first().asDict()
+        rows = copy.read().where(F.col("bucket") == _bucket(wanted)).drop("bucket", "buckets")
+        if missing := [load_id for load_id in fact.load_ids() if not copy.has(load_id)]:
+            rows = rows.unionByName(self._changes(fact, missing))
+        is_latest = F.col("load_no") == F.max("load_no").over(Window.partitionBy("fact_id"))
+        versions = rows.where(F.col(column) == wanted).withColumn("is_latest", is_latest)
+        latest = versions.where("is_latest") if fact.total(UPDATED) else versions
+        return latest.select(*SLICE_SCHEMA.fieldNames())
 
     def _copy(self, lookup: str) -> PlainTable:
         path = f"{self.warehouse.root}/slices/by_{lookup}"
-        return PlainTable.open(self.warehouse.spark, path, SLICE_SCHEMA, partition_by=["bucket"])
-
-    def _write_copy(self, items: DataFrame, buckets: int, lookup: str) -> None:
-        """Write one copy, labelled with its number of buckets."""
-        column = LOOKUP_COLUMNS[lookup]
-        bucketed = items.withColumn("bucket", _bucket(F.col(column), buckets))
-        # With `fact_id` in the range, the rows of a dominant seller are divided among tasks too.
-        order = ["bucket", column, "fact_id"]
-        ordered = bucketed.repartitionByRange(*order).sortWithinPartitions(*order)
-        self._copy(lookup).replaced(ordered, label=str(buckets)).publish()
-
-
-def _bucket(value: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")
-
-
-def fact_slice_lookups(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **values: LookupValue
-) -> DataFrame:
-    """Store the item fact for selective reads, and total one slice of each kind.
-
-    Choose the slices with `purchase_date=`, `seller=` and `product=`. Each defaults to the
-    greatest value among the facts.
-    """
-    exports = [first_export(spark, data_dir)]
-    slices = ItemSlices(load_exports(Warehouse.at(spark, output_dir), exports, [FACT_ORDER_ITEM]))
-    slices.refresh()
-    chosen = {**slices.greatest_values(), **values}
-    return union_all(slices.totals(lookup, value) for lookup, value in chosen.items())
+        return PlainTable.open(self.warehouse.spark, path, _COPY_SCHEMA, ["bucket", "buckets"])
+
+    def _extended(
+        self, copies: list[PlainTable], fact: MergedTable, load_id: str
+    ) -> list[PlainTable]:
+        def extend(copy: PlainTable, column: str) -> PlainTable:
+            bucketed = items.withColumn("bucket", _bucket(F.col(column)))
+            # With `fact_id` in the range, a dominant seller's rows are divided among tasks too.
+            order = ["bucket", "buckets", column, "fact_id"]
+            ordered = bucketed.repartitionByRange(*order).sortWithinPartitions(*order)
+            return copy.appended(ordered, load_id).publish()
+
+        buckets = max(FEWEST_BUCKETS, _changed_rows(fact, [load_id]) // ROWS_PER_BUCKET)
+        with Scratch(self.warehouse.spark) as scratch:
+            changes = self._changes(fact, [load_id])
+            items = scratch.materialize(changes.withColumn("buckets", F.lit(buckets)))
+            pairs = zip(copies, LOOKUP_COLUMNS.values(), strict=True)
+            return in_parallel(self.warehouse.spark, [partial(extend, *pair) for pair in pairs])
+
+    def _changes(self, fact: MergedTable, load_ids: list[str]) -> DataFrame:
+        """The rows that these loads inserted or updated, with natural ids and their `load_no`."""
+        rows = changed = fact.journal([INSERTED, UPDATED], load_ids)
+        for dimension in ENTITY_DIMENSIONS.values():
+            key = dimension.surrogate_key
+            ids = self.warehouse.table(dimension).journal([INSERTED]).select(key, *dimension.key)
+            needed = prefilter(ids, changed.select(key), _changed_rows(fact, load_ids))
+            rows = joined(rows, needed, key)
+        return rows.select(*SLICE_SCHEMA.fieldNames(), fact.load_number().alias("load_no"))
+
+
+def _changed_rows(fact: MergedTable, load_ids: list[str]) -> int:
+    return sum(counts[INSERTED] + counts[UPDATED] for counts in map(fact.counts, load_ids))
+
+
+def _bucket(value: Column) -> Column:
+    return F.pmod(F.xxhash64(value), "buckets").cast("int")

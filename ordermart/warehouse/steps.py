@@ -19,12 +19,19 @@ class Step:
     Attributes:
         source: the staging table whose rows are quarantined when this step rejects their key.
         is_fact: whether the proposal also takes the orders and dimension rows of its export.
+        also_reads: the other staging tables that the proposal reads itself.
     """
 
     table: KeyedTable
     proposal: Callable[..., DataFrame]
     source: StagingTable | None = None
     is_fact: bool = False
+    also_reads: tuple[StagingTable, ...] = ()
+
+    @property
+    def inputs(self) -> tuple[StagingTable, ...]:
+        """The staging tables that the proposal reads."""
+        return (self.source, *self.also_reads) if self.source else self.also_reads
 
     def propose(self, export: Staging, accepted: AcceptedRows) -> DataFrame:
         """The rows that an export offers this table."""
@@ -32,10 +39,15 @@ class Step:
 
 
 LOAD_STEPS = (
-    Step(warehouse.DIM_DATE, proposals.propose_dates),
+    Step(warehouse.DIM_DATE, proposals.propose_dates, also_reads=(*proposals.CALENDAR_SOURCES,)),
     Step(warehouse.DIM_CUSTOMER, proposals.propose_customers, staging.CUSTOMERS),
     Step(warehouse.DIM_SELLER, proposals.propose_sellers, staging.SELLERS),
-    Step(warehouse.DIM_PRODUCT, proposals.propose_products, staging.PRODUCTS),
+    Step(
+        warehouse.DIM_PRODUCT,
+        proposals.propose_products,
+        staging.PRODUCTS,
+        also_reads=(staging.TRANSLATIONS,),
+    ),
     Step(warehouse.LOADED_ORDERS, proposals.propose_orders, staging.ORDERS),
     Step(warehouse.FACT_ORDER_ITEM, proposals.propose_items, staging.ITEMS, is_fact=True),
     Step(warehouse.FACT_PAYMENT, proposals.propose_payments, staging.PAYMENTS, is_fact=True),

@@ -25,6 +25,7 @@ from ordermart.sources.exports import read_staging
 from ordermart.sources.merged_tables import LOAD_ID, MergedTable
 from ordermart.sources.scratch import output_folder
 from ordermart.sources.tables import PlainTable
+from ordermart.warehouse.load_ids import export_of, revision_id, revision_of
 from ordermart.warehouse.star import Star, StarViews
 
 LOAD_HISTORY_SCHEMA = schema_of(
@@ -85,9 +86,15 @@ class Warehouse:
         """Whether a load has been published in all tables."""
         return all(table.has(load_id) for table in self.tables())
 
-    def star(self) -> Star:
-        """The published facts and dimensions, for reports."""
-        return Star(lambda definition: self.table(definition).read())
+    def last_load_of(self, export_name: str) -> str:
+        """The load id of an export's newest revision in any table; its first if it has none."""
+        load_ids = {load_id for table in self.tables() for load_id in table.load_ids()}
+        own = [revision_of(load_id) for load_id in load_ids if export_of(load_id) == export_name]
+        return revision_id(export_name, max(own, default=0))
+
+    def star(self, after: str | None = None) -> Star:
+        """The published facts and dimensions for reports, now or `after` a given load."""
+        return Star(lambda definition: self.table(definition).as_after(after).read())
 
     def create_views(self) -> None:
         """Make the published tables available to `spark.sql` under their names."""
@@ -101,13 +108,9 @@ class Warehouse:
 
     def summary(self) -> DataFrame:
         """Each table's `row_count` and, for the facts, total `amount`, read from what is stored."""
-        star, amounts = self.star(), fact_amounts()
+        star = self.star()
         return union_all(
-            star[table].agg(
-                F.lit(table.name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                amounts.get(table, F.lit(None).cast(MONEY_TOTAL)).alias("amount"),
-            )
+            star[table].agg(F.lit(table.name).alias("table_name"), *_size_and_amount(table))
             for table in WAREHOUSE_TABLES
         )
 
@@ -128,6 +131,32 @@ class Warehouse:
         return literal_frame(self.spark, rows, LOAD_HISTORY_SCHEMA)
 
 
+def changes_between(before: Star, after: Star) -> DataFrame:
+    """Per table: the keys `inserted`, `updated` and `renumbered`, its `row_count` and `amount`.
+
+    Unlike `Warehouse.load_history`, this compares the stored rows themselves.
+    """
+    frames = []
+    for table in WAREHOUSE_TABLES:
+        values = F.struct(*(name for name in table.columns if name != table.surrogate_key))
+        number = F.col(table.primary_key[0])
+        old = before[table].select(*table.key, values.alias("_values"), number.alias("_number"))
+        totals = [
+            F.lit(table.name).alias("table_name"),
+            F.count_if(F.isnull("_values")).alias("inserted"),
+            F.count_if(F.col("_values") != values).alias("updated"),
+            F.count_if(F.col("_number") != number).alias("renumbered"),
+            *_size_and_amount(table),
+        ]
+        frames.append(after[table].join(old, list(table.key), "left").agg(*totals))
+    return union_all(frames)
+
+
+def _size_and_amount(table: KeyedTable) -> list[Column]:
+    amount = fact_amounts().get(table, F.lit(None).cast(MONEY_TOTAL))
+    return [F.count("*").alias("row_count"), amount.alias("amount")]
+
+
 def open_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Star:
     """The star stored in `warehouse_dir`, or without one, views over the export in `data_dir`."""
     if warehouse_dir is None:

@@ -29,6 +29,8 @@ def root(spark, tmp_path_factory):
         ("inspect", ["constraints"], "|foreign_key|raw_orders.customer_id|0|"),
         ("history", [], "|fact_payment|1|0|0|0|1|0|"),
         ("rejects", [], "|times_rejected|"),
+        ("replay", [], "|outcome|"),
+        ("unused", [], "/report_archive|0|"),
         ("sql", ["SELECT seller_city FROM raw_sellers"], "|portoazul|"),
         ("audit", [], "|unique|fact_payment(payment_id)|0|"),
         ("compact", [], "|fact_order_item|1|12.00|"),
@@ -40,9 +42,9 @@ def test_commands_on_a_loaded_warehouse(root, capsys, command, arguments, shown)
     assert shown in capsys.readouterr().out.replace(" ", "")
 
 
-def test_a_strict_monitor_fails_on_missed_targets(root, messy_dir):
+def test_a_strict_monitor_fails_on_missed_targets(spark, output_dir, messy_dir):
     with pytest.raises(SystemExit, match="targets missed: .*price>0"):
-        main(["monitor", root, "--data-dir", messy_dir, "--strict"])
+        main(["monitor", output_dir, "--data-dir", messy_dir, "--strict"])
 
 
 def test_a_result_can_be_saved(spark, root, output_dir):

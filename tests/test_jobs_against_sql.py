@@ -16,8 +16,8 @@ from ordermart.analytics import (
 from ordermart.plain_sql import plain_sql
 from ordermart.plans import drills, loads, monitoring
 from ordermart.quality import details, drift, monitor, reconciliation, trends
-from ordermart.staging import load, records
-from ordermart.warehouse import controls, gate, history, rejects, slices, tables
+from ordermart.staging import load, records, retention
+from ordermart.warehouse import controls, gate, history, lookups, rejects, replay, tables
 from tests.helpers import assert_matches_sql
 
 STAR_REPORTS = [
@@ -38,6 +38,7 @@ STAR_REPORTS = [
 
 EXPORT_JOBS = [
     (load.staging_load, "staging", "file_report"),
+    (retention.staging_retention, "staging", "retained_rows"),
     (records.csv_reviews_typed, "staging", "typed_reviews"),
     (records.csv_order_items_typed, "staging", "typed_items"),
     (records.csv_malformed_records, "staging", "malformed_records"),
@@ -75,26 +76,31 @@ FIRST_LOAD_JOBS = [
     (loads.warehouse_build, "plans", "first_load_summary"),
     (rejects.fact_load_rejects, "warehouse", "rejected_facts"),
     (controls.load_control_totals, "warehouse", "control_totals"),
-    (slices.fact_slice_lookups, "warehouse", "greatest_slices"),
+    (lookups.fact_slice_lookups, "warehouse", "greatest_slices"),
     (monitoring.quality_monitor_run, "quality", "all_metrics"),
     (drills.warehouse_rerun, "plans", "rerun_comparison"),
 ]
 
-ALL_LOADS_JOBS = [
-    (drills.warehouse_restart_after_stop, "plans", "final_summary"),
-    (loads.warehouse_incremental_load, "plans", "load_history"),
+UPSERT_JOBS = [
     (tables.dim_date_upsert, "warehouse", "merged_dates"),
     (tables.dim_customer_upsert, "warehouse", "merged_customers"),
     (tables.dim_seller_upsert, "warehouse", "merged_sellers"),
     (tables.dim_product_upsert, "warehouse", "merged_products"),
     (tables.fact_order_item_upsert, "warehouse", "merged_items"),
     (tables.fact_payment_upsert, "warehouse", "merged_payments"),
+]
+
+ALL_LOADS_JOBS = [
+    (drills.warehouse_restart_after_stop, "plans", "final_summary"),
+    (loads.warehouse_incremental_load, "plans", "load_history"),
+    *UPSERT_JOBS,
     (history.dimension_change_log, "warehouse", "dimension_changes"),
     (history.dim_customer_history, "warehouse", "customer_versions"),
     (rejects.quarantine_backlog, "warehouse", "open_rejects"),
     (restatement.monthly_ticket_restatement, "analytics", "ticket_restatements"),
     (categories.category_revenue_after_exports, "analytics", "merged_category_revenue"),
     (drills.warehouse_compaction, "plans", "compaction_comparison"),
+    (replay.quarantine_replay, "warehouse", "replayed_facts"),
 ]
 
 
@@ -132,6 +138,11 @@ def test_report_on_stored_warehouse(spark, data_dir, first_load_dir, job, packag
     assert_matches_sql(result, data_dir, plain_sql(package, statement))
 
 
+@each_of(UPSERT_JOBS)
+def test_upsert_into_a_fresh_folder(spark, messy_dir, job, package, statement):
+    assert_matches_sql(job(spark, messy_dir), messy_dir, plain_sql(package, statement))
+
+
 @each_of(ALL_LOADS_JOBS)
 def test_job_on_all_loads(spark, data_dir, all_loads_dir, job, package, statement):
     result = job(spark, data_dir, all_loads_dir)

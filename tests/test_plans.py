@@ -1,17 +1,22 @@
 """Properties of the physical plans that large inputs depend on."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.analytics import buyers, delivery, products, revenue, sellers
-from ordermart.operators.joins import lookup
+from ordermart.analytics import buyers, categories, delivery, products, revenue, sellers
+from ordermart.operators.joins import counted_lookup, lookup, prefilter
+from ordermart.operators.merge import merge_rows
+from ordermart.plain_sql import plain_sql
 from ordermart.quality import details, metrics, monitor, reconciliation
 from ordermart.schemas.staging import SELLERS
 from ordermart.schemas.types import TIMESTAMP
-from ordermart.schemas.warehouse import FACT_ORDER_ITEM
+from ordermart.schemas.warehouse import FACT_ORDER_ITEM, FACT_PAYMENT
 from ordermart.sources.exports import Staging, all_exports, read_staging
+from ordermart.sources.merged_tables import MergedTable
 from ordermart.warehouse.star import StarViews
-from tests.helpers import assert_same_rows, physical_plan, settings
+from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan, settings
 
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Spark's byte limits, scaled down with the data. It splits a hot key between the tasks that wrote
@@ -75,6 +80,54 @@ def test_a_hot_order_customer_seller_and_product_are_all_split(spark, capsys):
     assert (final_plan.count("Join(skew=true)"), final_plan.count("Join")) == (4, 5)
 
 
+def test_a_dominant_seller_is_split_by_its_count_without_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr("ordermart.operators.joins.ROWS_PER_SALT", 200)
+    seller = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 4 == 1, F.col("id") % 500)
+    items = spark.range(20_000).withColumn("seller", seller)
+    shops = spark.range(500).select(F.col("id").alias("seller"), F.col("id").alias("sk"))
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, LARGE_TABLES | fixed_plan):
+        joined = counted_lookup(items, shops, ["seller"], ["id"], items)
+        tasks = joined.where("seller <=> sk").groupBy(F.spark_partition_id()).count()
+        sizes = [task["count"] for task in tasks.collect()]
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 3000
+
+
+def test_salting_by_count_changes_no_fact(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr("ordermart.operators.joins.ROWS_PER_SALT", 2)
+    statement = plain_sql("analytics", "top_categories")
+    assert_matches_sql(categories.top_categories_by_revenue(spark, messy_dir), messy_dir, statement)
+
+
+def test_top_categories_read_the_products_once(spark, sample_dir, capsys):
+    plan = physical_plan(categories.top_categories_by_revenue(spark, sample_dir), capsys)
+    assert plan.count("raw_products.parquet") == 1
+
+
+def test_a_large_merge_shuffles_the_stored_fact_once_after_a_filter(
+    spark, output_dir, monkeypatch, capsys
+):
+    def payments(count, value):
+        key = {"order_id": F.col("id").cast("string"), "payment_sequential": F.col("id") % 2}
+        rows = spark.range(count).withColumns({**key, "payment_value": F.lit(value)})
+        return rows.to(FACT_PAYMENT.schema).drop("payment_id")
+
+    fact = MergedTable.open(spark, output_dir, FACT_PAYMENT)
+    fact = fact.merged(payments(5000, 1), "1").merged(payments(50, 2), "2")
+    monkeypatch.setattr("ordermart.operators.joins.BROADCAST_KEY_LIMIT", 10)
+    export = payments(100, 2)
+    stored = fact.read(key_filter=partial(prefilter, keys=export.select("order_id"), key_count=100))
+    with settings(spark, LARGE_TABLES):
+        merged = merge_rows(stored, export, FACT_PAYMENT)
+        plan = physical_plan(merged, capsys)
+    # One shuffle each for the export, the stored rows and their updates.
+    assert plan.count("hashpartitioning(order_id") == 3
+    assert "hashpartitioning(payment_id" not in plan
+    assert stored.count() < 250
+    assert_same_rows(merged.groupBy("outcome").count(), [("unchanged", 50), ("updated", 50)])
+
+
 def test_validity_scans_each_table_once_and_only_the_tested_columns(spark, sample_dir, capsys):
     plan = physical_plan(metrics.validity(read_staging(spark, sample_dir)), capsys)
     assert plan.count("ReadSchema") == 4

@@ -4,7 +4,6 @@ import csv
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 from ordermart.plain_sql import plain_sql
 from ordermart.quality import details, drift, prices
@@ -41,7 +40,7 @@ def test_the_monitor_writes_plain_csv_and_replaces_an_earlier_run(spark, messy_d
         run_monitor(staging, StarViews(staging), reports)
 
     def lines(name):
-        (file,) = Path(reports.folder(name)).glob("*.csv")
+        (file,) = (tmp_path / "output" / "reports" / name).rglob("*.csv")
         return list(csv.reader(file.read_text("utf-8").splitlines()))
 
     assert lines("consistency") == [

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from ordermart.analytics.restatement import refresh_monthly_tickets
 from ordermart.plain_sql import plain_sql
-from ordermart.schemas.warehouse import FACT_ORDER_ITEM, FACT_PAYMENT
+from ordermart.schemas.warehouse import DIM_SELLER, FACT_ORDER_ITEM, FACT_PAYMENT
 from ordermart.sources.tables import VersionedTable
 from ordermart.streaming.orders import stream_overdue_orders
 from ordermart.streaming.quality import stream_payment_reconciliation, stream_validity_monitor
@@ -88,6 +88,17 @@ def test_a_late_contradiction_takes_a_fact_back_and_leaves_other_keys(spark, tmp
     assert refresh_monthly_tickets(warehouse).read().isEmpty()
 
 
+def test_an_export_in_many_files_is_merged_a_linear_number_of_rows(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path)
+    for n in range(7):
+        add_file(data_dir, "later_exports", as_export(EXPORT_DAY, raw_sellers=[(f"s{n}",)]))
+    stream_warehouse_upsert(spark, data_dir, output_dir, FILE_BY_FILE)
+    sellers = Warehouse(spark, output_dir).table(DIM_SELLER)
+    attempts = [*sellers.version.withdrawn, *sellers.merges()[1:]]
+    assert [part.counts["inserted"] for part in attempts] == [1, 2, 4, 7]
+    assert sellers.read().count() == 7
+
+
 def test_a_late_contradiction_brings_an_older_state_back(spark, tmp_path, output_dir):
     due = datetime(2025, 1, 3)
     shipped = ("o", "c", "shipped", None, None, None, None, due)

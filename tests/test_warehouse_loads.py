@@ -21,10 +21,12 @@ from ordermart.staging.area import StagingArea
 from ordermart.warehouse import proposals
 from ordermart.warehouse.audit import ConstraintError
 from ordermart.warehouse.controls import control_totals
-from ordermart.warehouse.gate import LARGEST_COUNT, strict_load_gate
+from ordermart.warehouse.gate import strict_load_gate
 from ordermart.warehouse.history import dimension_change_log
 from ordermart.warehouse.load import Load
-from ordermart.warehouse.slices import FEWEST_BUCKETS, ItemSlices, fact_slice_lookups
+from ordermart.warehouse.lookups import fact_slice_lookups
+from ordermart.warehouse.rejects import quarantine_backlog
+from ordermart.warehouse.slices import FEWEST_BUCKETS, ItemSlices
 from ordermart.warehouse.store import Warehouse, open_star
 from ordermart.warehouse.tables import fact_order_item_upsert
 from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan
@@ -175,6 +177,24 @@ def test_control_totals_show_rows_and_money_that_went_missing(spark, warehouse,
     assert_same_rows(unaccounted(), [("raw_payments", 1, Decimal("12.00"))])
 
 
+def test_control_totals_do_not_take_a_lost_differing_row_for_a_repeat(spark, warehouse, sale_dir):
+    warehouse_build(spark, sale_dir, warehouse.root)
+    add_file(sale_dir, "raw_customers", [("c", "someone else"), *one_sale()["raw_customers"]])
+    totals = control_totals(warehouse, first_export(spark, sale_dir))
+    counts = totals.where("table_name = 'raw_customers'").select("heading", "row_count")
+    expected = {"staged": 3, "repeated": 1, "quarantined": 0, "loaded": 1, "unaccounted": 1}
+    assert dict(counts.collect()) == expected
+
+
+def test_a_conflicting_order_stays_in_the_backlog_until_it_is_repaired(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path, raw_orders=[("o", "c"), ("o", "other")])
+    backlog = quarantine_backlog(spark, data_dir, warehouse.root)
+    assert_same_rows(backlog, [("loaded_orders", "o", None, "conflicting_rows", 1, 0, None)])
+
+    add_file(data_dir, "later_exports", as_export(date(2025, 1, 8), raw_orders=[("o", "c")]))
+    assert quarantine_backlog(spark, data_dir, warehouse.root).isEmpty()
+
+
 def test_slices_get_more_folders_as_the_fact_grows(spark, warehouse, tmp_path, monkeypatch):
     sellers = [(f"s{n}",) for n in range(60)]
     items = [("o", n, "p", f"s{n}") for n in range(60)]
@@ -211,5 +231,5 @@ def test_the_gate_counts_a_join_that_is_too_large_to_build(spark, tmp_path):
     report = strict_load_gate(spark, write_tables(tmp_path, **repeated))
     assert_same_rows(
         report.where("would_abort").select("table_name", "proposed_rows", "repeated_keys"),
-        [("fact_order_item", LARGEST_COUNT, 1), ("fact_payment", 7000**2, 1)],
+        [("fact_order_item", None, 1), ("fact_payment", 7000**2, 1)],
     )
