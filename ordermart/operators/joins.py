@@ -132,6 +132,15 @@ def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     return rows.join(words, [word == F.col("_word"), has_bits], "semi")
 
 
+def semi_join(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The `rows` whose integer key is among the stored ones. Few others or none are shuffled."""
+    (key,), key_count = stored_keys.columns, stored_keys.count()
+    keys = stored_keys.select(F.col(key).cast(rows.schema[key].dataType))
+    if key_count <= BROADCAST_KEY_LIMIT:
+        return rows.join(F.broadcast(keys), key, "semi")
+    return prefilter(rows, keys, key_count).join(keys, key, "semi")
+
+
 def blocked_join(
     probes: DataFrame, members: DataFrame, on: Sequence[str], block_rows: int = 256
 ) -> DataFrame:

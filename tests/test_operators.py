@@ -21,6 +21,7 @@ from ordermart.operators.joins import (
     lookup,
     prefilter,
     salted_lookup,
+    semi_join,
 )
 from ordermart.operators.keys import resolve_keys
 from ordermart.operators.measures import duplicate_count
@@ -96,6 +97,13 @@ def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark, monkeypatch)
     assert len(kept) < 1400
 
 
+@pytest.mark.parametrize("limit", [10, 1000])
+def test_a_semi_join_is_exact_with_few_or_many_keys(spark, monkeypatch, limit):
+    monkeypatch.setattr("ordermart.operators.joins.BROADCAST_KEY_LIMIT", limit)
+    keys = spark.range(0, 9000, 30).select(F.col("id").cast("int"))
+    assert_same_rows(semi_join(spark.range(9000), keys), keys)
+
+
 def test_blocked_join_makes_each_pair_once(spark):
     rows = [(key, n) for key, size in [("a", 11), ("b", 1)] for n in range(size)]
     probes, members = (frame(spark, rows, f"key string, {n} int") for n in "xy")
