@@ -81,7 +81,7 @@ def _distinct_sets(texts: DataFrame, join: JaccardJoin, scratch: Scratch) -> tup
     numbered = {"set_id": F.monotonically_increasing_id(), "size": F.size("shingles").cast("long")}
     sets = scratch.materialize(shingled.withColumns(numbered))
     copies = lookup(digested.drop("text"), sets.select("digest", "node"), "digest")
-    return sets, copies.select("doc_id", "node")
+    return sets, scratch.materialize(copies.select("doc_id", "node"))
 
 
 def _prefixes(sets: DataFrame, join: JaccardJoin, scratch: Scratch) -> DataFrame:
@@ -144,12 +144,13 @@ def _links_of_strays(
     strays = scratch.materialize(lookup(members, largest, ["cell", "node"], "anti"))
 
     query_blocks = _block_counts(strays, join, "query_blocks")
-    tiles = tiled(lookup(strays, query_blocks, "cell"), lookup(members, query_blocks, "cell"), "set_id")
+    queries, members = (lookup(side, query_blocks, "cell") for side in (strays, members))
+    tiles = scratch.materialize(tiled(queries, members, "set_id"))
     return _search(_with_shingles(tiles, sets), ["cell", *TILE], join.percent, among_queries=False)
 
 
-def _with_shingles(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    return rows.join(sets.select("set_id", "shingles"), "set_id")
+def _with_shingles(stored: DataFrame, sets: DataFrame) -> DataFrame:
+    return broadcast_if_few(stored).join(sets.select("set_id", "shingles"), "set_id")
 
 
 def _search(rows: DataFrame, block: list[str], percent: int, among_queries: bool) -> DataFrame:

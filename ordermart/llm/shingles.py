@@ -33,6 +33,7 @@ _PORTION_BYTES = 4 * 2**20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _PARCEL = "bucket long, ids array<long>, sent array<int>, sizes array<int>, fingerprints binary"
+_REPLY = "lot long, ids array<long>, sizes array<int>, unique array<int>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -89,12 +90,11 @@ def count_shingles(texts: DataFrame, width: int, bucket_bytes: int = BUCKET_BYTE
                 sets = shingle_sets(batch["text"][rows], width)
                 yield from _parcels(batch["doc_id"][rows].to_numpy(), sets, bucket_bits)
 
-    buckets = texts.mapInArrow(pack, _PARCEL).groupBy("bucket")
-    tallies = buckets.applyInArrow(_tally, "doc_id long, size int, unique int")
-    return tallies.groupBy("doc_id").agg(
-        F.max("size").cast("long").alias("n_shingles"),
-        F.when(F.count("size") == 1, F.sum("unique")).otherwise(0).alias("unique"),
-    )
+    def reply(bucket: pa.Table) -> pa.Table:
+        return _in_lots(_tally(bucket), lot_bits=max(bucket_bits - 2, 1))
+
+    replies = texts.mapInArrow(pack, _PARCEL).groupBy("bucket").applyInArrow(reply, _REPLY)
+    return replies.groupBy("lot").applyInArrow(_totals, "doc_id long, n_shingles long, unique long")
 
 
 def _parcels(ids: np.ndarray, sets: list[np.ndarray], bucket_bits: int) -> Iterator[pa.RecordBatch]:
@@ -145,11 +145,29 @@ def _tally(bucket: pa.Table) -> pa.Table:
     sharers = senders[keys[~_is_alone(keys >> 32)].astype(np.uint32)]
     sharers, shared = np.unique(sharers, return_counts=True)
 
-    names = ["doc_id", "size", "unique"]
+    names = ["ids", "sizes", "unique"]
     found = [sharers, pa.nulls(len(sharers), pa.int32()), -shared.astype(np.int32)]
     return pa.concat_tables([pa.table([ids, sizes, sent], names), pa.table(found, names)])
 
 
+def _in_lots(tallies: pa.Table, lot_bits: int) -> pa.Table:
+    """Pack the rows again, by a hash of their document. Every bucket may have one for each."""
+    lots = (tallies["ids"].to_numpy().view(np.uint64) * _MULTIPLIER >> 64 - lot_bits).view(np.int64)
+    order = np.argsort(lots)
+    borders, rows = run_borders(lots[order]), tallies.take(order)
+    packed = {name: as_lists(rows[name].combine_chunks(), borders) for name in rows.column_names}
+    return pa.table({"lot": lots[order[borders[:-1]]], **packed})
+
+
+def _totals(lot: pa.Table) -> pa.Table:
+    rows = pa.table({name: pc.list_flatten(lot[name]) for name in ("ids", "sizes", "unique")})
+    sums = [("sizes", "max"), ("sizes", "count"), ("unique", "sum")]
+    totals = rows.group_by("ids", use_threads=False).aggregate(sums)
+    unique = pc.if_else(pc.equal(totals["sizes_count"], 1), totals["unique_sum"], 0)
+    n_shingles = totals["sizes_max"].cast(pa.int64())
+    return pa.table({"doc_id": totals["ids"], "n_shingles": n_shingles, "unique": unique})
+
+
 def _is_alone(ordered: np.ndarray) -> np.ndarray:
     differs = np.ones(len(ordered) + 1, bool)
     np.not_equal(ordered[1:], ordered[:-1], out=differs[1:-1])
