@@ -1,4 +1,4 @@
-"""What the similarity joins share: comparing in blocks of bounded size, and naming linked groups."""
+"""What the similarity joins share: comparing in blocks of bounded size, and naming groups."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,18 +22,18 @@ def tiled(queries: DataFrame, members: DataFrame, row_id: str) -> DataFrame:
     def every(side: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1))
 
-    asking = queries.withColumn("query_block", own("query")).withColumn("member_block", every("member"))
-    asked = members.withColumn("query_block", every("query")).withColumn("member_block", own("member"))
-    both = asking.withColumn("is_query", F.lit(True)).unionByName(
-        asked.withColumn("is_query", F.lit(False))
-    )
+    def placed(rows: DataFrame, side: str, other: str) -> DataFrame:
+        dealt = rows.withColumns({f"{side}_block": own(side), "is_query": F.lit(side == "query")})
+        return dealt.withColumn(f"{other}_block", every(other))
+
+    both = placed(queries, "query", "member").unionByName(placed(members, "member", "query"))
     return both.drop("query_blocks", "member_blocks")
 
 
 def with_component_ids(rows: DataFrame, id_column: str, links: DataFrame) -> DataFrame:
-    """Add `component_id`: the smallest id that the two-column `links` lead to, the row's own included."""
+    """Add `component_id`: the smallest of a row's id and all that two-column `links` lead to."""
     components = connected_components(links)
     smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
-    named = lookup(components, smallest, "component")
-    found = lookup(rows, named.select(F.col("node").alias(id_column), "component_id"), id_column, "left")
+    named = lookup(components, smallest, "component").select("node", "component_id")
+    found = lookup(rows, named.withColumnRenamed("node", id_column), id_column, "left")
     return found.withColumn("component_id", F.coalesce("component_id", id_column))

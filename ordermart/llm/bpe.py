@@ -23,7 +23,9 @@ LEAF_LENGTH = 2**16
 _IDS = StructField("ids", ArrayType(IntegerType()))
 
 
-def encode_documents(documents: DataFrame, bpe: ByteBpe, leaf_length: int = LEAF_LENGTH) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, bpe: ByteBpe, leaf_length: int = LEAF_LENGTH
+) -> DataFrame:
     """For each row of `doc_id` and `text`: `doc_id` and the `ids` of the whole text.
 
     Null and empty texts have no ids, and repeated rows each get theirs. The string of a special

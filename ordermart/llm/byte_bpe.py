@@ -50,8 +50,8 @@ class ByteBpe:
         byte_of = {b if b in _VISIBLE_BYTES else next(stand_ins): b for b in range(256)}
         tokens = [b""] * (max(ids.values()) + 1)
         for name, number in ids.items():
-            is_special = name in specials
-            tokens[number] = name.encode() if is_special else name.translate(byte_of).encode("latin-1")
+            spelled = name.encode() if name in specials else bytes(map(byte_of.get, map(ord, name)))
+            tokens[number] = spelled
         return cls(definition, tokens, specials)
 
     def __reduce__(self) -> tuple:
@@ -117,7 +117,9 @@ class ByteBpe:
         """The same merges, ranked by the ids that they make: five times as fast on words."""
         special = set(self._specials.values())
         ranks = {token: n for n, token in enumerate(self._tokens) if token and n not in special}
-        return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "quick", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
 
     @cached_property
     def _library(self) -> Tokenizer:

@@ -1,4 +1,4 @@
-"""Character n-grams of many texts at once, with working memory that does not follow their length."""
+"""Character n-grams of many texts at once, in windows whose size does not follow theirs."""
 
 import unicodedata
 from collections.abc import Iterator, Sequence
@@ -52,7 +52,7 @@ class CharacterStream:
 
 
 def add_to_runs(totals: np.ndarray, borders: np.ndarray, start: int, values: np.ndarray) -> None:
-    """Add the values of a window to the totals of the runs, none of them empty, that they lie in."""
+    """Add the values of a window to the totals of the runs that they lie in. No run is empty."""
     first = np.searchsorted(borders, start, side="right") - 1
     last = np.searchsorted(borders, start + len(values))
     starts = np.maximum(borders[first:last] - start, 0)

@@ -34,7 +34,7 @@ class DivergenceRules:
 
     Under `least_words`, or with over `most_repeated_percent` of its words in repeats, it fails
     outright. Otherwise it fails if a distance is over its limit by more than chance explains at its
-    length. A language has a reference once `least_reference_documents` distinct documents get that far.
+    length. A language has a reference if `least_reference_documents` different ones get that far.
     """
 
     least_words: int = 50
@@ -127,8 +127,8 @@ def _profiles(texts: DataFrame, rules: DivergenceRules) -> DataFrame:
         F.col("word_chars") - F.length(marked),
         *(F.regexp_count(marked, F.lit(pattern)) for pattern in MARKED_CLASSES),
     )
-    others = [F.array_size(F.array_remove(short, F.get("common", n))) for n in range(rules.common_words)]
-    common = F.array(*(F.size(short) - other for other in others))
+    others = [F.array_remove(short, F.get("common", n)) for n in range(rules.common_words)]
+    common = F.array(*(F.size(short) - F.array_size(other) for other in others))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.most_repeated_percent * n_words
     binned = reduced.withColumns({"character_counts": characters, "word_counts": common})
     return binned.select(

@@ -52,7 +52,9 @@ class InvertedIndex:
         found = self._postings[np.searchsorted(self._postings[:-1], postings)]
         return np.count_nonzero(found == postings)
 
-    def _merge_skip(self, lists: np.ndarray, least: int, wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+    def _merge_skip(
+        self, lists: np.ndarray, least: int, wanted: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
         """Each wanted set that is on at `least` so many of the lists, and on how many."""
         members, heap = self._members, []
         starts, ends = self._borders[lists].tolist(), self._borders[lists + 1].tolist()
@@ -81,7 +83,11 @@ class InvertedIndex:
 
 
 def spanning_links(
-    sets: Sequence[np.ndarray], groups: np.ndarray, query_count: int, first_member: int, percent: int
+    sets: Sequence[np.ndarray],
+    groups: np.ndarray,
+    query_count: int,
+    first_member: int,
+    percent: int,
 ) -> list[tuple[int, int]]:
     """Pairs of `groups` that, followed through, join all those whose sets are similar.
 
@@ -93,7 +99,8 @@ def spanning_links(
     for query in range(query_count):
         # With overlap o, the Jaccard similarity of sizes a and b is o / (a + b - o).
         required = -(-percent * (index.sizes + index.sizes[query]) // (100 + percent))
-        wanted = (required <= np.minimum(index.sizes, index.sizes[query])) & (joined != joined[query])
+        is_possible = required <= np.minimum(index.sizes, index.sizes[query])
+        wanted = is_possible & (joined != joined[query])
         wanted[: max(query + 1, first_member)] = False
         for match in index.search(query, required, wanted):
             links.append((groups[query], groups[match]))

@@ -46,7 +46,9 @@ class CosineSearch:
     block_rows: int = 2048
 
 
-def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, search: CosineSearch = CosineSearch()
+) -> DataFrame:
     """For each `vec_id` with its `embedding`: `n_links`, `component_id` and `kept`.
 
     `n_links` counts the other vectors linked directly, `component_id` is the smallest id reached
@@ -56,8 +58,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineS
     greatest vector counts, and rows without an id are left out.
     """
     embedding = F.col("embedding")
-    is_usable = F.forall(embedding, lambda x: F.abs(x) < inf) & F.exists(embedding, lambda x: x != 0)
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.when(is_usable, embedding).alias("embedding"))
+    is_finite = F.forall(embedding, lambda x: F.abs(x) < inf)
+    usable = F.when(is_finite & F.exists(embedding, lambda x: x != 0), embedding)
+    rows = embeddings.select(F.col("vec_id").cast("long"), usable.alias("embedding"))
     by_id = rows.dropna(subset="vec_id").groupBy("vec_id").agg(F.max(embedding).alias("embedding"))
 
     with Scratch(embeddings.sparkSession) as scratch:
@@ -88,7 +91,8 @@ def _fit_index(distinct: DataFrame, search: CosineSearch) -> MultiIndex:
     drawn = distinct.where(F.col("length") == length).withColumn("draw", uniform_draw("node"))
     sample = drawn.where(F.col("draw") < 0.9 * sample_rows / count).limit(sample_rows).toArrow()
     centroids = min(isqrt(count // search.cell_rows), len(sample) // _SAMPLE_PER_CENTROID) + 1
-    return MultiIndex.fit(_units(sample.sort_by("draw"), length), centroids, search.threshold, search.recall)
+    units = _units(sample.sort_by("draw"), length)
+    return MultiIndex.fit(units, centroids, search.threshold, search.recall)
 
 
 def _units(rows: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
@@ -115,13 +119,15 @@ def _routed(distinct: DataFrame, index: MultiIndex) -> DataFrame:
 
 def _links_in_crowds(routed: DataFrame) -> DataFrame:
     members = routed.where(F.col("crowd") >= 0).select("crowd", "node", "copies")
-    crowds = members.groupBy("crowd").agg(F.min("node").alias("component"), F.sum("copies").alias("all"))
+    crowds = members.groupBy("crowd").agg(
+        F.min("node").alias("component"), F.sum("copies").alias("all")
+    )
     links = F.col("all") - F.col("copies")
     return lookup(members, crowds, "crowd").select("node", "component", links.alias("links"))
 
 
 def _links_in_cells(routed: DataFrame, search: CosineSearch, scratch: Scratch) -> DataFrame:
-    """For each tile and each `node` linked in it: its `links` there, and a node of its `component`."""
+    """For each tile and each `node` linked in it: its `links` and its `component` there."""
     # A cell keeps a `list` for each crowd, and one for the rest. A crowd does not visit its own.
     members = routed.withColumns({"cell": F.col("cells")[0], "list": F.col("crowd")}).drop("cells")
     visitors = routed.withColumn("cell", F.explode("cells")).drop("cells")
@@ -147,5 +153,6 @@ def _links_in_cells(routed: DataFrame, search: CosineSearch, scratch: Scratch) -
         return pa.table({"node": nodes, "component": components, "links": links})
 
     queries = visitors.join(lists, _CELL).where(may_visit)
-    tiles = tiled(queries, members.join(lists, [*_CELL, "list"]), "node").groupBy(*_CELL, "list", *TILE)
-    return tiles.applyInArrow(verify, "node long, component long, links long")
+    tiles = tiled(queries, members.join(lists, [*_CELL, "list"]), "node")
+    grouped = tiles.groupBy(*_CELL, "list", *TILE)
+    return grouped.applyInArrow(verify, "node long, component long, links long")

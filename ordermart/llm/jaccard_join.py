@@ -44,18 +44,19 @@ class JaccardJoin:
 
 
 def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """For each `doc_id` with its `text`: `n_shingles`, and the smallest linked id as `component_id`.
+    """For each `doc_id` with its `text`: `n_shingles`, and the least linked id as `component_id`.
 
-    A text with fewer words than a shingle has just that one. Without words, or null, it has none and
-    links with nothing. A similarity of exactly the threshold links. Rows that repeat an id are one
-    document, which links through any of its texts and has the size of the largest; rows without an
-    id are left out. Shingles are compared by their 64-bit hashes.
+    A text with fewer words than a shingle has just that one. Without words, or null, it has none
+    and links with nothing. A similarity of exactly the threshold links. Rows that repeat an id are
+    one document, which links through any of its texts and has the size of the largest; rows without
+    an id are left out. Shingles are compared by their 64-bit hashes.
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text()).dropna(subset="doc_id")
     counts = materialize(count_shingles(texts, join.width))
     size = F.col("n_shingles")
     may_link = (size > 0) & (100 * (size - F.col("unique")) >= join.percent * size)
-    suspects = texts.join(broadcast_if_few(counts.where(may_link).select("doc_id")), "doc_id", "semi")
+    suspect_ids = broadcast_if_few(counts.where(may_link).select("doc_id"))
+    suspects = texts.join(suspect_ids, "doc_id", "semi")
 
     with Scratch(documents.sparkSession) as scratch:
         sets, copy_links = _distinct_sets(suspects, join, scratch)
@@ -73,10 +74,14 @@ def without_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoi
     return documents.join(broadcast_if_few(later), documents["doc_id"] == later["doc_id"], "anti")
 
 
-def _distinct_sets(texts: DataFrame, join: JaccardJoin, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """One set for each different text, and links from all its documents to the one that it names."""
+def _distinct_sets(
+    texts: DataFrame, join: JaccardJoin, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """One set for each different text, and links from all its documents to the first, its node."""
     digested = scratch.materialize(texts.withColumn("digest", F.unhex(F.sha2("text", 256))))
-    distinct = digested.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("text").alias("text"))
+    distinct = digested.groupBy("digest").agg(
+        F.min("doc_id").alias("node"), F.first("text").alias("text")
+    )
     shingled = distinct.withColumn("shingles", shingle_set(F.col("text"), join.width)).drop("text")
     numbered = {"set_id": F.monotonically_increasing_id(), "size": F.size("shingles").cast("long")}
     sets = scratch.materialize(shingled.withColumns(numbered))
@@ -90,8 +95,10 @@ def _prefixes(sets: DataFrame, join: JaccardJoin, scratch: Scratch) -> DataFrame
     For the smaller of two similar sets, that shingle is one of those marked `is_early`.
     """
     postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    frequent = scratch.materialize(postings.groupBy("shingle").count().where(F.col("count") > RARE_SETS))
-    counted = lookup(prefilter(postings, frequent.select("shingle"), frequent.count()), frequent, "shingle")
+    frequencies = postings.groupBy("shingle").count()
+    frequent = scratch.materialize(frequencies.where(F.col("count") > RARE_SETS))
+    likely = prefilter(postings, frequent.select("shingle"), frequent.count())
+    counted = lookup(likely, frequent, "shingle")
     by_frequency = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     tails = counted.groupBy("set_id").agg(by_frequency.alias("tail"))
 
@@ -127,7 +134,8 @@ def _block_counts(members: DataFrame, join: JaccardJoin, name: str) -> DataFrame
 def _links_within_blocks(members: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """All links of the cells that fit in a block. In a crowded one, each set visits two blocks."""
     blocks = 2 * F.col("member_blocks") - 1
-    visited = F.array_distinct(F.array(*(F.pmod(F.xxhash64("node", F.lit(n)), blocks) for n in (0, 1))))
+    choices = [F.pmod(F.xxhash64("node", F.lit(seed)), blocks) for seed in (0, 1)]
+    visited = F.array_distinct(F.array(*choices))
     dealt = _with_shingles(members, sets).withColumn("block", F.explode(visited))
     rows = dealt.select("cell", "block", "node", "shingles", F.lit(True).alias("is_query"))
     return _search(rows, ["cell", "block"], join.percent, among_queries=True)
@@ -138,7 +146,8 @@ def _links_of_strays(
 ) -> DataFrame:
     """The links that crowded cells still lack. Each has an end outside its cell's largest group."""
     found = lookup(crowded, connected_components(links), "node", "left")
-    members = scratch.materialize(found.withColumn("node", F.coalesce("component", "node")).drop("component"))
+    renamed = found.withColumn("node", F.coalesce("component", "node")).drop("component")
+    members = scratch.materialize(renamed)
     groups = members.groupBy("cell", "node").count()
     largest = groups.groupBy("cell").agg(F.max(F.struct("count", "node"))["node"].alias("node"))
     strays = scratch.materialize(lookup(members, largest, ["cell", "node"], "anti"))
@@ -154,7 +163,7 @@ def _with_shingles(stored: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _search(rows: DataFrame, block: list[str], percent: int, among_queries: bool) -> DataFrame:
-    """Link the `node` of each query to those of its matches among the queries, or else the others."""
+    """Link each query's `node` to those of its matches among the queries, or else the others."""
 
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by([("is_query", "descending")])

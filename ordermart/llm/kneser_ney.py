@@ -32,6 +32,7 @@ SHARD_BYTES = 16 * 2**20
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _PORTION_BYTES = 2**20
+_ENTRY = "struct<key: long, value: float>"
 
 
 @dataclass(frozen=True)
@@ -64,22 +65,21 @@ def train_model(trusted: DataFrame, order: int = ORDER) -> CharacterModel:
         context = F.shiftright("gram", digit_bits(order))
         # A context has at most one row for each character.
         siblings = Window.partitionBy("lang", context)
-        total = F.sum("count").over(siblings)
+        total, left_over = F.sum("count").over(siblings), F.sum(discount).over(siblings)
         estimated = discounted.select(
             "lang",
-            F.struct("gram", (F.col("count") - discount) / total).alias("own"),
-            F.struct(-1 - context, F.sum(discount).over(siblings) / total).alias("left_over"),
+            F.struct("gram", (F.col("count") - discount) / total).cast(_ENTRY).alias("own"),
+            F.struct(-1 - context, left_over / total).cast(_ENTRY).alias("context"),
             (F.col("gram") == F.min("gram").over(siblings)).alias("is_first"),
         )
-        own, left_over = (F.col(c).cast("struct<key: long, value: float>") for c in ("own", "left_over"))
-        entries = F.array_compact(F.array(own, F.when(F.col("is_first"), left_over)))
+        entries = F.array_compact(F.array("own", F.when(F.col("is_first"), F.col("context"))))
         return CharacterModel(materialize(estimated.select("lang", F.inline(entries))), order)
 
 
 def perplexities(
     documents: DataFrame, model: CharacterModel, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """For each row of `doc_id`, `lang` and `text`: the first two, and the `perplexity` per character.
+    """For each row of `doc_id`, `lang` and `text`: the first two, and its `perplexity`.
 
     It is infinite for a null or empty text, and otherwise null if the model lacks the language.
     Repeated rows are each scored. Texts are shuffled once, and both passes read that shuffle.
@@ -94,15 +94,17 @@ def perplexities(
         return pa.table({**names, "key": needed})
 
     def score(shard: pa.Table, entries: pa.Table) -> pa.Table:
-        values = _perplexities(shard["text"], entries, order) if len(entries) else [None] * len(shard)
-        scores = pc.if_else(pc.equal(shard["text"], ""), np.inf, pa.array(values, pa.float64()))
+        is_known = len(entries) > 0
+        values = _perplexities(shard["text"], entries, order) if is_known else pa.nulls(len(shard))
+        scores = pc.if_else(pc.equal(shard["text"], ""), np.inf, values)
         return shard.select(["doc_id", "lang"]).append_column("perplexity", scores)
 
     texts = documents.select(F.col("doc_id").cast("long"), language_key(), whole_text())
     shards = _sharded(texts, shard_bytes).groupBy("lang", "shard")
     requests = shards.applyInArrow(request, "lang string, shard long, key long")
     replies = lookup(requests, model.entries, ["lang", "key"]).groupBy("lang", "shard")
-    return shards.cogroup(replies).applyInArrow(score, "doc_id long, lang string, perplexity double")
+    paired = shards.cogroup(replies)
+    return paired.applyInArrow(score, "doc_id long, lang string, perplexity double")
 
 
 def _sharded(texts: DataFrame, shard_bytes: int) -> DataFrame:
@@ -116,7 +118,8 @@ def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch["lang"].unique():
-                counts = _distinct_ngrams(batch["text"].filter(pc.equal(batch["lang"], lang)), order)
+                own = batch["text"].filter(pc.equal(batch["lang"], lang))
+                counts = _distinct_ngrams(own, order)
                 yield from counts.append_column("lang", pa.repeat(lang, len(counts))).to_batches()
 
     partial = texts.mapInArrow(count, "gram long, count long, lang string")

@@ -25,7 +25,7 @@ SAMPLE_BYTES = 32 * 2**20
 # The model goes to every task. With this many languages it takes 128 MB.
 MOST_LANGUAGES = 512
 
-# What one more language must add to the log-likelihood, times the logarithm of the text's stretches.
+# What one more language must add to the log-likelihood, times the log of the text's stretches.
 PENALTY = 8.0
 
 STRETCH_LENGTH = 32
@@ -57,19 +57,20 @@ class LanguageModel:
         for part in text_portions(lettered, 2**19):
             evidence, borders = self._stretches(lettered[part].to_pylist())
             shares, scores = infer_mixtures(evidence, borders, penalty)
-            for row, own, score in zip(rows[part].to_pylist(), shares.T.tolist(), scores, strict=True):
+            places = rows[part].to_pylist()
+            for row, own, score in zip(places, shares.T.tolist(), scores, strict=True):
                 found = [pair for pair in zip(self.languages, own, strict=True) if pair[1] > 0]
                 found.sort(key=lambda pair: -pair[1])
                 results[row] = (found[0][0], score, found)
         return pa.array(results, _RESULT)
 
     def _stretches(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each language's log-likelihood of each stretch, and the texts' borders among stretches."""
+        """Each language's log-likelihood of each stretch, and the texts' borders among those."""
         stream = CharacterStream(texts)
         borders = borders_of(-(-np.diff(stream.borders) // STRETCH_LENGTH))
         owners = owners_of(borders)
-        starts = stream.borders[owners] + (np.arange(len(owners)) - borders[owners]) * STRETCH_LENGTH
-        cuts = np.append(starts, stream.borders[-1])
+        offsets = (np.arange(len(owners)) - borders[owners]) * STRETCH_LENGTH
+        cuts = np.append(stream.borders[owners] + offsets, stream.borders[-1])
         totals = np.zeros((len(owners), len(self.languages)), np.float32)
         for start, hashes in stream.subwords(**_NGRAMS):
             rows = sum(self.log_probabilities.take(one, axis=0) for one in hashes)
@@ -81,13 +82,13 @@ class LanguageModel:
 def train_languages(
     documents: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES
 ) -> LanguageModel:
-    """Count n-grams in a bounded sample of `text`, with each `lang` but null about equally often."""
+    """Count n-grams in a bounded sample of `text` that has each `lang` about equally often."""
     labels = documents.select("doc_id", F.col("lang").alias("label"))
     sample = labelled_sample(documents, labels, sample_rows, sample_bytes)
     sample = sample.filter(pc.match_substring_regex(sample["text"], r"\pL"))
     languages = sorted(sample["label"].unique().to_pylist())
     if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"lang has {len(languages)} values; at most {MOST_LANGUAGES} can be learned")
+        raise ValueError(f"cannot learn {len(languages)} languages; the most is {MOST_LANGUAGES}")
 
     counts = np.zeros((len(languages), 2 ** _NGRAMS["bits"]), np.float32)
     for own, language in zip(counts, languages, strict=True):
@@ -101,7 +102,9 @@ def train_languages(
     return LanguageModel(languages, np.ascontiguousarray(logarithms.T))
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = PENALTY) -> DataFrame:
+def identify_languages(
+    documents: DataFrame, model: LanguageModel, penalty: float = PENALTY
+) -> DataFrame:
     """For each row of `doc_id` and `text`: `doc_id`, its main `lang`, a `score` and all `shares`.
 
     The score is the main language's share times the certainty that it is none of those left out.
@@ -113,7 +116,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
     def identify(texts: pa.Array) -> pa.Array:
         return model.identify(texts, penalty)
 
-    return documents.select("doc_id", identify(whole_text()).alias("found")).select("doc_id", "found.*")
+    identified = documents.select("doc_id", identify(whole_text()).alias("found"))
+    return identified.select("doc_id", "found.*")
 
 
 def infer_mixtures(
@@ -129,10 +133,12 @@ def infer_mixtures(
     cost = penalty * np.log1p(np.diff(borders))
     for extra in range(1, len(evidence)):
         wider, fit = _maximise(likelihoods, borders, unrestricted * (rank <= extra))
-        penalised = fit - extra * cost
-        if not (penalised > best).any():
+        is_better = fit - extra * cost > best
+        if not is_better.any():
             break
-        shares, best = np.where(penalised > best, wider, shares), np.where(penalised > best, penalised, np.inf)
+        # A text whose next language did not pay is settled, whatever others go on to try.
+        shares = np.where(is_better, wider, shares)
+        best = np.where(is_better, fit - extra * cost, np.inf)
 
     main = shares.argmax(axis=0), np.arange(len(best))
     rivals = np.exp(np.minimum(alone - alone[main], _STRONGEST_EVIDENCE)) * (shares == 0)

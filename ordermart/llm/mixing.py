@@ -101,7 +101,7 @@ def mix_sources(
 
 
 def words_taken(sizes: DataFrame, mix: DataFrame) -> DataFrame:
-    """`sizes` with the number of each document's words that the mix has `taken`, repeats counted."""
+    """`sizes` with how many of each document's words the mix has `taken`, repeats counted."""
     taken = mix.groupBy("doc_id").agg(F.sum("words").alias("taken"))
     return lookup(sizes, taken, "doc_id", "left", nulls_match=True).fillna(0, "taken")
 
@@ -165,5 +165,5 @@ def _blocks(documents: DataFrame, block: int, max_epochs: int) -> DataFrame:
 
 
 def _steps(start: Column, end: Column, width: int) -> Column:
-    """The numbers of the intervals of equal `width` that the range from `start` to `end` touches."""
+    """The numbers of the intervals of equal `width` that reach in between `start` and `end`."""
     return F.sequence(whole_quotient(start, F.lit(width)), whole_quotient(end - 1, F.lit(width)))

@@ -45,7 +45,7 @@ class MultiIndex:
         return sum(codebook.shape[1] for codebook in self.codebooks)
 
     def nearest_cells(self, units: np.ndarray, count: int) -> np.ndarray:
-        """For each vector, its own cell and then the next nearest. Other lengths are cut or padded."""
+        """For each vector, its own cell and the next nearest. Other lengths are cut or padded."""
         fitted = np.pad(units, [(0, 0), (0, max(self.dimensions - units.shape[1], 0))])
         halves = np.array_split(fitted[:, : self.dimensions], 2, axis=1)
         distances = list(map(_distances, halves, self.codebooks))
@@ -73,10 +73,11 @@ class MultiIndex:
         return np.where(is_inside.any(axis=1), is_inside.argmax(axis=1), -1)
 
     def _visits_for(self, recall: float, units: np.ndarray) -> int:
-        """How many cells it takes to find this share of neighbours that lie right at the threshold."""
+        """How many cells it takes to find this share of the neighbours right at the threshold."""
         noise = np.random.default_rng(0).normal(size=units.shape)
         sideways = unit_vectors(noise - (noise * units).sum(axis=1, keepdims=True) * units)
-        homes = self.nearest_cells(self.threshold * units + sqrt(1 - self.threshold**2) * sideways, 1)
+        neighbours = self.threshold * units + sqrt(1 - self.threshold**2) * sideways
+        homes = self.nearest_cells(neighbours, 1)
         count, all_cells = 1, len(self.codebooks[0]) * len(self.codebooks[1])
         while count < all_cells:
             count = min(2 * count, all_cells)

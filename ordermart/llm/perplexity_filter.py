@@ -1,4 +1,4 @@
-"""A quality classifier: keep what a model of trusted text finds about as surprising as trusted text.
+"""A quality classifier: keep what surprises a language model about as much as trusted text does.
 
 Noise has a far higher perplexity than prose, and a few words repeated have a far lower one. What is
 usual differs from language to language, so each gets its own limits, from the quantiles of trusted
@@ -31,12 +31,12 @@ def classify_by_perplexity(
     margin: float = MARGIN,
     order: int = ORDER,
 ) -> DataFrame:
-    """For each row of `doc_id`, `lang` and `text`: `doc_id`, `perplexity`, `low`, `high` and `kept`.
+    """For each row of `doc_id`, `lang` and `text`: the id, `perplexity`, `low`, `high` and `kept`.
 
     `trusted` lists the `doc_id` of good documents. A perplexity that equals a limit is kept. A null
     or empty text has no perplexity and is dropped. Null is a language like any other. One with too
-    few trusted documents for a model and limits is not judged: they are null, and its rows are kept.
-    Repeated rows each get a verdict.
+    few trusted documents for a model and limits is not judged: they are null, and its rows are
+    kept. Repeated rows each get a verdict.
     """
     texts = documents.select("doc_id", "lang", "text")
     calibrates, perplexity = in_fold(0, CALIBRATION_FOLDS), F.col("perplexity")
@@ -47,9 +47,11 @@ def classify_by_perplexity(
         unseen = scored.where(calibrates & (perplexity < inf)).join(good, "doc_id", "semi")
         # A percentile keeps one count for each different value, so rounding bounds its state.
         low, high = (F.exp(F.percentile(F.round(F.ln(perplexity), 3), q)) for q in quantiles)
-        limits = unseen.groupBy("lang").agg((low / margin).alias("low"), (high * margin).alias("high"))
+        bounds = (low / margin).alias("low"), (high * margin).alias("high")
+        limits = unseen.groupBy("lang").agg(*bounds)
         judged = lookup(scored, broadcast_if_few(materialize(limits)), "lang", "left")
 
-    kept = F.coalesce(perplexity.between(F.col("low"), F.col("high")), perplexity < inf, F.lit(True))
+    is_usual = perplexity.between(F.col("low"), F.col("high"))
+    kept = F.coalesce(is_usual, perplexity < inf, F.lit(True))
     finite = F.when(perplexity < inf, perplexity)
     return judged.select("doc_id", finite.alias("perplexity"), "low", "high", kept.alias("kept"))

@@ -81,7 +81,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The languages of each document, from its text. A quarter is held out, to judge the model by."""
+    """The languages of each document's text. A quarter is held out, to judge the model by."""
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
     return identify_languages(documents, train_languages(documents.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "shares"
@@ -94,16 +94,21 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(
-    spark: SparkSession, data_dir: str, cache_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cache_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Each document's tokens, and whether they overflow a context. The cache is new unless named."""
+    """Each document's tokens, and whether they overflow a context. By default the cache is new."""
     tokenizer = TokenizerFile.read(tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
     documents = read_table(spark, data_dir, "documents")
     counts = count_tokens(documents, tokenizer, output_folder(spark, cache_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     bpe = ByteBpe.read(tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir))
     return encode_documents(read_table(spark, data_dir, "documents"), bpe).select(

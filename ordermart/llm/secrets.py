@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.corpus import whole_text
@@ -52,7 +52,7 @@ def find_secrets(
     """For each row of `doc_id` and `text`: `doc_id` and the `spans` of the whole text.
 
     Spans are ordered by start, and those that tie as in `KNOWN_FORMS`, with random tokens last.
-    Spans of different kinds may overlap, but a random token inside a known form is not listed again.
+    Spans of different kinds may overlap, but a random token inside a known form is left out.
     Null and empty texts have no spans, and repeated rows each get theirs.
     """
 

@@ -27,7 +27,7 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> Path:
 
 
 def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that surely follows a word: all segments, and the texts' borders."""
+    """Cut texts before each space that surely follows a word: the segments, and texts' borders."""
     data, borders = flat_bytes(texts)
     spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
     is_cut = np.zeros(len(data) + 1, bool)
@@ -38,7 +38,7 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class SegmentMemo:
-    """Applies `encode` to segments, and remembers its answers for up to `capacity` bytes of them."""
+    """Applies `encode` to segments, and remembers the answers for `capacity` bytes of them."""
 
     def __init__(
         self, encode: Callable[[list[str]], Sequence], kind: pa.DataType, capacity: int = 16 * 2**20

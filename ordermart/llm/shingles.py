@@ -58,7 +58,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
     starts, words = borders[:-1] + width * np.arange(len(texts)), np.diff(borders)
     ends = starts + np.maximum(words - width + 1, np.minimum(words, 1))
-    ordered = (np.sort(shingles[start:end].view(np.int64)) for start, end in zip(starts, ends, strict=True))
+    signed = shingles.view(np.int64)
+    ordered = (np.sort(signed[start:end]) for start, end in zip(starts, ends, strict=True))
     return [own[run_borders(own)[:-1]] for own in ordered]
 
 
@@ -108,7 +109,8 @@ def _parcels(ids: np.ndarray, sets: list[np.ndarray], bucket_bits: int) -> Itera
 
     # Ordered by row inside each bucket, a parcel names each of its documents once.
     by_row = np.argsort(rows, kind="stable")
-    order = by_row[np.argsort(buckets[by_row].astype(np.min_scalar_type(2**bucket_bits)), kind="stable")]
+    narrow_buckets = buckets[by_row].astype(np.min_scalar_type(2**bucket_bits))
+    order = by_row[np.argsort(narrow_buckets, kind="stable")]
     rows, fingerprints = rows[order], (keys[order] >> _ROW_BITS).astype(np.uint32)
     runs, parcels = run_borders(buckets << _ROW_BITS | rows), run_borders(buckets)
     run_of_parcel = np.searchsorted(runs, parcels)

@@ -78,7 +78,7 @@ def train_toxicity(
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
 ) -> ToxicityModel:
-    """Fit a model to a bounded, balanced sample of the documents that `labels` marks as `toxic` or not.
+    """Fit a model to a bounded, balanced sample of the documents whose `toxic` is in `labels`.
 
     Null labels are ignored, and copies of a text count once. Without any label every score is 0.5.
     """
@@ -89,7 +89,7 @@ def train_toxicity(
 
 
 def fit_toxicity(texts: list[str], is_toxic: np.ndarray) -> ToxicityModel:
-    """Minimise the cross-entropy on examples labelled 0 or 1, drawn equally often, by Adam with a fixed seed."""
+    """Minimise the cross-entropy on examples of 0 and 1, drawn equally often with a fixed seed."""
     subwords = _telling_subwords(texts, is_toxic)
     bags = _bags(texts, subwords)
     random = np.random.default_rng(0)
@@ -122,7 +122,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", _score(model).alias("score"))
 
 
-def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def without_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, with all their columns, whose `text` scores below the threshold."""
     return documents.where(_score(model) < threshold)
 
@@ -184,7 +186,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 class _Adam:
-    """Changes arrays in place, with one step size for each so that frequent evidence counts more."""
+    """Changes arrays in place. Each has a single step size, so frequent evidence counts more."""
 
     def __init__(self, *parameters: np.ndarray) -> None:
         self._parameters = parameters

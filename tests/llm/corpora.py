@@ -17,7 +17,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     "Two  words ",
-    "a b c\u0085d\x1ce",
+    "a\xa0b\u2003c\u0085d\x1ce",
     "NUL\x00inside",
     "İstanbul ΣΟΦΟΣ straße \U0001f600\U0001f600 漢字 é",
     "line\nline\n\n \n \nline\r\nline",
@@ -35,7 +35,8 @@ def prose(words, seed=0, lang="aa"):
     random, sentences = Random(seed), []
     while words > 0:
         length = min(random.randint(6, 14), words)
-        parts = (random.choices(SYLLABLES[lang], k=random.choice([1, 2, 3, 4])) for _ in range(length))
+        syllable_counts = (random.choice([1, 2, 3, 4]) for _ in range(length))
+        parts = (random.choices(SYLLABLES[lang], k=count) for count in syllable_counts)
         sentences.append(" ".join(map("".join, parts)).capitalize() + ".")
         words -= length
     return " ".join(sentences)

@@ -18,7 +18,7 @@ from tests.helpers import assert_same_rows, read_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 ALPHABETS = [
-    [" ", " ", "\n", "\t", " ", "\x1c", "\x85", "'", "s", "ll", "the", "é", "漢", "\U0001f600", "7", "!"],
+    [*"  \n\t\u2003\x1c\x85'sé漢\U0001f6007!", "ll", "the"],
     ["<|endoftext|>", "<|", "endoftext", "|>", " "],
     list("etaoin"),
     ["a"] * 300 + ["b"],
@@ -69,7 +69,8 @@ def test_any_ids_decode_as_in_the_library(bpe, library):
 
 
 def test_odd_long_and_repeated_rows(spark, bpe, library):
-    long = [prose(9000), prose(9000), prose(9000, 1), "a" * 100_001, prose(5000, 2, "cc").replace(" ", "")]
+    unsplit = ["a" * 100_001, prose(5000, 2, "cc").replace(" ", "")]
+    long = [prose(9000), prose(9000), prose(9000, 1), *unsplit]
     texts, ids = [*ODD_TEXTS, *long], [*range(10), 10, 10, 10, 11, None]
     encoded = encode_documents(documents(spark, texts, ids=ids), bpe, leaf_length=3000)
     expected = [(n, ids_of(library, text), text or "") for n, text in zip(ids, texts, strict=True)]

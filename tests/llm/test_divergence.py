@@ -21,7 +21,8 @@ def counted_by_hand(text):
     repeated = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     fails = len(words) < 50 or 2 * len(repeated) > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), fails
+    repeats = len(lines) - len(set(lines)), len(repeated)
+    return len(words), len("".join(words)), symbols, *repeats, fails
 
 
 def test_counts_equal_brute_force(spark):
@@ -59,7 +60,8 @@ def test_repeated_rows_each_get_a_verdict(spark):
 
 def test_verdicts_agree_with_labels(spark, samples):
     rows = {row.doc_id: row for row in quality_rules(spark, samples("sf0.01")).collect()}
-    labelled = [(label["quality"], rows[label["doc_id"]]) for label in read_rows(samples("sf0.01"), "labels")]
+    labels = read_rows(samples("sf0.01"), "labels")
+    labelled = [(label["quality"], rows[label["doc_id"]]) for label in labels]
     outcomes = Counter((quality, row.kept) for quality, row in labelled if not row.base_failed)
     assert outcomes[1, True] > 100 * outcomes[1, False]
     assert outcomes[0, False] > 10 * outcomes[0, True]

@@ -1,5 +1,6 @@
 """Embedding deduplication against the cosines of all pairs."""
 
+from itertools import product
 from math import inf, nan
 
 import numpy as np
@@ -34,7 +35,7 @@ def by_brute_force(vectors):
 def test_cells_are_visited_in_order_of_distance():
     units = unit_vectors(np.random.default_rng(1).normal(size=(300, 9)))
     index = MultiIndex.fit(units, centroids=5, threshold=0.95, recall=0.9)
-    grid = np.array([[*first, *second] for first in index.codebooks[0] for second in index.codebooks[1]])
+    grid = np.array([np.concatenate(halves) for halves in product(*index.codebooks)])
     nearest_first = np.linalg.norm(units[:, None] - grid, axis=2).argsort(axis=1)
     for count in (1, 4, 25):
         assert (index.nearest_cells(units, count) == nearest_first[:, :count]).all()
@@ -44,7 +45,8 @@ def test_cells_are_visited_in_order_of_distance():
 def test_recall_of_pairs_close_to_the_threshold(spark):
     random = np.random.default_rng(2)
     originals = random.normal(size=(1500, 64))
-    vectors = np.concatenate([originals, 3 * (originals + 0.32 * random.normal(size=originals.shape))])
+    noisy = originals + 0.32 * random.normal(size=originals.shape)
+    vectors = np.concatenate([originals, 3 * noisy])
     links, components = deduplicated(spark, vectors, CosineSearch(cell_rows=16))
     true_links, true_components = by_brute_force(vectors)
     assert 1000 < true_links.sum() < 2500
@@ -52,22 +54,25 @@ def test_recall_of_pairs_close_to_the_threshold(spark):
     assert (components == np.where(links > 0, true_components, np.arange(3000))).all()
 
 
-@pytest.mark.parametrize("search", [CosineSearch(recall=1.0, block_rows=40), CosineSearch(cell_rows=9999)])
+@pytest.mark.parametrize(
+    "search", [CosineSearch(recall=1.0, block_rows=40), CosineSearch(cell_rows=9999)]
+)
 def test_copies_crowds_and_chains_are_counted_exactly(spark, search):
     random = np.random.default_rng(3)
     centre = random.normal(size=16)
     crowd = centre + random.normal(size=(200, 16)) * random.uniform(0.01, 0.3, (200, 1))
     angles = np.arange(8) * 0.25
     chain = np.pad(np.stack([np.cos(angles), np.sin(angles)], axis=1), [(0, 0), (0, 14)])
-    vectors = np.concatenate([crowd, crowd[:30], np.tile(-centre, (90, 1)), chain, random.normal(size=(90, 16))])
+    copies, strangers = np.tile(-centre, (90, 1)), random.normal(size=(90, 16))
+    vectors = np.concatenate([crowd, crowd[:30], copies, chain, strangers])
     random.shuffle(vectors)
     np.testing.assert_array_equal(deduplicated(spark, vectors, search), by_brute_force(vectors))
 
 
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf]] * 2
-    sound = [(20, [1e200, 1e200]), (21, [1e-200, 1e-200]), (21, [1e-200, 1e-200]), (None, [1.0, 1.0])]
-    other_lengths = [(22, [1.0]), (23, [1.0, 1.0, 0.0]), (24, [2.0, 2.0, -0.0]), (25, [2.0, 2.0, 0.0])]
+    sound = [(20, [1e200] * 2), (21, [1e-200] * 2), (21, [1e-200] * 2), (None, [1.0, 1.0])]
+    other_lengths = [(22, [1.0]), (23, [1.0, 1.0, 0]), (24, [2.0, 2.0, -0.0]), (25, [2.0, 2.0, 0])]
     found = near_duplicate_vectors(embeddings(spark, [*enumerate(odd), *sound, *other_lengths]))
     expected = [(n, 0, n) for n in (*range(len(odd)), 22)]
     expected += [(20, 1, 20), (21, 1, 20), (23, 2, 23), (24, 2, 23), (25, 2, 23)]

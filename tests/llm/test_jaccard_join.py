@@ -45,7 +45,8 @@ def variants(text, count, most_edits, random):
 
 
 def test_shingles_are_equal_exactly_if_their_words_are():
-    texts = [*ODD_TEXTS[1:], "ONE", "two\nwords", "É", "é", "a b c d e", "a b c d", "e d c b a", "a " * 9]
+    texts = [*ODD_TEXTS[1:], "ONE", "two\nwords", "É", "é"]
+    texts += ["a b c d e", "a b c d", "e d c b a", "a " * 9]
     hashed = [set(own.tolist()) for own in shingle_sets(pa.array(texts), 5)]
     for a, b in combinations(range(len(texts)), 2):
         assert len(hashed[a] & hashed[b]) == len(shingles_of(texts[a]) & shingles_of(texts[b]))
@@ -95,7 +96,8 @@ def test_groups_equal_brute_force(spark, block_sets):
 def test_one_document_of_a_group_stays_with_all_its_rows_and_columns(spark):
     texts = [prose(50, 1), prose(50, 1), prose(50, 1), prose(90, 2), prose(90, 2), None, None, "x"]
     rows = documents(spark, texts, ids=[1, 1, 2, 2, 3, 4, 5, None])
-    assert by_id(without_near_duplicates(rows)) == [row for row in by_id(rows) if row[0] not in (2, 3)]
+    expected = [row for row in by_id(rows) if row.doc_id not in (2, 3)]
+    assert by_id(without_near_duplicates(rows)) == expected
 
 
 def test_a_corpus_has_the_groups_of_plain_sql(spark, samples):

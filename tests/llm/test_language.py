@@ -18,7 +18,8 @@ def model(spark):
 
 
 def test_the_languages_of_a_mixture_and_their_shares_are_found(spark, model):
-    recipes = [{"bb": 8}, {"aa": 300, "cc": 100}, {"aa": 100, "bb": 300, "cc": 200}, {"aa": 900, "cc": 90_000}]
+    recipes = [{"bb": 8}, {"aa": 300, "cc": 100}, {"aa": 100, "bb": 300, "cc": 200}]
+    recipes.append({"aa": 900, "cc": 90_000})
     parts = [{lang: prose(words, 7, lang) for lang, words in recipe.items()} for recipe in recipes]
     texts = [" ".join(own.values()) for own in parts]
     rows = by_id(identify_languages(documents(spark, texts), model))
@@ -42,7 +43,8 @@ def test_a_tie_goes_to_the_first_language():
 
 
 def test_odd_and_repeated_rows(spark, model):
-    rows = by_id(identify_languages(documents(spark, ODD_TEXTS, ids=[None, 1, 1, *range(3, 10)]), model))
+    ids = [None, 1, 1, *range(3, 10)]
+    rows = by_id(identify_languages(documents(spark, ODD_TEXTS, ids=ids), model))
     for row, text in zip(rows, ODD_TEXTS, strict=True):
         has_letter = any(map(str.isalpha, text or ""))
         assert row.lang in (SYLLABLES if has_letter else ["und"])
@@ -51,7 +53,7 @@ def test_odd_and_repeated_rows(spark, model):
 
 def test_a_model_of_no_language_determines_none(spark):
     rows = documents(spark, ["some words"], [None])
-    assert [tuple(row) for row in by_id(identify_languages(rows, train_languages(rows)))] == [(0, "und", 0, {})]
+    assert by_id(identify_languages(rows, train_languages(rows))) == [(0, "und", 0, {})]
 
 
 def test_held_out_documents_are_identified(spark, samples):

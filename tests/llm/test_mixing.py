@@ -45,7 +45,8 @@ def test_the_excess_of_small_sources_is_reshared_until_none_is_left(spark):
 def test_slots_follow_the_golden_ratio_and_hold_equal_blocks(spark, monkeypatch, capsys):
     monkeypatch.setattr(mixing, "LEAST_SLOTS", 1)
     random = Random(1)
-    rows = [(n, [None, "a", "a", "b"][n % 4], random.choice([0, 3, 40, 40, 200])) for n in range(80)]
+    sources = [None, "a", "a", "b"] * 20
+    rows = [(n, source, random.choice([0, 3, 40, 40, 200])) for n, source in enumerate(sources)]
     totals = {name: sum(size for _, own, size in rows if own == name) for name in (None, "a", "b")}
     wanted = {None: 2400, "a": 600, "b": 1000}
     targets = frame(spark, [(name, totals[name], float(wanted[name])) for name in wanted], TARGETS)
@@ -63,7 +64,8 @@ def test_slots_follow_the_golden_ratio_and_hold_equal_blocks(spark, monkeypatch,
     assert len(set(read)) == len(read)
     assert all(0 <= word < rows[doc_id][2] and epoch < 3 for doc_id, word, epoch in read)
 
-    again = mixing.mix_sources(frame(spark, rows[::-1], SIZES).repartition(3), targets, block_words=10)
+    reordered = frame(spark, rows[::-1], SIZES).repartition(3)
+    again = mixing.mix_sources(reordered, targets, block_words=10)
     assert_same_rows(again, pieces)
 
 
@@ -78,7 +80,8 @@ def test_documents_are_repeated_whole(spark):
 
 def test_a_corpus_comes_near_its_targets(spark, sample_dir):
     rows = source_mix(spark, sample_dir).collect()
-    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in read_rows(sample_dir, "documents")}
+    corpus = read_rows(sample_dir, "documents")
+    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in corpus}
     assert sorted((row.doc_id, row.size) for row in rows) == sorted(sizes.items())
     taken = Counter()
     for row in rows:

@@ -29,7 +29,8 @@ def textbook_model(texts, order):
         seen, times = Counter(counts[length].values()), min(count, 3)
         if not (count and seen[1] and seen[times]):
             return times / 2
-        estimate = times - (times + 1) * seen[1] / (seen[1] + 2 * seen[2]) * seen[times + 1] / seen[times]
+        base = seen[1] / (seen[1] + 2 * seen[2])
+        estimate = times - (times + 1) * base * seen[times + 1] / seen[times]
         return estimate if 0 < estimate < times else times / 2
 
     @cache
@@ -55,14 +56,16 @@ def test_the_textbook_model_is_a_distribution():
 @pytest.mark.parametrize("order", [2, 4])
 def test_perplexities_equal_the_textbook(spark, capsys, order):
     trusted = {"aa": [prose(150, 1), prose(40, 2)], "cc": [prose(100, 3, "cc")]}
-    model = train_model(documents(spark, [*trusted["aa"], *trusted["cc"]], ["aa", "aa", "cc"]), order)
+    training = documents(spark, [*trusted["aa"], *trusted["cc"]], ["aa", "aa", "cc"])
+    model = train_model(training, order)
     texts = [*ODD_TEXTS[2:], *(prose(30 * n + 1, n, lang) for n in range(6) for lang in trusted)]
     langs = ["aa", "cc", "cc", "aa"] * (len(texts) // 4)
     rows = documents(spark, [*texts, None, "unknown"], [*langs, "aa", None])
     scored = perplexities(rows, model, shard_bytes=1000)
 
     models = {lang: textbook_model(own, order) for lang, own in trusted.items()}
-    logs = [[log(models[lang](gram)) for gram in ngrams(text, order)] for text, lang in zip(texts, langs, strict=True)]
+    pairs = zip(texts, langs, strict=True)
+    logs = [[log(models[lang](gram)) for gram in ngrams(text, order)] for text, lang in pairs]
     expected = [exp(-sum(own) / len(own)) for own in logs]
     *known, unknown = (row.perplexity for row in by_id(scored))
     assert (known, unknown) == (pytest.approx([*expected, inf], rel=1e-5), None)

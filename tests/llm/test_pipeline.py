@@ -1,4 +1,4 @@
-"""The whole pipeline, and every query on empty tables. Insults and keys are made up for the test."""
+"""The pipeline, and every query on empty tables. Insults and keys are made up for the test."""
 
 from collections import Counter
 

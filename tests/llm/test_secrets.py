@@ -23,8 +23,9 @@ ORDINARY = [
     "Ab1" * 20,
     "-" * 40,
 ]
+ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    ("assign", f"(?ai){ASSIGNMENT}", 2, 12),
     ("access", "AKIA[A-Z0-9]+", 0, 18),
     ("hex", "[0-9a-f]+", 0, 16),
 ]
@@ -42,7 +43,7 @@ def known_spans(text):
 
 def test_known_forms_equal_brute_force(spark, tmp_path):
     random = Random(4)
-    parts = ["token", "API_KEY", "ſecret", "=", ": ", '"', "AKIA", "0A1B2C3", "deadbeef", "\U0001f511", " "]
+    parts = [*'token API_KEY ſecret = " AKIA 0A1B2C3 deadbeef \U0001f511'.split(), ": ", " "]
     texts = ["".join(random.choices(parts, k=40)) for _ in range(300)]
     texts += [*ODD_TEXTS, "token=secret: abcdefghijklmnop", f"{prose(200_000)} passwd='{'a1' * 8}'"]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")

@@ -15,7 +15,7 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 PIECES = "piece_bpe_32k.model"
-PARTS = [" ", " ", "  ", "\n", "\t", "the", "ing", "▁", " ", "é", "р", "漢", "<s>", "<|endoftext|>", "7", "."]
+PARTS = [*"  \n\t▁\xa0éр漢7.", "  ", "the", "ing", "<s>", "<|endoftext|>"]
 
 
 def library_counts(file_name, texts):
@@ -55,7 +55,8 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
         tokenizer = TokenizerFile.read(tokenizer_path(file_name))
         counts = count_tokens(documents(spark, texts), tokenizer, str(tmp_path))
         assert_same_rows(counts.drop("n_bytes"), enumerate(library_counts(file_name, texts)))
-        return sum(pq.read_metadata(file).num_rows for file in set(tmp_path.glob("*/*.parquet")) - before)
+        added = set(tmp_path.glob("*/*.parquet")) - before
+        return sum(pq.read_metadata(file).num_rows for file in added)
 
     assert rows_appended(["a b", "a b", "12345"]) == 2
     assert rows_appended(["12345", "new", "new"]) == 1

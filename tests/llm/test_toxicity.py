@@ -21,7 +21,8 @@ def insulting(word, seed):
 @pytest.fixture(scope="module")
 def model():
     toxic = [insulting(["blockhead", "numbskull"][n % 2], n) for n in range(40)]
-    return fit_toxicity([*toxic, *(prose(60, n) for n in range(100, 220))], np.repeat([1, 0], [40, 120]))
+    clean = [prose(60, n) for n in range(100, 220)]
+    return fit_toxicity([*toxic, *clean], np.repeat([1, 0], [40, 120]))
 
 
 def test_unseen_misspellings_are_caught(model):
@@ -44,9 +45,10 @@ def test_odd_and_repeated_rows(spark, model):
     assert by_id(without_toxic(rows, model)) == by_id(rows)[:-2]
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(0, None), (99, 1)], 0.5), ([(3, 0)], 0)])
-def test_training_without_toxic_examples(spark, labels, score):
-    trained = train_toxicity(documents(spark, ODD_TEXTS), frame(spark, labels, "doc_id long, toxic int"))
+@pytest.mark.parametrize(("rows", "score"), [([], 0.5), ([(0, None), (99, 1)], 0.5), ([(3, 0)], 0)])
+def test_training_without_toxic_examples(spark, rows, score):
+    labels = frame(spark, rows, "doc_id long, toxic int")
+    trained = train_toxicity(documents(spark, ODD_TEXTS), labels)
     assert trained.scores(pa.array(["anything"])) == pytest.approx([score], abs=0.01)
 
 
