@@ -23,7 +23,7 @@ from ordermart.llm.corpus import whole_text
 from ordermart.llm.divide_skip import spanning_links
 from ordermart.llm.shingles import count_shingles, shingle_set
 from ordermart.operators.components import connected_components
-from ordermart.operators.joins import broadcast_if_few, lookup, prefilter
+from ordermart.operators.joins import broadcast_if_few, lookup, prefilter, semi_join
 from ordermart.sources.scratch import Scratch, materialize
 
 # Shingles in at most this many sets count as equally rare, which spares most of them a join.
@@ -55,8 +55,7 @@ def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin(
     counts = materialize(count_shingles(texts, join.width))
     size = F.col("n_shingles")
     may_link = (size > 0) & (100 * (size - F.col("unique")) >= join.percent * size)
-    suspect_ids = broadcast_if_few(counts.where(may_link).select("doc_id"))
-    suspects = texts.join(suspect_ids, "doc_id", "semi")
+    suspects = semi_join(texts, counts.where(may_link).select("doc_id"))
 
     with Scratch(documents.sparkSession) as scratch:
         sets, copy_links = _distinct_sets(suspects, join, scratch)

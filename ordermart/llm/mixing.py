@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.ratios import whole_quotient
 from ordermart.llm.corpus import uniform_draw, whole_text, words
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import broadcast_if_few, lookup
 from ordermart.operators.running import running_totals, sliced_running_totals
 from ordermart.sources.scratch import materialize
 
@@ -97,7 +97,9 @@ def mix_sources(
     documents = lookup(sizes.where(F.col("size") > 0), sources, "source", nulls_match=True)
     pieces = _blocks(_shuffled(documents, sizes.count(), seed), block, max_epochs)
     filled = pieces.join(_schedule(sources, total, block), ["since", "block"])
-    return filled.select("slot", "position", "source", "epoch", "doc_id", "first_word", "words")
+    return filled.select(
+        "slot", "position", "source", "epoch", "doc_id", "size", "first_word", "words"
+    )
 
 
 def words_taken(sizes: DataFrame, mix: DataFrame) -> DataFrame:
@@ -106,16 +108,18 @@ def words_taken(sizes: DataFrame, mix: DataFrame) -> DataFrame:
     return lookup(sizes, taken, "doc_id", "left", nulls_match=True).fillna(0, "taken")
 
 
-def mixed_documents(documents: DataFrame, taken: DataFrame) -> DataFrame:
-    """Each row of `documents`, whole, as often as the mix takes it by `words_taken`.
+def mixed_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
+    """The rows of `documents`, whole, in the order of the mix and as often as it takes them.
 
     The one document of a source in which the mix ends counts if half of it or more was taken.
     """
-    times = F.round(F.try_divide("taken", "size")).cast("int")
-    repeats = taken.where(times > 0).select("doc_id", times.alias("times"))
+    passes = mix.groupBy("doc_id", "size", "epoch").agg(
+        F.min(F.struct("slot", "position")).alias("place"), F.sum("words").alias("words")
+    )
+    places = materialize(passes.where("2 * words >= size").select("doc_id", "place"))
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    chosen = lookup(rows, repeats, "doc_id", nulls_match=True)
-    return chosen.select(F.inline(F.array_repeat("row", F.col("times"))))
+    chosen = lookup(rows, broadcast_if_few(places), "doc_id", nulls_match=True)
+    return chosen.orderBy("place.slot", "place.position").select("row.*")
 
 
 def _schedule(sources: DataFrame, total: int, block: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.corpus import in_fold
 from ordermart.llm.kneser_ney import ORDER, perplexities, train_model
-from ordermart.operators.joins import broadcast_if_few, lookup
+from ordermart.operators.joins import broadcast_if_few, lookup, semi_join
 from ordermart.sources.scratch import Scratch, materialize
 
 QUANTILES = (0.05, 0.95)
@@ -41,10 +41,10 @@ def classify_by_perplexity(
     texts = documents.select("doc_id", "lang", "text")
     calibrates, perplexity = in_fold(0, CALIBRATION_FOLDS), F.col("perplexity")
     with Scratch(documents.sparkSession) as scratch:
-        good = broadcast_if_few(scratch.materialize(trusted.select("doc_id")))
-        model = train_model(texts.where(~calibrates).join(good, "doc_id", "semi"), order)
+        good = scratch.materialize(trusted.select("doc_id"))
+        model = train_model(semi_join(texts, good.where(~calibrates)), order)
         scored = materialize(perplexities(texts, model))
-        unseen = scored.where(calibrates & (perplexity < inf)).join(good, "doc_id", "semi")
+        unseen = semi_join(scored.where(perplexity < inf), good.where(calibrates))
         # A percentile keeps one count for each different value, so rounding bounds its state.
         low, high = (F.exp(F.percentile(F.round(F.ln(perplexity), 3), q)) for q in quantiles)
         bounds = (low / margin).alias("low"), (high * margin).alias("high")

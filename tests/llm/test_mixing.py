@@ -69,13 +69,16 @@ def test_slots_follow_the_golden_ratio_and_hold_equal_blocks(spark, monkeypatch,
     assert_same_rows(again, pieces)
 
 
-def test_documents_are_repeated_whole(spark):
+def test_documents_are_repeated_whole_in_the_order_of_the_mix(spark):
     rows = documents(spark, ["a b c d", "e f", "g h i j", None])
-    counts = [(0, 4, 10), (1, 2, 2), (2, 4, 1), (3, 0, 0)]
-    mixed = mixing.mixed_documents(rows, frame(spark, counts, "doc_id long, size long, taken long"))
+    # The first document is taken two and a half times, and a quarter of the third.
+    pieces = [(0, 0, 0, 0, 4, 3), (1, 0, 0, 1, 2, 2), (1, 2, 0, 2, 4, 1), (2, 0, 0, 0, 4, 1)]
+    pieces += [(2, 1, 1, 0, 4, 2), (3, 0, 1, 0, 4, 2), (3, 2, 2, 0, 4, 1), (4, 0, 2, 0, 4, 1)]
+    columns = "slot long, position long, epoch int, doc_id long, size long, words long"
+    mixed = mixing.mixed_documents(rows, frame(spark, pieces, columns))
     first, second, *_ = rows.collect()
     assert mixed.columns == rows.columns
-    assert_same_rows(mixed, [first, first, first, second])
+    assert mixed.collect() == [first, second, first, first]
 
 
 def test_a_corpus_comes_near_its_targets(spark, sample_dir):
