@@ -7,6 +7,7 @@ shared checkpoint folder and read back, so a lost executor never repeats an earl
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.llm import mixing
 from ordermart.llm.bpe import encode_documents
@@ -41,13 +42,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out and repeat documents until each source has its weight. Repeats keep their id."""
     sizes = mixing.document_sizes(docs)
     targets = mixing.source_targets(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS))
-    taken = mixing.words_taken(sizes, mixing.mix_sources(sizes, targets))
-    return mixing.mixed_documents(docs, taken)
+    return mixing.mixed_documents(docs, mixing.mix_sources(sizes, targets))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The `doc_id` and token `ids` of each row."""
-    return encode_documents(docs, ByteBpe.read(tokenizer_path(ENCODING_TOKENIZER)))
+    """The `doc_id`, token `ids` and `n_tokens` of each row."""
+    encoded = encode_documents(docs, ByteBpe.read(tokenizer_path(ENCODING_TOKENIZER)))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES: list[tuple[str, Stage]] = [
