@@ -1,8 +1,9 @@
-"""The pipeline, and every query on empty tables. Insults and keys are made up for the test."""
+"""The pipeline, and every query on blank tables. Insults and keys are made up for the test."""
 
 from collections import Counter
 
 import pytest
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -34,17 +35,19 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert [own / sum(words) for own in words] == pytest.approx([5 / 8, 2 / 8, 1 / 8], abs=0.02)
 
 
-@pytest.fixture(scope="module")
-def empty_corpus(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty-corpus")
+@pytest.fixture(scope="module", params=[0, 3], ids=["no rows", "only nulls"])
+def blank_corpus(spark, tmp_path_factory, request):
+    """A corpus folder whose rows, if any, hold nothing but an id, and the number of those."""
+    folder, ids = tmp_path_factory.mktemp("blank-corpus"), spark.range(request.param)
     tables = {
-        "documents": documents(spark, []),
-        "labels": frame(spark, [], "doc_id long, quality int, toxic int"),
-        "embeddings": frame(spark, [], "vec_id long, embedding array<float>"),
+        "documents": "doc_id long, text string, lang string, source string",
+        "labels": "doc_id long, quality int, toxic int",
+        "embeddings": "vec_id long, embedding array<float>",
     }
-    for name, rows in tables.items():
-        rows.write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
+    for name, columns in tables.items():
+        schema = StructType.fromDDL(columns)
+        ids.toDF(schema[0].name).to(schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder), request.param
 
 
 @pytest.mark.parametrize(
@@ -64,7 +67,9 @@ def empty_corpus(spark, tmp_path_factory):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_empty_tables_give_no_rows_of_the_usual_columns(spark, empty_corpus, query, columns):
-    result = query(spark, empty_corpus)
+def test_blank_tables_give_the_usual_columns(spark, blank_corpus, query, columns):
+    folder, row_count = blank_corpus
+    result = query(spark, folder)
     assert ", ".join(map(" ".join, result.dtypes[1:])).startswith(columns)
-    assert result.collect() == []
+    # A mix takes no document without words.
+    assert len(result.collect()) == (0 if query is corpus_pipeline.run else row_count)
