@@ -19,6 +19,7 @@ from ordermart.quality import details, drift, monitor, reconciliation, trends
 from ordermart.staging import load, records, retention
 from ordermart.warehouse import controls, gate, history, lookups, rejects, replay, tables
 from tests.helpers import assert_matches_sql
+from tests.result_types import typed
 
 STAR_REPORTS = [
     (revenue.average_ticket_by_month, "analytics", "average_ticket"),
@@ -122,30 +123,30 @@ def all_loads_dir(data_dir, tmp_path_factory):
 
 @each_of(STAR_REPORTS + EXPORT_JOBS)
 def test_job_on_exports(spark, data_dir, job, package, statement):
-    assert_matches_sql(job(spark, data_dir), data_dir, plain_sql(package, statement))
+    assert_matches_sql(typed(job, spark, data_dir), data_dir, plain_sql(package, statement))
 
 
 @each_of(FIRST_LOAD_JOBS)
 def test_job_on_first_load(spark, data_dir, first_load_dir, job, package, statement):
-    result = job(spark, data_dir, first_load_dir)
+    result = typed(job, spark, data_dir, first_load_dir)
     assert_matches_sql(result, data_dir, plain_sql(package, statement))
 
 
 @each_of(STAR_REPORTS)
 def test_report_on_stored_warehouse(spark, data_dir, first_load_dir, job, package, statement):
     loads.warehouse_build(spark, data_dir, first_load_dir)
-    result = job(spark, "not read", warehouse_dir=first_load_dir)
+    result = typed(job, spark, "not read", warehouse_dir=first_load_dir)
     assert_matches_sql(result, data_dir, plain_sql(package, statement))
 
 
 @each_of(UPSERT_JOBS)
 def test_upsert_into_a_fresh_folder(spark, messy_dir, job, package, statement):
-    assert_matches_sql(job(spark, messy_dir), messy_dir, plain_sql(package, statement))
+    assert_matches_sql(typed(job, spark, messy_dir), messy_dir, plain_sql(package, statement))
 
 
 @each_of(ALL_LOADS_JOBS)
 def test_job_on_all_loads(spark, data_dir, all_loads_dir, job, package, statement):
-    result = job(spark, data_dir, all_loads_dir)
+    result = typed(job, spark, data_dir, all_loads_dir)
     assert_matches_sql(result, data_dir, plain_sql(package, statement))
 
 

@@ -18,6 +18,7 @@ from ordermart.streaming.warehouse import stream_warehouse_upsert
 from ordermart.warehouse.store import Warehouse
 from tests.helpers import assert_matches_sql, assert_same_rows
 from tests.marketplace import add_file, as_export, messy_tables, one_sale, write_tables
+from tests.result_types import typed
 
 # Each job, the tables that it reads as streams, and the statement of its final result.
 STREAMS = [
@@ -44,7 +45,7 @@ EXPORT_DAY = date(2025, 1, 8)
 @pytest.mark.parametrize("folder", ["sample_dir", "empty_dir"])
 def test_a_stream_that_runs_through(spark, request, folder, job, streamed, statement):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+    assert_matches_sql(typed(job, spark, data_dir), data_dir, statement)
     assert not any(spark.conf.get(name, None) for name in STATE_STORE_DEFAULTS)
 
 
@@ -71,7 +72,7 @@ def test_a_stream_that_crashes_in_the_middle_of_a_batch(
 
     for name in streamed:
         add_file(data_dir, name, tables[name][2::3])
-    assert_matches_sql(job(spark, data_dir, output_dir), data_dir, statement)
+    assert_matches_sql(typed(job, spark, data_dir, output_dir), data_dir, statement)
 
 
 def test_a_late_contradiction_takes_a_fact_back_and_leaves_other_keys(spark, tmp_path, output_dir):
