@@ -77,7 +77,6 @@ def _trim_cells(cells: DataFrame, deviations: int) -> DataFrame:
 
 
 def _cell_trimmer(deviations: int, schema: pa.Schema) -> Callable[[pa.Table], pa.Table]:
-    # A closure is sent to the executors whole, so they need not have this package installed.
     def trim(cells: pa.Table) -> pa.Table:
         cells = cells.sort_by("low")
         result = cells.select(["group", "row_count", "trims"]).slice(0, 1).to_pylist()[0]

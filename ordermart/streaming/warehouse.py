@@ -25,6 +25,7 @@ from ordermart.sources.exports import LATER_EXPORTS, Staging, first_export, late
 from ordermart.sources.tables import PlainTable
 from ordermart.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from ordermart.warehouse.load import Load, load_exports
+from ordermart.warehouse.load_ids import export_of
 from ordermart.warehouse.star import Star
 from ordermart.warehouse.store import Warehouse, fact_amounts
 
@@ -48,10 +49,10 @@ class Inbox:
                 self.merge(since=min(waiting))
 
     def catch_up(self) -> None:
-        """Merge the rows that are still waiting, and any export that the warehouse has lost."""
+        """Merge the rows that are still waiting, and any export that was taken back."""
         waiting, merged = self._backlog()
-        warehouse = self.warehouse
-        days = [day for day in self.days() if not warehouse.holds(warehouse.last_load_of(day))]
+        loaded = set(map(export_of, self.warehouse.tables()[-1].load_ids()))
+        days = [day for day in self.days() if day not in loaded]
         if waiting and not _is_worth_merging(waiting, merged):
             days += waiting
         if days:

@@ -100,6 +100,17 @@ def test_an_export_in_many_files_is_merged_a_linear_number_of_rows(spark, tmp_pa
     assert sellers.read().count() == 7
 
 
+def test_a_corrected_first_export_goes_beneath_the_streamed_ones(spark, tmp_path, output_dir):
+    moved = as_export(EXPORT_DAY, raw_sellers=[("s", 2)])
+    data_dir = write_tables(tmp_path, later_exports=moved)
+    stream_warehouse_upsert(spark, data_dir, output_dir)
+    add_file(data_dir, "raw_sellers", [("s", 1, "porto azul")])
+    stream_warehouse_upsert(spark, data_dir, output_dir)
+    sellers = Warehouse(spark, output_dir).table(DIM_SELLER)
+    assert sellers.load_ids() == ["first", "first+1", "2025-01-08"]
+    assert_same_rows(sellers.read().select("zip_prefix", "city"), [(2, "porto azul")])
+
+
 def test_a_late_contradiction_brings_an_older_state_back(spark, tmp_path, output_dir):
     due = datetime(2025, 1, 3)
     shipped = ("o", "c", "shipped", None, None, None, None, due)
