@@ -5,7 +5,7 @@ with the batch and not with the table. The table is the inserted and updated row
 less those that a later journal updated. `compacted` folds the journals back into one part.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.operators.frames import empty_frame
+from ordermart.operators.frames import empty_frame, union_all
 from ordermart.operators.keys import REASON
 from ordermart.operators.merge import (
     ACCEPTED_OUTCOMES,
@@ -21,15 +21,22 @@ from ordermart.operators.merge import (
     INSERTED,
     OUTCOME,
     OUTCOMES,
+    REJECTED,
+    UNCHANGED,
     UPDATED,
     assign_surrogate_keys,
     merge_rows,
 )
 from ordermart.schemas.types import TEXT, KeyedTable, extended
+from ordermart.sources.files import move
 from ordermart.sources.tables import VERSION, Part, Version, VersionedTable
 
 LOAD_ID = "load_id"
 
+# Rows with these outcomes are no part of the table, so they lie where Parquet readers do not look.
+SET_ASIDE = "_set_aside"
+SET_ASIDE_OUTCOMES = (UNCHANGED, REJECTED)
+
 # A table that has this many journals is compacted before the next merge.
 MOST_LIVE_PARTS = 32
 
@@ -150,18 +157,28 @@ class MergedTable(VersionedTable):
         folder = self._write(ordered, [OUTCOME])
         counts = dict(written.get)
         last_key = max(counts.pop("last_key") or 0, self.version.last_key)
-        parts = (*self.version.parts, Part(folder, label, is_full, counts))
-        return self._drafted(parts=parts, last_key=last_key)
+        part = Part(folder, label, is_full, counts)
+        for name in _folders([part], SET_ASIDE_OUTCOMES):
+            move(self.spark, f"{self.path}/{name}", f"{self.path}/{SET_ASIDE}/{name}")
+        return self._drafted(parts=(*self.version.parts, part), last_key=last_key)
 
-    def _journal(self, parts: Iterable[Part], outcomes: Sequence[str]) -> DataFrame:
+    def _journal(self, parts: Sequence[Part], outcomes: Sequence[str]) -> DataFrame:
         declared = self.definition.schema
         extra = {LOAD_ID: TEXT, REASON: TEXT, OUTCOME: TEXT}
         if self.definition.mutable:
             extra[BEFORE] = StructType([declared[name] for name in self.definition.mutable])
-        folders = [
-            f"{part.folder}/{OUTCOME}={outcome}"
-            for part in parts
-            for outcome in outcomes
-            if part.counts[outcome]
-        ]
-        return self._scan(folders, extended(declared, **extra))
+        schema = extended(declared, **extra)
+        in_table = _folders(parts, [each for each in outcomes if each not in SET_ASIDE_OUTCOMES])
+        scans = [self._scan(in_table, schema)]
+        if aside := _folders(parts, [each for each in outcomes if each in SET_ASIDE_OUTCOMES]):
+            scans.append(self._scan(aside, schema, SET_ASIDE))
+        return union_all(scans)
+
+
+def _folders(parts: Sequence[Part], outcomes: Sequence[str]) -> list[str]:
+    return [
+        f"{part.folder}/{OUTCOME}={outcome}"
+        for part in parts
+        for outcome in outcomes
+        if part.counts[outcome]
+    ]

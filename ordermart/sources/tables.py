@@ -156,12 +156,13 @@ class VersionedTable:
         writer.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
+    def _scan(self, folders: Iterable[str], schema: StructType, inside: str = "") -> DataFrame:
+        base = f"{self.path}/{inside}".rstrip("/")
+        paths = [f"{base}/{folder}" for folder in folders]
         schema = extended(schema, **{VERSION: TEXT})
         if not paths:
             return empty_frame(self.spark, schema)
-        return self.spark.read.load(paths, "parquet", schema, basePath=self.path)
+        return self.spark.read.load(paths, "parquet", schema, basePath=base)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -96,6 +96,15 @@ def test_each_column_follows_its_merge_rule(things):
     assert things().counts("3") == {"inserted": 0, "updated": 1, "unchanged": 1, "rejected": 0}
 
 
+def test_a_plain_reader_finds_no_rejected_or_unchanged_rows(spark, things):
+    merge(things(), "1", ("a", "1", "1", "1"))
+    rows = [("a", "1", "1", "1", None), ("b", "1", "1", "1", "conflicting_rows")]
+    columns = "id string, newest string, filled string, kept string, reason string"
+    table = things().merged(frame(spark, rows, columns), "2").publish()
+    assert table.journal(["inserted", "unchanged", "rejected"]).count() == 3
+    assert spark.read.parquet(table.path).count() == 1
+
+
 def test_keys_are_kept_and_new_ones_are_greater(things):
     first = keys_of(merge(things(), "1", *((name, "1", "1", "1") for name in "abcde")))
     second = keys_of(merge(things(), "2", *((name, "2", "2", "2") for name in "def")))
