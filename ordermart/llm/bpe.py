@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from ordermart.llm.arrays import flat_lists, portions, text_portions
 from ordermart.llm.byte_bpe import ByteBpe
-from ordermart.llm.corpus import whole_text
+from ordermart.llm.corpus import bound_batches, whole_text
 from ordermart.llm.segments import PORTION_BYTES
 
 LEAF_LENGTH = 2**16
@@ -31,6 +31,7 @@ def encode_documents(
     Null and empty texts have no ids, and repeated rows each get theirs. The string of a special
     token becomes that token. Only texts of over `leaf_length` bytes are shuffled.
     """
+    bound_batches(documents.sparkSession)
     texts = documents.select("doc_id", whole_text())
     is_long = F.octet_length("text") > leaf_length
     short = _encoded(texts.where(~is_long), bpe)

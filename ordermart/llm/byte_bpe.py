@@ -60,7 +60,7 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         segments, borders = split_segments(texts)
-        ids, id_borders = flat_lists(self._memo(segments))
+        ids, id_borders = flat_lists(self._memo(segments, self._encode_each))
         return as_lists(ids, id_borders[borders])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
@@ -103,6 +103,9 @@ class ByteBpe:
             position -= 1
         return position
 
+    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+        return list(map(self._encode_one, texts))
+
     def _encode_one(self, text: str) -> list[int]:
         if len(text) > _LONGEST_QUICK_SEGMENT or any(map(text.__contains__, self._specials)):
             return self._library.encode(text, add_special_tokens=False).ids
@@ -110,7 +113,7 @@ class ByteBpe:
 
     @cached_property
     def _memo(self) -> SegmentMemo:
-        return SegmentMemo(lambda texts: list(map(self._encode_one, texts)), pa.list_(pa.int32()))
+        return SegmentMemo(pa.list_(pa.int32()))
 
     @cached_property
     def _quick(self) -> tiktoken.Encoding:

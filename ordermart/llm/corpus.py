@@ -6,16 +6,25 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.frames import literal_frame
 from ordermart.operators.joins import lookup
+from ordermart.session import fill_in
 from ordermart.sources.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# On its way through Python a batch is held several times over, outside the executor's heap.
+BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "3500k"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder, such as `documents`, `labels` or `embeddings`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has its own limit."""
+    fill_in(spark, BATCH_DEFAULTS)
+
+
 def whole_text() -> Column:
     """The `text` column, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")

@@ -38,22 +38,19 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class SegmentMemo:
-    """Applies `encode` to segments, and remembers the answers for `capacity` bytes of them."""
+    """Remembers an answer of some `kind` for each segment, up to `capacity` bytes of segments."""
 
-    def __init__(
-        self, encode: Callable[[list[str]], Sequence], kind: pa.DataType, capacity: int = 16 * 2**20
-    ) -> None:
-        self._encode = encode
+    def __init__(self, kind: pa.DataType, capacity: int = 16 * 2**20) -> None:
         self._capacity = capacity
         self._known = pa.array([], pa.large_string())
         self._answers = pa.array([], kind)
 
-    def __call__(self, segments: pa.Array) -> pa.Array:
-        """The answer for each segment."""
+    def __call__(self, segments: pa.Array, encode: Callable[[list[str]], Sequence]) -> pa.Array:
+        """The answer for each segment. `encode` is asked only for those that are new."""
         remembered = len(self._known)
         # A dictionary lists values in order of appearance, so the known ones keep their numbers.
         coded = pa.concat_arrays([self._known, segments]).dictionary_encode()
-        fresh = self._encode(coded.dictionary[remembered:].to_pylist())
+        fresh = encode(coded.dictionary[remembered:].to_pylist())
         answers = pa.concat_arrays([self._answers, pa.array(fresh, self._answers.type)])
         if coded.dictionary.nbytes <= self._capacity:
             self._known, self._answers = coded.dictionary, answers

@@ -126,12 +126,12 @@ def _piece_counter(content: bytes) -> Counter:
         # Each begins with the space that the model puts back itself, unless nothing follows it.
         return [length or 1 for length in lengths([segment[1:] for segment in segments])]
 
-    memo = SegmentMemo(segment_lengths, pa.int64())
+    memo = SegmentMemo(pa.int64())
 
     def count(texts: pa.Array) -> np.ndarray:
         spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         segments, borders = split_segments(spaced)
-        return np.diff(borders_of(memo(segments).to_numpy())[borders])
+        return np.diff(borders_of(memo(segments, segment_lengths).to_numpy())[borders])
 
     return count
 

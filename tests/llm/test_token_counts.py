@@ -35,9 +35,10 @@ def test_counts_equal_the_library(file_name):
 
 
 def test_a_full_memo_still_answers():
-    memo = SegmentMemo(lambda texts: list(map(len, texts)), pa.int64(), capacity=40)
+    memo = SegmentMemo(pa.int64(), capacity=40)
     for texts in (["a", "bb", "a"], ["ccc" * 20, "bb"], [], ["dddd", "a", "ccc" * 20]):
-        assert memo(pa.array(texts, pa.large_string())).to_pylist() == list(map(len, texts))
+        answers = memo(pa.array(texts, pa.large_string()), lambda new: list(map(len, new)))
+        assert answers.to_pylist() == list(map(len, texts))
 
 
 def test_odd_long_and_repeated_rows(spark, tmp_path):
