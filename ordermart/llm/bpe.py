@@ -16,10 +16,13 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from ordermart.llm.arrays import flat_lists, portions, text_portions
 from ordermart.llm.byte_bpe import ByteBpe
 from ordermart.llm.corpus import bound_batches, whole_text
-from ordermart.llm.segments import PORTION_BYTES
 
 LEAF_LENGTH = 2**16
 
+# A task encodes so many bytes, and decodes so many ids, at a time.
+_PORTION_BYTES = 2**20
+_PORTION_IDS = 2**19
+
 _IDS = StructField("ids", ArrayType(IntegerType()))
 
 
@@ -44,7 +47,7 @@ def decoded(ids: Column, bpe: ByteBpe) -> Column:
     @F.arrow_udf("string")
     def decode(id_lists: pa.Array) -> pa.Array:
         lengths = np.diff(flat_lists(id_lists)[1])
-        texts = [bpe.decode(id_lists[rows]) for rows in portions(lengths, PORTION_BYTES // 8)]
+        texts = [bpe.decode(id_lists[rows]) for rows in portions(lengths, _PORTION_IDS)]
         return pa.chunked_array(texts, pa.string()).combine_chunks()
 
     return decode(ids)
@@ -55,7 +58,7 @@ def _encoded(texts: DataFrame, bpe: ByteBpe) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_portions(batch["text"], PORTION_BYTES):
+            for rows in text_portions(batch["text"], _PORTION_BYTES):
                 ids = bpe.encode(batch["text"][rows])
                 yield batch[rows].drop_columns("text").append_column("ids", ids)
 

@@ -24,6 +24,9 @@ _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 # The quick encoder backtracks, so longer segments go to the library, which has no such limit.
 _LONGEST_QUICK_SEGMENT = 1000
 
+# This holds the common words. A larger memo takes far more memory and saves no more time.
+_MEMO_BYTES = 2 * 2**20
+
 # A cut changes how the split pattern reads at most this many characters next to it.
 _PATTERN_REACH = 4
 
@@ -113,7 +116,7 @@ class ByteBpe:
 
     @cached_property
     def _memo(self) -> SegmentMemo:
-        return SegmentMemo(pa.list_(pa.int32()))
+        return SegmentMemo(pa.list_(pa.int32()), _MEMO_BYTES)
 
     @cached_property
     def _quick(self) -> tiktoken.Encoding:
