@@ -7,13 +7,12 @@ So a text without any white space is shared out like any other, and its ids are
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from ordermart.llm.arrays import flat_lists, portions, text_portions
+from ordermart.llm.arrays import text_portions
 from ordermart.llm.byte_bpe import ByteBpe
 from ordermart.llm.corpus import bound_batches, whole_text
 from ordermart.llm.segments import PORTION_BYTES
@@ -43,23 +42,24 @@ def decoded(ids: Column, bpe: ByteBpe) -> Column:
 
     @F.arrow_udf("string")
     def decode(id_lists: pa.Array) -> pa.Array:
-        lengths = np.diff(flat_lists(id_lists)[1])
-        texts = [bpe.decode(id_lists[rows]) for rows in portions(lengths, PORTION_BYTES // 8)]
-        return pa.chunked_array(texts, pa.string()).combine_chunks()
+        return bpe.decode(id_lists)
 
     return decode(ids)
 
 
 def _encoded(texts: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """Replace the column `text` with `ids`."""
+    """Replace the column `text` with `ids`.
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_portions(batch["text"], PORTION_BYTES):
-                ids = bpe.encode(batch["text"][rows])
-                yield batch[rows].drop_columns("text").append_column("ids", ids)
+    As a scalar function, the encoder shares a worker with an Arrow function that alone reads its
+    ids, so that those never travel to the JVM and back.
+    """
+
+    @F.arrow_udf(_IDS.dataType)
+    def encode(batch: pa.Array) -> pa.Array:
+        ids = [bpe.encode(batch[rows]) for rows in text_portions(batch, PORTION_BYTES)]
+        return pa.chunked_array(ids, pa.list_(pa.int32())).combine_chunks()
 
-    return texts.mapInArrow(encode, StructType([*texts.drop("text").schema, _IDS]))
+    return texts.withColumn("ids", encode("text")).drop("text")
 
 
 def _encoded_as_trees(texts: DataFrame, bpe: ByteBpe, leaf_length: int) -> DataFrame:

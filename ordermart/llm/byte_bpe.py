@@ -12,7 +12,7 @@ import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from ordermart.llm.arrays import as_lists, cut_at, flat_bytes, flat_lists
+from ordermart.llm.arrays import as_lists, cut_at, flat_bytes, flat_lists, portions
 from ordermart.llm.segments import SegmentMemo, split_segments
 
 # How byte-level tokenizers split a text before they merge its bytes.
@@ -27,6 +27,9 @@ _LONGEST_QUICK_SEGMENT = 1000
 # This holds the common words. A larger memo takes far more memory and saves no more time.
 _MEMO_BYTES = 2 * 2**20
 
+# Decoding takes some thirty bytes for each id, so no more than these are decoded at a time.
+_PORTION_IDS = 2**19
+
 # A cut changes how the split pattern reads at most this many characters next to it.
 _PATTERN_REACH = 4
 
@@ -68,11 +71,9 @@ class ByteBpe:
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list. Unknown ids are skipped, and broken characters become U+FFFD."""
-        ids, borders = flat_lists(id_lists)
-        numbers = ids.fill_null(-1).to_numpy()
-        data, token_borders = flat_bytes(self._table.take(numbers.clip(-1, len(self._tokens)) + 1))
-        raw = cut_at(data, token_borders[borders]).view(pa.large_binary()).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in raw], pa.string())
+        lengths = np.diff(flat_lists(id_lists)[1])
+        texts = [self._decode_at_once(id_lists[rows]) for rows in portions(lengths, _PORTION_IDS)]
+        return pa.chunked_array(texts, pa.string()).combine_chunks()
 
     def concatenate(self, parts: Sequence[np.ndarray]) -> np.ndarray:
         """The ids of a text from those of its consecutive parts, joined half to half."""
@@ -106,6 +107,13 @@ class ByteBpe:
             position -= 1
         return position
 
+    def _decode_at_once(self, id_lists: pa.Array) -> pa.Array:
+        ids, borders = flat_lists(id_lists)
+        numbers = ids.fill_null(-1).to_numpy()
+        data, token_borders = flat_bytes(self._table.take(numbers.clip(-1, len(self._tokens)) + 1))
+        raw = cut_at(data, token_borders[borders]).view(pa.large_binary()).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in raw], pa.string())
+
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
         return list(map(self._encode_one, texts))
 

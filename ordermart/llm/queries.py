@@ -3,14 +3,14 @@
 from hashlib import sha256
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ordermart.llm import mixing
-from ordermart.llm.arrays import flat_lists
-from ordermart.llm.bpe import decoded, encode_documents
+from ordermart.llm.arrays import flat_bytes, flat_lists
+from ordermart.llm.bpe import encode_documents
 from ordermart.llm.byte_bpe import ByteBpe
 from ordermart.llm.corpus import in_fold, read_table
 from ordermart.llm.divergence import judge_divergence
@@ -111,12 +111,19 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     bpe = ByteBpe.read(tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir))
-    return encode_documents(read_table(spark, data_dir, "documents"), bpe).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, StringType())("ids").alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), bpe), 256).alias("decoded_sha256"),
-    )
+
+    @F.arrow_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
+    def summary(id_lists: pa.Array) -> pa.Array:
+        ids, borders = flat_lists(id_lists)
+        fields = {
+            "n_tokens": pa.array(np.diff(borders)),
+            "ids_sha256": _digests(ids.to_numpy().astype("<i4", copy=False), borders),
+            "decoded_sha256": _digests(*flat_bytes(bpe.decode(id_lists))),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), bpe)
+    return encoded.withColumn("summary", summary("ids")).select("doc_id", "summary.*")
 
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +132,6 @@ def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_by_perplexity(read_table(spark, data_dir, "documents"), trusted)
 
 
-def _id_digests(id_lists: pa.Array) -> pa.Array:
-    ids, borders = flat_lists(id_lists)
-    packed = ids.to_numpy().astype("<i4", copy=False)
-    digests = [sha256(packed[start:end]).hexdigest() for start, end in pairwise(borders)]
+def _digests(values: np.ndarray, borders: np.ndarray) -> pa.Array:
+    digests = [sha256(values[start:end]).hexdigest() for start, end in pairwise(borders)]
     return pa.array(digests, pa.string())

@@ -14,7 +14,7 @@ from ordermart.llm.bpe import decoded, encode_documents
 from ordermart.llm.byte_bpe import ByteBpe
 from ordermart.llm.queries import ENCODING_TOKENIZER, bpe_round_trip
 from ordermart.llm.segments import tokenizer_path
-from tests.helpers import assert_same_rows, read_rows
+from tests.helpers import assert_same_rows, physical_plan, read_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 ALPHABETS = [
@@ -89,3 +89,7 @@ def test_the_digests_of_a_corpus(spark, sample_dir, library):
         digests = sha256(ids).hexdigest(), sha256((row["text"] or "").encode()).hexdigest()
         expected.append((row["doc_id"], len(ids), *digests))
     assert_same_rows(bpe_round_trip(spark, sample_dir), expected)
+
+
+def test_ids_are_digested_by_the_worker_that_made_them(spark, sample_dir, capsys):
+    assert "summary(encode(" in physical_plan(bpe_round_trip(spark, sample_dir), capsys)
