@@ -134,11 +134,32 @@ def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
 
 def semi_join(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """The `rows` whose integer key is among the stored ones. Few others or none are shuffled."""
-    (key,), key_count = stored_keys.columns, stored_keys.count()
-    keys = stored_keys.select(F.col(key).cast(rows.schema[key].dataType))
-    if key_count <= BROADCAST_KEY_LIMIT:
-        return rows.join(F.broadcast(keys), key, "semi")
-    return prefilter(rows, keys, key_count).join(keys, key, "semi")
+    return _filtered(rows, stored_keys, "semi")
+
+
+def anti_join(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The `rows` that `semi_join` leaves out, among them those with a null key."""
+    return _filtered(rows, stored_keys, "anti")
+
+
+def _filtered(rows: DataFrame, stored_keys: DataFrame, how: str) -> DataFrame:
+    """Test rows where they lie against a bitmap of the keys, if its count of words allows.
+
+    A word stands for 64 neighbouring integers, and only words that have a key are listed. So the
+    bitmap is exact, never longer than the keys, and holds over a hundred million consecutive ones.
+    """
+    (key,) = stored_keys.columns
+    number = F.col(key).cast("long")
+    word, place = F.shiftright(number, 6), number.bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = stored_keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    if bitmap.count() <= BROADCAST_KEY_LIMIT:
+        is_listed = [word == bitmap["_word"], bit.bitwiseAND(bitmap["_bits"]) != 0]
+        return rows.join(F.broadcast(bitmap), is_listed, how)
+
+    keys = stored_keys.select(F.col(key).cast(rows.schema[key].dataType).alias(key))
+    likely = prefilter(rows, keys, keys.count()) if how == "semi" else rows
+    return likely.join(keys, key, how).select(*map(quoted, rows.columns))
 
 
 def blocked_join(

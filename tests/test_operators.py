@@ -17,6 +17,7 @@ from ordermart.operators.grid_vote import predict_labels
 from ordermart.operators.histogram import histogram
 from ordermart.operators.joins import (
     BLOOM_KEY_LIMIT,
+    anti_join,
     blocked_join,
     lookup,
     prefilter,
@@ -28,7 +29,7 @@ from ordermart.operators.measures import duplicate_count
 from ordermart.operators.pair_counts import misordered_pairs
 from ordermart.operators.running import running_totals
 from ordermart.operators.trimming import trim_outliers
-from tests.helpers import assert_same_rows, frame, settings, trimmed_by_hand
+from tests.helpers import assert_same_rows, frame, physical_plan, settings, trimmed_by_hand
 
 
 def test_a_key_is_accepted_only_if_complete_and_without_differing_rows(spark):
@@ -104,6 +105,27 @@ def test_a_semi_join_is_exact_with_few_or_many_keys(spark, monkeypatch, limit):
     assert_same_rows(semi_join(spark.range(9000), keys), keys)
 
 
+@pytest.mark.parametrize("limit", [2, 1000])
+def test_semi_and_anti_joins_share_out_all_rows(spark, monkeypatch, limit):
+    monkeypatch.setattr("ordermart.operators.joins.BROADCAST_KEY_LIMIT", limit)
+    listed = [("in", n) for n in (-(2**63), -65, -1, 0, 63, 63, 64, 2**63 - 1)]
+    others = [("out", n) for n in (None, 1 - 2**63, -64, -2, 1, 31, 127, 2**63 - 2)]
+    rows = frame(spark, listed + others, "`odd.name` string, id long")
+    keys = frame(spark, [(None,), *((n,) for _, n in listed)], "id long")
+    assert Counter(map(tuple, semi_join(rows, keys).collect())) == Counter(listed)
+    assert Counter(map(tuple, anti_join(rows, keys).collect())) == Counter(others)
+
+
+@pytest.mark.parametrize("join", [semi_join, anti_join])
+def test_dense_keys_beyond_the_broadcast_limit_shuffle_no_row(spark, monkeypatch, capsys, join):
+    monkeypatch.setattr("ordermart.operators.joins.BROADCAST_KEY_LIMIT", 100)
+    rows = spark.range(6400).withColumns({"_word": F.lit("own"), "_bits": F.lit("own")})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = join(rows, spark.range(0, 6400, 2))
+        assert "hashpartitioning(id" not in physical_plan(result, capsys)
+        assert (result.count(), result.columns) == (3200, rows.columns)
+
+
 def test_blocked_join_makes_each_pair_once(spark):
     rows = [(key, n) for key, size in [("a", 11), ("b", 1)] for n in range(size)]
     probes, members = (frame(spark, rows, f"key string, {n} int") for n in "xy")
