@@ -133,7 +133,7 @@ def customer_value_summary(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The recency, frequency and spend of every buyer over all their accounts."""
-    return buyer_values(open_star(spark, data_dir, warehouse_dir))
+    return buyer_values(open_star(spark, data_dir, warehouse_dir, described=[DIM_CUSTOMER]))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,14 +68,14 @@ def top_categories_by_revenue(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The ten categories with the highest revenue."""
-    return top_categories(open_star(spark, data_dir, warehouse_dir))
+    return top_categories(open_star(spark, data_dir, warehouse_dir, described=[DIM_PRODUCT]))
 
 
 def monthly_category_leaders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The three best-selling categories of each month."""
-    return monthly_leaders(open_star(spark, data_dir, warehouse_dir))
+    return monthly_leaders(open_star(spark, data_dir, warehouse_dir, described=[DIM_PRODUCT]))
 
 
 def category_revenue_after_exports(

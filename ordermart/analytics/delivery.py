@@ -36,7 +36,7 @@ def lanes(staging: Staging) -> DataFrame:
 
     Punctuality is judged on times of day, which only staging has.
     """
-    star = StarViews(staging)
+    star = StarViews(staging, described=[DIM_SELLER, DIM_CUSTOMER])
     items = star[FACT_ORDER_ITEM]
     ends = {"seller_state": DIM_SELLER, "customer_state": DIM_CUSTOMER}
     for name, dimension in ends.items():

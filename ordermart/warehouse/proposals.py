@@ -4,7 +4,7 @@ Each function returns one row per natural key in the table's own columns, with `
 `reason` of those that are turned down. Nothing here reads or writes a stored table.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ from ordermart.schemas.warehouse import (
     PRODUCT_MEASURES,
 )
 from ordermart.sources.exports import Staging
+from ordermart.sources.scratch import materialize
 
 # Gives what the same export had accepted: whole orders, or the two keys of a dimension's rows.
 AcceptedRows = Callable[[KeyedTable], DataFrame]
@@ -102,18 +103,30 @@ def propose_orders(staging: Staging) -> DataFrame:
     return resolved(staging, ORDERS)
 
 
-def propose_items(staging: Staging, accepted: AcceptedRows) -> DataFrame:
+def propose_items(
+    staging: Staging, accepted: AcceptedRows, only_checked: Collection[KeyedTable] = ()
+) -> DataFrame:
     """Items, accepted if the same export's order, customer, seller and product were.
 
     The rows also keep the natural ids and the full timestamps of the item and its order.
+
+    `only_checked` names dimensions whose ids serve as their surrogate keys and whose other columns
+    are not needed. A large export then drops the items of the few ids that such a dimension lacks,
+    instead of shuffling all items to meet the many that it has.
     """
     is_large = staging[ITEMS].count() > joins.ROWS_PER_SALT
 
     def with_surrogate_key(rows: DataFrame, source: StagingTable, parent: KeyedTable) -> DataFrame:
         on = [*staging.scope, *parent.key]
-        if is_large:
-            return joins.counted_lookup(rows, accepted(parent), on, source.key, staging[source])
-        return joins.lookup(rows, accepted(parent), on, "left")
+        if not is_large:
+            return joins.lookup(rows, accepted(parent), on, "left")
+        if parent in only_checked:
+            used = staging[source].select(on).distinct()
+            missing = materialize(used.join(accepted(parent), on, "anti"))
+            if missing.count() <= joins.BROADCAST_ROW_LIMIT:
+                found = rows.join(F.broadcast(missing), on, "anti")
+                return found.withColumn(parent.surrogate_key, F.col(parent.key[0]))
+        return joins.counted_lookup(rows, accepted(parent), on, source.key, staging[source])
 
     # Customers are joined to the orders, which are fewer than the items. Orders come last, so
     # that their columns are not carried through the other shuffles.

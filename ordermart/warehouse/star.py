@@ -1,6 +1,6 @@
 """The star schema as reports see it: a DataFrame for each fact and dimension."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from ordermart.operators.keys import only_accepted
 from ordermart.schemas.types import KeyedTable
 from ordermart.schemas.warehouse import DIM_DATE, ENTITY_DIMENSIONS, FACT_ORDER_ITEM
 from ordermart.sources.exports import Staging
+from ordermart.warehouse.proposals import propose_items
 from ordermart.warehouse.steps import STEP_OF
 
 
@@ -48,23 +49,26 @@ class StarViews(Star):
 
     Natural ids stand in for the surrogate keys of the dimensions. The facts have no surrogate key
     of their own, but still hold the natural ids and full timestamps that a stored fact leaves out.
-    They also carry their dimensions' columns, which Spark prunes unless a report asks for them,
-    so that describing a fact takes no second join.
+    They also carry the columns of the `described` dimensions, so that `describe` takes no second
+    join for those. Of the others it is only checked that they have the item's ids.
     """
 
-    def __init__(self, staging: Staging) -> None:
+    def __init__(self, staging: Staging, described: Collection[KeyedTable] = ()) -> None:
         super().__init__(self._derive)
         self._staging = staging
+        self._only_checked = set(ENTITY_DIMENSIONS.values()) - set(described)
 
     def describe(self, rows: DataFrame, dimension: KeyedTable, *columns: str) -> DataFrame:
         if columns == dimension.key:
             return rows.withColumn(columns[0], F.col(dimension.surrogate_key))
-        carried = dict(zip(columns, self.carried(dimension, *columns), strict=True))
-        if set(carried.values()) <= set(rows.columns):
-            return rows.withColumns({name: F.col(source) for name, source in carried.items()})
+        carried = self.carried(dimension, *columns)
+        if carried and set(carried) <= set(rows.columns):
+            return rows.withColumns(dict(zip(columns, map(F.col, carried), strict=True)))
         return super().describe(rows, dimension, *columns)
 
     def carried(self, dimension: KeyedTable, *columns: str) -> list[str]:
+        if dimension in self._only_checked:
+            return []
         return [f"{dimension.name}_{name}" for name in columns]
 
     def dated(self, fact: KeyedTable, *parts: str) -> DataFrame:
@@ -73,6 +77,8 @@ class StarViews(Star):
         return with_date.withColumns({name: calendar[name] for name in parts})
 
     def _derive(self, table: KeyedTable) -> DataFrame:
+        if table is FACT_ORDER_ITEM:
+            return only_accepted(propose_items(self._staging, self._as_parent, self._only_checked))
         rows = only_accepted(STEP_OF[table].propose(self._staging, self._as_parent))
         if table in ENTITY_DIMENSIONS.values():
             return rows.withColumn(table.surrogate_key, F.col(table.key[0]))

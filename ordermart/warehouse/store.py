@@ -1,5 +1,6 @@
 """A warehouse on disk: its tables, its quarantine and the record of its loads."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Self
 
@@ -157,8 +158,16 @@ def _size_and_amount(table: KeyedTable) -> list[Column]:
     return [F.count("*").alias("row_count"), amount.alias("amount")]
 
 
-def open_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Star:
-    """The star stored in `warehouse_dir`, or without one, views over the export in `data_dir`."""
+def open_star(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    described: Collection[KeyedTable] = (),
+) -> Star:
+    """The star stored in `warehouse_dir`, or without one, views over the export in `data_dir`.
+
+    `described` names the dimensions whose columns a report reads. It affects only the plan.
+    """
     if warehouse_dir is None:
-        return StarViews(read_staging(spark, data_dir))
+        return StarViews(read_staging(spark, data_dir), described)
     return Warehouse.existing(spark, warehouse_dir).star()

@@ -13,7 +13,14 @@ from ordermart.quality import details, metrics, monitor, reconciliation
 from ordermart.schemas.staging import SELLERS
 from ordermart.schemas.types import TIMESTAMP
 from ordermart.schemas.warehouse import FACT_ORDER_ITEM, FACT_PAYMENT
-from ordermart.sources.exports import Staging, all_exports, read_staging
+from ordermart.sources.exports import (
+    Staging,
+    all_exports,
+    export_dates,
+    read_later_exports,
+    read_staging,
+    staging_by_load,
+)
 from ordermart.sources.merged_tables import MergedTable
 from ordermart.warehouse.star import StarViews
 from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan, settings
@@ -100,6 +107,33 @@ def test_salting_by_count_changes_no_fact(spark, messy_dir, monkeypatch):
     assert_matches_sql(categories.top_categories_by_revenue(spark, messy_dir), messy_dir, statement)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_checking_only_missing_ids_changes_no_fact(spark, messy_dir, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("ordermart.operators.joins.ROWS_PER_SALT", 2)
+    monkeypatch.setattr("ordermart.operators.joins.BROADCAST_ROW_LIMIT", broadcast_limit)
+    statement = plain_sql("analytics", "seller_revenues")
+    assert_matches_sql(sellers.seller_revenue(spark, messy_dir), messy_dir, statement)
+
+
+def test_missing_ids_are_those_of_an_items_own_export(spark, messy_dir, monkeypatch):
+    later_rows = read_later_exports(spark, messy_dir)
+    loads = staging_by_load(read_staging(spark, messy_dir), later_rows, export_dates(later_rows))
+    columns = ["load_no", *FACT_ORDER_ITEM.key, "customer_sk", "seller_sk", "product_sk"]
+    expected = StarViews(loads)[FACT_ORDER_ITEM].select(columns).collect()
+    monkeypatch.setattr("ordermart.operators.joins.ROWS_PER_SALT", 2)
+    assert_same_rows(StarViews(loads)[FACT_ORDER_ITEM].select(columns), expected)
+
+
+def test_a_large_report_shuffles_items_only_by_key_and_by_order(
+    spark, sample_dir, monkeypatch, capsys
+):
+    monkeypatch.setattr("ordermart.operators.joins.ROWS_PER_SALT", 100)
+    with settings(spark, LARGE_TABLES):
+        plan = physical_plan(delivery.delivery_sla_days(spark, sample_dir), capsys)
+    # Items and orders are each shuffled to resolve their keys, and again to meet.
+    assert plan.count("hashpartitioning") == 4
+
+
 def test_top_categories_read_the_products_once(spark, sample_dir, capsys):
     plan = physical_plan(categories.top_categories_by_revenue(spark, sample_dir), capsys)
     assert plan.count("raw_products.parquet") == 1
