@@ -28,6 +28,7 @@ JOIN_DEFAULTS = {
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # This much Parquet is a few hundred megabytes as rows, which one task can sort in memory.
 STORED_BYTES_PER_PARTITION = 128 * 2**20
@@ -59,11 +60,26 @@ def fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
 def size_shuffles(spark: SparkSession, input_paths: Iterable[str]) -> None:
     """Fit the number of shuffle partitions to the input, unless the session has been given one."""
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        input_bytes = sum(stored_bytes(spark, path) for path in input_paths)
-        needed = min(input_bytes // STORED_BYTES_PER_PARTITION, MOST_PARTITIONS)
+        needed = _partitions_for(spark, input_paths)
         spark.conf.set(SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))
 
 
+def widen_shuffles(spark: SparkSession, table_path: str) -> None:
+    """Let shuffles start wide enough for a table, unless the session has a number of partitions.
+
+    The width only ever rises. Adaptive execution merges the partitions of smaller shuffles again.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        width = spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS)
+        if (needed := _partitions_for(spark, [table_path])) > int(width):
+            spark.conf.set(INITIAL_PARTITIONS, needed)
+
+
+def _partitions_for(spark: SparkSession, paths: Iterable[str]) -> int:
+    input_bytes = sum(stored_bytes(spark, path) for path in paths)
+    return min(input_bytes // STORED_BYTES_PER_PARTITION, MOST_PARTITIONS)
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from ordermart.operators.frames import union_all
 from ordermart.schemas.staging import CSV_RECORDS_SCHEMA, LATER_EXPORTS_SCHEMA
 from ordermart.schemas.types import StagingTable
+from ordermart.session import widen_shuffles
 
 LATER_EXPORTS = "later_exports"
 CSV_RECORDS = "csv_records"
@@ -124,4 +125,6 @@ def staging_by_load(first: Staging, later_rows: DataFrame, dates: Sequence[date]
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    widen_shuffles(spark, path)
+    return spark.read.schema(schema).parquet(path)

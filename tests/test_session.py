@@ -4,8 +4,11 @@ from threading import Barrier
 
 import pytest
 
+from ordermart.schemas.staging import ITEMS, TRANSLATIONS
 from ordermart.session import SHUFFLE_PARTITIONS, fill_in, in_parallel, size_shuffles
-from tests.helpers import settings
+from ordermart.sources.exports import read_staging
+from ordermart.sources.files import stored_bytes
+from tests.helpers import physical_plan, settings
 
 
 def test_a_default_does_not_replace_a_chosen_value(spark):
@@ -26,6 +29,19 @@ def test_shuffles_are_sized_to_the_input_unless_a_number_was_chosen(spark, tmp_p
         assert spark.conf.get(SHUFFLE_PARTITIONS) == "5000"
 
 
+@pytest.mark.parametrize("chosen", [None, 3])
+def test_reading_a_large_table_widens_shuffles(spark, sample_dir, monkeypatch, capsys, chosen):
+    monkeypatch.setattr("ordermart.session.STORED_BYTES_PER_PARTITION", 10)
+    session = spark.newSession()
+    session.conf.unset(SHUFFLE_PARTITIONS)
+    if chosen:
+        session.conf.set(SHUFFLE_PARTITIONS, chosen)
+    staging = read_staging(session, sample_dir)
+    large, small = staging[ITEMS], staging[TRANSLATIONS]
+    width = chosen or stored_bytes(spark, f"{sample_dir}/{ITEMS.name}.parquet") // 10
+    assert all(f", {width}), " in physical_plan(rows.distinct(), capsys) for rows in (large, small))
+
+
 def test_parallel_actions_overlap_and_all_end_before_a_failure_is_raised(spark):
     both_started, counts = Barrier(2, timeout=30), []
 
