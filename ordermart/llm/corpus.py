@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.frames import literal_frame
 from ordermart.operators.joins import lookup
-from ordermart.session import fill_in
+from ordermart.session import fill_in, widen_shuffles
 from ordermart.sources.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -17,7 +17,9 @@ BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "3500k"}
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder, such as `documents`, `labels` or `embeddings`."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    widen_shuffles(spark, path)
+    return spark.read.parquet(path)
 
 
 def bound_batches(spark: SparkSession) -> None:
