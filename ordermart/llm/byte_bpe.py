@@ -9,10 +9,11 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from ordermart.llm.arrays import as_lists, cut_at, flat_bytes, flat_lists, portions
+from ordermart.llm.arrays import as_lists, borders_of, cut_at, flat_bytes, flat_lists, portions
 from ordermart.llm.segments import SegmentMemo, split_segments
 
 # How byte-level tokenizers split a text before they merge its bytes.
@@ -24,6 +25,9 @@ _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 # The quick encoder backtracks, so longer segments go to the library, which has no such limit.
 _LONGEST_QUICK_SEGMENT = 1000
 
+# To the quick encoder this is a special token, so no other token reaches across it.
+_SEPARATOR = "\0"
+
 # This holds the common words. A larger memo takes far more memory and saves no more time.
 _MEMO_BYTES = 2 * 2**20
 
@@ -114,13 +118,24 @@ class ByteBpe:
         raw = cut_at(data, token_borders[borders]).view(pa.large_binary()).to_pylist()
         return pa.array([text.decode(errors="replace") for text in raw], pa.string())
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return list(map(self._encode_one, texts))
+    def _encode_each(self, segments: pa.Array) -> pa.Array:
+        is_odd = pc.greater(pc.binary_length(segments), _LONGEST_QUICK_SEGMENT)
+        for reserved in (_SEPARATOR, *self._specials):
+            is_odd = pc.or_(is_odd, pc.match_substring(segments, reserved))
+        plain = self._encode_quickly(segments.filter(pc.invert(is_odd)))
+        odd = pa.array(map(self._encode_one, segments.filter(is_odd).to_pylist()), plain.type)
+        places = pc.rank(is_odd, tiebreaker="first").to_numpy() - 1
+        return pa.concat_arrays([plain, odd]).take(places)
+
+    def _encode_quickly(self, segments: pa.Array) -> pa.Array:
+        """Encode all segments in one call, with a separator after each, and cut the ids there."""
+        joined = _SEPARATOR.join([*segments.to_numpy(zero_copy_only=False), ""])
+        ids = self._quick.encode_to_numpy(joined, allowed_special="all").view(np.int32)
+        ends = np.flatnonzero(ids == len(self._tokens))
+        return as_lists(np.delete(ids, ends), borders_of(np.diff(ends, prepend=-1) - 1))
 
     def _encode_one(self, text: str) -> list[int]:
-        if len(text) > _LONGEST_QUICK_SEGMENT or any(map(text.__contains__, self._specials)):
-            return self._library.encode(text, add_special_tokens=False).ids
-        return self._quick.encode_ordinary(text)
+        return self._library.encode(text, add_special_tokens=False).ids
 
     @cached_property
     def _memo(self) -> SegmentMemo:
@@ -131,8 +146,9 @@ class ByteBpe:
         """The same merges, ranked by the ids that they make: five times as fast on words."""
         special = set(self._specials.values())
         ranks = {token: n for n, token in enumerate(self._tokens) if token and n not in special}
+        separator = {_SEPARATOR: len(self._tokens)}
         return tiktoken.Encoding(
-            "quick", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "quick", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=separator
         )
 
     @cached_property

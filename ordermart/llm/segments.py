@@ -5,17 +5,21 @@ there into segments without changing their tokens, and most segments have been s
 """
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ordermart.llm.arrays import cut_at, flat_bytes
 
 # Texts are tokenized in portions of this many bytes.
 PORTION_BYTES = 4 * 2**20
 
+# What an array spends on each of its strings, beside their bytes.
+_OFFSET_BYTES = 8
+
 # What tokenizers read as white space: Unicode's, and the sign that stands for it in sentencepiece.
 _WHITE_SPACE = [*filter(str.isspace, map(chr, range(0x3001))), "\N{LOWER ONE EIGHTH BLOCK}"]
 _MAY_END_WHITE_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _WHITE_SPACE])
@@ -38,20 +42,23 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class SegmentMemo:
-    """Remembers an answer of some `kind` for each segment, up to `capacity` bytes of segments."""
+    """Remembers an answer of some `kind` for each segment, up to `capacity` bytes of segments.
+
+    It keeps the segments that come first, among which the common ones are sure to be.
+    """
 
     def __init__(self, kind: pa.DataType, capacity: int = 16 * 2**20) -> None:
         self._capacity = capacity
         self._known = pa.array([], pa.large_string())
         self._answers = pa.array([], kind)
 
-    def __call__(self, segments: pa.Array, encode: Callable[[list[str]], Sequence]) -> pa.Array:
+    def __call__(self, segments: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The answer for each segment. `encode` is asked only for those that are new."""
         remembered = len(self._known)
         # A dictionary lists values in order of appearance, so the known ones keep their numbers.
         coded = pa.concat_arrays([self._known, segments]).dictionary_encode()
-        fresh = encode(coded.dictionary[remembered:].to_pylist())
-        answers = pa.concat_arrays([self._answers, pa.array(fresh, self._answers.type)])
-        if coded.dictionary.nbytes <= self._capacity:
-            self._known, self._answers = coded.dictionary, answers
+        answers = pa.concat_arrays([self._answers, encode(coded.dictionary[remembered:])])
+        sizes = pc.binary_length(coded.dictionary).to_numpy() + _OFFSET_BYTES
+        room = np.searchsorted(sizes.cumsum(), self._capacity, side="right")
+        self._known, self._answers = coded.dictionary[:room], answers[:room]
         return answers.take(coded.indices[remembered:])

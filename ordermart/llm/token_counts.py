@@ -122,9 +122,10 @@ def _piece_counter(content: bytes) -> Counter:
     if not _encodes_word_by_word(model):
         return lambda texts: lengths(texts.to_pylist())
 
-    def segment_lengths(segments: list[str]) -> list[int]:
+    def segment_lengths(segments: pa.Array) -> pa.Array:
         # Each begins with the space that the model puts back itself, unless nothing follows it.
-        return [length or 1 for length in lengths([segment[1:] for segment in segments])]
+        bare = pc.utf8_slice_codeunits(segments, 1).to_pylist()
+        return pa.array([length or 1 for length in lengths(bare)], pa.int64())
 
     memo = SegmentMemo(pa.int64())
 

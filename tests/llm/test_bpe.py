@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from ordermart.llm.bpe import decoded, encode_documents
 from ordermart.llm.byte_bpe import ByteBpe
 from ordermart.llm.queries import ENCODING_TOKENIZER, bpe_round_trip
-from ordermart.llm.segments import tokenizer_path
+from ordermart.llm.segments import SegmentMemo, tokenizer_path
 from tests.helpers import assert_same_rows, physical_plan, read_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -21,6 +22,7 @@ ALPHABETS = [
     [*"  \n\t\u2003\x1c\x85'sé漢\U0001f6007!", "ll", "the"],
     ["<|endoftext|>", "<|", "endoftext", "|>", " "],
     list("etaoin"),
+    [*"ab \n", "\0"],
     ["a"] * 300 + ["b"],
     ["="] * 500 + ["-"],
     [" ", "\n"],
@@ -77,6 +79,26 @@ def test_odd_long_and_repeated_rows(spark, bpe, library):
     assert_same_rows(encoded.withColumn("text", decoded(F.col("ids"), bpe)), expected)
 
 
+@pytest.mark.parametrize("texts", [[], [""], ["\0"], ["x" * 2000, "plain words", "<|endoftext|>"]])
+def test_batches_without_new_or_without_plain_words(bpe, library, texts):
+    expected = [ids_of(library, text) for text in texts]
+    for _ in range(2):
+        assert bpe.encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+def test_a_memo_that_overflows_at_once_keeps_its_first_segments():
+    asked = []
+
+    def lengths(segments):
+        asked.append(segments.to_pylist())
+        return pc.binary_length(segments)
+
+    memo = SegmentMemo(pa.int64(), capacity=20)
+    segments = pa.array(["a", "bb", "a", "ccc"], pa.large_string())
+    assert [memo(segments, lengths).to_pylist() for _ in range(2)] == [[1, 2, 1, 3]] * 2
+    assert asked == [["a", "bb", "ccc"], ["ccc"]]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteBpe.read(tokenizer_path("word_bpe_49k.json"))

@@ -3,6 +3,7 @@
 from random import Random
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -37,7 +38,7 @@ def test_counts_equal_the_library(file_name):
 def test_a_full_memo_still_answers():
     memo = SegmentMemo(pa.int64(), capacity=40)
     for texts in (["a", "bb", "a"], ["ccc" * 20, "bb"], [], ["dddd", "a", "ccc" * 20]):
-        answers = memo(pa.array(texts, pa.large_string()), lambda new: list(map(len, new)))
+        answers = memo(pa.array(texts, pa.large_string()), pc.binary_length)
         assert answers.to_pylist() == list(map(len, texts))
 
 
