@@ -74,14 +74,16 @@ def redact_secrets(
     Every other character stays as it is, and a null text stays null.
     """
 
+    # Most texts hold no secret, so only those that change are sent back to the JVM.
     @F.arrow_udf("string")
-    def redact(texts: pa.Array) -> pa.Array:
-        found = _scan(texts, false_discovery_rate)
-        blanked = [_blank(texts[row].as_py(), found[row], placeholder) for row in sorted(found)]
-        has_secret = pa.array([row in found for row in range(len(texts))], pa.bool_())
-        return pc.replace_with_mask(texts, has_secret, pa.array(blanked, texts.type))
-
-    return documents.withColumn("text", redact(F.make_valid_utf8("text")))
+    def changed(texts: pa.Array) -> pa.Array:
+        blanked = [None] * len(texts)
+        for row, spans in _scan(texts, false_discovery_rate).items():
+            blanked[row] = _blank(texts[row].as_py(), spans, placeholder)
+        return pa.array(blanked, texts.type)
+
+    text = F.make_valid_utf8("text")
+    return documents.withColumn("text", F.coalesce(changed(text), text))
 
 
 def _scan(texts: pa.Array, false_discovery_rate: float) -> dict[int, list[Span]]:
