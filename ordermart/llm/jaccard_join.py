@@ -23,7 +23,7 @@ from ordermart.llm.corpus import whole_text
 from ordermart.llm.divide_skip import spanning_links
 from ordermart.llm.shingles import count_shingles, shingle_set
 from ordermart.operators.components import connected_components
-from ordermart.operators.joins import broadcast_if_few, lookup, prefilter, semi_join
+from ordermart.operators.joins import anti_join, broadcast_if_few, lookup, prefilter, semi_join
 from ordermart.sources.scratch import Scratch, materialize
 
 # Shingles in at most this many sets count as equally rare, which spares most of them a join.
@@ -70,7 +70,7 @@ def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin(
 def without_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The rows, with all their columns, of the smallest `doc_id` of each group or without an id."""
     later = near_duplicate_groups(documents, join).where("doc_id > component_id").select("doc_id")
-    return documents.join(broadcast_if_few(later), documents["doc_id"] == later["doc_id"], "anti")
+    return anti_join(documents, materialize(later))
 
 
 def _distinct_sets(
