@@ -1,9 +1,11 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of slots, each of which holds one block of words. Slot n goes to the source
-whose stretch of the cumulative targets holds the fractional part of n times the golden ratio, so
-every run of slots, not only the whole mix, is within a few slots of the wanted proportions. Each
-source's documents are shuffled and cut into equal blocks, and its k-th slot takes its k-th block.
+The mix is a sequence of slots, each of which holds one block of words. Each source's documents are
+shuffled and cut into equal blocks up to its target, where the last block ends short. There are as
+many slots as blocks. They are ranked by the fractional part of their number times the golden ratio,
+and each source gets a stretch of ranks, one for each of its blocks. So every source meets its
+target however small it is, and every run of slots, not only the whole mix, is within a few slots of
+the wanted proportions. A source's k-th slot takes its k-th block.
 
 Everything is a DataFrame operation. Running totals are taken in slices, so neither the documents
 nor the slots of one source, nor the sources themselves, ever meet in one task.
@@ -25,9 +27,6 @@ from ordermart.sources.scratch import materialize
 MAX_EPOCHS = 3
 BLOCK_WORDS = 2048
 
-# A mix too small to fill this many slots gets shorter blocks, so that it meets its targets as well.
-LEAST_SLOTS = 2**16
-
 # The fractional part of the golden ratio. As a decimal, its multiples stay exact for any slot.
 _GOLDEN_STEP = Decimal("0.618033988749894848")
 
@@ -85,18 +84,19 @@ def mix_sources(
     """The mix: in each `slot`, which `words` of a `doc_id` to read from `first_word` (from 0) on.
 
     `position` is where they go in the slot's block, and `epoch` counts the earlier passes over
-    their `source`. A long document spans several blocks, and one without words is in none. The
-    same input and `seed` give the same mix, however the rows are partitioned.
+    their `source`. Each source gives its `target`, rounded to whole words. A long document spans
+    several blocks, and one without words is in none. The same input and `seed` give the same mix,
+    however the rows are partitioned.
     """
-    quota = F.round("target").cast("long")
-    stretches = running_totals(targets.where(quota > 0), ["source"], {"upto": quota})
-    sources = materialize(stretches.withColumn("since", F.col("upto") - quota))
-    (total,) = sources.agg(F.zeroifnull(F.max("upto"))).first()
-    block = min(block_words, max(total // LEAST_SLOTS, 1))
+    quotas = targets.withColumn("quota", F.round("target").cast("long")).where("quota > 0")
+    blocks = whole_quotient(F.col("quota") + block_words - 1, F.lit(block_words))
+    stretches = running_totals(quotas, ["source"], {"upto": blocks})
+    sources = materialize(stretches.withColumn("since", F.col("upto") - blocks))
+    (slot_count,) = sources.agg(F.zeroifnull(F.max("upto"))).first()
 
     documents = lookup(sizes.where(F.col("size") > 0), sources, "source", nulls_match=True)
-    pieces = _blocks(_shuffled(documents, sizes.count(), seed), block, max_epochs)
-    filled = pieces.join(_schedule(sources, total, block), ["since", "block"])
+    pieces = _blocks(_shuffled(documents, sizes.count(), seed), block_words, max_epochs)
+    filled = pieces.join(_schedule(sources, slot_count), ["since", "block"])
     return filled.select(
         "slot", "position", "source", "epoch", "doc_id", "size", "first_word", "words"
     )
@@ -122,18 +122,21 @@ def mixed_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
     return chosen.orderBy("place.slot", "place.position").select("row.*")
 
 
-def _schedule(sources: DataFrame, total: int, block: int) -> DataFrame:
+def _schedule(sources: DataFrame, slot_count: int) -> DataFrame:
     """Each `slot`, the source that it goes to (named by `since`), and its rank there as `block`."""
-    slot_count = -(-total // block)
+    side = isqrt(slot_count) + 1
     turn = ((F.col("slot") + 1).cast("decimal(18, 0)") * F.lit(_GOLDEN_STEP)) % 1
-    point = F.floor(turn * F.lit(total).cast("decimal(18, 0)")).cast("long")
-    slots = sources.sparkSession.range(slot_count).toDF("slot").withColumn("point", point)
+    turns = sources.sparkSession.range(slot_count).toDF("slot").withColumn("turn", turn)
+    arcs = turns.withColumn("arc", F.floor(F.col("turn") * side).cast("long"))
 
-    # Points meet stretches in cells of equal width, which have about equally many points.
-    side = isqrt(slot_count) + 1
-    cells = _steps(F.col("since"), F.col("upto"), side * block)
+    # The turns themselves can miss a short stretch, while their ranks hit each point just once.
+    ordered = sliced_running_totals(arcs, "arc", ["turn", "slot"], {"rank": F.lit(1)})
+    slots = materialize(ordered.select("slot", (F.col("rank") - 1).alias("point")))
+
+    # Points meet stretches in cells of equal width, which have equally many points.
+    cells = _steps(F.col("since"), F.col("upto"), side)
     stretches = sources.select("since", "upto", F.explode(cells).alias("cell"))
-    placed = slots.withColumn("cell", whole_quotient(F.col("point"), F.lit(side * block)))
+    placed = slots.withColumn("cell", whole_quotient(F.col("point"), F.lit(side)))
     given = placed.join(stretches, "cell").where("since <= point AND point < upto")
 
     sliced = given.select("slot", "since", whole_quotient(F.col("slot"), F.lit(side)).alias("run"))
@@ -152,11 +155,11 @@ def _shuffled(documents: DataFrame, document_count: int, seed: int) -> DataFrame
 
 
 def _blocks(documents: DataFrame, block: int, max_epochs: int) -> DataFrame:
-    """Lay the epochs of each source end to end, and cut its documents where blocks end."""
+    """Lay the epochs of each source end to end up to its `quota`, and cut them into blocks."""
     passes = documents.withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
     start = F.col("epoch") * F.col("source_size") + F.col("offset")
-    end = start + F.col("size")
-    cut = passes.withColumn("block", F.explode(_steps(start, end, block)))
+    end = F.least(start + F.col("size"), "quota")
+    cut = passes.where(start < end).withColumn("block", F.explode(_steps(start, end, block)))
     block_start = F.col("block") * block
     first = F.greatest(start, block_start)
     return cut.withColumns(

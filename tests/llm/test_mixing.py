@@ -42,8 +42,7 @@ def test_the_excess_of_small_sources_is_reshared_until_none_is_left(spark):
     assert_same_rows(targets, [(name, sizes[name], float(expected[name])) for name in sizes])
 
 
-def test_slots_follow_the_golden_ratio_and_hold_equal_blocks(spark, monkeypatch, capsys):
-    monkeypatch.setattr(mixing, "LEAST_SLOTS", 1)
+def test_slots_follow_the_golden_ratio_and_hold_equal_blocks(spark, capsys):
     random = Random(1)
     sources = [None, "a", "a", "b"] * 20
     rows = [(n, source, random.choice([0, 3, 40, 40, 200])) for n, source in enumerate(sources)]
@@ -54,9 +53,11 @@ def test_slots_follow_the_golden_ratio_and_hold_equal_blocks(spark, monkeypatch,
     assert "Python" not in physical_plan(mix, capsys)
     pieces = mix.collect()
 
-    points = [int(Decimal("0.618033988749894848") * (slot + 1) % 1 * 4000) for slot in range(400)]
+    turns = [Decimal("0.618033988749894848") * (slot + 1) % 1 for slot in range(400)]
+    points = [10 * sorted(turns).index(turn) for turn in turns]
     owners = [None if point < 2400 else "a" if point < 3000 else "b" for point in points]
     assert {(piece.slot, piece.source) for piece in pieces} == set(enumerate(owners))
+    assert {name: 10 * owners.count(name) for name in wanted} == wanted
     assert all(abs(owners[:end].count("a") - 0.15 * end) < 3 for end in range(400))
     places = sorted((p.slot, p.position + n) for p in pieces for n in range(p.words))
     assert places == [(slot, position) for slot in range(400) for position in range(10)]
@@ -69,6 +70,29 @@ def test_slots_follow_the_golden_ratio_and_hold_equal_blocks(spark, monkeypatch,
     assert_same_rows(again, pieces)
 
 
+@pytest.mark.parametrize("hot_words", [50_001, 140_000_001])
+def test_tiny_sources_beside_a_hot_one_meet_their_targets(spark, hot_words):
+    wanted = {f"tiny {n}": [160, 600, 1500, 2048, 6000][n % 5] for n in range(60)}
+    rows = [(n, source, 300) for n, source in enumerate([*wanted] * 7)]
+    rows += [(len(rows) + n, "hot", hot_words // 50) for n in range(100)]
+    totals = dict.fromkeys(wanted, 2100) | {"hot": hot_words // 50 * 100}
+    wanted["hot"] = hot_words
+    targets = frame(spark, [(name, totals[name], float(wanted[name])) for name in wanted], TARGETS)
+    sizes = frame(spark, rows, SIZES)
+    mix = mixing.mix_sources(sizes, targets)
+
+    slots = sorted(mix.groupBy("slot", "source").sum("words").collect())
+    blocks = {name: [] for name in wanted}
+    for _, source, words in slots:
+        blocks[source].append(words)
+    assert {name: sum(own) for name, own in blocks.items()} == wanted
+    assert {words for own in blocks.values() for words in own[:-1]} == {2048}
+    assert [row.slot for row in slots] == list(range(len(slots)))
+    tiny = [row.slot / len(slots) for row in slots if row.source != "hot"]
+    assert tiny == pytest.approx([n / len(tiny) for n in range(len(tiny))], abs=0.05)
+    assert {row.source for row in mixing.mixed_documents(sizes, mix).collect()} == set(wanted)
+
+
 def test_documents_are_repeated_whole_in_the_order_of_the_mix(spark):
     rows = documents(spark, ["a b c d", "e f", "g h i j", None])
     # The first document is taken two and a half times, and a quarter of the third.
