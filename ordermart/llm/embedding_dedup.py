@@ -4,16 +4,19 @@ Every vector is a member of its nearest cell and visits the next nearest (`multi
 cell, visitors are compared exactly with the members of greater id, so a pair is met at most once
 and links are counted where they are found, without being listed. Equal vectors are searched as one.
 Vectors in one crowd all link with each other, so those links are counted without any comparison.
+
+How many cells to visit is measured: some trial vectors are compared with all others, and the search
+is widened until it finds enough of their true neighbours.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import inf, isqrt
+from dataclasses import dataclass, replace
+from math import inf, isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +31,12 @@ from ordermart.sources.scratch import Scratch, materialize
 # The fewest sampled vectors for each centroid. With too small a sample, cells get larger.
 _SAMPLE_PER_CENTROID = 16
 
+# Measured recall has to exceed the target by this many standard errors of the measurement.
+_RECALL_MARGIN = 2
+
+# Vectors meet the trial vectors, and are traced through the grid, this many at a time.
+_PORTION_ROWS = 512
+
 _CELL = ["length", "cell"]
 
 
@@ -36,7 +45,8 @@ class CosineSearch:
     """Vectors link at a cosine of `threshold`; at least the share `recall` of such pairs is sought.
 
     The codebooks are fitted to a sample of at most `sample_values` numbers, and sized for cells of
-    about `cell_rows` vectors. Larger cells are compared in blocks of about `block_rows`.
+    about `cell_rows` vectors. Larger cells are compared in blocks of about `block_rows`. Recall is
+    measured on all true pairs of about `trial_rows` vectors, which `sample_values` bounds as well.
     """
 
     threshold: float = 0.95
@@ -44,6 +54,7 @@ class CosineSearch:
     sample_values: int = 2**22
     cell_rows: int = 256
     block_rows: int = 2048
+    trial_rows: int = 4096
 
 
 def near_duplicate_vectors(
@@ -68,7 +79,8 @@ def near_duplicate_vectors(
         equal = vectors.dropna().groupBy("embedding")
         folded = equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         distinct = scratch.materialize(folded.withColumn("length", F.size(embedding)))
-        routed = scratch.materialize(_routed(distinct, _fit_index(distinct, search)))
+        index = _widened(_fit_index(distinct, search), distinct, search)
+        routed = scratch.materialize(_routed(distinct, index))
         found = _links_in_cells(routed, search, scratch).unionByName(_links_in_crowds(routed))
         found = scratch.materialize(found)
 
@@ -95,6 +107,81 @@ def _fit_index(distinct: DataFrame, search: CosineSearch) -> MultiIndex:
     return MultiIndex.fit(units, centroids, search.threshold, search.recall)
 
 
+def _widened(index: MultiIndex, distinct: DataFrame, search: CosineSearch) -> MultiIndex:
+    """The index with enough visits to reach the recall on the true pairs of some trial vectors.
+
+    It is reached over all their pairs and also on average per vector, so the many easy pairs of a
+    dense group cannot hide the loss of scattered ones. The visits never fall below the index's own
+    estimate, which is all there is to go by if no trial vector has a neighbour.
+    """
+    count, values = distinct.agg(F.count("*"), F.sum("length")).first()
+    if not count:
+        return index
+    share = min(search.trial_rows / count, search.sample_values / values)
+    trials = distinct.where(uniform_draw(F.lit("trial"), "node") < share).toArrow()
+    needs = _true_pairs(distinct, trials, index).groupBy("trial", "visits")
+    summed = needs.agg(F.sum("pairs").alias("pairs"))
+    part = F.col("pairs") / F.sum("pairs").over(Window.partitionBy("trial"))
+    gains = summed.withColumn("part", part).groupBy("visits").sum("pairs", "part").collect()
+    if not gains:
+        return index
+
+    visits, *weights = zip(*sorted(gains), strict=True)
+    found = np.cumsum(weights, axis=1)
+    error = sqrt(search.recall * (1 - search.recall) / found[1, -1])
+    wanted = min(search.recall + _RECALL_MARGIN * error, 1)
+    is_enough = (found >= wanted * found[:, -1:]).all(axis=0)
+    return replace(index, visits=max(index.visits, visits[is_enough.argmax()]))
+
+
+def _true_pairs(distinct: DataFrame, trials: pa.Table, index: MultiIndex) -> DataFrame:
+    """For each `trial` vector and portion of all vectors: how many `pairs` take so many `visits`.
+
+    Pairs inside a crowd take none and are left out.
+    """
+
+    def described(rows: pa.Table | pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
+        units = _units(rows, length)
+        homes = index.nearest_cells(units, 1)[:, 0]
+        return rows["node"].to_numpy(), units, homes, index.crowd_of(units)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_length = {
+            length: described(trials.filter(pc.equal(trials["length"], length)), length)
+            for length in trials["length"].unique().to_pylist()
+        }
+        for batch in batches:
+            for length in by_length.keys() & batch["length"].unique().to_pylist():
+                alike = pa.table(batch).filter(pc.equal(batch["length"], length))
+                for rows in alike.to_batches(max_chunksize=_PORTION_ROWS):
+                    yield from _pair_counts(by_length[length], described(rows, length), index)
+
+    return distinct.mapInArrow(measure, "trial long, visits long, pairs long")
+
+
+def _pair_counts(
+    trials: tuple[np.ndarray, ...], others: tuple[np.ndarray, ...], index: MultiIndex
+) -> Iterator[pa.RecordBatch]:
+    """`_true_pairs` for two sides in memory, each as its ids, unit vectors, cells and crowds."""
+    (ids, units, _, crowds), (other_ids, other_units, _, other_crowds) = trials, others
+    own, other = np.nonzero(units @ other_units.T >= index.threshold)
+    is_apart = (crowds[own] < 0) | (crowds[own] != other_crowds[other])
+    ends = np.stack([own, len(ids) + other])[:, is_apart & (ids[own] != other_ids[other])]
+    if not ends.size:
+        return
+
+    # As in the search, the vector of smaller id has to visit the cell of the other.
+    ids, units, homes, _ = map(np.concatenate, zip(trials, others, strict=True))
+    visitors, members = np.where(ids[ends[0]] < ids[ends[1]], ends, ends[::-1])
+    codes = homes[members].astype(np.int64) * len(ids) + visitors
+    trips, trip_of_pair = np.unique(codes, return_inverse=True)
+    portions = np.array_split(trips, len(trips) // _PORTION_ROWS + 1)
+    needs = np.concatenate([index.visits_to(units[p % len(ids)], p // len(ids)) for p in portions])
+    kinds, pairs = np.unique(needs[trip_of_pair] * len(ids) + ends[0], return_counts=True)
+    visits, trial = np.divmod(kinds, len(ids))
+    yield pa.record_batch({"trial": ids[trial], "visits": visits, "pairs": pairs})
+
+
 def _units(rows: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
     return unit_vectors(pc.list_flatten(rows["embedding"]).to_numpy().reshape(-1, length))
 

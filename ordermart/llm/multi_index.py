@@ -12,7 +12,7 @@ import numpy as np
 
 _LLOYD_STEPS = 10
 
-# Visits are calibrated, and crowds looked for, on this many vectors of the sample.
+# Visits are first estimated, and crowds looked for, on this many vectors of the sample.
 _TRIAL_ROWS = 2048
 
 # So many of those in one ball make a crowd, which limits the crowds to 256.
@@ -33,7 +33,7 @@ class MultiIndex:
 
     @classmethod
     def fit(cls, sample: np.ndarray, centroids: int, threshold: float, recall: float) -> Self:
-        """Learn from unit vectors in random order, and visit enough cells for the `recall`."""
+        """Learn from unit vectors in random order, and estimate the visits for the `recall`."""
         halves = np.array_split(sample, 2, axis=1)
         codebooks = tuple(_k_means(half, min(centroids, len(sample))) for half in halves)
         index = cls(codebooks, threshold, _crowd_centres(sample[:_TRIAL_ROWS], threshold), visits=1)
@@ -46,9 +46,7 @@ class MultiIndex:
 
     def nearest_cells(self, units: np.ndarray, count: int) -> np.ndarray:
         """For each vector, its own cell and the next nearest. Other lengths are cut or padded."""
-        fitted = np.pad(units, [(0, 0), (0, max(self.dimensions - units.shape[1], 0))])
-        halves = np.array_split(fitted[:, : self.dimensions], 2, axis=1)
-        distances = list(map(_distances, halves, self.codebooks))
+        distances = self._half_distances(units)
         first, second = (np.argsort(half, axis=1, kind="stable")[:, :count] for half in distances)
         down = np.take_along_axis(distances[0], first, axis=1)
         across = np.take_along_axis(distances[1], second, axis=1)
@@ -65,6 +63,19 @@ class MultiIndex:
             queue[vectors, row] = down[vectors, row] + across[vectors, column + 1]
         return cells
 
+    def visits_to(self, units: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """For each vector, how many visits are sure to reach the one of `cells` given for it."""
+        down, across = self._half_distances(units)
+        vectors, counts = np.arange(len(units)), np.zeros(len(units), np.int64)
+        rows, columns = np.divmod(cells, across.shape[1])
+        reach = down[vectors, rows] + across[vectors, columns]
+        for row in np.sort(down, axis=1).T:
+            within = (row[vectors, None] + across[vectors] <= reach[vectors, None]).sum(axis=1)
+            counts[vectors] += within
+            if not (vectors := vectors[within > 0]).size:
+                break
+        return counts
+
     def crowd_of(self, units: np.ndarray) -> np.ndarray:
         """For each vector, the number of the first crowd that it lies in, or -1."""
         if units.shape[1] != self.dimensions or not len(self.crowds):
@@ -72,19 +83,23 @@ class MultiIndex:
         is_inside = units @ self.crowds.T >= _crowd_cosine(self.threshold)
         return np.where(is_inside.any(axis=1), is_inside.argmax(axis=1), -1)
 
+    def _half_distances(self, units: np.ndarray) -> list[np.ndarray]:
+        fitted = np.pad(units, [(0, 0), (0, max(self.dimensions - units.shape[1], 0))])
+        halves = np.array_split(fitted[:, : self.dimensions], 2, axis=1)
+        return list(map(_distances, halves, self.codebooks))
+
     def _visits_for(self, recall: float, units: np.ndarray) -> int:
-        """How many cells it takes to find this share of the neighbours right at the threshold."""
-        noise = np.random.default_rng(0).normal(size=units.shape)
-        sideways = unit_vectors(noise - (noise * units).sum(axis=1, keepdims=True) * units)
-        neighbours = self.threshold * units + sqrt(1 - self.threshold**2) * sideways
-        homes = self.nearest_cells(neighbours, 1)
-        count, all_cells = 1, len(self.codebooks[0]) * len(self.codebooks[1])
-        while count < all_cells:
-            count = min(2 * count, all_cells)
-            found = (self.nearest_cells(units, count) == homes).mean(axis=0).cumsum()
-            if found[-1] >= recall:
-                return int(np.searchsorted(found, recall)) + 1
-        return all_cells
+        """How many cells it takes to find this share of simulated neighbours at the threshold.
+
+        They lie in any direction alike, or in those in which the vectors differ from each other,
+        where the borders of cells are closer together. The harder case counts.
+        """
+        evenly, needs = np.random.default_rng(0).normal(size=units.shape), []
+        for noise in (evenly, np.roll(units, 1, axis=0) - np.roll(units, 2, axis=0)):
+            sideways = unit_vectors(noise - (noise * units).sum(axis=1, keepdims=True) * units)
+            neighbours = self.threshold * units + sqrt(1 - self.threshold**2) * sideways
+            needs.append(self.visits_to(units, self.nearest_cells(neighbours, 1)[:, 0]))
+        return int(np.quantile(needs, recall, axis=1, method="inverted_cdf").max())
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:

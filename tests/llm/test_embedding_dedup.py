@@ -42,6 +42,27 @@ def test_cells_are_visited_in_order_of_distance():
     assert 1 < index.visits < 10
 
 
+def test_the_visits_to_a_cell_are_its_place_in_the_search():
+    units = unit_vectors(np.random.default_rng(1).normal(size=(300, 9)))
+    index = MultiIndex.fit(units, centroids=5, threshold=0.95, recall=0.9)
+    for place, cells in enumerate(index.nearest_cells(units, 25).T, start=1):
+        assert (index.visits_to(units, cells) == place).all()
+
+
+@pytest.mark.parametrize("moved_directions", [64, 4])
+def test_recall_where_some_directions_vary_more_than_others(spark, moved_directions):
+    random, spread = np.random.default_rng(4), np.arange(1, 65) ** -0.5
+    originals = unit_vectors(random.normal(size=(2500, 64)) * spread)
+    noise = random.normal(size=originals.shape) * spread * (np.arange(64) < moved_directions)
+    sideways = unit_vectors(noise - (noise * originals).sum(axis=1, keepdims=True) * originals)
+    vectors = np.concatenate([originals, 0.951 * originals + (1 - 0.951**2) ** 0.5 * sideways])
+    search = CosineSearch(cell_rows=16)
+    links, _ = deduplicated(spark, vectors, search)
+    true_links, _ = by_brute_force(vectors)
+    assert (links <= true_links).all()
+    assert links.sum() / true_links.sum() >= search.recall
+
+
 def test_recall_of_pairs_close_to_the_threshold(spark):
     random = np.random.default_rng(2)
     originals = random.normal(size=(1500, 64))
