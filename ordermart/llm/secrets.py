@@ -2,7 +2,8 @@
 
 Three patterns find secrets of a known form. Any other long token counts as one if it passes the
 tests of `randomness`, with false discoveries controlled among the tokens of its own text. So the
-result for a text depends on nothing else, and a scan needs no shuffle.
+result for a text depends on nothing else, and a scan needs no shuffle. A token that is not random
+as a whole, such as a path, is split at its separators, and its parts are tested in turn.
 """
 
 import re
@@ -32,6 +33,13 @@ RANDOM_KIND = "random"
 # No test tells a shorter token from a word.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 
+# Inside a longer token, a key holds no separators, or those of base64, or those of base64url.
+_PLAIN_PART = re.compile(r"[A-Za-z0-9]{20,}")
+_JOINED_PARTS = re.compile(r"[A-Za-z0-9+/]{20,}"), re.compile(r"[A-Za-z0-9_-]{20,}")
+
+# A word between separators belongs to the path around a key, and hardly ever to the key.
+_PATH_WORD = re.compile(r"[+/_-]?(?<![A-Za-z0-9])[A-Za-z][a-z]{3,}(?![A-Za-z0-9])[+/_-]?")
+
 FALSE_DISCOVERY_RATE = 0.05
 PLACEHOLDER = "<SECRET>"
 
@@ -93,11 +101,43 @@ def _scan(texts: pa.Array, false_discovery_rate: float) -> dict[int, list[Span]]
         for row, matches in _matches(texts, pattern):
             found[row] += [Span(kind, *m.span(1)) for m in matches if len(m[1]) >= least_length]
     for row, matches in _matches(texts, CANDIDATE):
-        random = discoveries([match[0] for match in matches], false_discovery_rate)
-        found[row] += [Span(RANDOM_KIND, *matches[position].span()) for position in random]
+        found[row] += _random_spans(matches, false_discovery_rate)
     return {row: list(_in_order(spans)) for row, spans in found.items() if spans}
 
 
+def _random_spans(tokens: list[re.Match], false_discovery_rate: float) -> list[Span]:
+    """The random ones among the tokens of one text, and the random parts of the others."""
+    text = tokens[0].string
+
+    def random_among(places: list[tuple[int, int]]) -> set[tuple[int, int]]:
+        found = discoveries([text[start:end] for start, end in places], false_discovery_rate)
+        return {places[position] for position in found}
+
+    wholes = [token.span() for token in tokens]
+    random, refined = random_among(wholes), []
+    for whole in wholes:
+        refined += [whole] if whole in random else _parts(text, *whole) or [whole]
+    if refined != wholes:
+        random |= random_among(refined)
+
+    spans = []
+    for start, end in sorted(random):
+        if spans and start < spans[-1].end:
+            spans[-1] = spans[-1]._replace(end=max(end, spans[-1].end))
+        else:
+            spans.append(Span(RANDOM_KIND, start, end))
+    return spans
+
+
+def _parts(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The start and end of each stretch between a token's separators that could be a key."""
+    token = text[start:end]
+    wordless = _PATH_WORD.sub(lambda word: " " * len(word[0]), token)
+    parts = [*_PLAIN_PART.finditer(token)]
+    parts += [part for pattern in _JOINED_PARTS for part in pattern.finditer(wordless)]
+    return sorted({(start + part.start(), start + part.end()) for part in parts})
+
+
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, list[re.Match]]]:
     """The matches in each row that has any. Arrow's automaton passes over the others far faster."""
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():

@@ -93,6 +93,25 @@ def test_spans_count_code_points_and_repeated_rows_each_get_theirs(spark):
     assert spans == [[("assign", 6, 46)], [("random", 2, 42)], [("random", 2, 42)]]
 
 
+@pytest.mark.parametrize("encoding", ENCODINGS)
+def test_keys_inside_paths_are_covered_whole(spark, encoding):
+    random, alphabet = Random(7), "".join(ENCODINGS[encoding])
+    paths = ["example.com/reset-password/", f"{ORDINARY[3]}/", "nightly_backup_archive-"] * 100
+    texts = [f"{path}{''.join(random.choices(alphabet, k=40))}/confirm" for path in paths]
+    rows = by_id(find_secrets(documents(spark, texts)))
+    covered = [
+        any(span.start <= len(path) and len(path) + 40 <= span.end for span in row.spans)
+        for path, row in zip(paths, rows, strict=True)
+    ]
+    assert sum(covered) >= 0.95 * len(texts)
+
+
+def test_a_key_is_blanked_and_the_path_around_it_stays(spark):
+    texts = [f"é example.com/reset-password/{KEY}/confirm", "/".join(ORDINARY)]
+    redacted = [row.text for row in by_id(redact_secrets(documents(spark, texts)))]
+    assert redacted == [texts[0].replace(KEY, "<SECRET>"), texts[1]]
+
+
 def test_redaction_changes_nothing_but_the_secrets(spark):
     rows = documents(spark, [*ODD_TEXTS, f'é token = "x{"0a" * 10}.y" and {KEY}'])
     redacted = redact_secrets(rows)
