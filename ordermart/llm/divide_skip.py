@@ -82,6 +82,22 @@ class InvertedIndex:
             target += 1
 
 
+def all_links(
+    sets: Sequence[np.ndarray], names: np.ndarray, query_count: int, percent: int
+) -> list[tuple[int, int]]:
+    """The `names` of each of the first `query_count` sets and of every similar one of the rest.
+
+    Only sets with a greater name than the query's are searched for.
+    """
+    index, links = InvertedIndex(sets), []
+    for query in range(query_count):
+        required, is_possible = _required_overlaps(index.sizes, query, percent)
+        wanted = is_possible & (names > names[query])
+        wanted[:query_count] = False
+        links += [(names[query], names[match]) for match in index.search(query, required, wanted)]
+    return links
+
+
 def spanning_links(
     sets: Sequence[np.ndarray],
     groups: np.ndarray,
@@ -97,9 +113,7 @@ def spanning_links(
     """
     index, joined, links = InvertedIndex(sets), groups.copy(), []
     for query in range(query_count):
-        # With overlap o, the Jaccard similarity of sizes a and b is o / (a + b - o).
-        required = -(-percent * (index.sizes + index.sizes[query]) // (100 + percent))
-        is_possible = required <= np.minimum(index.sizes, index.sizes[query])
+        required, is_possible = _required_overlaps(index.sizes, query, percent)
         wanted = is_possible & (joined != joined[query])
         wanted[: max(query + 1, first_member)] = False
         for match in index.search(query, required, wanted):
@@ -107,3 +121,10 @@ def spanning_links(
             absorbed = joined == joined[match]
             joined[absorbed], wanted[absorbed] = joined[query], False
     return links
+
+
+def _required_overlaps(sizes: np.ndarray, query: int, percent: int) -> tuple[np.ndarray, ...]:
+    """The overlap that makes each set similar to the query, and whether their sizes allow it."""
+    # With overlap o, the Jaccard similarity of sizes a and b is o / (a + b - o).
+    required = -(-percent * (sizes + sizes[query]) // (100 + percent))
+    return required, required <= np.minimum(sizes, sizes[query])

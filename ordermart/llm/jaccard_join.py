@@ -8,10 +8,14 @@
 4. Each cell builds inverted lists and finds its links by T-occurrence search (`divide_skip`).
 5. A crowded cell is searched in overlapping blocks, which joins most of its near copies in linear
    time. Only sets that are then outside its largest group are searched for in all its blocks.
+
+Groups need only a few of the links. To list them all, every block of a cell meets every other.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.ratios import whole_quotient
 from ordermart.llm.blocks import TILE, tiled, with_component_ids
 from ordermart.llm.corpus import whole_text
-from ordermart.llm.divide_skip import spanning_links
+from ordermart.llm.divide_skip import all_links, spanning_links
 from ordermart.llm.shingles import count_shingles, shingle_set
 from ordermart.operators.components import connected_components
 from ordermart.operators.joins import anti_join, broadcast_if_few, lookup, prefilter, semi_join
@@ -51,12 +55,7 @@ def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin(
     one document, which links through any of its texts and has the size of the largest; rows without
     an id are left out. Shingles are compared by their 64-bit hashes.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text()).dropna(subset="doc_id")
-    counts = materialize(count_shingles(texts, join.width))
-    size = F.col("n_shingles")
-    may_link = (size > 0) & (100 * (size - F.col("unique")) >= join.percent * size)
-    suspects = semi_join(texts, counts.where(may_link).select("doc_id"))
-
+    counts, suspects = _screened(documents, join)
     with Scratch(documents.sparkSession) as scratch:
         sets, copy_links = _distinct_sets(suspects, join, scratch)
         members = scratch.materialize(_cell_members(_prefixes(sets, join, scratch), join))
@@ -67,12 +66,37 @@ def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin(
         return with_component_ids(counts.drop("unique"), "doc_id", links.union(copy_links))
 
 
+def near_duplicate_pairs(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+    """Every link between two different texts, once, as `first` and the greater `second`.
+
+    Texts link as in `near_duplicate_groups`. Each is named by the least `doc_id` that has it, so
+    exact copies add no pairs, nor do texts of the same name. A group of n near copies has up to
+    n * (n - 1) / 2 pairs, and takes time in proportion.
+    """
+    _, suspects = _screened(documents, join)
+    with Scratch(documents.sparkSession) as scratch:
+        sets, _ = _distinct_sets(suspects, join, scratch)
+        cells = scratch.materialize(_cell_members(_prefixes(sets, join, scratch), join))
+        members = cells.withColumn("query_blocks", F.col("member_blocks"))
+        tiles = _with_shingles(scratch.materialize(tiled(members, members, "set_id")), sets)
+        return materialize(_searched(tiles, ["cell", *TILE], join.percent, all_links).distinct())
+
+
 def without_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The rows, with all their columns, of the smallest `doc_id` of each group or without an id."""
     later = near_duplicate_groups(documents, join).where("doc_id > component_id").select("doc_id")
     return anti_join(documents, materialize(later))
 
 
+def _screened(documents: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
+    """The shingle counts of all documents, and the texts of those that share enough to link."""
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text()).dropna(subset="doc_id")
+    counts = materialize(count_shingles(texts, join.width))
+    size = F.col("n_shingles")
+    may_link = (size > 0) & (100 * (size - F.col("unique")) >= join.percent * size)
+    return counts, semi_join(texts, counts.where(may_link).select("doc_id"))
+
+
 def _distinct_sets(
     texts: DataFrame, join: JaccardJoin, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
@@ -164,12 +188,20 @@ def _with_shingles(stored: DataFrame, sets: DataFrame) -> DataFrame:
 def _search(rows: DataFrame, block: list[str], percent: int, among_queries: bool) -> DataFrame:
     """Link each query's `node` to those of its matches among the queries, or else the others."""
 
+    def find(sets: list[np.ndarray], nodes: np.ndarray, queries: int, percent: int) -> list:
+        return spanning_links(sets, nodes, queries, 0 if among_queries else queries, percent)
+
+    return _searched(rows, block, percent, find)
+
+
+def _searched(rows: DataFrame, block: list[str], percent: int, find: Callable) -> DataFrame:
+    """The links that `find` makes of each block's sets, their nodes and the number of queries."""
+
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by([("is_query", "descending")])
         queries = pc.sum(table["is_query"]).as_py()
         sets = [shingles.values.to_numpy() for shingles in table["shingles"]]
-        first_member = 0 if among_queries else queries
-        links = spanning_links(sets, table["node"].to_numpy(), queries, first_member, percent)
+        links = find(sets, table["node"].to_numpy(), queries, percent)
         ends = [pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)]
         return pa.table(ends, ["first", "second"])
 

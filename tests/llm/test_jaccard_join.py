@@ -9,7 +9,12 @@ import pyarrow as pa
 import pytest
 
 from ordermart.llm.divide_skip import InvertedIndex, spanning_links
-from ordermart.llm.jaccard_join import JaccardJoin, near_duplicate_groups, without_near_duplicates
+from ordermart.llm.jaccard_join import (
+    JaccardJoin,
+    near_duplicate_groups,
+    near_duplicate_pairs,
+    without_near_duplicates,
+)
 from ordermart.llm.queries import near_duplicates
 from ordermart.llm.shingles import count_shingles, shingle_sets
 from ordermart.llm.sql import NEAR_DUPLICATE_GROUPS
@@ -93,6 +98,21 @@ def test_groups_equal_brute_force(spark, block_sets):
     assert_same_rows(found, groups_by_hand(texts))
 
 
+def test_pairs_of_different_texts_equal_brute_force(spark):
+    texts = [*ODD_TEXTS, "ONE", *[prose(30, 4)] * 5, *variants(prose(150, 6), 40, 4, Random(8))]
+    texts += [numbers(0, 104), numbers(0, 84), numbers(200, 304), numbers(200, 283)]
+    texts += [numbers(1000 + n, 1104 + n) for n in range(15)]
+    sets = {texts.index(text): shingles_of(text) for text in texts if words_of(text)}
+    expected = [
+        (a, b)
+        for a, b in combinations(sorted(sets), 2)
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    ]
+    assert len(expected) > 2 * len(texts)
+    found = near_duplicate_pairs(documents(spark, texts), JaccardJoin(block_sets=12))
+    assert_same_rows(found, expected)
+
+
 def test_one_document_of_a_group_stays_with_all_its_rows_and_columns(spark):
     texts = [prose(50, 1), prose(50, 1), prose(50, 1), prose(90, 2), prose(90, 2), None, None, "x"]
     rows = documents(spark, texts, ids=[1, 1, 2, 2, 3, 4, 5, None])
