@@ -3,8 +3,9 @@
 Menus, markup, shouting and keyword lists have other proportions of character classes, or of the
 commonest words, than prose. Both histograms of a document are compared with the reference of its
 language by Jensen-Shannon distance. References come from the corpus itself, as the median share of
-each bin, which a minority of junk does not move. Everything is a DataFrame operation, and no text
-is shuffled.
+each bin, which a minority of junk does not move. Where the language is unknown or too rare for a
+reference, character classes are compared with those of the whole corpus. Everything is a DataFrame
+operation, and no text is shuffled.
 """
 
 from dataclasses import dataclass
@@ -34,7 +35,8 @@ class DivergenceRules:
 
     Under `least_words`, or with over `most_repeated_percent` of its words in repeats, it fails
     outright. Otherwise it fails if a distance is over its limit by more than chance explains at its
-    length. A language has a reference if `least_reference_documents` different ones get that far.
+    length. A language has a reference if `least_reference_documents` different ones get that far,
+    and so has the corpus as a whole.
     """
 
     least_words: int = 50
@@ -50,7 +52,8 @@ def judge_divergence(documents: DataFrame, rules: DivergenceRules = DivergenceRu
 
     The columns are `doc_id`, those of `with_text_counts`, `base_failed`, `character_distance`,
     `word_distance` and `kept`. A null text is empty, and so too short. A distance is null, and held
-    against no one, where the base rules fail, `lang` is null or the language has no reference.
+    against no one, where the base rules fail or not even the corpus has a reference. If `lang` is
+    null or has no reference, characters are compared with the corpus's and `word_distance` is null.
     Repeated rows each get a verdict but count once in a reference. Words that are equally common
     are ranked by code point.
     """
@@ -60,7 +63,9 @@ def judge_divergence(documents: DataFrame, rules: DivergenceRules = DivergenceRu
         profiles = materialize(_profiles(lookup(texts, common, "lang", "left"), rules))
     references = materialize(_references(profiles, rules))
 
-    compared = lookup(profiles, broadcast_if_few(references), "lang", "left")
+    matched = lookup(profiles, broadcast_if_few(references), "lang", "left")
+    character_shares = F.coalesce("character_shares", _corpus_character_shares(profiles, rules))
+    compared = matched.withColumn("character_shares", character_shares)
     kept, distances = ~F.col("base_failed"), []
     for kind, limit in (("character", rules.character_distance), ("word", rules.word_distance)):
         counts = F.col(f"{kind}_counts")
@@ -147,6 +152,13 @@ def _with_rest(column: str, total: Column) -> Column:
     return F.array_append(counts, rest).alias(column)
 
 
+def _corpus_character_shares(profiles: DataFrame, rules: DivergenceRules) -> Column:
+    """The character reference of all documents, whatever their language; null if too few."""
+    pooled = _references(profiles.withColumn("lang", F.lit("")), rules)
+    reference = pooled.select("character_shares").first()
+    return F.lit(reference[0] if reference else None).cast("array<double>")
+
+
 def _references(profiles: DataFrame, rules: DivergenceRules) -> DataFrame:
     """For each `lang` with enough documents, the median share of every bin of both histograms."""
     bins = {"character": len(MARKED_CLASSES) + 3, "word": rules.common_words + 1}

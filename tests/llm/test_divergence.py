@@ -54,6 +54,18 @@ def test_texts_unlike_their_language_go_and_unknown_languages_stay(spark):
     assert [row.word_distance for row in rows[30:32]] == [None, None]
 
 
+@pytest.mark.parametrize(("usual", "odd"), [("aa", None), ("aa", "rare"), (None, None)])
+def test_junk_goes_even_if_its_language_has_no_reference(spark, usual, odd):
+    clean = [prose(60 + 20 * n, n) for n in range(15)] + [prose(600, lang="bb")]
+    # Shouting, a menu and symbol junk, all made up for the test.
+    menu = " | ".join(word for word in words_of(prose(400)) if len(word) > 5)
+    junk = [prose(300).upper(), menu, prose(300).replace(" ", "$$$ ")]
+    rows = by_id(judge_divergence(documents(spark, clean + junk, [usual] * 15 + [odd] * 4)))
+    assert not any(row.base_failed for row in rows)
+    assert [row.kept for row in rows] == [True] * len(clean) + [False] * len(junk)
+    assert None not in [row.character_distance for row in rows]
+
+
 def test_repeated_rows_each_get_a_verdict(spark):
     assert judge_divergence(documents(spark, ["a"] * 3, ids=[1, 1, None])).count() == 3
 
