@@ -62,7 +62,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         fields = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(fields, ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KNOWN_FORMS),
         F.sha2(listed(of_kinds(*KNOWN_FORMS)), 256).alias("base_sha256"),

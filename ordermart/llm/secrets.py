@@ -55,18 +55,23 @@ class Span(NamedTuple):
 
 
 def find_secrets(
-    documents: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE
+    documents: DataFrame,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    *,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """For each row of `doc_id` and `text`: `doc_id` and the `spans` of the whole text.
 
     Spans are ordered by start, and those that tie as in `KNOWN_FORMS`, with random tokens last.
     Spans of different kinds may overlap, but a random token inside a known form is left out.
     Null and empty texts have no spans, and repeated rows each get theirs.
+
+    The span of an assignment is its value, or with `whole_matches` runs from its keyword on.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def spans(texts: pa.Array) -> pa.Array:
-        found = _scan(texts, false_discovery_rate)
+        found = _scan(texts, false_discovery_rate, whole_matches)
         return pa.array([found.get(row, []) for row in range(len(texts))], _SPANS)
 
     return documents.select("doc_id", spans(whole_text()).alias("spans"))
@@ -94,12 +99,14 @@ def redact_secrets(
     return documents.withColumn("text", F.coalesce(changed(text), text))
 
 
-def _scan(texts: pa.Array, false_discovery_rate: float) -> dict[int, list[Span]]:
+def _scan(
+    texts: pa.Array, false_discovery_rate: float, whole_matches: bool = False
+) -> dict[int, list[Span]]:
     """The spans of each row that has any."""
-    found = defaultdict(list)
+    found, group = defaultdict(list), 0 if whole_matches else 1
     for kind, (pattern, least_length) in KNOWN_FORMS.items():
         for row, matches in _matches(texts, pattern):
-            found[row] += [Span(kind, *m.span(1)) for m in matches if len(m[1]) >= least_length]
+            found[row] += [Span(kind, *m.span(group)) for m in matches if len(m[1]) >= least_length]
     for row, matches in _matches(texts, CANDIDATE):
         found[row] += _random_spans(matches, false_discovery_rate)
     return {row: list(_in_order(spans)) for row, spans in found.items() if spans}

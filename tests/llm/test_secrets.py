@@ -33,7 +33,7 @@ RULES = [
 
 def known_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -55,6 +55,14 @@ def test_known_forms_equal_brute_force(spark, tmp_path):
         assert re.findall(r"(?:assign|access|hex)[^,]+", row.spans) == listed
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_judged_by_its_value(spark, tmp_path):
+    texts = [f"é Token = '{'0a' * 8}'", "password = elevenchars"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found, too_short = by_id(secret_scan(spark, str(tmp_path)))
+    assert (found.spans, too_short.spans) == ("assign:2:27,hex:11:27", "")
+    assert found.base_sha256 == sha256(b"assign:2:27,hex:11:27").hexdigest()
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_random_tokens_are_found_in_every_encoding(encoding):
     random, alphabet = Random(5), "".join(ENCODINGS[encoding])
