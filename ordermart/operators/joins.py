@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.ratios import whole_quotient
@@ -20,6 +20,9 @@ BROADCAST_ROW_LIMIT = 400_000
 BLOOM_WORD_LIMIT = 4_000_000
 BLOOM_KEY_LIMIT = 100_000_000
 
+# The words of a filter whose keys are not counted first. Only those that hold a key are broadcast.
+SPLIT_WORDS = 2**20
+
 # This many rows are a few hundred megabytes, which one task joins in seconds.
 ROWS_PER_SALT = 2_000_000
 
@@ -123,13 +126,45 @@ def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     if key_count > BLOOM_KEY_LIMIT:
         return rows
 
+    hashes = keys.select(key_hash.alias("_hash"))
+    word_count = min(key_count // 4 + 1, BLOOM_WORD_LIMIT)
+    return rows.join(*_bloom_filter(hashes, keys.columns, word_count), "semi")
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `rows` that may match one of `keys`, and those that cannot. Neither are shuffled.
+
+    All rows of one key fall on the same side. The filter that decides has a bounded size, so with
+    tens of millions of keys ever more rows fall on the first.
+    """
+    return _split(rows, keys.columns, keys.select(F.xxhash64(*keys.columns).alias("_hash")))
+
+
+def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose key may come again, and those whose key cannot. Only hashes are shuffled."""
+    counted = rows.groupBy(F.xxhash64(*map(quoted, key)).alias("_hash")).count()
+    return _split(rows, key, counted.where(F.col("count") > 1))
+
+
+def _split(rows: DataFrame, key: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    words, is_listed = _bloom_filter(hashes, key, SPLIT_WORDS)
+    return rows.join(words, is_listed, "semi"), rows.join(words, is_listed, "anti")
+
+
+def _bloom_filter(
+    hashes: DataFrame, key: Sequence[str], word_count: int
+) -> tuple[DataFrame, Column]:
+    """The filter's words, and the join condition under which a row's `key` may have such a hash."""
+
     # A key sets three bits of one 64-bit word, so testing it is a join with the table of words.
-    word = F.pmod(key_hash, F.lit(min(key_count // 4 + 1, BLOOM_WORD_LIMIT)))
-    bit = f"shiftleft(1L, int(shiftright(xxhash64({listed(keys.columns)}), {{}}) & 63))"
-    bits = F.expr(" | ".join(bit.format(shift) for shift in (40, 46, 52)))
-    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    has_bits = bits.bitwiseAND(F.col("_bits")) == bits
-    return rows.join(words, [word == F.col("_word"), has_bits], "semi")
+    def place(key_hash: str) -> tuple[Column, Column]:
+        bits = [f"shiftleft(1L, int(shiftright({key_hash}, {at}) & 63))" for at in (40, 46, 52)]
+        return F.expr(f"pmod({key_hash}, {word_count})"), F.expr(" | ".join(bits))
+
+    word, bits = place("_hash")
+    words = F.broadcast(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    word, bits = place(f"xxhash64({listed(key)})")
+    return words, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
 
 
 def semi_join(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.logic import all_of, first_label
 from ordermart.functions.sql_text import listed, quoted
+from ordermart.operators.joins import split_repeated
 
 ACCEPTED = "accepted"
 REASON = "reason"
@@ -34,6 +35,16 @@ def resolve_keys(rows: DataFrame, key: Sequence[str], scope: Sequence[str] = ())
     return rows.groupBy(*group).agg(*extremes).selectExpr(*map(quoted, group), "_low.*", *verdict)
 
 
+def resolve_repeated_keys(
+    rows: DataFrame, key: Sequence[str], scope: Sequence[str] = ()
+) -> DataFrame:
+    """`resolve_keys` for large stored tables: a row whose key comes once is not shuffled."""
+    repeated, single = split_repeated(rows, [*scope, *key])
+    is_complete = all_of(F.isnotnull(quoted(name)) for name in key)
+    verdict = {ACCEPTED: is_complete, REASON: F.when(~is_complete, NULL_KEY)}
+    return resolve_keys(repeated, key, scope).unionByName(single.withColumns(verdict))
+
+
 def reject(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     """Turn down further resolved rows; each keeps the first reason that applied to it."""
     return rows.withColumns(

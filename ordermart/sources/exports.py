@@ -5,8 +5,10 @@ first export, `later_exports` with the rows of those that followed, and `csv_rec
 """
 
 from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ class Staging:
         self, open_table: Callable[[StagingTable], DataFrame], scope: Sequence[str] = ()
     ) -> None:
         self.scope = tuple(scope)
+        self.large: frozenset[StagingTable] = frozenset()
+        self._counts: dict[StagingTable, int] = {}
         self._open_table = open_table
         self._opened: dict[StagingTable, DataFrame] = {}
 
@@ -42,6 +46,18 @@ class Staging:
             self._opened[table] = self._open_table(table)
         return self._opened[table]
 
+    def count(self, table: StagingTable) -> int:
+        """The number of rows of a table, counted once."""
+        if table not in self._counts:
+            self._counts[table] = self[table].count()
+        return self._counts[table]
+
+    def with_large(self, table: StagingTable) -> Self:
+        """The same tables, with this one to be searched for repeated keys before it is shuffled."""
+        marked = copy(self)
+        marked.large |= {table}
+        return marked
+
 
 @dataclass(frozen=True)
 class Export:

@@ -7,6 +7,7 @@ less those that a later journal updated. `compacted` folds the journals back int
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.operators.frames import empty_frame, union_all
+from ordermart.operators.joins import prefilter
 from ordermart.operators.keys import REASON
 from ordermart.operators.merge import (
     ACCEPTED_OUTCOMES,
@@ -75,6 +77,16 @@ class MergedTable(VersionedTable):
             rows = rows.join(later, [*same_key, rows[VERSION] < later[VERSION]], "left_anti")
         return rows.select(*self.definition.columns, *([LOAD_ID] if with_load_id else []))
 
+    def keys_apart_from(self, other: Self) -> KeyFilter:
+        """Keeps each key that two versions can differ in: those in a part that only one reads."""
+        shared, keys, key_count = set(self.folders()) & set(other.folders()), [], 0
+        for table in (self, other):
+            located = zip(table.version.live_parts, table.folders(), strict=True)
+            own = [part for part, folder in located if folder not in shared]
+            keys.append(table._journal(own, (INSERTED, UPDATED)).select(*self.definition.key))
+            key_count += sum(part.counts[INSERTED] + part.counts[UPDATED] for part in own)
+        return partial(prefilter, keys=union_all(keys), key_count=key_count)
+
     def journal(self, outcomes: Sequence[str], load_ids: list[str] | None = None) -> DataFrame:
         """The rows with these outcomes, as the merges of some loads or of all left them."""
         parts = [part for part in self.merges() if load_ids is None or part.label in load_ids]

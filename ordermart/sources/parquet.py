@@ -4,6 +4,9 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 
 from ordermart.schemas.types import BIGINT, DOUBLE, TEXT, TIMESTAMP
 
+# Snappy only shortens what repeats, which leaves ids at their full length. This is nearly as fast.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def encoding_options(schema: StructType) -> dict[str, str]:
     """Writer options that keep dictionaries for the columns with few different values.

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from ordermart.operators.frames import empty_frame
 from ordermart.schemas.types import TEXT, extended
 from ordermart.sources.files import create_text, last_match, matches, read_text
-from ordermart.sources.parquet import encoding_options
+from ordermart.sources.parquet import COMPRESSION, encoding_options
 
 VERSION = "version"
 
@@ -152,8 +152,8 @@ class VersionedTable:
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         position = f"{self._next_number:08d}-{len(self.version.parts):06d}"
         folder = f"{VERSION}={position}-{uuid4().hex[:8]}"
-        writer = rows.write.options(**encoding_options(rows.schema)).partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/{folder}")
+        writer = rows.write.options(**encoding_options(rows.schema), **COMPRESSION)
+        writer.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
     def _scan(self, folders: Iterable[str], schema: StructType, inside: str = "") -> DataFrame:

@@ -32,6 +32,9 @@ Table = TypeVar("Table", bound=VersionedTable)
 # A smaller table is cheaper to shuffle whole than to search for an export's keys first.
 LARGE_TABLE_ROWS = 500_000
 
+# The same for a staged table and the search for its repeated keys.
+LARGE_EXPORT_ROWS = 200_000
+
 
 class Load:
     """One export on its way into a warehouse.
@@ -99,7 +102,8 @@ class Load:
         parents = [step for step in self._steps if not step.is_fact]
         facts = [step for step in self._steps if step.is_fact]
         spark = self._warehouse.spark
-        in_parallel(spark, [*_each(self._merge, parents), self._fingerprints])
+        counts = [partial(self._staging.count, step.source) for step in facts]
+        in_parallel(spark, [*_each(self._merge, parents), self._fingerprints, *counts])
         in_parallel(spark, _each(self._merge, facts) + _each(self._quarantine, parents))
         in_parallel(spark, [self._audit, *_each(self._quarantine, facts)])
 
@@ -138,8 +142,17 @@ class Load:
             key_count = keys.count()
         return partial(prefilter, keys=keys, key_count=key_count)
 
+    def _staging_for(self, step: Step) -> Staging:
+        # A dimension meets its stored rows in the very shuffle that resolves its keys.
+        is_dimension = not step.is_fact and step.table is not LOADED_ORDERS
+        if not step.source or (is_dimension and self._drafts[step.table].merges()):
+            return self._staging
+        if self._staging.count(step.source) < LARGE_EXPORT_ROWS:
+            return self._staging
+        return self._staging.with_large(step.source)
+
     def _merge(self, step: Step) -> None:
-        proposed = step.propose(self._staging, self._accepted)
+        proposed = step.propose(self._staging_for(step), self._accepted)
         stored = self._drafts[step.table]
         self._drafts[step.table] = stored.merged(proposed, self.load_id, self._key_filter(step))
         if self._strict:
@@ -153,11 +166,13 @@ class Load:
 
     def _quarantine(self, step: Step) -> None:
         draft = self._drafts[step.table]
-        if not draft.counts(self.load_id)[REJECTED]:
+        key_count = draft.counts(self.load_id)[REJECTED]
+        if not key_count:
             return
         key = step.source.key
         reasons = draft.journal([REJECTED], [self.load_id]).select(*key, REASON)
-        dropped = lookup(self._staging[step.source], reasons, key, nulls_match=True)
+        likely = prefilter(self._staging[step.source], reasons.select(*key), key_count)
+        dropped = lookup(likely, reasons, key, nulls_match=True)
         self._quarantines[step.table] = self._quarantines[step.table].appended(
             dropped.withColumn(LOAD_ID, F.lit(self.load_id)), self.load_id
         )

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import calendar_parts, day_of
 from ordermart.operators import joins
 from ordermart.operators.frames import union_all
-from ordermart.operators.keys import ACCEPTED, only_accepted, reject, resolve_keys
+from ordermart.operators.keys import (
+    ACCEPTED,
+    only_accepted,
+    reject,
+    resolve_keys,
+    resolve_repeated_keys,
+)
 from ordermart.schemas.staging import (
     APPROVED,
     CUSTOMERS,
@@ -60,7 +66,8 @@ ITEM_DATE_SOURCES = {
 def resolved(staging: Staging, table: StagingTable) -> DataFrame:
     """One row per key of a staging table, accepted unless the key is null or its rows conflict."""
     rows = staging[table].drop(*table.unused)
-    return resolve_keys(rows, table.key, [name for name in staging.scope if name in rows.columns])
+    resolve = resolve_repeated_keys if table in staging.large else resolve_keys
+    return resolve(rows, table.key, [name for name in staging.scope if name in rows.columns])
 
 
 def remaining(staging: Staging, table: StagingTable) -> DataFrame:
@@ -114,7 +121,7 @@ def propose_items(
     are not needed. A large export then drops the items of the few ids that such a dimension lacks,
     instead of shuffling all items to meet the many that it has.
     """
-    is_large = staging[ITEMS].count() > joins.ROWS_PER_SALT
+    is_large = staging.count(ITEMS) > joins.ROWS_PER_SALT
 
     def with_surrogate_key(rows: DataFrame, source: StagingTable, parent: KeyedTable) -> DataFrame:
         on = [*staging.scope, *parent.key]
@@ -130,22 +137,27 @@ def propose_items(
 
     # Customers are joined to the orders, which are fewer than the items. Orders come last, so
     # that their columns are not carried through the other shuffles.
-    orders = with_surrogate_key(accepted(LOADED_ORDERS), ORDERS, DIM_CUSTOMER)
-    items = with_surrogate_key(resolved(staging, ITEMS), ITEMS, DIM_SELLER)
+    orders = with_surrogate_key(_with_days(accepted(LOADED_ORDERS)), ORDERS, DIM_CUSTOMER)
+    items = with_surrogate_key(_with_days(resolved(staging, ITEMS)), ITEMS, DIM_SELLER)
     items = _with_order(with_surrogate_key(items, ITEMS, DIM_PRODUCT), orders, staging, ITEMS)
-    dates = {name: day_of(source) for name, source in ITEM_DATE_SOURCES.items()}
     missing_parents = {
         "no_customer": F.isnull("customer_sk"),
         "no_seller": F.isnull("seller_sk"),
         "no_product": F.isnull("product_sk"),
     }
-    return reject(items.withColumns(dates), missing_parents)
+    return reject(items, missing_parents)
 
 
 def propose_payments(staging: Staging, accepted: AcceptedRows) -> DataFrame:
     """Payments, dated by the purchase and accepted if the same export's order was."""
-    payments = _with_order(resolved(staging, PAYMENTS), accepted(LOADED_ORDERS), staging, PAYMENTS)
-    return payments.withColumn("purchase_date_id", day_of(PURCHASED))
+    orders = accepted(LOADED_ORDERS).withColumn("purchase_date_id", day_of(PURCHASED))
+    return _with_order(resolved(staging, PAYMENTS), orders, staging, PAYMENTS)
+
+
+def _with_days(rows: DataFrame) -> DataFrame:
+    # Days are taken before the joins, since they make smaller shuffles than timestamps do.
+    own = {name: source for name, source in ITEM_DATE_SOURCES.items() if source in rows.columns}
+    return rows.withColumns({name: day_of(source) for name, source in own.items()})
 
 
 def _with_order(

@@ -12,6 +12,7 @@ from ordermart.operators.keys import only_accepted
 from ordermart.schemas.types import KeyedTable
 from ordermart.schemas.warehouse import DIM_DATE, ENTITY_DIMENSIONS, FACT_ORDER_ITEM
 from ordermart.sources.exports import Staging
+from ordermart.sources.merged_tables import MergedTable
 from ordermart.warehouse.proposals import propose_items
 from ordermart.warehouse.steps import STEP_OF
 
@@ -43,6 +44,25 @@ class Star:
         calendar = self[DIM_DATE].select(F.col("date_id").alias("purchase_date_id"), *parts)
         return self[fact].join(calendar, "purchase_date_id")
 
+    def differing(self, other: "Star", table: KeyedTable) -> tuple[DataFrame, DataFrame]:
+        """A table's rows here and in `other`, at least for the keys in which the two differ."""
+        return self[table], other[table]
+
+
+class StoredStar(Star):
+    """One version of each table of a stored warehouse."""
+
+    def __init__(self, open_version: Callable[[KeyedTable], MergedTable]) -> None:
+        self._version = cache(open_version)
+        super().__init__(lambda table: self._version(table).read())
+
+    def differing(self, other: Star, table: KeyedTable) -> tuple[DataFrame, DataFrame]:
+        if not isinstance(other, StoredStar):
+            return super().differing(other, table)
+        own, theirs = self._version(table), other._version(table)
+        apart = own.keys_apart_from(theirs)
+        return own.read(key_filter=apart), theirs.read(key_filter=apart)
+
 
 class StarViews(Star):
     """The star that loading `staging` into an empty warehouse would give, without storing it.

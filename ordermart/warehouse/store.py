@@ -27,7 +27,7 @@ from ordermart.sources.merged_tables import LOAD_ID, MergedTable
 from ordermart.sources.scratch import output_folder
 from ordermart.sources.tables import PlainTable
 from ordermart.warehouse.load_ids import export_of, revision_id, revision_of
-from ordermart.warehouse.star import Star, StarViews
+from ordermart.warehouse.star import Star, StarViews, StoredStar
 
 LOAD_HISTORY_SCHEMA = schema_of(
     load_id=TEXT,
@@ -95,7 +95,7 @@ class Warehouse:
 
     def star(self, after: str | None = None) -> Star:
         """The published facts and dimensions for reports, now or `after` a given load."""
-        return Star(lambda definition: self.table(definition).as_after(after).read())
+        return StoredStar(lambda definition: self.table(definition).as_after(after))
 
     def create_views(self) -> None:
         """Make the published tables available to `spark.sql` under their names."""
@@ -141,16 +141,20 @@ def changes_between(before: Star, after: Star) -> DataFrame:
     for table in WAREHOUSE_TABLES:
         values = F.struct(*(name for name in table.columns if name != table.surrogate_key))
         number = F.col(table.primary_key[0])
-        old = before[table].select(*table.key, values.alias("_values"), number.alias("_number"))
+        earlier, later = before.differing(after, table)
+        old = earlier.select(*table.key, values.alias("_values"), number.alias("_number"))
         totals = [
             F.lit(table.name).alias("table_name"),
             F.count_if(F.isnull("_values")).alias("inserted"),
             F.count_if(F.col("_values") != values).alias("updated"),
             F.count_if(F.col("_number") != number).alias("renumbered"),
-            *_size_and_amount(table),
         ]
-        frames.append(after[table].join(old, list(table.key), "left").agg(*totals))
-    return union_all(frames)
+        frames.append(later.join(old, list(table.key), "left").agg(*totals))
+        frames.append(after[table].agg(totals[0], *_size_and_amount(table)))
+    halves = union_all(frames)
+    figures = [F.max(name).alias(name) for name in halves.drop("table_name").columns]
+    position = F.array_position(F.lit([t.name for t in WAREHOUSE_TABLES]), F.col("table_name"))
+    return halves.groupBy("table_name").agg(*figures).orderBy(position)
 
 
 def _size_and_amount(table: KeyedTable) -> list[Column]:

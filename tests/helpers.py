@@ -1,7 +1,9 @@
 """Comparing results with expected rows, with plain SQL, and with the input tables."""
 
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 from fractions import Fraction
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from statistics import mean, pvariance
@@ -95,3 +97,13 @@ def physical_plan(rows, capsys):
     """The plan that Spark would start a DataFrame with, as text."""
     rows.explain("formatted")
     return capsys.readouterr().out
+
+
+def shuffled_rows(rows):
+    """Compute a DataFrame, and count the rows that its final plan sent through shuffles."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage \(\d+\), .*rowCount=([\d.E+]+)", plan.getvalue())
+    assert counts, "the plan shows no finished shuffle"
+    return sum(map(float, counts))
