@@ -4,10 +4,15 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
+
+from ordermart.functions.sql_text import quoted
+
+# Rows are compared in this many groups, each of which sends the session a few numbers.
+COMPARED_GROUPS = 1024
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -34,15 +39,41 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def compare_rows(first: DataFrame, second: DataFrame) -> DataFrame:
-    """One row: `rows_first`, `rows_second`, and the `changed_rows` found on only one side."""
-    sides = union_all(
-        [first.withColumn("_is_first", F.lit(True)), second.withColumn("_is_first", F.lit(False))]
-    )
-    copies = sides.groupBy(*first.columns).agg(
-        F.count_if("_is_first").alias("_first"), F.count_if(~F.col("_is_first")).alias("_second")
+    """One row: `rows_first`, `rows_second`, and the `changed_rows` found on only one side.
+
+    Every row of both sides is read, and its 128-bit digest is added to the checksum of its group.
+    Only groups whose counts or checksums differ are shuffled, to be compared value by value.
+    """
+    side = F.col("_side")
+    sides = union_all([first.withColumn("_side", F.lit(1)), second.withColumn("_side", F.lit(-1))])
+    digests = {f"_digest_{seed}": _row_hash(first.schema, seed) for seed in range(2)}
+    grouped = sides.withColumns(digests).withColumn("_group", F.pmod("_digest_0", COMPARED_GROUPS))
+
+    halves = [F.shiftright(name, at).bitwiseAND(2**32 - 1) for name in digests for at in (0, 32)]
+    balances = [F.abs(F.sum(side * value)) for value in (F.lit(1), *halves)]
+    tallies = grouped.groupBy("_group").agg(
+        F.count_if(side == 1).alias("_first"),
+        F.count_if(side == -1).alias("_second"),
+        (F.greatest(*balances) > 0).alias("_differs"),
     )
+    rows_first, rows_second, differing = tallies.agg(
+        F.sum("_first"), F.sum("_second"), F.collect_list(F.expr("if(_differs, _group, NULL)"))
+    ).first()
+
+    suspects = grouped.where(F.col("_group").isin(differing) if differing else F.lit(False))
+    copies = suspects.groupBy(*first.columns).agg(F.sum(side).alias("_surplus"))
     return copies.agg(
-        F.sum("_first").alias("rows_first"),
-        F.sum("_second").alias("rows_second"),
-        F.sum(F.abs(F.col("_first") - F.col("_second"))).alias("changed_rows"),
+        F.lit(rows_first).cast("bigint").alias("rows_first"),
+        F.lit(rows_second).cast("bigint").alias("rows_second"),
+        F.sum(F.abs("_surplus")).alias("changed_rows"),
     ).fillna(0)
+
+
+def _row_hash(schema: StructType, seed: int) -> Column:
+    # The hash passes over nulls, so their places are hashed too, and nested values as JSON.
+    cells = []
+    for column in schema:
+        name = quoted(column.name)
+        value = name if isinstance(column.dataType, AtomicType) else f"to_json(array({name}))"
+        cells += [value, f"{name} IS NULL"]
+    return F.expr(f"xxhash64({seed}, {', '.join(cells)})")

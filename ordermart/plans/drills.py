@@ -1,5 +1,6 @@
 """Operational drills: evidence on real exports that repeats, restarts and compaction are safe."""
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.frames import compare_rows, union_all
 from ordermart.schemas.warehouse import FACT_ORDER_ITEM
+from ordermart.session import in_parallel
 from ordermart.sources.exports import Export, all_exports, first_export
 from ordermart.warehouse.load import Load, load_exports
 from ordermart.warehouse.store import Warehouse
@@ -22,7 +24,7 @@ def warehouse_rerun(spark: SparkSession, data_dir: str, output_dir: str | None =
     after_first = _snapshot(warehouse)
     # Under its own load id the export would be skipped, not merged.
     Load(warehouse, Export(f"{export.load_id}-again-{uuid4().hex[:8]}", export.staging)).run()
-    return _compare(after_first, _snapshot(warehouse))
+    return _compare(spark, after_first, _snapshot(warehouse))
 
 
 def warehouse_restart_after_stop(
@@ -48,7 +50,7 @@ def warehouse_compaction(
     warehouse = load_exports(Warehouse.at(spark, output_dir), all_exports(spark, data_dir))
     merged = _snapshot(warehouse)
     warehouse.compact()
-    return _compare(merged, _snapshot(warehouse))
+    return _compare(spark, merged, _snapshot(warehouse))
 
 
 def _snapshot(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -56,8 +58,10 @@ def _snapshot(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {table.definition.name: table.read() for table in warehouse.tables()}
 
 
-def _compare(first: dict[str, DataFrame], second: dict[str, DataFrame]) -> DataFrame:
-    return union_all(
-        compare_rows(first[name], second[name]).select(F.lit(name).alias("table_name"), "*")
-        for name in first
-    )
+def _compare(
+    spark: SparkSession, first: dict[str, DataFrame], second: dict[str, DataFrame]
+) -> DataFrame:
+    def compare(name: str) -> DataFrame:
+        return compare_rows(first[name], second[name]).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(in_parallel(spark, [partial(compare, name) for name in first]))

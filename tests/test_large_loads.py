@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart.operators.frames import compare_rows
 from ordermart.operators.keys import resolve_keys, resolve_repeated_keys
 from ordermart.plain_sql import plain_sql
 from ordermart.schemas.warehouse import FACT_PAYMENT
@@ -72,3 +73,16 @@ def test_two_versions_are_compared_without_shuffling_what_they_share(corrected):
 def test_tables_are_stored_with_zstandard(corrected):
     files = Path(corrected[1].root).rglob("*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_comparison_shuffles_only_the_groups_that_differ(spark):
+    compared = compare_rows(spark.range(50_000), spark.range(1, 50_002))
+    assert shuffled_rows(compared) < 1000
+    assert_same_rows(compared, [(50_000, 50_001, 3)])
+
+
+def test_a_comparison_sees_moved_nulls_and_exchanged_copies(spark):
+    columns = "a int, b int, c array<int>"
+    first = frame(spark, [(1, None, []), (2, 2, [None, 1]), *[(3, 3, [])] * 2], columns)
+    second = frame(spark, [(None, 1, []), (2, 2, [1, None]), *[(4, 4, [])] * 2], columns)
+    assert_same_rows(compare_rows(first, second), [(4, 4, 8)])
