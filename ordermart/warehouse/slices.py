@@ -1,7 +1,7 @@
 """Copies of the item fact that are laid out for reading one day, one seller or one product.
 
 They do the work of a database's secondary indexes. Each copy is divided into folders, so a lookup
-lists only one of them, and sorted by its column, so Parquet statistics skip most of that folder.
+lists only one of them, and sorted by its column, so Parquet statistics skip pages of its files.
 
 Once they exist, every load appends the rows that it inserted or updated. A fact never changes its
 date, seller or product, so all its versions lie in one slice, and a lookup keeps the latest.
@@ -31,10 +31,13 @@ LOOKUP_COLUMNS = {
     "product": "product_id",
 }
 
-# A larger load gets more folders, so that a lookup always opens only a few of its files.
+# A larger load gets more folders, so that a lookup never opens the files of more rows than this.
 FEWEST_BUCKETS = 16
 ROWS_PER_BUCKET = 50_000_000
 
+# A task sorts about this many rows in memory, and writes one file of them to each folder.
+ROWS_PER_WRITER = 500_000
+
 SLICE_SCHEMA = extended(FACT_ORDER_ITEM.schema, customer_id=TEXT, seller_id=TEXT, product_id=TEXT)
 _COPY_SCHEMA = extended(SLICE_SCHEMA, load_no=INT, bucket=INT, buckets=INT)
 
@@ -92,10 +95,15 @@ class ItemSlices:
             bucketed = items.withColumn("bucket", _bucket(F.col(column)))
             # With `fact_id` in the range, a dominant seller's rows are divided among tasks too.
             order = ["bucket", "buckets", column, "fact_id"]
-            ordered = bucketed.repartitionByRange(*order).sortWithinPartitions(*order)
-            return copy.appended(ordered, load_id).publish()
-
-        buckets = max(FEWEST_BUCKETS, _changed_rows(fact, [load_id]) // ROWS_PER_BUCKET)
+            # Only with many folders would a file from every task in each be worse than a shuffle.
+            if buckets > FEWEST_BUCKETS:
+                dealt = bucketed.repartitionByRange(*order)
+            else:
+                dealt = bucketed.coalesce(row_count // ROWS_PER_WRITER + 1)
+            return copy.appended(dealt.sortWithinPartitions(*order), load_id).publish()
+
+        row_count = _changed_rows(fact, [load_id])
+        buckets = max(FEWEST_BUCKETS, row_count // ROWS_PER_BUCKET)
         with Scratch(self.warehouse.spark) as scratch:
             changes = self._changes(fact, [load_id])
             items = scratch.materialize(changes.withColumn("buckets", F.lit(buckets)))

@@ -10,13 +10,16 @@ from ordermart.operators.frames import compare_rows
 from ordermart.operators.keys import resolve_keys, resolve_repeated_keys
 from ordermart.plain_sql import plain_sql
 from ordermart.schemas.warehouse import FACT_PAYMENT
+from ordermart.sources.tables import PlainTable
 from ordermart.warehouse.audit import full_audit
+from ordermart.warehouse.lookups import fact_slice_lookups
 from ordermart.warehouse.rejects import fact_load_rejects
 from ordermart.warehouse.store import Warehouse, changes_between
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     frame,
+    physical_plan,
     settings,
     shuffled_rows,
 )
@@ -86,3 +89,21 @@ def test_a_comparison_sees_moved_nulls_and_exchanged_copies(spark):
     first = frame(spark, [(1, None, []), (2, 2, [None, 1]), *[(3, 3, [])] * 2], columns)
     second = frame(spark, [(None, 1, []), (2, 2, [1, None]), *[(4, 4, [])] * 2], columns)
     assert_same_rows(compare_rows(first, second), [(4, 4, 8)])
+
+
+def test_lookup_copies_are_sorted_without_a_shuffle(
+    spark, messy_dir, output_dir, monkeypatch, capsys
+):
+    written, append = [], PlainTable.appended
+
+    def note_and_append(table, rows, label):
+        written.append(rows)
+        return append(table, rows, label)
+
+    monkeypatch.setattr(PlainTable, "appended", note_and_append)
+    totals = fact_slice_lookups(spark, messy_dir, output_dir)
+    assert_matches_sql(totals, messy_dir, plain_sql("warehouse", "greatest_slices"))
+    assert not any("rangepartitioning" in physical_plan(rows, capsys) for rows in written)
+    files = Path(output_dir, "slices/by_seller").rglob("*.parquet")
+    sellers = [pq.ParquetFile(file).read()["seller_id"].to_pylist() for file in files]
+    assert sellers and all(ids == sorted(ids) for ids in sellers)
