@@ -180,9 +180,9 @@ class PlainTable(VersionedTable):
         newest = Version.newest(spark, path)
         return cls(spark=spark, path=path, version=newest, schema=schema, partition_by=partition_by)
 
-    def read(self) -> DataFrame:
-        """The rows of this version."""
-        folders = [part.folder for part in self.version.live_parts]
+    def read(self, label: str | None = None) -> DataFrame:
+        """The rows of this version, or only those that were written under a label."""
+        folders = [part.folder for part in self.version.live_parts if label in (None, part.label)]
         return self._scan(folders, self.schema).select(*self.schema.fieldNames())
 
     def unused_folders(self) -> list[str]:

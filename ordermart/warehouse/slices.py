@@ -21,7 +21,6 @@ from ordermart.schemas.types import INT, TEXT, extended
 from ordermart.schemas.warehouse import ENTITY_DIMENSIONS, FACT_ORDER_ITEM
 from ordermart.session import in_parallel
 from ordermart.sources.merged_tables import MergedTable
-from ordermart.sources.scratch import Scratch
 from ordermart.sources.tables import PlainTable
 from ordermart.warehouse.store import Warehouse
 
@@ -91,8 +90,9 @@ class ItemSlices:
     def _extended(
         self, copies: list[PlainTable], fact: MergedTable, load_id: str
     ) -> list[PlainTable]:
-        def extend(copy: PlainTable, column: str) -> PlainTable:
-            bucketed = items.withColumn("bucket", _bucket(F.col(column)))
+        def extend(items: DataFrame, copy: PlainTable, column: str) -> PlainTable:
+            counted = items.withColumn("buckets", F.lit(buckets))
+            bucketed = counted.withColumn("bucket", _bucket(F.col(column)))
             # With `fact_id` in the range, a dominant seller's rows are divided among tasks too.
             order = ["bucket", "buckets", column, "fact_id"]
             # Only with many folders would a file from every task in each be worse than a shuffle.
@@ -104,11 +104,11 @@ class ItemSlices:
 
         row_count = _changed_rows(fact, [load_id])
         buckets = max(FEWEST_BUCKETS, row_count // ROWS_PER_BUCKET)
-        with Scratch(self.warehouse.spark) as scratch:
-            changes = self._changes(fact, [load_id])
-            items = scratch.materialize(changes.withColumn("buckets", F.lit(buckets)))
-            pairs = zip(copies, LOOKUP_COLUMNS.values(), strict=True)
-            return in_parallel(self.warehouse.spark, [partial(extend, *pair) for pair in pairs])
+        # The joins end on the product, so its copy is written from them and the others from that.
+        *others, by_product = zip(copies, LOOKUP_COLUMNS.values(), strict=True)
+        source = extend(self._changes(fact, [load_id]), *by_product)
+        writes = [partial(extend, source.read(load_id), *pair) for pair in others]
+        return [*in_parallel(self.warehouse.spark, writes), source]
 
     def _changes(self, fact: MergedTable, load_ids: list[str]) -> DataFrame:
         """The rows that these loads inserted or updated, with natural ids and their `load_no`."""

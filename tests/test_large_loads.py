@@ -14,6 +14,7 @@ from ordermart.sources.tables import PlainTable
 from ordermart.warehouse.audit import full_audit
 from ordermart.warehouse.lookups import fact_slice_lookups
 from ordermart.warehouse.rejects import fact_load_rejects
+from ordermart.warehouse.slices import ItemSlices
 from ordermart.warehouse.store import Warehouse, changes_between
 from tests.helpers import (
     assert_matches_sql,
@@ -107,3 +108,23 @@ def test_lookup_copies_are_sorted_without_a_shuffle(
     files = Path(output_dir, "slices/by_seller").rglob("*.parquet")
     sellers = [pq.ParquetFile(file).read()["seller_id"].to_pylist() for file in files]
     assert sellers and all(ids == sorted(ids) for ids in sellers)
+
+
+def test_copies_are_finished_from_the_first_without_joining_again(
+    spark, messy_dir, output_dir, monkeypatch
+):
+    publish = PlainTable.publish
+
+    def crash_on_sellers(table):
+        if table.path.endswith("by_seller"):
+            raise RuntimeError("crash made up for the test")
+        return publish(table)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made up"):
+        patch.setattr(PlainTable, "publish", crash_on_sellers)
+        fact_slice_lookups(spark, messy_dir, output_dir)
+
+    changes = ItemSlices._changes
+    monkeypatch.setattr(ItemSlices, "_changes", lambda *given: changes(*given).limit(0))
+    totals = fact_slice_lookups(spark, messy_dir, output_dir)
+    assert_matches_sql(totals, messy_dir, plain_sql("warehouse", "greatest_slices"))
