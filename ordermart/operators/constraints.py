@@ -12,7 +12,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
+from ordermart.functions.sql_text import listed, quoted
 from ordermart.operators.frames import union_all
 from ordermart.operators.stacking import stack_columns, value_columns
 
@@ -22,6 +24,9 @@ FOREIGN_KEY = "foreign_key"
 
 _ANY_NUMBER = 2**62
 
+# What a number stands for: a key that may come once, a reference, or a value that can be named.
+_ONCE, _NEEDED, _PRESENT = range(3)
+
 
 class TableColumns(NamedTuple):
     """Some columns of a named table."""
@@ -80,10 +85,60 @@ def broken_constraints(
     tables: Mapping[str, DataFrame], constraints: Sequence[Constraint]
 ) -> dict[Constraint, int]:
     """The constraints that some row breaks, each with its number of violations."""
+    if _are_proven_kept(tables, constraints):
+        return {}
     totals = _violations_by_value(tables, constraints).groupBy("number").sum("violations")
     return {constraints[number]: violations for number, violations in sorted(totals.collect())}
 
 
+def _are_proven_kept(tables: Mapping[str, DataFrame], constraints: Sequence[Constraint]) -> bool:
+    """Whether numbers alone show that no row breaks a constraint. No violation passes this.
+
+    Keys are unique if their hashes are. References to integers and dates are held against their
+    parent's values as bitmaps, in which one word stands for 64 neighbouring values.
+    """
+    entries, required, groups = defaultdict(set), defaultdict(list), {}
+    for constraint in constraints:
+        table, columns = constraint.on
+        group = groups.setdefault(constraint.parent or constraint, len(groups))
+        if constraint.kind == NOT_NULL:
+            required[table] += columns
+        elif constraint.kind == UNIQUE:
+            entries[table].add((group, _ONCE, f"xxhash64({listed(columns)})"))
+        else:
+            for role, (name, (column,)) in (_NEEDED, constraint.on), (_PRESENT, constraint.parent):
+                if not (number := _as_number(tables[name], column)):
+                    return False
+                entries[name].add((group, role, number))
+    for table, columns in required.items():
+        # A null is a reference into a group that has no values.
+        has_null = " OR ".join(f"{quoted(name)} IS NULL" for name in columns)
+        entries[table].add((-1, _NEEDED, f"if({has_null}, 0L, NULL)"))
+
+    def numbers_of(table: str) -> DataFrame:
+        fields = zip(*sorted(entries[table]), strict=True)
+        group, role, number = (f"array({', '.join(map(str, field))})" for field in fields)
+        stacked = tables[table].selectExpr(f"posexplode({number}) AS (entry, number)")
+        return stacked.where("number IS NOT NULL").selectExpr(
+            f"{group}[entry] AS group", f"{role}[entry] AS role", "number"
+        )
+
+    def bits(role: int) -> str:
+        return f"bit_or(if(role = {role}, shiftleft(1L, int(number & 63)), 0L))"
+
+    word = F.expr(f"if(role = {_ONCE}, number, shiftright(number, 6))")
+    doubt = f"count_if(role = {_ONCE}) > 1 OR ({bits(_NEEDED)} & ~{bits(_PRESENT)}) != 0 AS doubt"
+    words = union_all(map(numbers_of, entries)).groupBy("group", word).agg(F.expr(doubt))
+    return words.where("doubt").count() == 0
+
+
+def _as_number(rows: DataFrame, column: str) -> str | None:
+    data_type = rows.schema[column].dataType
+    if isinstance(data_type, DateType):
+        return f"bigint(unix_date({quoted(column)}))"
+    return f"bigint({quoted(column)})" if isinstance(data_type, IntegralType) else None
+
+
 def _violations_by_value(
     tables: Mapping[str, DataFrame], constraints: Sequence[Constraint]
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart.operators.constraints import broken_constraints, foreign_key, not_null, unique
 from ordermart.operators.frames import compare_rows
 from ordermart.operators.keys import resolve_keys, resolve_repeated_keys
 from ordermart.plain_sql import plain_sql
@@ -25,6 +26,8 @@ from tests.helpers import (
     shuffled_rows,
 )
 
+RULES = [not_null("sale", "id"), unique("sale", ["id"]), foreign_key("sale", "shop", "shop", "id")]
+
 
 @pytest.fixture(autouse=True)
 def large_tables(spark):
@@ -128,3 +131,21 @@ def test_copies_are_finished_from_the_first_without_joining_again(
     monkeypatch.setattr(ItemSlices, "_changes", lambda *given: changes(*given).limit(0))
     totals = fact_slice_lookups(spark, messy_dir, output_dir)
     assert_matches_sql(totals, messy_dir, plain_sql("warehouse", "greatest_slices"))
+
+
+def shops_and_sales(spark, *further_sales):
+    sales = [("a", -1), ("b", 2**40), ("c", 2**40), ("d", None), *further_sales]
+    shops = frame(spark, [(-1,), (0,), (2**40,)], "id long")
+    return {"shop": shops, "sale": frame(spark, sales, "id string, shop long")}
+
+
+def test_sound_tables_pass_their_constraints_without_a_shuffle_of_values(spark, monkeypatch):
+    monkeypatch.delattr("ordermart.operators.constraints.stack_columns")
+    assert broken_constraints(shops_and_sales(spark), [*RULES, unique("shop", ["id"])]) == {}
+
+
+@pytest.mark.parametrize(
+    ("sale", "rule"), [((None, 0), 0), (("a", 0), 1), (("e", 1), 2), (("e", 63), 2), (("e", 64), 2)]
+)
+def test_a_single_violation_is_still_found(spark, sale, rule):
+    assert broken_constraints(shops_and_sales(spark, sale), RULES) == {RULES[rule]: 1}
