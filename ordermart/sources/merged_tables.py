@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.operators.frames import empty_frame, union_all
-from ordermart.operators.joins import prefilter
+from ordermart.operators.joins import prefilter, split_by_keys
 from ordermart.operators.keys import REASON
 from ordermart.operators.merge import (
     ACCEPTED_OUTCOMES,
@@ -42,6 +42,9 @@ SET_ASIDE_OUTCOMES = (UNCHANGED, REJECTED)
 # A table that has this many journals is compacted before the next merge.
 MOST_LIVE_PARTS = 32
 
+# From this size on, scanning a table twice is cheaper than shuffling it to meet its updates.
+SPLIT_READ_ROWS = 500_000
+
 # Leaves out stored rows, judging by their key alone.
 KeyFilter = Callable[[DataFrame], DataFrame]
 
@@ -68,13 +71,19 @@ class MergedTable(VersionedTable):
         """The rows of this version, optionally with the load that last changed each.
 
         Versions are matched on the natural key, so a merge can join on it without a second shuffle.
+        When a large table is read whole, the rows that were never updated pass by that join.
         """
         parts = self.version.live_parts
         rows = key_filter(self._journal(parts, (INSERTED, UPDATED)))
         if any(part.counts[UPDATED] for part in parts):
             later = key_filter(self._journal(parts, (UPDATED,)))
+            settled = []
+            if key_filter is every_key and self.total(INSERTED) >= SPLIT_READ_ROWS:
+                updated = self._journal(parts, (UPDATED,)).select(*self.definition.key)
+                rows, *settled = split_by_keys(rows, updated)
             same_key = [rows[name] == later[name] for name in self.definition.key]
             rows = rows.join(later, [*same_key, rows[VERSION] < later[VERSION]], "left_anti")
+            rows = union_all([rows, *settled])
         return rows.select(*self.definition.columns, *([LOAD_ID] if with_load_id else []))
 
     def keys_apart_from(self, other: Self) -> KeyFilter:

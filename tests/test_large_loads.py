@@ -149,3 +149,12 @@ def test_sound_tables_pass_their_constraints_without_a_shuffle_of_values(spark,
 )
 def test_a_single_violation_is_still_found(spark, sale, rule):
     assert broken_constraints(shops_and_sales(spark, sale), RULES) == {RULES[rule]: 1}
+
+
+def test_reading_a_large_table_shuffles_only_its_updated_keys(corrected, monkeypatch):
+    monkeypatch.setattr("ordermart.sources.merged_tables.SPLIT_READ_ROWS", 1000)
+    fact = corrected[1].table(FACT_PAYMENT)
+    totals = fact.read().agg(F.count("*"), F.sum("payment_value"))
+    assert shuffled_rows(totals) < 500
+    assert_same_rows(totals, [(5020, 5070)])
+    assert_same_rows(fact.compacted().read(), fact.read(key_filter=lambda rows: rows))
