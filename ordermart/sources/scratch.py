@@ -5,7 +5,7 @@ and tells the optimizer their true size.
 """
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Self
 from uuid import uuid4
 
@@ -42,14 +42,18 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a result that reads them later. Like a checkpoint, the files stay."""
-    return _written(rows, new_folder(rows.sparkSession, "rows"), ())
+    return _written(rows, new_folder(rows.sparkSession, "rows"), (), {})
 
 
 class Scratch:
-    """Intermediate results that are needed only inside a `with` block and removed at its end."""
+    """Intermediate results that are needed only inside a `with` block and removed at its end.
 
-    def __init__(self, spark: SparkSession) -> None:
+    `options` are those of the Parquet writer, such as its compression.
+    """
+
+    def __init__(self, spark: SparkSession, options: Mapping[str, str] | None = None) -> None:
         self.spark = spark
+        self._options = options or {}
         self._own_folder = new_folder(spark, "scratch")
 
     def __enter__(self) -> Self:
@@ -61,7 +65,7 @@ class Scratch:
 
     def materialize(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute rows once and return them as read from storage by this block's session."""
-        return _written(rows, self.new_path(), partition_by, self.spark)
+        return _written(rows, self.new_path(), partition_by, self._options, self.spark)
 
     def new_path(self) -> str:
         """An unused path, which is removed with the rest at the end of the block."""
@@ -69,7 +73,12 @@ class Scratch:
 
 
 def _written(
-    rows: DataFrame, path: str, partition_by: Sequence[str], reader: SparkSession | None = None
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    options: Mapping[str, str],
+    reader: SparkSession | None = None,
 ) -> DataFrame:
-    rows.write.options(**encoding_options(rows.schema)).partitionBy(*partition_by).parquet(path)
+    writer = rows.write.options(**encoding_options(rows.schema)).options(**options)
+    writer.partitionBy(*partition_by).parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.logic import count_true
 from ordermart.operators.frames import union_all
+from ordermart.operators.joins import split_repeated
 from ordermart.schemas.staging import STAGING_TABLES
 from ordermart.schemas.types import BIGINT, TEXT, StagingTable, schema_of
 from ordermart.session import in_parallel
@@ -106,15 +107,13 @@ def _content_totals(rows: DataFrame, table: StagingTable) -> DataFrame:
     texts = [F.col(column.name) for column in table.schema if column.dataType == TEXT]
     characters = sum(F.zeroifnull(F.length(text)).cast("bigint") for text in texts)
     copies = F.col("count")
-    return (
-        rows.groupBy(*table.columns)
-        .count()
-        .agg(
-            F.lit(table.name).alias("table_name"),
-            F.sum(copies).alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            F.sum(copies * null_cells(table)).alias("null_values"),
-            F.sum(copies * count_true(text == "" for text in texts)).alias("empty_strings"),
-            F.sum(copies * characters).alias("text_chars"),
-        )
+    repeated, single = split_repeated(rows.select(*table.columns), table.columns)
+    counted = [repeated.groupBy(*table.columns).count(), single.withColumn("count", F.lit(1))]
+    return union_all(counted).agg(
+        F.lit(table.name).alias("table_name"),
+        F.sum(copies).alias("row_count"),
+        F.count("*").alias("distinct_rows"),
+        F.sum(copies * null_cells(table)).alias("null_values"),
+        F.sum(copies * count_true(text == "" for text in texts)).alias("empty_strings"),
+        F.sum(copies * characters).alias("text_chars"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.operators.joins import lookup
 from ordermart.sources.csv_files import DEFAULT_MANIFEST, FILE, Manifest, read_csv_files
 from ordermart.sources.exports import Staging, read_csv_records
+from ordermart.sources.parquet import COMPRESSION
 from ordermart.sources.scratch import Scratch, output_folder
 from ordermart.sources.tables import store
 from ordermart.staging.area import StagingArea
@@ -49,7 +50,7 @@ def stage_files(
 
     A missing file always stops the load; a malformed one does unless `strict` is turned off.
     """
-    with Scratch(area.spark) as scratch:
+    with Scratch(area.spark, COMPRESSION) as scratch:
         records = read_csv_files(folder, manifest, scratch)
         return _stage_checked(check_records(records, fractional_seconds=True), area, strict)
 

@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import broken_constraints, foreign_key, not_null, unique
-from ordermart.operators.frames import compare_rows
+from ordermart.operators.frames import compare_rows, empty_frame
 from ordermart.operators.keys import resolve_keys, resolve_repeated_keys
 from ordermart.plain_sql import plain_sql
+from ordermart.schemas.staging import SELLERS
 from ordermart.schemas.warehouse import FACT_PAYMENT
+from ordermart.sources.exports import Staging
 from ordermart.sources.tables import PlainTable
+from ordermart.staging.area import content_summary
 from ordermart.warehouse.audit import full_audit
 from ordermart.warehouse.lookups import fact_slice_lookups
 from ordermart.warehouse.rejects import fact_load_rejects
@@ -158,3 +161,12 @@ def test_reading_a_large_table_shuffles_only_its_updated_keys(corrected, monkeyp
     assert shuffled_rows(totals) < 500
     assert_same_rows(totals, [(5020, 5070)])
     assert_same_rows(fact.compacted().read(), fact.read(key_filter=lambda rows: rows))
+
+
+def test_a_staging_summary_shuffles_only_repeated_rows_whole(spark, capsys):
+    ids = spark.range(1010).select(F.format_string("%03d", F.col("id") % 1000).alias("seller_id"))
+    tables = {SELLERS: ids.to(SELLERS.schema)}
+    staging = Staging(lambda table: tables.get(table, empty_frame(spark, table.schema)))
+    summary = content_summary(staging).where("row_count > 0")
+    assert_same_rows(summary, [(SELLERS.name, 1010, 1000, 3030, 0, 3030)])
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(summary, capsys)
