@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.ratios import whole_quotient
 from ordermart.functions.sql_text import listed, quoted
+from ordermart.operators.frames import literal_frame
 from ordermart.sources.scratch import materialize
 
 # The hashes of this many keys take 16 MB, and under 100 MB in the form that is broadcast.
@@ -26,6 +27,9 @@ SPLIT_WORDS = 2**20
 # This many rows are a few hundred megabytes, which one task joins in seconds.
 ROWS_PER_SALT = 2_000_000
 
+# Keys are counted in this many groups, so a task sends no more counts however many keys it has.
+COUNTED_GROUPS = 2**14
+
 # This many neighbouring positions share a salt, so 32-bit positions give a key at most 2**18 salts.
 POSITIONS_PER_SALT = 2**14
 
@@ -98,13 +102,19 @@ def counted_lookup(
     """A left `lookup` that salts each key by the number of its rows, as counted in `source`.
 
     Spark judges a hot key by its compressed size, which can hide it. A count cannot, but it costs
-    a pass over the keys, so this is for tables of more than `ROWS_PER_SALT` rows.
+    a pass over the keys, so this is for tables of more than `ROWS_PER_SALT` rows. Keys are counted
+    and salted in groups, by their hash. If no group is too large, the lookup is a plain one.
     """
     salts = F.col("_salts")
-    counted = source.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    hot_keys = broadcast_if_few(materialize(counted.where(salts > 1)))
+    group = F.pmod(F.xxhash64(*on), F.lit(COUNTED_GROUPS))
+    needed = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")
+    counted = source.groupBy(group.alias("_group")).agg(needed)
+    large = counted.where(salts > 1).collect()
+    if not large:
+        return lookup(rows, table, on, "left")
+    hot_groups = F.broadcast(literal_frame(rows.sparkSession, large, counted.schema))
     rows, table = (
-        lookup(side, hot_keys, on, "left", nulls_match=True).fillna(1, "_salts")
+        side.join(hot_groups, group == F.col("_group"), "left").drop("_group").fillna(1, "_salts")
         for side in (rows, table)
     )
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_key), salts)).drop("_salts")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import broken_constraints, foreign_key, not_null, unique
 from ordermart.operators.frames import compare_rows, empty_frame
+from ordermart.operators.joins import counted_lookup
 from ordermart.operators.keys import resolve_keys, resolve_repeated_keys
 from ordermart.plain_sql import plain_sql
 from ordermart.schemas.staging import SELLERS
@@ -170,3 +171,11 @@ def test_a_staging_summary_shuffles_only_repeated_rows_whole(spark, capsys):
     summary = content_summary(staging).where("row_count > 0")
     assert_same_rows(summary, [(SELLERS.name, 1010, 1000, 3030, 0, 3030)])
     assert "BroadcastHashJoin LeftSemi" in physical_plan(summary, capsys)
+
+
+def test_a_lookup_without_a_dominant_key_is_not_salted(spark, capsys):
+    items = spark.range(2000).withColumn("seller", F.col("id") % 500)
+    shops = spark.range(400).select(F.col("id").alias("seller"), F.col("id").alias("sk"))
+    joined = counted_lookup(items, shops, ["seller"], ["id"], items)
+    assert "_salt" not in physical_plan(joined, capsys)
+    assert_same_rows(joined.agg(F.count("*"), F.count("sk")), [(2000, 1600)])
