@@ -14,9 +14,9 @@ from ordermart.operators.frames import union_all
 from ordermart.operators.joins import lookup, prefilter
 from ordermart.operators.keys import ACCEPTED, CONFLICTING_ROWS, REASON
 from ordermart.operators.merge import ACCEPTED_OUTCOMES, INSERTED, OUTCOME
-from ordermart.schemas.staging import ORDERS
+from ordermart.schemas.staging import ITEMS, ORDERS
 from ordermart.schemas.types import MONEY_TOTAL, KeyedTable
-from ordermart.schemas.warehouse import FACT_ORDER_ITEM, FACT_PAYMENT, LOADED_ORDERS
+from ordermart.schemas.warehouse import DIM_CUSTOMER, FACT_ORDER_ITEM, FACT_PAYMENT, LOADED_ORDERS
 from ordermart.session import in_parallel
 from ordermart.sources.exports import Staging, all_exports
 from ordermart.sources.merged_tables import KeyFilter, MergedTable
@@ -51,14 +51,17 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
             candidates = _candidates(warehouse, stored[fact].as_after(last_load))
             rows[STEP_OF[fact].source] = scratch.materialize(candidates)
         order_ids = union_all(rows.values()).select("order_id")
-        of_these_orders = partial(prefilter, keys=order_ids, key_count=order_ids.count())
+        candidate_count = order_ids.count()
+        of_these_orders = partial(prefilter, keys=order_ids, key_count=candidate_count)
         rows[ORDERS] = scratch.materialize(_last_accepted(orders, of_these_orders))
         staging = Staging(rows.__getitem__)
 
         def known(parent: KeyedTable) -> DataFrame:
             if parent is LOADED_ORDERS:
                 return staging[ORDERS]
-            return stored[parent].read().select(*parent.key, parent.surrogate_key)
+            ids = staging[ORDERS if parent is DIM_CUSTOMER else ITEMS].select(*parent.key)
+            named = partial(prefilter, keys=ids, key_count=candidate_count)
+            return stored[parent].read(key_filter=named).select(*parent.key, parent.surrogate_key)
 
         def merge(fact: KeyedTable) -> MergedTable:
             recovered = STEP_OF[fact].propose(staging, known).where(ACCEPTED)

@@ -1,5 +1,6 @@
 """Large tables give the same rows as small ones, and move few of them."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,17 +9,19 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import broken_constraints, foreign_key, not_null, unique
 from ordermart.operators.frames import compare_rows, empty_frame
-from ordermart.operators.joins import counted_lookup
+from ordermart.operators.joins import counted_lookup, lookup
 from ordermart.operators.keys import resolve_keys, resolve_repeated_keys
 from ordermart.plain_sql import plain_sql
 from ordermart.schemas.staging import SELLERS
 from ordermart.schemas.warehouse import FACT_PAYMENT
-from ordermart.sources.exports import Staging
+from ordermart.sources.exports import Staging, all_exports
 from ordermart.sources.tables import PlainTable
 from ordermart.staging.area import content_summary
 from ordermart.warehouse.audit import full_audit
+from ordermart.warehouse.load import load_exports
 from ordermart.warehouse.lookups import fact_slice_lookups
 from ordermart.warehouse.rejects import fact_load_rejects
+from ordermart.warehouse.replay import replay_quarantine
 from ordermart.warehouse.slices import ItemSlices
 from ordermart.warehouse.store import Warehouse, changes_between
 from tests.helpers import (
@@ -29,6 +32,7 @@ from tests.helpers import (
     settings,
     shuffled_rows,
 )
+from tests.marketplace import as_export, one_sale, write_tables
 
 RULES = [not_null("sale", "id"), unique("sale", ["id"]), foreign_key("sale", "shop", "shop", "id")]
 
@@ -179,3 +183,21 @@ def test_a_lookup_without_a_dominant_key_is_not_salted(spark, capsys):
     joined = counted_lookup(items, shops, ["seller"], ["id"], items)
     assert "_salt" not in physical_plan(joined, capsys)
     assert_same_rows(joined.agg(F.count("*"), F.count("sk")), [(2000, 1600)])
+
+
+def test_a_replay_joins_only_the_sellers_that_its_candidates_name(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    first = one_sale(raw_sellers=[("s",), *((f"s{n}",) for n in range(50))])
+    later = as_export(date(2025, 1, 8), raw_order_items=[("o", 2, "p", "s7")])
+    exports = all_exports(spark, write_tables(tmp_path, **first, later_exports=later))
+    warehouse, joined_sellers = load_exports(Warehouse(spark, output_dir), exports), []
+
+    def count_and_look_up(rows, table, on, how):
+        if on == ["seller_id"]:
+            joined_sellers.append(table.count())
+        return lookup(rows, table, on, how)
+
+    monkeypatch.setattr("ordermart.operators.joins.lookup", count_and_look_up)
+    assert_same_rows(replay_quarantine(warehouse).select("position", "outcome"), [(2, "inserted")])
+    assert joined_sellers == [1]
