@@ -9,6 +9,9 @@ from ordermart.operators.frames import union_all
 from ordermart.schemas.types import StagingTable
 from ordermart.sources.exports import Staging
 
+# Hashes are summed in pieces of this many bits, since integers add far faster than wide decimals.
+PIECE_BITS = 22
+
 
 def table_fingerprints(staging: Staging, tables: Collection[StagingTable]) -> dict[str, str]:
     """For each table by name, a short text that changes if any of its rows does."""
@@ -24,11 +27,14 @@ def fingerprints(
         staging[table].select(*staging.scope, F.lit(table.name).alias("table_name"), _hash(table))
         for table in tables
     )
-    fingerprint = F.concat_ws(" ", F.count("*"), F.sum("hash"))
+    pieces = {at: f"shiftright(hash, {at}) & {2**PIECE_BITS - 1}" for at in (0, PIECE_BITS)}
+    pieces[2 * PIECE_BITS] = f"shiftright(hash, {2 * PIECE_BITS})"
+    sums = [f"CAST(sum({piece}) AS decimal(19, 0)) * {2**at}BD" for at, piece in pieces.items()]
+    fingerprint = F.concat_ws(" ", F.count("*"), F.expr(" + ".join(sums)))
     return hashes.groupBy(*by).agg(fingerprint.alias("fingerprint"))
 
 
 def _hash(table: StagingTable) -> Column:
     # The hash passes over nulls, so without the flags a value could move to an empty neighbour.
     cells = ", ".join(f"{name}, {name} IS NULL" for name in table.columns)
-    return F.expr(f"CAST(xxhash64({cells}) AS decimal(19, 0)) AS hash")
+    return F.expr(f"xxhash64({cells}) AS hash")

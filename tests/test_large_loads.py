@@ -14,7 +14,8 @@ from ordermart.operators.keys import resolve_keys, resolve_repeated_keys
 from ordermart.plain_sql import plain_sql
 from ordermart.schemas.staging import SELLERS
 from ordermart.schemas.warehouse import FACT_PAYMENT
-from ordermart.sources.exports import Staging, all_exports
+from ordermart.sources.exports import Staging, all_exports, read_staging
+from ordermart.sources.fingerprints import fingerprints
 from ordermart.sources.tables import PlainTable
 from ordermart.staging.area import content_summary
 from ordermart.warehouse.audit import full_audit
@@ -201,3 +202,12 @@ def test_a_replay_joins_only_the_sellers_that_its_candidates_name(
     monkeypatch.setattr("ordermart.operators.joins.lookup", count_and_look_up)
     assert_same_rows(replay_quarantine(warehouse).select("position", "outcome"), [(2, "inserted")])
     assert joined_sellers == [1]
+
+
+def test_a_fingerprint_is_the_exact_sum_of_hashes_added_as_integers(spark, messy_dir, capsys):
+    staging = read_staging(spark, messy_dir)
+    cells = [cell for name in SELLERS.columns for cell in (name, F.isnull(name))]
+    hashes = [row[0] for row in staging[SELLERS].select(F.xxhash64(*cells)).collect()]
+    found = fingerprints(staging, [SELLERS], ["table_name"])
+    assert "cast(xxhash64" not in physical_plan(found, capsys)
+    assert_same_rows(found, [(SELLERS.name, f"{len(hashes)} {sum(hashes)}")])
